@@ -17,6 +17,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * dims, matrix.ravel())
 
 
+def with_ones(matrix: np.ndarray) -> np.ndarray:
+    """The matrix with a last column of ones, through which a product adds a constant."""
+    return np.column_stack([matrix, np.ones(len(matrix))])
+
+
 def chunks(length: int, size: int) -> list[slice]:
     """Slices of at most `size` rows that cover `length` rows; they bound the memory of a matrix product."""
     return [slice(start, min(start + size, length)) for start in range(0, length, size)]

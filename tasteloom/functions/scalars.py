@@ -14,6 +14,11 @@ def is_finite(column: str | Column) -> Column:
     return F.abs(column) < float("inf")
 
 
+def clamp(value: Column, low: str | Column, high: str | Column) -> Column:
+    """A non-null `value`, or the bound that it oversteps."""
+    return F.least(F.greatest(value, low), high)
+
+
 def ranking_key(score: str | Column) -> Column:
     """The whole number by which a score is ranked."""
     return F.rint((F.col(score) if isinstance(score, str) else score) * RANKING_SCALE)

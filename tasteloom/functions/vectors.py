@@ -6,20 +6,15 @@ from pyspark.sql import functions as F
 # A similarity, or a mean of similarities, this small is rounding noise around zero.
 NEGLIGIBLE_WEIGHT = 1e-12
 
-_MAX_FUSED_TERMS = 12
-_MAX_UNROLLED_TERMS = 128
+# A longer sum makes a generated method too large for the JVM to compile, and runs slower than a lambda.
+_MAX_UNROLLED_TERMS = 12
 
 
 def dot(left: str, right: str, dims: int) -> Column:
     """Dot product of two vectors of `dims` numbers; null if either is null."""
-    if dims > _MAX_UNROLLED_TERMS:
-        return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0d, (total, x) -> total + x)")
-    terms = [f"{left}[{i}] * {right}[{i}]" for i in range(dims)]
-    if dims > _MAX_FUSED_TERMS:
-        # Fused into its stage, a long sum makes a method too large for the JVM to compile, and runs
-        # eight times slower. One lambda makes Spark generate it as several small methods instead.
-        terms[-1] = f"aggregate(array({dims - 1}), 0d, (total, i) -> {left}[i] * {right}[i])"
-    return F.expr(" + ".join(terms))
+    if dims <= _MAX_UNROLLED_TERMS:
+        return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(dims)))
+    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0d, (total, x) -> total + x)")
 
 
 def similarity(left: str, right: str, dims: int) -> Column:

@@ -11,6 +11,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasteloom.functions.scalars import clamp
 from tasteloom.functions.vectors import dot, vector_sum
 from tasteloom.operators.factor_model import DEFAULT_RANK, FactorModel
 from tasteloom.operators.ratings import OTHER_KEY, PAIR, stack_sides, unseen_ratings, usable_ratings
@@ -153,17 +154,19 @@ def fold_in_users(ratings: DataFrame, model: FactorModel, regularization: float
     return solve_factors(unknown, model.items, regularization).withColumnRenamed("vector", "factors")
 
 
-def learn_from(ratings: DataFrame, model: FactorModel, inertia: float = 10.0) -> FactorModel:
+def learn_from(ratings: DataFrame, model: FactorModel, inertia: float = 10.0, max_error: float = 5.0) -> FactorModel:
     """Move a model towards a few new ratings without forgetting what it holds. Returns only the moved factors.
 
     The rated items, then their raters, each take the step that minimises their squared error on `ratings`
     plus `inertia` times the step's squared length. Newcomers start from the mean factors of their side.
+    A rating pulls as if it were at most `max_error` off, so that one mistyped value cannot wreck the model.
     """
     rows = usable_ratings(ratings)
 
     def stepped(moving: Vectors, fixed: Vectors) -> Vectors:
         both = moving.attach(fixed.attach(rows), "start")
-        errors = both.withColumn("rating", F.col("rating") - dot("start", "vector", model.rank))
+        error = F.col("rating") - dot("start", "vector", model.rank)
+        errors = both.withColumn("rating", clamp(error, F.lit(-max_error), F.lit(max_error)))
         steps = moving.attach(fit_ridge_per_key(errors, moving.key, model.rank, F.lit(inertia)), "start")
         moved = steps.selectExpr(moving.key, "zip_with(start, vector, (x, step) -> x + step) AS vector")
         return Vectors(moved, moving.key, model.rank)

@@ -6,11 +6,11 @@ neighbours in tiles, and every tile passes on only its best few per request.
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrow import chunks
-from tasteloom.functions.scalars import best_first
+from tasteloom.functions.scalars import best_first, clamp
 from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, dot
 from tasteloom.operators.neighborhood import Neighborhoods, first_answer, with_item_mean
 from tasteloom.operators.ratings import OTHER_KEY, PAIR, current_ratings, item_means, lookup_observed
@@ -18,7 +18,7 @@ from tasteloom.operators.similarity import without_noise
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.ordering import top_per_group
 from tasteloom.primitives.scorers import SIMILARITY
-from tasteloom.primitives.search import QUERIES_PER_PRODUCT, best_columns
+from tasteloom.primitives.selection import pick_best
 from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint, run_together
@@ -31,15 +31,17 @@ def predict_from_nearest_users(
     current, vectors, unrated = _prepare(requests, ratings, user_vectors)
 
     def visit(tile: Tile) -> Iterator[tuple]:
-        for chunk in chunks(len(tile.left.ids), QUERIES_PER_PRODUCT):
-            weights = SIMILARITY.scores(tile.left.vectors[chunk], tile.right.vectors)
-            rows, raters = best_columns(weights, k)
-            items = [tile.group] * len(rows)
-            yield tile.left.ids[chunk][rows], items, tile.right.ids[raters], tile.right.values[raters], weights[rows, raters]
+        users, raters = tile.left, tile.right
+
+        def weights(rows: slice, columns: slice) -> np.ndarray:
+            return SIMILARITY.scores(users.vectors[rows], raters.vectors[columns])
+
+        for rows, columns, best, _ in pick_best(weights, tile.shape, k):
+            yield users.ids[rows], np.full(len(rows), tile.group), raters.ids[columns], raters.values[columns], best
 
     tiled = _tile_neighbors(vectors.attach(unrated, how="inner"), current, vectors, shape)
     found = map_tiles(tiled, visit, "user_id bigint, item_id bigint, rater_id bigint, rating double, weight double")
-    mean = F.least(F.greatest(F.try_divide(F.expr("sum(weight * rating)"), F.sum("weight")), F.min("rating")), F.max("rating"))
+    mean = clamp(F.expr("try_divide(sum(weight * rating), sum(weight))"), F.min("rating"), F.max("rating"))
     estimates = (
         top_per_group(found, PAIR, best_first("weight", "rater_id"), k)
         .groupBy(PAIR)
@@ -66,12 +68,15 @@ def explain_item_predictions(
     answerable = weighed.where(F.col("value") > F.col("n_neighbors") * NEGLIGIBLE_WEIGHT)
 
     def visit(tile: Tile) -> Iterator[tuple]:
-        for chunk in chunks(len(tile.left.ids), QUERIES_PER_PRODUCT):
-            weights = SIMILARITY.scores(tile.left.vectors[chunk], tile.right.vectors)
-            contributions = weights * tile.right.values / tile.left.values[chunk, None]
-            rows, rated = best = best_columns(contributions, k)
-            users, items = [tile.group] * len(rows), tile.left.ids[chunk][rows]
-            yield users, items, tile.right.ids[rated], tile.right.values[rated], weights[best], contributions[best]
+        asked, rated = tile.left, tile.right
+
+        def contributions(rows: slice, columns: slice) -> np.ndarray:
+            weights = SIMILARITY.scores(asked.vectors[rows], rated.vectors[columns])
+            return weights * rated.values[columns] / asked.values[rows, None]
+
+        for rows, columns, best, _ in pick_best(contributions, tile.shape, k):
+            weights = (np.vecdot(asked.vectors[rows], rated.vectors[columns]) + 1) / 2
+            yield np.full(len(rows), tile.group), asked.ids[rows], rated.ids[columns], rated.values[columns], weights, best
 
     found = map_tiles(
         _tile_neighbors(answerable, current, vectors, shape),

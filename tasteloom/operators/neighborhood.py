@@ -4,7 +4,7 @@ A prediction is the mean of the neighbours' ratings `r`, weighted by `(x . v + 1
 vectors of the request, `x`, and of each neighbour, `v`. That weight is linear in `v`, so the neighbours
 can be added up before any request is known:
 
-    sum of weights         = (x . sum(v)     + count)  / 2
+    sum of weights          = (x . sum(v)     + count)  / 2
     sum of weighted ratings = (x . sum(r * v) + sum(r)) / 2
 
 A request then costs two dot products, whether it has three neighbours or a hundred million, and no
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.functions.scalars import clamp
 from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, divided, dot, vector_sum
 from tasteloom.operators.ratings import OTHER_KEY, current_ratings, item_means, lookup_observed
 from tasteloom.primitives.joins import group_for_wide_sums, lookup
@@ -74,7 +75,7 @@ class Neighborhoods:
             count, weight, total = count - 1, weight - 1, total - F.col(own_rating)
         summed = lookup(self.vectors.attach(pairs), self.sums, self.key).withColumns({"weight": weight, "total": total})
         # Tiny weights magnify rounding, which must not carry a mean outside the ratings it is made of.
-        mean = F.least(F.greatest(F.col("total") / F.col("weight"), "lowest_rating"), "highest_rating")
+        mean = clamp(F.col("total") / F.col("weight"), "lowest_rating", "highest_rating")
         has_weight = (count > 0) & (F.col("weight") > count * NEGLIGIBLE_WEIGHT)
         return summed.select(*pairs.columns, F.when(has_weight, mean).alias(self.method))
 
@@ -84,9 +85,9 @@ class Neighborhoods:
         if centered:
             centering = "(a, b) -> a - b * neighbor_rating_sum / n_neighbors"
             rated = f"zip_with(rated_vector_sum, vector_sum, {centering}), array(0d)"
-        taste = divided(f"concat({rated}, vector_sum)", "n_neighbors")
+        taste = divided(f"concat({rated}, vector_sum, array(n_neighbors))", "n_neighbors")
         enough = self.sums.where(F.col("n_neighbors") >= min_neighbors)
-        return Vectors(enough.select(self.key, taste.alias("vector")), self.key, 2 * self.vectors.dims + 1)
+        return Vectors(enough.select(self.key, taste.alias("vector")), self.key, 2 * self.vectors.dims + 2)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrow import to_lists, to_matrix
+from tasteloom.functions.arrow import to_lists, to_matrix, with_ones
 from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.ratings import PAIR, current_ratings
 from tasteloom.operators.recommend import METHODS, with_all_estimates
@@ -106,4 +106,4 @@ def _with_vectors(pairs: DataFrame, user_vectors: Vectors, item_vectors: Vectors
 
 
 def _with_constant(vectors: pa.Array, dims: int) -> np.ndarray:
-    return np.column_stack([to_matrix(vectors, dims), np.ones(len(vectors))])
+    return with_ones(to_matrix(vectors, dims))

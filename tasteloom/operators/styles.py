@@ -14,10 +14,11 @@ from tasteloom.functions.vectors import distance, divided, vector_sum
 from tasteloom.primitives.components import connected_components
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.scorers import SIMILARITY
-from tasteloom.primitives.search import QUERIES_PER_PRODUCT, SearchSettings, cell_of, cells_to_visit, sample_vectors
-from tasteloom.primitives.tiles import Tile, map_tiles, tile_groups, tile_triangle
+from tasteloom.primitives.search import Points, SearchSettings
+from tasteloom.primitives.selection import COLUMNS_PER_PRODUCT, ROWS_PER_PRODUCT
+from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups, tile_triangle
 from tasteloom.primitives.vectors import Vectors
-from tasteloom.session import checkpoint, task_count
+from tasteloom.session import checkpoint
 
 
 def lookalike_groups(vectors: Vectors, min_similarity: float = 0.99, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -33,7 +34,8 @@ def lookalike_groups(vectors: Vectors, min_similarity: float = 0.99, settings: S
     members = checkpoint(lookup(hashed, firsts, "digest").select(key, "vector", node.alias("node")))
     distinct = members.where(F.col(key) == F.col("node")).select(F.col(key).alias("id"), "vector")
 
-    roots = connected_components(_links(distinct, vectors.dims, min_similarity - 0.5 / RANKING_SCALE, settings))
+    floor = min_similarity - 0.5 / RANKING_SCALE
+    roots = connected_components(_links(Points(distinct, distinct.count(), vectors.dims), floor, settings))
     grouped = lookup(members, roots, "node").select(key, F.coalesce("parent", "node").alias("group_id"))
     return lookup(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
 
@@ -67,28 +69,24 @@ def _with_distance(styled: DataFrame, dims: int) -> DataFrame:
     return styled.join(F.broadcast(centres), "style").withColumn("distance", distance("vector", "centre"))
 
 
-def _links(vectors: DataFrame, dims: int, floor: float, settings: SearchSettings) -> DataFrame:
+def _links(points: Points, floor: float, settings: SearchSettings) -> DataFrame:
     """`node, parent` links that connect exactly what similarities of at least `floor` connect."""
-    n_vectors = vectors.count()
-    if settings.worth_pruning(n_vectors // 2, n_vectors):
-        n_cells = settings.cell_count(n_vectors)
-        cells = SIMILARITY.cells(sample_vectors(vectors, n_vectors, dims, n_cells), n_cells)
-        routed = checkpoint(
-            vectors.repartition(task_count(vectors.sparkSession)).withColumns(
-                {"group": cell_of(cells, dims), "cells": cells_to_visit(cells.reachable, dims, F.lit(floor))}
-            )
-        )
+    shape = TileShape(settings.tile.rows, min(settings.tile.columns, COLUMNS_PER_PRODUCT))
+    if settings.worth_pruning(points.count // 2, points.count):
+        n_cells = settings.cell_count(points.count)
+        cells = SIMILARITY.cells(points.sample_for_cells(n_cells), n_cells)
+        routed = points.with_columns(group=points.cell(cells.locate), cells=points.cells(cells.reachable, F.lit(floor)))
         # Similarity is symmetric, so of two cells only the earlier one has to visit the later.
         visits = routed.withColumn("group", F.explode(F.expr("filter(cells, cell -> cell >= group)")))
-        tiled = tile_groups(visits, routed, settings.tile)
+        tiled = tile_groups(visits, routed, shape)
     else:
-        tiled = tile_triangle(vectors, n_vectors, settings.tile.columns)
+        tiled = tile_triangle(points.frame, points.count, shape.columns)
 
     def visit(tile: Tile) -> Iterator[tuple]:
         ids = np.union1d(tile.left.ids, tile.right.ids)
         left, right = np.searchsorted(ids, tile.left.ids), np.searchsorted(ids, tile.right.ids)
         roots = np.arange(len(ids))
-        for chunk in chunks(len(left), QUERIES_PER_PRODUCT):
+        for chunk in chunks(len(left), ROWS_PER_PRODUCT):
             close = SIMILARITY.scores(tile.left.vectors[chunk], tile.right.vectors) >= floor
             if np.count_nonzero(close) > len(ids):
                 close &= roots[left[chunk], None] != roots[right]

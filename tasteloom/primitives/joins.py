@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -14,12 +14,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution splits a hot id over many tasks, but only in a join that shuffles both of its
     sides itself and whose layout no later step relies on. A table fresh from `groupBy(id)`, or a second
-    join on the same id, silently turns that off. Matching on the ids' bitwise complements gives the
-    same pairs and always leaves the join free to be split, or broadcast if the table proves small.
+    join on the same id, silently turns that off. Matching on throwaway copies of the ids always leaves
+    the join free to be split, or to be broadcast if the table proves small.
     """
-    keys = {key: f"_table_{key}" for key in ([on] if isinstance(on, str) else on)}
-    same_ids = F.expr(" AND ".join(f"~{key} = ~{table_key}" for key, table_key in keys.items()))
-    return rows.join(table.withColumnsRenamed(keys), same_ids, how).drop(*keys.values())
+    keys = [on] if isinstance(on, str) else list(on)
+    copies = {f"_by_{key}": _fresh_copy(key) for key in keys}
+    return rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int, row_bytes: int) -> DataFrame:
@@ -35,10 +35,15 @@ def group_for_wide_sums(rows: DataFrame, key: str) -> GroupedData:
     widen the shuffle. A rebalance brings each id's rows together while they are narrow and splits hot
     ids over many tasks; the partial sums then leave about one wide row per id.
     """
-    return rows.hint("rebalance", key).groupBy(key)
+    return rows.withColumn("_by", _fresh_copy(key)).hint("rebalance", "_by").drop("_by").groupBy(key)
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Several one-row tables with different columns as a single row."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def _fresh_copy(key: str) -> Column:
+    """A one-to-one image of an integer id that Spark does not trace back to the id, as it would an alias."""
+    return F.bitwise_not(key)

@@ -32,7 +32,7 @@ class TileShape:
     """How many left rows and right rows one tile is meant to hold."""
 
     rows: int = 16_384
-    columns: int = 8_192
+    columns: int = 65_536
 
 
 class Block(NamedTuple):
@@ -52,6 +52,17 @@ class Tile(NamedTuple):
     marked_rows: np.ndarray
     marked_columns: np.ndarray
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """How many left rows and right rows there are."""
+        return len(self.left.ids), len(self.right.ids)
+
+    def marked(self, rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The marked pairs within a part of the tile, as positions in that part."""
+        span = slice(*np.searchsorted(self.marked_rows, [rows.start, rows.stop]))
+        inside = (self.marked_columns[span] >= columns.start) & (self.marked_columns[span] < columns.stop)
+        return self.marked_rows[span][inside] - rows.start, self.marked_columns[span][inside] - columns.start
+
 
 # Turns a tile into chunks of output, each a sequence of equally long columns. NaN becomes null.
 Visit = Callable[[Tile], Iterable[Sequence[np.ndarray]]]
@@ -63,12 +74,12 @@ def tile_groups(left: DataFrame, right: DataFrame, shape: TileShape, marks: Data
     Both sides have `group`, `id`, `vector` and optionally `value`; they are read twice.
     `marks` names pairs as `group`, `id` (left) and `partner` (right).
     """
-    rows = _stack(left, right, marks)
-    grid = rows.groupBy("group").agg(
+    grid = _stack(left, right, None).groupBy("group").agg(
         F.ceil(F.count_if(F.col("role") == _LEFT) / shape.rows).alias("n_rows"),
         F.ceil(F.count_if(F.col("role") == _RIGHT) / shape.columns).alias("n_columns"),
     )
-    return _copy_to_tiles(lookup(rows, grid.where("n_rows > 0 AND n_columns > 0"), "group", "inner"))
+    both_sides = grid.where("n_rows > 0 AND n_columns > 0")
+    return _copy_to_tiles(lookup(_stack(left, right, marks), both_sides, "group", "inner"))
 
 
 def tile_tables(
@@ -77,7 +88,9 @@ def tile_tables(
     """`tile_groups` for two counted tables that form a single group."""
     cores = left.sparkSession.sparkContext.defaultParallelism
     n_columns = max(1, ceil(n_right / shape.columns))
-    n_rows = max(1, ceil(n_left / shape.rows), min(ceil(cores / n_columns), n_left // _MIN_BLOCK_ROWS))
+    fewest_rows = max(1, ceil(n_left / shape.rows))
+    tiles_in_full_waves = ceil(fewest_rows * n_columns / cores) * cores
+    n_rows = max(fewest_rows, min(tiles_in_full_waves // n_columns, n_left // _MIN_BLOCK_ROWS))
     return _single_grid(_stack(left, right, marks), n_rows, n_columns)
 
 
@@ -151,6 +164,8 @@ def _to_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
             role: [np.concatenate(pieces) for pieces in zip(*(columns for _, _, columns in role_runs))]
             for role, role_runs in groupby(tile_runs, key=itemgetter(1))
         }
+        if _LEFT not in by_role or _RIGHT not in by_role:
+            continue
         left, right = (
             Block(ids, numbers.reshape(len(ids), -1), values)
             for ids, _, values, numbers in (by_role[_LEFT], by_role[_RIGHT])

@@ -77,8 +77,9 @@ def _side_terms(side: str, dims: int) -> str:
     last_{side}_features AS (
         FROM {side}_features WHERE {side}_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY {side}_id ORDER BY seq DESC) = 1),
-    {side}_vectors AS (SELECT {side}_id, features FROM last_{side}_features WHERE {usable_vector("features", dims)}),
-    {side}_factors AS (FROM stored_{side}_factors WHERE {finite_vector("factors", DEFAULT_RANK)})"""
+    {side}_vectors AS MATERIALIZED (
+        SELECT {side}_id, features FROM last_{side}_features WHERE {usable_vector("features", dims)}),
+    {side}_factors AS MATERIALIZED (FROM stored_{side}_factors WHERE {finite_vector("factors", DEFAULT_RANK)})"""
 
 
 USABLE_RATING = "user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)"

@@ -33,11 +33,14 @@ def ingest_rating_files(lines: DataFrame, folder: str, every: str | None = None)
 
 def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
     """What `ingest_rating_files` has stored of each file: `n_good`, `n_bad` and `rating_sum`."""
-    stored = read_table(spark, f"{folder}/ratings").unionByName(
-        read_table(spark, f"{folder}/quarantine/ratings"), allowMissingColumns=True
-    )
+    good = VersionedTable(spark, f"{folder}/ratings")
+    if not good.commits():
+        return spark.createDataFrame([], "file_name string, n_good bigint, n_bad bigint, rating_sum double")
+    stored = good.read().unionByName(read_table(spark, f"{folder}/quarantine/ratings"), allowMissingColumns=True)
     return stored.groupBy("file_name").agg(
-        F.count("rating").alias("n_good"), F.count("line").alias("n_bad"), F.zeroifnull(F.sum("rating")).alias("rating_sum")
+        F.count("rating").alias("n_good"),
+        F.count("line").alias("n_bad"),
+        F.zeroifnull(F.sum("rating")).alias("rating_sum"),
     )
 
 
