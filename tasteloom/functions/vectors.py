@@ -38,7 +38,7 @@ def divided(vector: str, divisor: str) -> Column:
 
 
 def vector_sum(vector: str, dims: int, weight: str | None = None) -> Column:
-    """Aggregate: the element-wise sum of a group's vectors, each times its `weight` if one is named."""
+    """Aggregate: the element-wise sum of a group's short vectors, each times its `weight` if one is named."""
     factor = f"{weight} * " if weight else ""
     return F.expr("array(" + ", ".join(f"sum({factor}{vector}[{i}])" for i in range(dims)) + ")")
 

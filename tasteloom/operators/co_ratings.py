@@ -1,101 +1,134 @@
-"""How alike two items are rated by the users who rated both."""
+"""How alike two items are rated by the users who rated both.
 
-from pyspark.sql import Column, DataFrame
+Most pairs of items share only a rater or two, so pairs are not shuffled. Each rating travels to its item with
+a *stripe*, the same user's ratings of more popular items. One task then sees all stripes of an item, counts
+its partners and passes on only those that have enough raters. A bestseller has almost no stripes of its own.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.functions.scalars import clamp
 from tasteloom.operators.ratings import current_ratings
 from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.ordering import with_position
 from tasteloom.session import checkpoint, task_count
 
-# What is kept per pair of items: how each statistic combines, and its value for one user's ratings x and y.
+# What is kept per pair: how partial results merge, and how one more user's ratings r.x and r.y are added to t.
 _STATISTICS = {
-    "n_common": ("sum", "1L"),
-    "sum_x": ("sum", "{x}"),
-    "sum_y": ("sum", "{y}"),
-    "sum_xx": ("sum", "{x} * {x}"),
-    "sum_yy": ("sum", "{y} * {y}"),
-    "sum_xy": ("sum", "{x} * {y}"),
-    "min_x": ("min", "{x}"),
-    "max_x": ("max", "{x}"),
-    "min_y": ("min", "{y}"),
-    "max_y": ("max", "{y}"),
+    "n_common": (F.sum, "t + 1"),
+    "sum_x": (F.sum, "t + r.x"),
+    "sum_y": (F.sum, "t + r.y"),
+    "sum_xx": (F.sum, "t + r.x * r.x"),
+    "sum_yy": (F.sum, "t + r.y * r.y"),
+    "sum_xy": (F.sum, "t + r.x * r.y"),
+    "min_x": (F.min, "least(t, r.x)"),
+    "min_y": (F.min, "least(t, r.y)"),
+    "max_x": (F.max, "greatest(t, r.x)"),
+    "max_y": (F.max, "greatest(t, r.y)"),
 }
 
 
-def co_rated_items(ratings: DataFrame, min_common: int = 5, page_items: int = 512) -> DataFrame:
+def co_rated_items(
+    ratings: DataFrame, min_common: int = 5, stripe_items: int = 512, raters_per_task: int = 20_000
+) -> DataFrame:
     """Pairs `left_id < right_id` with `n_common >= min_common` raters, and their Pearson `rating_correlation`.
 
     Every user counts, however much they rated. But a qualifying pair must have a rater outside any
-    `min_common - 1` users, so that many of the busiest never generate pairs; their ratings are looked up
-    for the pairs that the others found. An account that rated the whole catalog thus costs nothing quadratic.
+    `min_common - 1` users, so that many of the busiest need no stripes; their ratings are looked up for the
+    pairs that the others found. An account that rated the whole catalog thus costs nothing quadratic.
     """
     current = checkpoint(current_ratings(ratings))
-    popular = current.groupBy("item_id").agg(F.count("*").alias("n_raters"), F.rint(F.avg("rating")).alias("level"))
+    counted = current.groupBy("item_id").agg(F.count("*").alias("n_raters"), F.rint(F.avg("rating")).alias("level"))
+    items, _ = with_position(counted.where(F.col("n_raters") >= min_common), ["n_raters", "item_id"])
     # Counting from a whole number near the item's mean keeps the sums of squares small and exact.
-    shifted = lookup(current, popular.where(F.col("n_raters") >= min_common), "item_id", "inner")
-    shifted = checkpoint(shifted.selectExpr("user_id", "item_id", "rating - level AS rating"))
-    activity = shifted.groupBy("user_id").agg(F.count("*").alias("n_items"))
+    rated = checkpoint(
+        lookup(current, items, "item_id", "inner").selectExpr("user_id", "position", "n_raters", "rating - level AS x")
+    )
+    activity = checkpoint(rated.groupBy("user_id").agg(F.count("*").alias("n_items")))
     busiest = [row.user_id for row in activity.orderBy(F.desc("n_items"), "user_id").take(min_common - 1)]
     is_busy = F.col("user_id").isin(busiest)
+    by_busy_user = F.array(*(F.max(F.when(F.col("user_id") == user, F.col("x"))) for user in busiest))
+    busy = rated.where(is_busy).groupBy("position").agg(F.count("*").alias("n_busy"), by_busy_user.alias("busy"))
 
+    stripes = _stripes(lookup(rated.where(~is_busy), busy, "position"), activity, stripe_items)
+    n_tasks = F.ceil(F.col("n_raters") / raters_per_task)
+    needed = F.when(n_tasks == 1, min_common - F.zeroifnull("n_busy")).otherwise(1)
     found = (
-        _co_ratings(shifted.where(~is_busy), activity, page_items)
-        .groupBy("left_id", "right_id")
-        .agg(*(F.expr(f"{how}({value.format(x='x', y='y')}) AS {name}") for name, (how, value) in _STATISTICS.items()))
+        stripes.repartition(task_count(ratings.sparkSession), "position", F.pmod(F.xxhash64("user_id"), n_tasks))
+        .select("position", "x", "partners", "ys", needed.alias("needed"))
+        .sortWithinPartitions("position")
+        .mapInArrow(_sum_stripes, "position bigint, partner bigint, " + ", ".join(f"{s} double" for s in _STATISTICS))
+        .groupBy("position", "partner")
+        .agg(*(merge(name).alias(name) for name, (merge, _) in _STATISTICS.items()))
     )
-    if busiest:
-        found = _add_users(found, shifted.where(is_busy), busiest)
+
     spreads = "(n_common * sum_xx - sum_x * sum_x) * (n_common * sum_yy - sum_y * sum_y)"
-    correlation = F.expr(f"greatest(least(try_divide(n_common * sum_xy - sum_x * sum_y, sqrt({spreads})), 1), -1)")
-    varies = F.expr("min_x < max_x AND min_y < max_y")
-    return found.where(F.col("n_common") >= min_common).select(
-        "left_id", "right_id", "n_common", F.when(varies, correlation).alias("rating_correlation")
+    correlation = clamp(F.expr(f"try_divide(n_common * sum_xy - sum_x * sum_y, sqrt({spreads}))"), F.lit(-1), F.lit(1))
+    return (
+        _add_busy_users(found, items.join(busy, "position", "left"))
+        .where(F.col("n_common") >= min_common)
+        .select(
+            F.least("item_id", "partner_id").alias("left_id"),
+            F.greatest("item_id", "partner_id").alias("right_id"),
+            F.col("n_common").cast("bigint"),
+            F.when(F.expr("min_x < max_x AND min_y < max_y"), correlation).alias("rating_correlation"),
+        )
     )
 
 
-def _co_ratings(ratings: DataFrame, activity: DataFrame, page_items: int) -> DataFrame:
-    """`left_id, right_id, x, y` per user and two of their items, made from pairs of bounded pages."""
-    page_counts = activity.where("n_items > 1").select("user_id", F.ceil(F.col("n_items") / page_items).alias("n_pages"))
-    tasks = task_count(ratings.sparkSession)
-    page_pairs = (
-        lookup(ratings, page_counts, "user_id", "inner")
-        .withColumn("page", F.pmod(F.xxhash64("item_id"), "n_pages"))
-        .withColumn("other_page", F.explode(F.expr("sequence(0, n_pages - 1)")))
-        .withColumns({"low": F.least("page", "other_page"), "high": F.greatest("page", "other_page")})
-        .repartition(tasks, "user_id", "low", "high")
-        .groupBy("user_id", "low", "high")
-        .agg(
-            F.expr("collect_list(struct(item_id, rating)) FILTER (WHERE page = low) AS low_page"),
-            F.expr("collect_list(struct(item_id, rating)) FILTER (WHERE page = high) AS high_page"),
-        )
+def _stripes(rated: DataFrame, activity: DataFrame, stripe_items: int) -> DataFrame:
+    """Each rating once per page of its user's ratings, with that page as `partners` and `ys`.
+
+    The page that holds the item itself is cut to the more popular items.
+    """
+    n_pages = F.ceil(F.col("n_items") / stripe_items).alias("n_pages")
+    paged = lookup(rated, activity.where("n_items > 1").select("user_id", n_pages), "user_id", "inner")
+    pages = (
+        paged.groupBy("user_id", F.pmod(F.xxhash64("position"), "n_pages").alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "x"))).alias("entries"))
+        .selectExpr("user_id", "page", "entries.position AS partners", "entries.x AS ys")
     )
-    return (
-        page_pairs.withColumn("a", F.explode("low_page"))
-        .withColumn("b", F.explode("high_page"))
-        .where("low < high OR a.item_id < b.item_id")
-        .selectExpr(
-            "least(a.item_id, b.item_id) AS left_id",
-            "greatest(a.item_id, b.item_id) AS right_id",
-            "if(a.item_id < b.item_id, a.rating, b.rating) AS x",
-            "if(a.item_id < b.item_id, b.rating, a.rating) AS y",
-        )
+    visits = paged.withColumn("page", F.explode(F.expr("sequence(0, n_pages - 1)")))
+    after_own = "int(array_position(partners, position)) + 1, size(partners)"
+    return lookup(visits, pages, ["user_id", "page"]).withColumns(
+        {name: F.expr(f"slice({name}, {after_own})") for name in ("partners", "ys")}
     )
 
 
-def _add_users(found: DataFrame, ratings: DataFrame, users: list[int]) -> DataFrame:
-    """Add a few users' ratings to the statistics of the pairs already found."""
-    by_item = ratings.groupBy("item_id").agg(
-        F.array(*(F.max(F.when(F.col("user_id") == user, F.col("rating"))) for user in users))
+def _sum_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The statistics of the pairs in sorted stripes that reach their item's `needed` raters.
+
+    A batch's first and last item may go on in another batch, so all their pairs are kept.
+    """
+    for batch in batches:
+        items, stripe = batch["position"].to_numpy(), batch["partners"].value_parent_indices().to_numpy()
+        partners = batch["partners"].flatten().to_numpy()
+        pair_codes = np.searchsorted(items, items)[stripe] * (partners.max(initial=0) + 1) + partners
+        entries = np.flatnonzero(partners > items[stripe])
+        entries = entries[np.argsort(pair_codes[entries])]
+        starts = np.flatnonzero(np.diff(pair_codes[entries], prepend=-1))
+        counts, owners = np.diff(starts, append=len(entries)), stripe[entries[starts]]
+        kept = (counts >= batch["needed"].to_numpy()[owners]) | np.isin(items[owners], [*items[:1], *items[-1:]])
+
+        entries, starts = entries[np.repeat(kept, counts)], np.cumsum(counts[kept]) - counts[kept]
+        x, y = batch["x"].to_numpy()[stripe[entries]], batch["ys"].flatten().to_numpy()[entries]
+        sums = (np.add.reduceat(values, starts) for values in (np.ones_like(x), x, y, x * x, y * y, x * y))
+        extremes = (pick.reduceat(values, starts) for pick in (np.minimum, np.maximum) for values in (x, y))
+        pairs = items[owners[kept]], partners[entries[starts]]
+        yield pa.record_batch([*pairs, *sums, *extremes], ["position", "partner", *_STATISTICS])
+
+
+def _add_busy_users(found: DataFrame, items: DataFrame) -> DataFrame:
+    """Name both items of each pair, and add the ratings in their `busy` arrays to its statistics."""
+    known = items.select("position", "item_id", F.col("busy").cast("array<double>"))
+    with_item = lookup(found, known.toDF("position", "item_id", "x"), "position")
+    with_both = lookup(with_item, known.toDF("partner", "partner_id", "y"), "partner")
+    shared = F.expr("coalesce(filter(arrays_zip(x, y), r -> r.x + r.y IS NOT NULL), array())")
+    return with_both.withColumn("shared", shared).withColumns(
+        {name: F.expr(f"aggregate(shared, {name}, (t, r) -> {add})") for name, (_, add) in _STATISTICS.items()}
     )
-    both = lookup(lookup(found, by_item.toDF("left_id", "xs"), "left_id"), by_item.toDF("right_id", "ys"), "right_id")
-
-    def combined(name: str, how: str, value: str) -> Column:
-        terms = [
-            f"if(xs[{i}] + ys[{i}] IS NULL, {0 if how == 'sum' else 'NULL'}, {value.format(x=f'xs[{i}]', y=f'ys[{i}]')})"
-            for i in range(len(users))
-        ]
-        if how == "sum":
-            return F.expr(" + ".join([name, *terms]))
-        return (F.least if how == "min" else F.greatest)(name, *map(F.expr, terms))
-
-    return both.select("left_id", "right_id", *(combined(name, *rule).alias(name) for name, rule in _STATISTICS.items()))

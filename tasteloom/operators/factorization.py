@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tasteloom.functions.scalars import clamp
 from tasteloom.functions.vectors import dot, vector_sum
 from tasteloom.operators.factor_model import DEFAULT_RANK, FactorModel
-from tasteloom.operators.ratings import OTHER_KEY, PAIR, stack_sides, unseen_ratings, usable_ratings
+from tasteloom.operators.ratings import OTHER_KEY, PAIR, gathered_both_ways, stack_sides, unseen_ratings, usable_ratings
 from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.primitives.least_squares import fit_ridge_per_key
 from tasteloom.primitives.ordering import with_position
@@ -126,22 +126,19 @@ def tune_als(history: DataFrame, later: DataFrame, candidates: Sequence[AlsSetti
     return trials.withColumn("is_best", F.row_number().over(by_merit) == 1)
 
 
-def solve_factors(ratings: DataFrame, fixed: Vectors, regularization: float) -> DataFrame:
-    """Half an ALS iteration: the other side's best `vector` and its `n_ratings` of ids in `fixed`."""
-    rows = fixed.attach(usable_ratings(ratings), how="inner")
-    return fit_ridge_per_key(rows, OTHER_KEY[fixed.key], fixed.dims, F.col("n_ratings") * regularization)
-
-
 def alternate(ratings: DataFrame, items: Vectors, iterations: int = 5, regularization: float = 0.01) -> FactorModel:
     """Run ALS from given item factors, users first. Ids without factors join as soon as ratings reach them."""
     if iterations < 1:
         raise ValueError("ALS needs at least one iteration.")
-    rows = checkpoint(usable_ratings(ratings).select(*PAIR, "rating"))
+    rows = gathered_both_ways(usable_ratings(ratings).select(*PAIR, "rating"))
 
     def solved(fixed: Vectors) -> Vectors:
-        factors = solve_factors(rows, fixed, regularization).drop("n_ratings")
-        return Vectors(factors, OTHER_KEY[fixed.key], fixed.dims).checkpoint()
+        key = OTHER_KEY[fixed.key]
+        known = fixed.attach_for_sums(rows[key], key, gathered=True)
+        factors = fit_ridge_per_key(known, key, fixed.dims, F.col("n_ratings") * regularization)
+        return Vectors(factors.drop("n_ratings"), key, fixed.dims).checkpoint()
 
+    items = items.checkpoint()
     for _ in range(iterations):
         users = solved(items)
         items = solved(users)
@@ -150,8 +147,10 @@ def alternate(ratings: DataFrame, items: Vectors, iterations: int = 5, regulariz
 
 def fold_in_users(ratings: DataFrame, model: FactorModel, regularization: float = 0.01) -> DataFrame:
     """`n_ratings` and `factors` for the users that the model lacks, fitted to its unchanged item factors."""
-    unknown = lookup(ratings, model.users.frame, "user_id", "left_anti")
-    return solve_factors(unknown, model.items, regularization).withColumnRenamed("vector", "factors")
+    unknown = lookup(usable_ratings(ratings), model.users.frame, "user_id", "left_anti")
+    known_items = model.items.attach_for_sums(unknown, "user_id")
+    factors = fit_ridge_per_key(known_items, "user_id", model.rank, F.col("n_ratings") * regularization)
+    return factors.withColumnRenamed("vector", "factors")
 
 
 def learn_from(ratings: DataFrame, model: FactorModel, inertia: float = 10.0, max_error: float = 5.0) -> FactorModel:

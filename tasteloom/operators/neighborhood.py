@@ -14,15 +14,16 @@ similarity matrix is needed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import clamp
-from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, divided, dot, vector_sum
+from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, divided, dot
 from tasteloom.operators.ratings import OTHER_KEY, current_ratings, item_means, lookup_observed
-from tasteloom.primitives.joins import group_for_wide_sums, lookup
-from tasteloom.primitives.vectors import Vectors
+from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint, run_together
 
 
@@ -40,15 +41,16 @@ class Neighborhoods:
     @classmethod
     def of(cls, current: DataFrame, vectors: Vectors) -> Neighborhoods:
         """Sum a table with one rating per pair."""
-        key = OTHER_KEY[vectors.key]
-        neighbors = vectors.attach(current, how="inner").select(key, "rating", "vector")
-        sums = group_for_wide_sums(neighbors, key).agg(
-            F.count("*").alias("n_neighbors"),
-            F.sum("rating").alias("neighbor_rating_sum"),
-            F.min("rating").alias("lowest_rating"),
-            F.max("rating").alias("highest_rating"),
-            vector_sum("vector", vectors.dims).alias("vector_sum"),
-            vector_sum("vector", vectors.dims, weight="rating").alias("rated_vector_sum"),
+        key, vectors = OTHER_KEY[vectors.key], vectors.checkpoint()
+        sums = sum_vectors(
+            vectors.attach_for_sums(current, key),
+            key,
+            vectors.dims,
+            {"vector_sum": "1", "rated_vector_sum": "rating"},
+            n_neighbors=F.count("*"),
+            neighbor_rating_sum=F.sum("rating"),
+            lowest_rating=F.min("rating"),
+            highest_rating=F.max("rating"),
         )
         return cls(vectors, sums)
 
@@ -62,6 +64,10 @@ class Neighborhoods:
         """The predictor's name: `user_cf` or `item_cf`."""
         return self.vectors.key.replace("_id", "_cf")
 
+    def checkpoint(self) -> Neighborhoods:
+        """Compute the sums once, for repeated use."""
+        return Neighborhoods(self.vectors, checkpoint(self.sums))
+
     def estimate(self, pairs: DataFrame, own_rating: str | None = None) -> DataFrame:
         """Add the neighbours' weighted mean rating in a column named like the method.
 
@@ -107,15 +113,13 @@ class NeighborPredictor:
     @classmethod
     def prepared(cls, ratings: DataFrame, *vectors: Vectors) -> NeighborPredictor:
         """Like `of`, but computed now and kept in the shared folder, for many batches of requests."""
-        spark = ratings.sparkSession
-        current, means, *stored = run_together(
-            spark,
-            lambda: checkpoint(current_ratings(ratings)),
-            lambda: checkpoint(item_means(ratings)),
-            *(side.checkpoint for side in vectors),
+        current = checkpoint(current_ratings(ratings))
+        means, *neighborhoods = run_together(
+            ratings.sparkSession,
+            partial(checkpoint, item_means(ratings)),
+            *(Neighborhoods.of(current, side).checkpoint for side in vectors),
         )
-        sums = run_together(spark, *(lambda side=side: checkpoint(Neighborhoods.of(current, side).sums) for side in stored))
-        return cls(current, means, tuple(map(Neighborhoods, stored, sums)))
+        return cls(current, means, tuple(neighborhoods))
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add `prediction`, and the `source` that gave it, by a predictor with one kind of neighbours."""

@@ -4,13 +4,22 @@ Each step joins the ratings with one value per user or item and aggregates to th
 are stored once; only the per-id values are written again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.vectors import divided, vector_sum
-from tasteloom.operators.ratings import OTHER_KEY, PAIR, current_ratings, stack_sides, usable_ratings
+from tasteloom.functions.vectors import divided
+from tasteloom.operators.ratings import (
+    OTHER_KEY,
+    PAIR,
+    current_ratings,
+    gathered_both_ways,
+    stack_sides,
+    usable_ratings,
+)
 from tasteloom.primitives.joins import broadcast_if_small, lookup
-from tasteloom.primitives.vectors import Vectors
+from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint, run_together
 
 
@@ -18,7 +27,7 @@ def rating_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     """The current ratings left when users and items with under `min_ratings` are removed until none remain."""
     spark = ratings.sparkSession
     current = checkpoint(current_ratings(ratings))
-    counted = run_together(spark, *(lambda key=key: checkpoint(current.groupBy(key).count()) for key in PAIR))
+    counted = run_together(spark, *(partial(checkpoint, current.groupBy(key).count()) for key in PAIR))
     degrees = dict(zip(PAIR, counted))
     is_weak = F.col("count") < min_ratings
 
@@ -44,24 +53,19 @@ def baseline_biases(ratings: DataFrame, iterations: int = 10, damping: float = 1
 
     Items and users are fitted in turn, from user biases of 0. `damping` ratings of no shift are added to each.
     """
-    rows = checkpoint(usable_ratings(ratings).select(*PAIR, "rating"))
-    (mean,), *counts = run_together(
-        ratings.sparkSession, rows.agg(F.avg("rating")).first, *(rows.select(key).distinct().count for key in PAIR)
-    )
-    n_ids = dict(zip(PAIR, counts))
-
-    def fitted(key: str, others: DataFrame | None) -> DataFrame:
-        known = rows.withColumn("bias", F.lit(0.0))
-        if others is not None:
-            other = OTHER_KEY[key]
-            known = lookup(rows, broadcast_if_small(others.select(other, "bias"), n_ids[other], row_bytes=32), other)
-        bias = F.sum(F.col("rating") - (mean or 0.0) - F.col("bias")) / (F.count("*") + damping)
-        return checkpoint(known.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias")))
-
-    items = fitted("item_id", None)
-    users = fitted("user_id", items)
-    for _ in range(iterations - 1):
-        items = fitted("item_id", users)
+    rows = gathered_both_ways(usable_ratings(ratings).select(*PAIR, "rating"))
+    mean = rows["user_id"].agg(F.avg("rating")).first()[0] or 0.0
+    n_ids = {key: rows[key].select(key).distinct().count() for key in PAIR}
+
+    def fitted(key: str, others: DataFrame) -> DataFrame:
+        other = OTHER_KEY[key]
+        known = lookup(rows[key], broadcast_if_small(others.select(other, "bias"), n_ids[other], row_bytes=48), other)
+        bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + damping)
+        return known.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
+
+    users, items = (rows[key].groupBy(key).agg(F.count("*").alias("n_ratings"), F.lit(0.0).alias("bias")) for key in PAIR)
+    for _ in range(iterations):
+        items = checkpoint(fitted("item_id", users))
         users = fitted("user_id", items)
     return stack_sides(users, items)
 
@@ -74,27 +78,27 @@ def propagate_user_vectors(
     In each iteration items take the mean vector of the users who like them, and users without a vector of
     their own take the mean of the items they like. Own vectors never change, so they are summed only once.
     """
-    dims = user_vectors.dims
-    likes = checkpoint(current_ratings(ratings).where(F.col("rating") >= liked_from).select(*PAIR, F.lit(1).alias("n")))
+    spark, dims = ratings.sparkSession, user_vectors.dims
+    liked = current_ratings(ratings).where(F.col("rating") >= liked_from).select(*PAIR, F.lit(1).alias("n"))
+    likes, own = run_together(spark, partial(checkpoint, liked), user_vectors.checkpoint)
 
     def sums(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.sum("n").alias("n"), vector_sum("vector", dims).alias("vector"))
+        return sum_vectors(rows, key, dims, {"vector": "1"}, n=F.sum("n"))
 
-    def means(summed: DataFrame, key: str) -> Vectors:
-        return Vectors(summed.select(key, divided("vector", "n").alias("vector")), key, dims)
+    def means(rows: DataFrame, key: str) -> Vectors:
+        return Vectors(sums(rows, key).select(key, divided("vector", "n").alias("vector")), key, dims)
 
     from_own, open_likes = run_together(
-        ratings.sparkSession,
-        lambda: checkpoint(sums(user_vectors.attach(likes, how="inner"), "item_id")),
-        lambda: checkpoint(lookup(likes, user_vectors.frame, "user_id", "left_anti")),
+        spark,
+        partial(checkpoint, sums(own.attach_for_sums(likes, "item_id"), "item_id")),
+        partial(gathered_both_ways, lookup(likes, own.frame, "user_id", "left_anti")),
     )
 
-    def estimated_users(item_sums: DataFrame) -> Vectors:
-        items = means(item_sums, "item_id").checkpoint()
-        return means(sums(items.attach(open_likes, how="inner"), "user_id"), "user_id")
+    def passed_on(vectors: Vectors) -> DataFrame:
+        key = OTHER_KEY[vectors.key]
+        return vectors.checkpoint().attach_for_sums(open_likes[key], key, gathered=True).drop(vectors.key)
 
-    users = estimated_users(from_own)
+    users = means(passed_on(means(from_own, "item_id")), "user_id")
     for _ in range(iterations - 1):
-        from_estimated = users.checkpoint().attach(open_likes, how="inner").drop("user_id")
-        users = estimated_users(sums(from_own.unionByName(from_estimated), "item_id"))
+        users = means(passed_on(means(from_own.unionByName(passed_on(users)), "item_id")), "user_id")
     return users.frame.withColumnRenamed("vector", "features")

@@ -4,11 +4,14 @@ A log has `user_id`, `item_id`, `rating` and an orderable `seq` for input order.
 times. Lookups and neighbours use only its latest rating, while means and training count every row.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import best_first, is_finite
-from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.joins import gather, lookup
+from tasteloom.session import run_together, scratch_table
 
 PAIR = ["user_id", "item_id"]
 OTHER_KEY = {"user_id": "item_id", "item_id": "user_id"}
@@ -113,6 +116,12 @@ def top_rated_items(ratings: DataFrame, k: int = 100, damping: float = 10.0) ->
     )
 
 
+def gathered_both_ways(rows: DataFrame) -> dict[str, DataFrame]:
+    """Two stored copies for an iteration to scan, one gathered by `user_id` and one by `item_id`."""
+    copies = (partial(scratch_table, gather(rows, key).sortWithinPartitions(key)) for key in PAIR)
+    return dict(zip(PAIR, run_together(rows.sparkSession, *copies)))
+
+
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     """A table per user and a like table per item as one, keyed by `side` (user or item) and `id`."""
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.arrow import chunks
 from tasteloom.functions.scalars import RANKING_SCALE
-from tasteloom.functions.vectors import distance, divided, vector_sum
+from tasteloom.functions.vectors import distance, divided
 from tasteloom.primitives.components import connected_components
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.scorers import SIMILARITY
 from tasteloom.primitives.search import Points, SearchSettings
 from tasteloom.primitives.selection import COLUMNS_PER_PRODUCT, ROWS_PER_PRODUCT
 from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups, tile_triangle
-from tasteloom.primitives.vectors import Vectors
+from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint
 
 
@@ -64,7 +64,7 @@ def cluster_styles(vectors: Vectors, n_styles: int = 12, seed: int = 42, max_ite
 
 
 def _with_distance(styled: DataFrame, dims: int) -> DataFrame:
-    sums = styled.groupBy("style").agg(F.count("*").alias("size"), vector_sum("vector", dims).alias("total"))
+    sums = sum_vectors(styled, "style", dims, {"total": "1"}, size=F.count("*"))
     centres = sums.select("style", divided("total", "size").alias("centre"))
     return styled.join(F.broadcast(centres), "style").withColumn("distance", distance("vector", "centre"))
 

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -22,20 +22,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
+def fits_broadcast(table: DataFrame, n_rows: int, row_bytes: int) -> bool:
+    """Whether a table of a counted size may be sent to every executor."""
+    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and n_rows * row_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int, row_bytes: int) -> DataFrame:
     """Mark a table of a counted size for broadcast; a larger one is left to a shuffle join."""
-    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(table) if allowed and n_rows * row_bytes <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(table, n_rows, row_bytes) else table
 
 
-def group_for_wide_sums(rows: DataFrame, key: str) -> GroupedData:
-    """`rows.groupBy(key)` for aggregates that are several times wider than the rows.
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each id's rows together, except that a hot id is split over as many tasks as it needs.
 
-    Most ids have a handful of rows scattered over the input, so partial sums taken there would only
-    widen the shuffle. A rebalance brings each id's rows together while they are narrow and splits hot
-    ids over many tasks; the partial sums then leave about one wide row per id.
+    Most ids have a handful of rows scattered over the input, where partial sums reduce nothing. Summed after
+    gathering, they leave about one row per id, which pays off when sums are wide or taken many times.
     """
-    return rows.withColumn("_by", _fresh_copy(key)).hint("rebalance", "_by").drop("_by").groupBy(key)
+    return rows.withColumn("_by", _fresh_copy(key)).hint("rebalance", "_by").drop("_by")
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -1,40 +1,95 @@
-"""A table of equally long vectors, one per id."""
+"""Tables of equally long vectors: looking them up and adding them up."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.joins import fits_broadcast, gather, lookup
 from tasteloom.session import checkpoint
 
+_ROW_OVERHEAD_BYTES = 64
+_MAX_SUMS_PER_ROW = 48
+
 
 @dataclass(frozen=True)
 class Vectors:
-    """`frame` has a unique, non-null id in the column `key`, and `dims` finite numbers in `vector`."""
+    """`frame` has a unique, non-null id in the column `key`, and `dims` finite numbers in `vector`.
+
+    `count` is known once the vectors are checkpointed.
+    """
 
     frame: DataFrame
     key: str
     dims: int
+    count: int | None = None
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the vectors are counted and few enough to broadcast."""
+        return self.count is not None and fits_broadcast(self.frame, self.count, 8 * self.dims + _ROW_OVERHEAD_BYTES)
+
+    def checkpoint(self) -> Vectors:
+        """Compute and count the vectors once, for repeated use."""
+        if self.count is not None:
+            return self
+        frame = checkpoint(self.frame)
+        return Vectors(frame, self.key, self.dims, frame.count())
 
     def keyed_by(self, key: str) -> Vectors:
         """The same vectors under another id column, such as `neighbor_id`."""
-        return Vectors(self.frame.withColumnRenamed(self.key, key), key, self.dims)
-
-    def attach(self, rows: DataFrame, name: str = "vector", how: str = "left") -> DataFrame:
-        """Add each row's vector as the column `name`. With `how="inner"`, rows without one are dropped."""
-        return lookup(rows, self.frame.select(self.key, F.col("vector").alias(name)), self.key, how)
+        return Vectors(self.frame.withColumnRenamed(self.key, key), key, self.dims, self.count)
 
     def only(self, rows: DataFrame) -> Vectors:
         """The vectors whose id occurs in `rows`."""
-        return replace(self, frame=self.frame.join(rows.select(self.key).distinct(), self.key, "left_semi"))
+        return Vectors(self.frame.join(rows.select(self.key).distinct(), self.key, "left_semi"), self.key, self.dims)
 
     def without(self, rows: DataFrame) -> Vectors:
         """The vectors whose id does not occur in `rows`."""
-        return replace(self, frame=self.frame.join(rows.select(self.key).distinct(), self.key, "left_anti"))
+        return Vectors(self.frame.join(rows.select(self.key).distinct(), self.key, "left_anti"), self.key, self.dims)
 
-    def checkpoint(self) -> Vectors:
-        """Compute the vectors once, for repeated use."""
-        return replace(self, frame=checkpoint(self.frame))
+    def attach(self, rows: DataFrame, name: str = "vector", how: str = "left") -> DataFrame:
+        """Add each row's vector as the column `name`. With `how="inner"`, rows without one are dropped."""
+        table = self.frame.select(self.key, F.col("vector").alias(name))
+        return lookup(rows, F.broadcast(table) if self.is_small else table, self.key, how)
+
+    def attach_for_sums(self, rows: DataFrame, by: str, gathered: bool = False) -> DataFrame:
+        """The rows that have a `vector`, gathered by another id. Say so if they are `gathered` already.
+
+        Broadcast vectors are added after the shuffle, which then moves only narrow rows.
+        """
+        if self.is_small:
+            return self.attach(rows if gathered else gather(rows, by), how="inner")
+        return gather(self.attach(rows, how="inner"), by)
+
+
+def sum_vectors(rows: DataFrame, key: str, dims: int, weights: Mapping[str, str], **aggregates: Column) -> DataFrame:
+    """Group by `key`, with the `aggregates` and, under each name in `weights`, the sum of that weight times `vector`.
+
+    Each element is a partial aggregate of its own. Long vectors are summed in slices and put together
+    afterwards, because the JVM is slow to compile an aggregate with very many columns.
+    """
+    n_slices = ceil(dims * len(weights) / _MAX_SUMS_PER_ROW)
+    width = ceil(dims / n_slices)
+    columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    for name, weight in weights.items():
+        elements = ", ".join(f"sum({weight} * get(vector, start + {i}))" for i in range(width))
+        columns.append(F.expr(f"array({elements}) AS {name}"))
+    if n_slices == 1:
+        return rows.withColumn("start", F.lit(0)).groupBy(key).agg(*columns)
+    return (
+        rows.withColumn("start", F.explode(F.expr(f"sequence(0, {dims - 1}, {width})")))
+        .groupBy(key, "start")
+        .agg(*columns)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("start", *aggregates, *weights))).alias("slices"))
+        .selectExpr(
+            key,
+            *(f"slices[0].{name} AS {name}" for name in aggregates),
+            *(f"slice(flatten(slices.{name}), 1, {dims}) AS {name}" for name in weights),
+        )
+    )

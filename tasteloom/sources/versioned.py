@@ -36,7 +36,8 @@ class VersionedFolder:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = (name.split("-", 2) for name in self._list(f"{self.path}/_commits"))
+        names = self._list(f"{self.path}/_commits") if self._files.isDirectory(self._hadoop_path(self.path)) else []
+        markers = (name.split("-", 2) for name in names)
         return sorted(Commit(int(version), kind == "complete", unquote(label)) for version, kind, label in markers)
 
     def has(self, label: str) -> bool:

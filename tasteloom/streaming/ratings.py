@@ -56,14 +56,20 @@ def maintain_item_means(ratings: DataFrame, folder: str, every: str | None = Non
     return start_merging(item_means(ratings), table, output_mode="update", every=every)
 
 
-def maintain_daily_item_ratings(ratings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep `n_ratings` and `mean_rating` per item and UTC `rating_day`. Rows with the same `seq` count once."""
+def maintain_daily_item_ratings(
+    ratings: DataFrame, folder: str, max_delay: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep `n_ratings` and `mean_rating` per item and UTC `rating_day`. Rows with the same `seq` count once.
+
+    A row counts however late it comes, unless `max_delay` (such as "30 days") lets old state go.
+    """
     days = (
-        usable_ratings(ratings)
+        usable_ratings(ratings.withWatermark("rated_at", max_delay) if max_delay else ratings)
         .where(F.isnotnull("rated_at"))
-        .dropDuplicates(["seq"])
-        .groupBy("item_id", utc_date("rated_at").alias("rating_day"))
+        .dropDuplicates(["seq", "rated_at"])
+        .groupBy("item_id", F.window("rated_at", "24 hours"))
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+        .select("item_id", utc_date("window.start").alias("rating_day"), "n_ratings", "mean_rating")
     )
     table = VersionedTable(ratings.sparkSession, folder, keys=["item_id", "rating_day"])
     return start_merging(days, table, output_mode="update", every=every)
@@ -75,7 +81,7 @@ def maintain_user_tastes(ratings: DataFrame, item_vectors: Vectors, folder: str,
     The users in a batch are summed afresh from their current ratings, which are kept beside the table.
     Subtracting a replaced rating instead would leave rounding errors behind for good.
     """
-    spark = ratings.sparkSession
+    spark, item_vectors = ratings.sparkSession, item_vectors.checkpoint()
     current = latest_ratings_table(spark, f"{folder}/current_ratings")
 
     def changed_tastes(batch: DataFrame, label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tasteloom.session import session_settings
 from tasteloom.sources.dataset import RATING_SCHEMA, REQUEST_SCHEMA
 from tasteloom.sources.versioned import VersionedTable
 
-# Late rows are never dropped, so state grows with the data. RocksDB keeps it on disk instead of the heap.
+# By default no row is too late, so state grows with the data. RocksDB keeps it on disk instead of the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

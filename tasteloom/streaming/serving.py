@@ -3,7 +3,7 @@
 Every job takes its streams, an output folder and optionally `every`, as `start_merging` describes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from tasteloom.sources.model_store import load_model, model_rows, model_table
 from tasteloom.sources.versioned import VersionedTable
 from tasteloom.streaming.runner import start_merging
 
-_MICROS_PER_HOUR = 3_600_000_000
+_SECONDS_PER_HOUR = 3_600
 
 
 def answer_requests(requests: DataFrame, predictor: NeighborPredictor, folder: str, every: str | None = None) -> StreamingQuery:
@@ -26,27 +26,36 @@ def answer_requests(requests: DataFrame, predictor: NeighborPredictor, folder: s
 
 
 def match_feedback(
-    requests: DataFrame, ratings: DataFrame, model: FactorModel, folder: str, hours: int = 168, every: str | None = None
+    requests: DataFrame,
+    ratings: DataFrame,
+    model: FactorModel,
+    folder: str,
+    hours: int = 168,
+    max_delay: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append `request_id`, `seq`, `rating` and `prediction` for each rating given within `hours` after a request.
 
-    There is no watermark, so either row may come first or arbitrarily late. Rows are matched by period as well
-    as by pair, which splits a busy pair's state and spares each row a comparison with all its history.
+    Either row may come first or arbitrarily late, unless `max_delay` (such as "30 days") lets old state go.
+    Rows are matched by period as well as by pair, which splits a busy pair's state and spares each row a
+    comparison with all its history. Copies of a rating match once.
     """
-    span = hours * _MICROS_PER_HOUR
-    asked = (
-        requests.dropna(subset=[*PAIR, "requested_at"])
-        .select("request_id", *PAIR, F.unix_micros("requested_at").alias("asked_at"))
-        .withColumn("period", F.explode(F.expr(f"sequence(asked_at DIV {span}, (asked_at + {span}) DIV {span})")))
+    if max_delay:
+        requests = requests.withWatermark("requested_at", max_delay)
+        ratings = ratings.withWatermark("rated_at", max_delay)
+
+    def period(instant: str) -> Column:
+        return F.floor(F.unix_seconds(instant) / (hours * _SECONDS_PER_HOUR))
+
+    periods = F.array(period("requested_at"), period("requested_at") + 1)
+    asked = requests.dropna(subset=[*PAIR, "requested_at"]).withColumn("period", F.explode(periods))
+    rated = usable_ratings(ratings).where(F.isnotnull("rated_at")).withColumn("period", period("rated_at"))
+    matches = (
+        asked.join(rated, [*PAIR, "period"])
+        .where(f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {hours} HOURS")
+        .select("request_id", "seq", *PAIR, "rating", "rated_at")
+        .dropDuplicates(["request_id", "seq", "rated_at"])
     )
-    rated = (
-        usable_ratings(ratings)
-        .where(F.isnotnull("rated_at"))
-        .dropDuplicates(["seq"])
-        .select("seq", *PAIR, "rating", F.unix_micros("rated_at").alias("given_at"))
-        .withColumn("period", F.expr(f"given_at DIV {span}"))
-    )
-    matches = asked.join(rated, [*PAIR, "period"]).where(f"given_at - asked_at BETWEEN 0 AND {span}")
 
     def scored(batch: DataFrame, _: str) -> DataFrame:
         return model.score(batch).select("request_id", "seq", "rating", "prediction")

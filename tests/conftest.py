@@ -12,6 +12,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "4",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",

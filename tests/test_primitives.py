@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tasteloom.primitives.components import connected_components
-from tasteloom.primitives.joins import MAX_BROADCAST_BYTES, broadcast_if_small, group_for_wide_sums, lookup
+from tasteloom.primitives.joins import MAX_BROADCAST_BYTES, broadcast_if_small, gather, lookup
 from tasteloom.primitives.ordering import with_position, with_running_totals
 from tasteloom.primitives.tiles import TileShape, map_tiles, tile_groups
 from tasteloom.session import session_settings
@@ -42,9 +42,9 @@ def test_lookup_splits_a_hot_key_even_against_fresh_aggregates(spark, skewed):
     assert max(Counter(row.task for row in rows).values()) < N_ROWS / 8
 
 
-def test_wide_sums_split_a_hot_key(spark, skewed):
+def test_gathering_splits_a_hot_key(spark, skewed):
     with session_settings(spark, LARGE_TABLES):
-        sums = group_for_wide_sums(skewed, "key").agg(F.max("noise"), F.count("*").alias("n"))
+        sums = gather(skewed, "key").groupBy("key").agg(F.max("noise"), F.count("*").alias("n"))
         assert sum(row.n for row in sums.collect()) == N_ROWS
     assert "skewed" in sums._jdf.queryExecution().executedPlan().toString()
 

@@ -11,6 +11,7 @@ from tasteloom.operators.manipulation import suspect_accounts, trusted_item_mean
 from tasteloom.operators.rating_graph import rating_core
 from tasteloom.operators.ratings import rating_map_pages, rating_maps
 from tasteloom.queries import audits, features, ratings
+from tasteloom.session import session_settings
 from tasteloom.sources.dataset import RATING_SCHEMA, Dataset
 from tests.support import LOG_SCHEMA, assert_same_rows, database, frame, select
 
@@ -25,9 +26,12 @@ def test_map_pages_are_bounded_and_add_up_to_the_whole_map(spark, sample_folder)
     assert_same_rows(rating_maps(log, "item_id", page_entries=100), whole)
 
 
-def test_co_ratings_are_the_same_from_many_pages(spark, folder):
+@pytest.mark.parametrize("raters_per_task", [15, 10_000])
+def test_co_ratings_are_the_same_from_many_pages_tasks_and_batches(spark, folder, raters_per_task):
     expected = database(folder).sql(features.CO_RATING_ITEM_SIMILARITY_SQL).fetchall()
-    assert_same_rows(co_rated_items(Dataset(spark, folder).ratings, page_items=6), [row[:4] for row in expected])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        found = co_rated_items(Dataset(spark, folder).ratings, stripe_items=6, raters_per_task=raters_per_task)
+        assert_same_rows(found, [row[:4] for row in expected])
 
 
 def test_the_busiest_raters_still_count_towards_a_pair(spark):

@@ -103,6 +103,19 @@ def test_feedback_matches_both_ends_of_the_week_in_either_arrival_order(spark, t
     assert_same_rows(matches, [(1, 1, 2.0, 3.0), (1, 5, 4.0, 3.0), (2, 1, 2.0, 3.0), (4, 5, 4.0, 3.0), (5, 7, 2.0, None)])
 
 
+def test_a_limit_on_delay_lets_old_state_go(spark, tmp_path, model):
+    times = [MONDAY + week * WEEK for week in range(20)]
+    frame(spark, REQUEST_SCHEMA, [(i, 1, 10, time) for i, time in enumerate(times)]).write.parquet(f"{tmp_path}/asked")
+    frame(spark, RATING_SCHEMA, [(i, 1, 10, 4.0, time) for i, time in enumerate(times)]).write.parquet(f"{tmp_path}/in")
+    asked, rated = request_stream(spark, f"{tmp_path}/asked"), rating_stream(spark, f"{tmp_path}/in")
+    feedback = serving.match_feedback(asked, rated, model, f"{tmp_path}/matches", max_delay="1 day")
+    daily = ratings.maintain_daily_item_ratings(rated, f"{tmp_path}/days", max_delay="1 day")
+    for query, table, n_rows in ((feedback, "matches", 39), (daily, "days", 20)):
+        query.awaitTermination()
+        assert read_table(spark, tmp_path / table).count() == n_rows
+        assert all(state.numRowsRemoved >= 15 for state in query.lastProgress.stateOperators)
+
+
 def test_streamed_requests_get_the_batch_answers(spark, odd_folder, tmp_path):
     data = Dataset(spark, odd_folder)
     predictor = NeighborPredictor.prepared(data.ratings, data.user_vectors, data.item_vectors)
