@@ -42,7 +42,8 @@ def audit_rating_log(ratings: DataFrame) -> DataFrame:
         )
     )
     sums = [F.sum(name).alias(name) for name in pairs.columns if name not in PAIR]
-    items = pairs.groupBy("item_id").agg(*sums).agg(*sums, F.count("*").alias("n_items"), F.max("n_usable").alias("n_top"))
+    by_item = pairs.groupBy("item_id").agg(*sums)
+    items = by_item.agg(*sums, F.count("*").alias("n_items"), F.max("n_usable").alias("n_top"))
     users = rating_pairs(ratings).agg(F.count_distinct("user_id").alias("n_users"))
     counts = side_by_side(log, items, users).fillna(0)
     return counts.selectExpr(
@@ -61,7 +62,7 @@ def audit_rating_log(ratings: DataFrame) -> DataFrame:
 
 def audit_features(ratings: DataFrame, features: DataFrame, key: str, dims: int) -> DataFrame:
     """By the `status` of their latest vector, how many ids there are and how many rows and ratings they have."""
-    statuses = latest_features(features, key).select(key, "n_feature_rows", vector_status("features", dims).alias("status"))
+    statuses = latest_features(features, key).withColumn("status", vector_status("features", dims))
     rated = usable_ratings(ratings).groupBy(key).agg(F.count("*").alias("n_ratings"))
     return (
         statuses.join(rated, key, "full")
@@ -76,7 +77,9 @@ def audit_features(ratings: DataFrame, features: DataFrame, key: str, dims: int)
     )
 
 
-def prediction_coverage(requests: DataFrame, ratings: DataFrame, user_vectors: Vectors, item_vectors: Vectors) -> DataFrame:
+def prediction_coverage(
+    requests: DataFrame, ratings: DataFrame, user_vectors: Vectors, item_vectors: Vectors
+) -> DataFrame:
     """Per `method`, the `n_requests` and `share` that neighbours cover, and what the others lack first."""
     rows = lookup_observed(requests.select(PAIR), current_ratings(ratings))
     for method, vectors in (("user_cf", user_vectors), ("item_cf", item_vectors)):

@@ -10,6 +10,7 @@ from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.neighborhood import Neighborhoods, with_item_mean
 from tasteloom.operators.ratings import (
     PAIR,
+    checkpoint_inputs,
     current_ratings,
     item_means,
     latest_ratings,
@@ -67,21 +68,34 @@ def mean_squared_error(errors: DataFrame) -> DataFrame:
     )
 
 
+def holdout_estimates(
+    history: DataFrame, later: DataFrame, user_vectors: Vectors, item_vectors: Vectors, model: FactorModel
+) -> DataFrame:
+    """The pairs first rated `later`, with their `rating` and what each method estimates from `history` alone."""
+    current, user_vectors, item_vectors = checkpoint_inputs(history, user_vectors, item_vectors)
+    holdout = current_ratings(later).join(current, PAIR, "left_anti")
+    return with_all_estimates(holdout, current, user_vectors, item_vectors, model)
+
+
 def holdout_errors(
     history: DataFrame, later: DataFrame, user_vectors: Vectors, item_vectors: Vectors, model: FactorModel
 ) -> DataFrame:
     """Each `method`'s `n_pairs`, `mse` and `mae` on the pairs first rated `later`, predicted from `history`."""
-    current = checkpoint(current_ratings(history))
-    holdout = with_item_mean(current_ratings(later).join(current, PAIR, "left_anti"), item_means(history))
-    errors = with_all_estimates(holdout, current, user_vectors, item_vectors, model).selectExpr(
+    estimates = holdout_estimates(history, later, user_vectors, item_vectors, model)
+    errors = with_item_mean(estimates, item_means(history)).selectExpr(
         "rating - coalesce(user_cf, mean_rating, 0) AS user_cf",
         "rating - coalesce(item_cf, mean_rating, 0) AS item_cf",
         "rating - coalesce(mean_rating, 0) AS item_mean",
         "rating - stored_model AS stored_model",
     )
     summaries = (
-        F.expr(f"struct('{name}' AS method, count({name}) AS n_pairs, avg(pow({name}, 2)) AS mse, avg(abs({name})) AS mae)")
-        for name in errors.columns
+        F.struct(
+            F.lit(method).alias("method"),
+            F.count(method).alias("n_pairs"),
+            F.avg(F.pow(method, 2)).alias("mse"),
+            F.avg(F.abs(method)).alias("mae"),
+        )
+        for method in errors.columns
     )
     return errors.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 

@@ -170,7 +170,8 @@ def learn_from(ratings: DataFrame, model: FactorModel, inertia: float = 10.0, ma
         moved = steps.selectExpr(moving.key, "zip_with(start, vector, (x, step) -> x + step) AS vector")
         return Vectors(moved, moving.key, model.rank)
 
-    users, items = run_together(rows.sparkSession, *(partial(_starting_factors, rows, side) for side in (model.users, model.items)))
+    starts = (partial(_starting_factors, rows, side) for side in (model.users, model.items))
+    users, items = run_together(rows.sparkSession, *starts)
     items = stepped(items, users).checkpoint()
     return FactorModel(stepped(users, items), items)
 

@@ -88,11 +88,13 @@ def trusted_item_means(ratings: DataFrame, accounts: DataFrame) -> DataFrame:
         "item_id", "n_ratings AS n_trusted", "mean_rating AS trusted_mean"
     )
     both = item_means(ratings).join(trusted, "item_id", "left")
-    return both.selectExpr("item_id", "n_ratings", "mean_rating", "n_ratings - zeroifnull(n_trusted) AS n_removed", "trusted_mean")
+    return both.selectExpr(
+        "item_id", "n_ratings", "mean_rating", "n_ratings - zeroifnull(n_trusted) AS n_removed", "trusted_mean"
+    )
 
 
 def _votes(ratings: DataFrame, settings: ManipulationSettings) -> DataFrame:
-    """Each current rating once per direction: is it `extreme`, and how `usual` is that among the item's other raters."""
+    """Each current rating once per direction: is it `extreme`, and how `usual` is that for the item?"""
     current = checkpoint(
         usable_ratings(ratings)
         .groupBy(PAIR)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tasteloom.functions.scalars import best_first, clamp
 from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, dot
 from tasteloom.operators.neighborhood import Neighborhoods, first_answer, with_item_mean
-from tasteloom.operators.ratings import OTHER_KEY, PAIR, current_ratings, item_means, lookup_observed
+from tasteloom.operators.ratings import OTHER_KEY, PAIR, checkpoint_inputs, item_means, lookup_observed
 from tasteloom.operators.similarity import without_noise
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.ordering import top_per_group
@@ -21,7 +21,7 @@ from tasteloom.primitives.scorers import SIMILARITY
 from tasteloom.primitives.selection import pick_best
 from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups
 from tasteloom.primitives.vectors import Vectors
-from tasteloom.session import checkpoint, run_together
+from tasteloom.session import checkpoint
 
 
 def predict_from_nearest_users(
@@ -45,11 +45,11 @@ def predict_from_nearest_users(
     estimates = (
         top_per_group(found, PAIR, best_first("weight", "rater_id"), k)
         .groupBy(PAIR)
-        .agg(mean.alias("estimate"), F.count("*").cast("int").alias("n_neighbors"), F.avg("weight").alias("mean_weight"))
+        .agg(mean.alias("estimate"), F.count("*").alias("n_neighbors"), F.avg("weight").alias("mean_weight"))
         .where(F.col("mean_weight") > NEGLIGIBLE_WEIGHT)
     )
     evidence = lookup(with_item_mean(lookup_observed(requests, current), item_means(ratings)), estimates, PAIR)
-    n_neighbors = F.zeroifnull("n_neighbors").alias("n_neighbors")
+    n_neighbors = F.zeroifnull("n_neighbors").cast("int").alias("n_neighbors")
     return evidence.select(*requests.columns, *first_answer(F.col("estimate")), n_neighbors)
 
 
@@ -76,7 +76,8 @@ def explain_item_predictions(
 
         for rows, columns, best, _ in pick_best(contributions, tile.shape, k):
             weights = (np.vecdot(asked.vectors[rows], rated.vectors[columns]) + 1) / 2
-            yield np.full(len(rows), tile.group), asked.ids[rows], rated.ids[columns], rated.values[columns], weights, best
+            pairs = np.full(len(rows), tile.group), asked.ids[rows]
+            yield *pairs, rated.ids[columns], rated.values[columns], weights, best
 
     found = map_tiles(
         _tile_neighbors(answerable, current, vectors, shape),
@@ -90,7 +91,7 @@ def explain_item_predictions(
 
 def _prepare(requests: DataFrame, ratings: DataFrame, vectors: Vectors) -> tuple[DataFrame, Vectors, DataFrame]:
     """The current ratings, the vectors, and the distinct requested pairs that have no rating."""
-    current, vectors = run_together(ratings.sparkSession, lambda: checkpoint(current_ratings(ratings)), vectors.checkpoint)
+    current, vectors = checkpoint_inputs(ratings, vectors)
     return current, vectors, requests.select(PAIR).dropna().distinct().join(current, PAIR, "left_anti")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import clamp
 from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, divided, dot
-from tasteloom.operators.ratings import OTHER_KEY, current_ratings, item_means, lookup_observed
+from tasteloom.operators.ratings import OTHER_KEY, checkpoint_inputs, current_ratings, item_means, lookup_observed
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint, run_together
@@ -113,7 +113,7 @@ class NeighborPredictor:
     @classmethod
     def prepared(cls, ratings: DataFrame, *vectors: Vectors) -> NeighborPredictor:
         """Like `of`, but computed now and kept in the shared folder, for many batches of requests."""
-        current = checkpoint(current_ratings(ratings))
+        current, *vectors = checkpoint_inputs(ratings, *vectors)
         means, *neighborhoods = run_together(
             ratings.sparkSession,
             partial(checkpoint, item_means(ratings)),
@@ -166,7 +166,7 @@ def predict_from_centered_users(requests: DataFrame, ratings: DataFrame, user_ve
 
     A user without ratings is taken to rate at the mean of all current ratings.
     """
-    current = checkpoint(current_ratings(ratings))
+    current, user_vectors = checkpoint_inputs(ratings, user_vectors)
     levels = current.groupBy("user_id").agg(F.avg("rating").alias("level"))
     centered = lookup(current, levels, "user_id").withColumn("rating", F.col("rating") - F.col("level"))
     predictor = NeighborPredictor(current, item_means(ratings), (Neighborhoods.of(centered, user_vectors),))

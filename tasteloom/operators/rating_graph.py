@@ -55,7 +55,9 @@ def baseline_biases(ratings: DataFrame, iterations: int = 10, damping: float = 1
     """
     rows = gathered_both_ways(usable_ratings(ratings).select(*PAIR, "rating"))
     mean = rows["user_id"].agg(F.avg("rating")).first()[0] or 0.0
-    n_ids = {key: rows[key].select(key).distinct().count() for key in PAIR}
+    unbiased = F.count("*").alias("n_ratings"), F.lit(0.0).alias("bias")
+    users, items = (rows[key].groupBy(key).agg(*unbiased) for key in PAIR)
+    n_ids = dict(zip(PAIR, run_together(ratings.sparkSession, users.count, items.count)))
 
     def fitted(key: str, others: DataFrame) -> DataFrame:
         other = OTHER_KEY[key]
@@ -63,7 +65,6 @@ def baseline_biases(ratings: DataFrame, iterations: int = 10, damping: float = 1
         bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + damping)
         return known.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
 
-    users, items = (rows[key].groupBy(key).agg(F.count("*").alias("n_ratings"), F.lit(0.0).alias("bias")) for key in PAIR)
     for _ in range(iterations):
         items = checkpoint(fitted("item_id", users))
         users = fitted("user_id", items)

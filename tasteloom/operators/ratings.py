@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import best_first, is_finite
 from tasteloom.primitives.joins import gather, lookup
-from tasteloom.session import run_together, scratch_table
+from tasteloom.primitives.vectors import Vectors
+from tasteloom.session import checkpoint, run_together, scratch_table
 
 PAIR = ["user_id", "item_id"]
 OTHER_KEY = {"user_id": "item_id", "item_id": "user_id"}
@@ -71,7 +72,7 @@ def lookup_observed(requests: DataFrame, current: DataFrame) -> DataFrame:
 
     Only the few requested pairs that are rated are joined back, so the ratings stay where they are.
     """
-    requested = current.join(requests.select(PAIR).distinct(), PAIR, "left_semi")
+    requested = current.join(requests.select(PAIR).distinct(), PAIR)
     return lookup(requests, requested.select(*PAIR, F.col("rating").alias("observed_rating")), PAIR)
 
 
@@ -107,13 +108,19 @@ def rating_maps(ratings: DataFrame, key: str, page_entries: int = 10_000) -> Dat
 
 def top_rated_items(ratings: DataFrame, k: int = 100, damping: float = 10.0) -> DataFrame:
     """The `k` items with the best mean, after adding `damping` ratings at the overall mean to each."""
-    overall = usable_ratings(ratings).agg(F.avg("rating")).scalar()
+    means = item_means(ratings)
+    overall = means.agg(F.try_divide(F.sum("rating_sum"), F.sum("n_ratings"))).scalar()
     score = (F.col("rating_sum") + damping * overall) / (F.col("n_ratings") + damping)
     order = best_first("score", "item_id")
-    best = item_means(ratings).withColumn("score", score).orderBy(*order).limit(k)
-    return best.select(
-        F.row_number().over(Window.orderBy(*order)).alias("place"), "item_id", "n_ratings", "mean_rating", "score"
-    )
+    best_k = means.withColumn("score", score).orderBy(*order).limit(k)
+    place = F.row_number().over(Window.orderBy(*order))
+    return best_k.select(place.alias("place"), "item_id", "n_ratings", "mean_rating", "score")
+
+
+def checkpoint_inputs(ratings: DataFrame, *vectors: Vectors) -> list:
+    """The current ratings and then each of `vectors`, computed side by side for an operator that reuses them."""
+    current = partial(checkpoint, current_ratings(ratings))
+    return run_together(ratings.sparkSession, current, *(side.checkpoint for side in vectors))
 
 
 def gathered_both_ways(rows: DataFrame) -> dict[str, DataFrame]:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrow import to_lists, to_matrix, with_ones
+from tasteloom.operators.evaluation import holdout_estimates
 from tasteloom.operators.factor_model import FactorModel
-from tasteloom.operators.ratings import PAIR, current_ratings
-from tasteloom.operators.recommend import METHODS, with_all_estimates
+from tasteloom.operators.ratings import PAIR, checkpoint_inputs
+from tasteloom.operators.recommend import METHODS
 from tasteloom.primitives.least_squares import fit_ridge
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint
@@ -53,12 +54,13 @@ class FeatureRatingModel:
     ) -> FeatureRatingModel:
         """Ridge regression on the current rating of every pair that has both vectors."""
         user_dims, item_dims = user_vectors.dims, item_vectors.dims
-        current = checkpoint(current_ratings(ratings))
+        current, user_vectors, item_vectors = checkpoint_inputs(ratings, user_vectors, item_vectors)
         examples = _with_vectors(current, user_vectors, item_vectors).drop(*PAIR)
         level = examples.agg(F.avg("rating")).first()[0] or 0.0
 
         def design(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            users, items = _with_constant(batch["user_vector"], user_dims), _with_constant(batch["item_vector"], item_dims)
+            users = _with_constant(batch["user_vector"], user_dims)
+            items = _with_constant(batch["item_vector"], item_dims)
             products = users[:, :, None] * items[:, None, :]
             return products.reshape(len(batch), -1), batch["rating"].to_numpy()[:, None] - level
 
@@ -70,10 +72,10 @@ class FeatureRatingModel:
         level, weights, user_dims, item_dims = self.level, self.weights, self.user_vectors.dims, self.item_vectors.dims
 
         @F.arrow_udf("double")
-        def predicted(users: pa.Array, items: pa.Array) -> pa.Array:
+        def predicted(user_vectors: pa.Array, item_vectors: pa.Array) -> pa.Array:
+            users, items = _with_constant(user_vectors, user_dims), _with_constant(item_vectors, item_dims)
             # Unlike a matrix product, einsum adds in the same order for every row: equal inputs, equal bits.
-            products = np.einsum("nu,ui,ni->n", _with_constant(users, user_dims), weights, _with_constant(items, item_dims))
-            return pa.array(level + products)
+            return pa.array(level + np.einsum("nu,ui,ni->n", users, weights, items))
 
         with_vectors = _with_vectors(pairs, self.user_vectors, self.item_vectors)
         return with_vectors.select(*pairs.columns, predicted("user_vector", "item_vector").alias("prediction"))
@@ -88,9 +90,7 @@ def learn_blend_weights(
     penalty: float = 1.0,
 ) -> DataFrame:
     """The ridge `weight` of each `term` (the three methods and an intercept), from the pairs first rated `later`."""
-    current = checkpoint(current_ratings(history))
-    holdout = current_ratings(later).join(current, PAIR, "left_anti")
-    estimated = with_all_estimates(holdout, current, user_vectors, item_vectors, model)
+    estimated = holdout_estimates(history, later, user_vectors, item_vectors, model)
     terms = [*METHODS, "intercept"]
     examples = checkpoint(estimated.select(*METHODS, F.lit(1.0).alias("intercept"), "rating")).dropna()
 

@@ -1,108 +1,46 @@
-"""Grouping items by their looks: near-identical variants, and broad styles."""
+"""Sorting items into a few broad styles by their looks."""
 
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrow import chunks
-from tasteloom.functions.scalars import RANKING_SCALE
 from tasteloom.functions.vectors import distance, divided
-from tasteloom.primitives.components import connected_components
-from tasteloom.primitives.joins import lookup
-from tasteloom.primitives.scorers import SIMILARITY
-from tasteloom.primitives.search import Points, SearchSettings
-from tasteloom.primitives.selection import COLUMNS_PER_PRODUCT, ROWS_PER_PRODUCT
-from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups, tile_triangle
 from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint
 
-
-def lookalike_groups(vectors: Vectors, min_similarity: float = 0.99, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """Give each id the `group_id` (smallest id) and `group_size` of all that chains of close vectors connect it to.
-
-    No link is missed. Equal vectors are searched once, and a tile reports only enough links to keep its
-    groups connected, so a garment with a million variants never yields a row per pair.
-    """
-    key = vectors.key
-    hashed = checkpoint(vectors.frame.withColumn("digest", F.xxhash64("vector")))
-    firsts = hashed.groupBy("digest").agg(F.min(key).alias("first_id"), F.min_by("vector", key).alias("first_vector"))
-    node = F.expr(f"if(vector = first_vector, first_id, {key})")
-    members = checkpoint(lookup(hashed, firsts, "digest").select(key, "vector", node.alias("node")))
-    distinct = members.where(F.col(key) == F.col("node")).select(F.col(key).alias("id"), "vector")
-
-    floor = min_similarity - 0.5 / RANKING_SCALE
-    roots = connected_components(_links(Points(distinct, distinct.count(), vectors.dims), floor, settings))
-    grouped = lookup(members, roots, "node").select(key, F.coalesce("parent", "node").alias("group_id"))
-    return lookup(grouped, grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+# K-means stops when no centre moves further than this.
+_TOLERANCE = 5e-3
 
 
-def cluster_styles(vectors: Vectors, n_styles: int = 12, seed: int = 42, max_iterations: int = 40) -> DataFrame:
+def cluster_styles(vectors: Vectors, n_styles: int = 12, seed: int = 42, max_iterations: int = 50) -> DataFrame:
     """Give each id a `style` by k-means, and its `distance` from the mean vector of that style.
 
     No style is empty, unless there are fewer distinct vectors than styles.
     """
-    points = checkpoint(vectors.frame)
-    if points.isEmpty():
-        return points.select(vectors.key, F.lit(0).alias("style"), F.lit(0.0).alias("distance"))
-    inputs = points.withColumn("features", array_to_vector(F.col("vector")))
-    model = KMeans(k=n_styles, seed=seed, maxIter=max_iterations, tol=1e-2, predictionCol="style").fit(inputs)
-    styled = checkpoint(model.transform(inputs).drop("features"))
+    points = vectors.checkpoint()
+    if not points.count:
+        return points.frame.select(points.key, F.lit(0).alias("style"), F.lit(0.0).alias("distance"))
+    inputs = points.frame.withColumn("features", array_to_vector(F.col("vector")))
+    model = KMeans(k=n_styles, seed=seed, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="style").fit(inputs)
+    styled = _fill_empty_styles(checkpoint(model.transform(inputs).drop("features")), n_styles, points.dims)
+    return _with_distance(styled, points.dims).select(points.key, "style", "distance")
+
 
+def _fill_empty_styles(styled: DataFrame, n_styles: int, dims: int) -> DataFrame:
+    """Give each unused style the vector that fits worst into a style that has other vectors too."""
     used = {row.style for row in styled.select("style").distinct().collect()}
     for unused in sorted(set(range(n_styles)) - used):
         mixed = styled.groupBy("style").agg(F.expr("min(vector) != max(vector) AS mixed")).where("mixed")
-        misfit = _with_distance(styled, vectors.dims).join(mixed, "style").orderBy(F.desc("distance"), vectors.key).first()
-        if misfit is None:
+        misfit = _with_distance(styled, dims).join(F.broadcast(mixed), "style").orderBy(F.desc("distance"), "vector")
+        if (worst := misfit.first()) is None:
             break
-        style = F.when(F.col("vector") == F.lit(misfit.vector), unused).otherwise(F.col("style"))
+        style = F.when(F.col("vector") == F.lit(worst.vector), unused).otherwise(F.col("style"))
         styled = checkpoint(styled.withColumn("style", style))
-    return _with_distance(styled, vectors.dims).select(vectors.key, "style", "distance")
+    return styled
 
 
 def _with_distance(styled: DataFrame, dims: int) -> DataFrame:
     sums = sum_vectors(styled, "style", dims, {"total": "1"}, size=F.count("*"))
     centres = sums.select("style", divided("total", "size").alias("centre"))
     return styled.join(F.broadcast(centres), "style").withColumn("distance", distance("vector", "centre"))
-
-
-def _links(points: Points, floor: float, settings: SearchSettings) -> DataFrame:
-    """`node, parent` links that connect exactly what similarities of at least `floor` connect."""
-    shape = TileShape(settings.tile.rows, min(settings.tile.columns, COLUMNS_PER_PRODUCT))
-    if settings.worth_pruning(points.count // 2, points.count):
-        n_cells = settings.cell_count(points.count)
-        cells = SIMILARITY.cells(points.sample_for_cells(n_cells), n_cells)
-        routed = points.with_columns(group=points.cell(cells.locate), cells=points.cells(cells.reachable, F.lit(floor)))
-        # Similarity is symmetric, so of two cells only the earlier one has to visit the later.
-        visits = routed.withColumn("group", F.explode(F.expr("filter(cells, cell -> cell >= group)")))
-        tiled = tile_groups(visits, routed, shape)
-    else:
-        tiled = tile_triangle(points.frame, points.count, shape.columns)
-
-    def visit(tile: Tile) -> Iterator[tuple]:
-        ids = np.union1d(tile.left.ids, tile.right.ids)
-        left, right = np.searchsorted(ids, tile.left.ids), np.searchsorted(ids, tile.right.ids)
-        roots = np.arange(len(ids))
-        for chunk in chunks(len(left), ROWS_PER_PRODUCT):
-            close = SIMILARITY.scores(tile.left.vectors[chunk], tile.right.vectors) >= floor
-            if np.count_nonzero(close) > len(ids):
-                close &= roots[left[chunk], None] != roots[right]
-            rows, columns = np.divmod(np.flatnonzero(close), len(right))
-            roots = _unite(roots, left[chunk][rows], right[columns])
-        linked = ids != ids[roots]
-        yield ids[linked], ids[roots][linked]
-
-    return map_tiles(tiled, visit, "node bigint, parent bigint")
-
-
-def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Union-find over positions: afterwards `first[i]` and `second[i]` share the smallest root of their group."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

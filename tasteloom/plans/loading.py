@@ -51,9 +51,12 @@ def read_good_lines(
     return good_lines(parsed)
 
 
-def load_table(spark: SparkSession, text_format: TextFormat, path: str, output_folder: str, strict: bool = False) -> DataFrame:
+def load_table(
+    spark: SparkSession, text_format: TextFormat, path: str, output_folder: str, strict: bool = False
+) -> DataFrame:
     """`read_good_lines`, written as the table `KIND` in `output_folder` and returned as stored."""
-    return publish(read_good_lines(spark, text_format, path, output_folder, strict), f"{output_folder}/{text_format.kind}")
+    rows = read_good_lines(spark, text_format, path, output_folder, strict)
+    return publish(rows, f"{output_folder}/{text_format.kind}")
 
 
 def read_inputs(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> list[DataFrame]:
@@ -103,12 +106,15 @@ def load_and_index(spark: SparkSession, input_folder: str, output_folder: str, s
         items.selectExpr("count(*) AS item_rows"),
         means.selectExpr("zeroifnull(sum(n_ratings)) AS rating_rows"),
         by_user.selectExpr("count(DISTINCT user_id) AS rated_users"),
-        by_item.selectExpr("count(DISTINCT item_id) AS rated_items", "count(*) AS index_entries", "sum(rating) AS index_rating_sum"),
+        means.selectExpr("count(*) AS rated_items"),
+        by_item.selectExpr("count(*) AS index_entries", "sum(rating) AS index_rating_sum"),
         means.selectExpr("avg(mean_rating) AS mean_of_item_means"),
     )
 
 
-def write_starter_ratings(spark: SparkSession, input_folder: str, ratings_folder: str, n: int = 88, seed: int = 42) -> DataFrame:
+def write_starter_ratings(
+    spark: SparkSession, input_folder: str, ratings_folder: str, n: int = 88, seed: int = 42
+) -> DataFrame:
     """Draw `n` random ratings from the two feature catalogs, write them as a ratings text folder and return them."""
     catalogs = run_together(
         spark,

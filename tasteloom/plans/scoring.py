@@ -40,20 +40,22 @@ def predict_all_methods(
     `training_error` and `quarantine/KIND`.
     """
     ratings, user_features, item_features = map(in_file_order, read_inputs(spark, input_folder, output_folder, strict))
-    predictor = NeighborPredictor.of(
-        ratings, unit_vectors(user_features, "user_id", user_dims), unit_vectors(item_features, "item_id", item_dims)
-    )
-    training, by_neighbors = run_together(
-        spark,
-        partial(train_and_store, ratings, model_folder, overwrite_model, settings),
-        partial(checkpoint, predictor.predict_each(requests)),
-    )
+
+    def predict_by_neighbors() -> DataFrame:
+        users = unit_vectors(user_features, "user_id", user_dims)
+        items = unit_vectors(item_features, "item_id", item_dims)
+        return checkpoint(NeighborPredictor.of(ratings, users, items).predict_each(requests))
+
+    train = partial(train_and_store, ratings, model_folder, overwrite_model, settings)
+    training, by_neighbors = run_together(spark, train, predict_by_neighbors)
     error = spark.createDataFrame(pa.table({"training_mse": pa.array([training.mse], pa.float64())}))
     publish(error, f"{output_folder}/training_error")
     return publish(training.model.score(by_neighbors, "als"), f"{output_folder}/predictions")
 
 
-def score_with_model(requests: DataFrame, model_folder: str, output_folder: str, model: FactorModel | None = None) -> DataFrame:
+def score_with_model(
+    requests: DataFrame, model_folder: str, output_folder: str, model: FactorModel | None = None
+) -> DataFrame:
     """Publish each request's `prediction`, null for unknown ids, by `model` or else by the one in `model_folder`."""
     model = model or load_model(requests.sparkSession, model_folder)
     return publish(model.score(requests), output_folder)

@@ -80,7 +80,12 @@ def warm_start(
 
 
 def retrain_and_recommend(
-    ratings: DataFrame, run_id: str, model_folder: str, output_folder: str, k: int = 10, settings: AlsSettings = AlsSettings()
+    ratings: DataFrame,
+    run_id: str,
+    model_folder: str,
+    output_folder: str,
+    k: int = 10,
+    settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """The nightly run: store a fresh model, then publish each user's `k` best unrated items with both factor vectors.
 
@@ -90,6 +95,6 @@ def retrain_and_recommend(
     models, label = model_table(spark, model_folder), f"run {run_id}"
     if not models.has(label):
         save_model(train_als(ratings, settings), model_folder, overwrite=True, label=label)
-    model = load_model(spark, model_folder, next(commit.version for commit in models.commits() if commit.label == label))
+    model = load_model(spark, model_folder, models.version_of(label))
     lists = recommend_by_factors(ratings, model, k)
     return publish(model.items.attach(model.users.attach(lists, "user_factors"), "item_factors"), output_folder)

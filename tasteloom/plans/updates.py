@@ -30,7 +30,8 @@ def latest_ratings_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def store_latest_ratings(history: DataFrame, folder: str) -> DataFrame:
     """Write the table of current ratings."""
-    return latest_ratings_table(history.sparkSession, folder).replace(latest_ratings(history).select(*PAIR, "rating", "seq"))
+    rows = latest_ratings(history).select(*PAIR, "rating", "seq")
+    return latest_ratings_table(history.sparkSession, folder).replace(rows)
 
 
 def merge_latest_ratings(delivery: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +40,10 @@ def merge_latest_ratings(delivery: DataFrame, folder: str) -> DataFrame:
     That is `inserted`, `updated`, `stale` (the offer was held back and is not newer) or `untouched`.
     """
     table = latest_ratings_table(delivery.sparkSession, folder)
-    stored = table.read().select(*PAIR, F.col("seq").alias("stored_seq"))
-    action = F.when(F.isnull("stored_seq"), "inserted").when(F.col("seq") > F.col("stored_seq"), "updated").otherwise("stale")
-    offers = checkpoint(latest_ratings(delivery).join(stored, PAIR, "left").select(*PAIR, "rating", "seq", action.alias("action")))
+    stored = table.read().select(*PAIR, F.col("seq").alias("old_seq"))
+    action = F.expr("CASE WHEN old_seq IS NULL THEN 'inserted' WHEN seq > old_seq THEN 'updated' ELSE 'stale' END")
+    compared = latest_ratings(delivery).join(stored, PAIR, "left")
+    offers = checkpoint(compared.select(*PAIR, "rating", "seq", action.alias("action")))
     table.merge(offers.where(F.col("action") != "stale").drop("action"))
     return table.read().join(offers.select(*PAIR, "action"), PAIR, "left").fillna({"action": "untouched"})
 
@@ -67,13 +69,11 @@ def refresh_item_means(delivery: DataFrame, delivery_id: str, folder: str) -> Da
     )
     table.merge(totals.withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings")), label)
 
-    version = next(commit.version for commit in table.commits() if commit.label == label)
+    version = table.version_of(label)
     before = table.read(version - 1).selectExpr("item_id", "mean_rating AS previous_mean", "n_ratings AS n_before")
-    return (
-        table.read(version)
-        .join(before, "item_id", "left")
-        .selectExpr("item_id", "previous_mean", "n_ratings - zeroifnull(n_before) AS n_added", "n_ratings", "mean_rating")
-    )
+    both = table.read(version).join(before, "item_id", "left")
+    n_added = (F.col("n_ratings") - F.zeroifnull("n_before")).alias("n_added")
+    return both.select("item_id", "previous_mean", n_added, "n_ratings", "mean_rating")
 
 
 def store_item_features(features: DataFrame, folder: str, dims: int = ITEM_DIMS) -> DataFrame:
@@ -81,7 +81,9 @@ def store_item_features(features: DataFrame, folder: str, dims: int = ITEM_DIMS)
     return _item_table(features.sparkSession, folder).replace(usable_features(features, "item_id", dims))
 
 
-def merge_item_features(spark: SparkSession, path: str, folder: str, report_folder: str, dims: int = ITEM_DIMS) -> DataFrame:
+def merge_item_features(
+    spark: SparkSession, path: str, folder: str, report_folder: str, dims: int = ITEM_DIMS
+) -> DataFrame:
     """Offer each item's last good line in the text files at `path` to the feature store.
 
     Bad lines and unusable offers go to the `quarantine` tables in `report_folder`. Returns the store with each
@@ -91,7 +93,8 @@ def merge_item_features(spark: SparkSession, path: str, folder: str, report_fold
     lines = read_good_lines(spark, ITEM_FEATURES, path, report_folder)
     last_lines = top_per_group(lines, ["item_id"], [F.desc("file_name"), F.desc("line_no")], 1)
     stored = table.read().withColumnRenamed("features", "old_features")
-    offers = checkpoint(last_lines.withColumn("status", vector_status("features", dims)).join(stored, "item_id", "left"))
+    judged = last_lines.withColumn("status", vector_status("features", dims))
+    offers = checkpoint(judged.join(stored, "item_id", "left"))
 
     usable = F.col("status") == "usable"
     unusable = offers.where(~usable).select("file_name", "line_no", "item_id", "status", "features")

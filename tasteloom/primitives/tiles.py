@@ -154,7 +154,8 @@ def _to_runs(batch: pa.RecordBatch) -> Iterator[tuple]:
     changes = np.flatnonzero((address[1:] != address[:-1]).any(axis=1)) + 1
     for start, end in pairwise([0, *changes.tolist(), len(batch)]):
         *tile, role = address[start].tolist()
-        yield tile, role, (ids[start:end], partners[start:end], values[start:end], numbers[offsets[start] : offsets[end]])
+        elements = numbers[offsets[start] : offsets[end]]
+        yield tile, role, (ids[start:end], partners[start:end], values[start:end], elements)
 
 
 def _to_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:

@@ -15,7 +15,8 @@ SELECT (SELECT count(*) FROM ratings) AS n_rows,
        count(DISTINCT user_id) AS n_users,
        count(DISTINCT item_id) AS n_items,
        count(DISTINCT (user_id, item_id)) AS n_pairs,
-       (SELECT count(*) FROM (SELECT 1 FROM usable GROUP BY user_id, item_id HAVING count(DISTINCT rating) > 1)) AS n_conflicting,
+       (SELECT count(*) FROM (SELECT 1 FROM usable GROUP BY user_id, item_id HAVING count(DISTINCT rating) > 1))
+           AS n_conflicting,
        n_pairs / nullif(n_users * n_items, 0) AS density,
        (SELECT max(n_ratings) / sum(n_ratings) FROM means) AS top_item_share
 FROM usable
@@ -31,7 +32,8 @@ def _feature_statuses_sql(side: str, dims: int) -> str:
     return f"""
     SELECT '{side}' AS side,
            CASE WHEN n_rows IS NULL THEN 'no_row' WHEN features IS NULL THEN 'null_vector'
-                WHEN len(features) <> {dims} THEN 'wrong_length' WHEN NOT {finite_vector("features", dims)} THEN 'not_finite'
+                WHEN len(features) <> {dims} THEN 'wrong_length'
+                WHEN NOT {finite_vector("features", dims)} THEN 'not_finite'
                 WHEN NOT {usable_vector("features", dims)} THEN 'all_zero' ELSE 'usable' END AS status,
            count(*) AS n_ids, CAST(coalesce(sum(n_rows), 0) AS BIGINT) AS n_feature_rows,
            count(n_rated) AS n_rated_ids, CAST(coalesce(sum(n_rated), 0) AS BIGINT) AS n_ratings
@@ -59,7 +61,8 @@ def _request_statuses_sql(side: str, other: str) -> str:
            CASE WHEN user_id IS NULL OR item_id IS NULL THEN 'null_id' WHEN rating IS NOT NULL THEN 'observed'
                 WHEN {side}_id NOT IN (SELECT {side}_id FROM {side}_vectors) THEN 'no_vector'
                 WHEN {other}_id NOT IN (SELECT {other}_id FROM latest) THEN 'no_ratings'
-                WHEN {other}_id NOT IN (SELECT {other}_id FROM latest JOIN {side}_vectors USING ({side}_id)) THEN 'no_neighbors'
+                WHEN {other}_id NOT IN (SELECT {other}_id FROM latest JOIN {side}_vectors USING ({side}_id))
+                    THEN 'no_neighbors'
                 ELSE 'covered' END AS status
     FROM rating_requests LEFT JOIN latest USING (user_id, item_id)"""
 

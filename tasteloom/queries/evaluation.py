@@ -62,7 +62,8 @@ hidden AS (
     SELECT 'user_cf' AS method, * FROM latest LEFT JOIN {neighbor_means("latest", "user")} USING (user_id, item_id)
     UNION ALL SELECT 'item_cf', * FROM latest LEFT JOIN {neighbor_means("latest", "item")} USING (user_id, item_id))
 SELECT method,
-       CASE WHEN estimate IS NOT NULL THEN 'neighbors' WHEN other_mean IS NOT NULL THEN 'item_mean' ELSE 'default' END AS source,
+       CASE WHEN estimate IS NOT NULL THEN 'neighbors'
+            WHEN other_mean IS NOT NULL THEN 'item_mean' ELSE 'default' END AS source,
        count(*) AS n_pairs, avg((rating - coalesce(estimate, other_mean, 0)) ** 2) AS mse
 FROM hidden JOIN other_means USING (user_id, item_id) GROUP BY ALL
 """
@@ -85,7 +86,8 @@ users AS (
     SELECT count(*) AS n_liked, count(place) AS n_hits, coalesce(sum(1 / log2(place + 1)), 0) AS gain
     FROM liked LEFT JOIN lists USING (user_id, item_id) GROUP BY user_id)
 SELECT count(*) AS n_users, avg(n_hits / 10) AS precision_at_10, avg(n_hits / n_liked) AS recall_at_10,
-       avg(gain / list_sum(list_transform(generate_series(1, least(n_liked, 10)), lambda p: 1 / log2(p + 1)))) AS ndcg_at_10
+       avg(gain / list_sum(list_transform(generate_series(1, least(n_liked, 10)), lambda p: 1 / log2(p + 1))))
+           AS ndcg_at_10
 FROM users
 """
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.operators import rating_graph, similarity, styles
 from tasteloom.operators.co_ratings import co_rated_items
+from tasteloom.operators.lookalikes import lookalike_groups
 from tasteloom.queries import sql_terms as sql
 from tasteloom.queries.sql_terms import COMMON_TERMS
 from tasteloom.session import run_together
@@ -20,9 +21,11 @@ from tasteloom.sources.text_formats import item_photo_names, user_photo_names
 
 def _photo_ids_sql(side: str, field: int, after_prefix: str) -> str:
     return f"""
-    WITH names AS (SELECT seq, file_name, trim(string_split(line, ',')[{field}], ' ' || chr(9)) AS name FROM {side}_feature_lines),
+    WITH names AS (SELECT seq, file_name, trim(string_split(line, ',')[{field}], ' ' || chr(9)) AS name
+        FROM {side}_feature_lines),
     stems AS (SELECT *, array_to_string(string_split({after_prefix}, '.')[:-2], '.') AS stem FROM names),
-    ids AS (SELECT *, if(regexp_full_match(stem, '[+-]?[0-9]+'), TRY_CAST(stem AS BIGINT), NULL) AS {side}_id FROM stems)
+    ids AS (SELECT *, if(regexp_full_match(stem, '[+-]?[0-9]+'), TRY_CAST(stem AS BIGINT), NULL) AS {side}_id
+        FROM stems)
     SELECT seq, file_name, name, if({side}_id IS NULL, NULL, stem) AS id_text, {side}_id FROM ids
     """
 
@@ -50,7 +53,8 @@ COUNT_USERS_SQL = "SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users
 
 def count_users(spark: SparkSession, folder: str) -> DataFrame:
     """How many user photos there are, and of how many users."""
-    return Dataset(spark, folder).table("user_features").selectExpr("count(*) AS n_rows", "count(DISTINCT user_id) AS n_users")
+    photos = Dataset(spark, folder).table("user_features")
+    return photos.selectExpr("count(*) AS n_rows", "count(DISTINCT user_id) AS n_users")
 
 
 COUNT_ITEMS_SQL = "SELECT count(*) AS n_rows, count(DISTINCT item_id) AS n_items FROM item_features"
@@ -58,7 +62,8 @@ COUNT_ITEMS_SQL = "SELECT count(*) AS n_rows, count(DISTINCT item_id) AS n_items
 
 def count_items(spark: SparkSession, folder: str) -> DataFrame:
     """How many item photos there are, and of how many items."""
-    return Dataset(spark, folder).table("item_features").selectExpr("count(*) AS n_rows", "count(DISTINCT item_id) AS n_items")
+    photos = Dataset(spark, folder).table("item_features")
+    return photos.selectExpr("count(*) AS n_rows", "count(DISTINCT item_id) AS n_items")
 
 
 WITH_USER_ID_SQL = _photo_ids_sql("user", -1, "name")
@@ -136,14 +141,14 @@ def approx_similar_items(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similarity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How similarity is spread over all pairs of users and of items, for choosing thresholds."""
     data = Dataset(spark, folder)
-    users, items = run_together(
-        spark, *(partial(similarity.similarity_quantiles, vectors) for vectors in (data.user_vectors, data.item_vectors))
-    )
+    sides = data.user_vectors, data.item_vectors
+    users, items = run_together(spark, *(partial(similarity.similarity_quantiles, side) for side in sides))
     return users.select(F.lit("user").alias("side"), "*").union(items.select(F.lit("item"), "*"))
 
 
 ITEM_LOOKALIKE_GROUPS_SQL = f"""WITH RECURSIVE {COMMON_TERMS},
-links AS (SELECT a.item_id, b.item_id AS other_id FROM item_vectors a, item_vectors b WHERE round({sql.similarity("a", "b")}, 9) >= 0.99),
+links AS (SELECT a.item_id, b.item_id AS other_id
+    FROM item_vectors a, item_vectors b WHERE round({sql.similarity("a", "b")}, 9) >= 0.99),
 reached(item_id, member) AS (
     SELECT item_id, item_id FROM item_vectors
     UNION SELECT r.item_id, l.other_id FROM reached r JOIN links l ON l.item_id = r.member)
@@ -153,7 +158,7 @@ SELECT item_id, min(member) AS group_id, count(*) AS group_size FROM reached GRO
 
 def item_lookalike_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of items that look almost the same, so that a shelf can show one of each."""
-    return styles.lookalike_groups(Dataset(spark, folder).item_vectors)
+    return lookalike_groups(Dataset(spark, folder).item_vectors)
 
 
 def cluster_item_styles(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +169,8 @@ def cluster_item_styles(spark: SparkSession, folder: str) -> DataFrame:
 CO_RATING_ITEM_SIMILARITY_SQL = f"""WITH {COMMON_TERMS},
 pairs AS (
     SELECT x.item_id AS left_id, y.item_id AS right_id, count(*) AS n_common,
-           if(min(x.rating) < max(x.rating) AND min(y.rating) < max(y.rating), corr(x.rating, y.rating), NULL) AS rating_correlation
+           if(min(x.rating) < max(x.rating) AND min(y.rating) < max(y.rating), corr(x.rating, y.rating), NULL)
+               AS rating_correlation
     FROM latest x JOIN latest y ON x.user_id = y.user_id AND x.item_id < y.item_id
     GROUP BY ALL HAVING count(*) >= 5)
 SELECT pairs.*, {sql.similarity("a", "b")} AS feature_similarity
@@ -180,7 +186,8 @@ def co_rating_item_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 _PROPAGATION_STEPS = ", ".join(
     f"""items_{step} AS (
-        SELECT item_id, axis, avg(x) AS x FROM likes JOIN (FROM own UNION ALL FROM users_{step - 1}) USING (user_id) GROUP BY ALL),
+        SELECT item_id, axis, avg(x) AS x
+        FROM likes JOIN (FROM own UNION ALL FROM users_{step - 1}) USING (user_id) GROUP BY ALL),
     users_{step} AS (
         SELECT user_id, axis, avg(x) AS x
         FROM likes ANTI JOIN user_vectors USING (user_id) JOIN items_{step} USING (item_id) GROUP BY ALL)"""
@@ -190,7 +197,8 @@ _PROPAGATION_STEPS = ", ".join(
 PROPAGATE_USER_VECTORS_SQL = f"""WITH {COMMON_TERMS},
 likes AS (FROM latest WHERE rating >= 4),
 own AS (
-    SELECT user_id, generate_subscripts(features, 1) AS axis, unnest(features) / sqrt(list_dot_product(features, features)) AS x
+    SELECT user_id, generate_subscripts(features, 1) AS axis,
+        unnest(features) / sqrt(list_dot_product(features, features)) AS x
     FROM user_vectors),
 users_0 AS (FROM own WHERE false),
 {_PROPAGATION_STEPS}

@@ -63,7 +63,8 @@ def item_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOOKUP_OBSERVED_SQL = f"""WITH {COMMON_TERMS}
-SELECT request_id, user_id, item_id, rating AS observed_rating FROM rating_requests LEFT JOIN latest USING (user_id, item_id)
+SELECT request_id, user_id, item_id, rating AS observed_rating
+FROM rating_requests LEFT JOIN latest USING (user_id, item_id)
 """
 
 
@@ -75,7 +76,8 @@ def lookup_observed(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_RATED_ITEMS_SQL = f"""WITH {COMMON_TERMS}
 SELECT {place("true", "score", "item_id")} AS place, *
-FROM (SELECT *, (n_ratings * mean_rating + 10 * (SELECT avg(rating) FROM usable)) / (n_ratings + 10) AS score FROM means)
+FROM (SELECT *, (n_ratings * mean_rating + 10 * (SELECT avg(rating) FROM usable)) / (n_ratings + 10) AS score
+    FROM means)
 QUALIFY place <= 100
 """
 

@@ -26,7 +26,8 @@ def utc_date(column: str) -> str:
 
 def place(group: str, score: str, id_column: str) -> str:
     """A row's place in its group: higher score at nine decimals first, then smaller id."""
-    return f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY round({score}, 9) DESC NULLS LAST, {id_column}) AS INT)"
+    order = f"round({score}, 9) DESC NULLS LAST, {id_column}"
+    return f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS INT)"
 
 
 def neighbor_means(pairs: str, side: str, ratings: str = "latest") -> str:
@@ -88,7 +89,8 @@ COMMON_TERMS = f"""
     usable AS (FROM ratings WHERE {USABLE_RATING}),
     new_usable AS (FROM new_ratings WHERE {USABLE_RATING}),
     latest AS (SELECT user_id, item_id, arg_max(rating, seq) AS rating, max(seq) AS seq FROM usable GROUP BY ALL),
-    new_latest AS (SELECT user_id, item_id, arg_max(rating, seq) AS rating, max(seq) AS seq FROM new_usable GROUP BY ALL),
+    new_latest AS (SELECT user_id, item_id, arg_max(rating, seq) AS rating, max(seq) AS seq
+        FROM new_usable GROUP BY ALL),
     holdout AS (FROM new_latest ANTI JOIN latest USING (user_id, item_id)),
     means AS (SELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM usable GROUP BY ALL),
     {_side_terms("user", USER_DIMS)},

@@ -40,7 +40,8 @@ def refresh_item_means(spark: SparkSession, folder: str) -> DataFrame:
 RESCORE_CHANGED_REQUESTS_SQL = f"""WITH {COMMON_TERMS},
 asked AS (SELECT DISTINCT user_id, item_id FROM rating_requests WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
 merged AS (SELECT *, 1 AS precedence FROM usable UNION ALL SELECT *, 0 FROM new_usable),
-merged_latest AS (SELECT user_id, item_id, first(rating ORDER BY seq DESC, precedence DESC) AS rating FROM merged GROUP BY ALL),
+merged_latest AS (SELECT user_id, item_id, first(rating ORDER BY seq DESC, precedence DESC) AS rating
+    FROM merged GROUP BY ALL),
 merged_means AS (SELECT item_id, avg(rating) AS mean_rating FROM merged GROUP BY ALL)
 SELECT user_id, item_id, served.prediction AS old_prediction, served.source AS old_source,
        fresh.prediction AS new_prediction, fresh.source AS new_source

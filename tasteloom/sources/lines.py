@@ -16,7 +16,9 @@ from tasteloom.sources.versioned import VersionedFolder
 _SPLIT = ["_path", "_split_start"]
 
 
-def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """`file_name`, `line_no` from 1, and `line`, or whatever columns `parse` puts in the place of `line`.
 
     The files are read and parsed once. A line's number is its position in its split plus the lengths of the

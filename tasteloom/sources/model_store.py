@@ -47,7 +47,7 @@ def load_model(spark: SparkSession, folder: str, version: int | None = None) ->
             return Dataset(spark, folder).model
         return FactorModel.from_rows(table.read(version), table.schema(version)["factors"].metadata["rank"])
     except (PySparkException, Py4JJavaError, OSError, KeyError, ValueError) as cause:
-        raise ModelNotFoundError(f"No factor model could be loaded from {folder}; train and store one first.") from cause
+        raise ModelNotFoundError(f"No factor model could be loaded from {folder}; store one first.") from cause
 
 
 def model_changes(spark: SparkSession, folder: str, since: int) -> DataFrame:
@@ -58,11 +58,6 @@ def model_changes(spark: SparkSession, folder: str, since: int) -> DataFrame:
     table = model_table(spark, folder)
     version = table.commits()[-1].version
     both = table.read(version).join(table.read(since).withColumnRenamed("factors", "before"), ["side", "id"], "left")
-    return both.select(
-        "side",
-        "id",
-        "factors",
-        F.lit(version).alias("model_version"),
-        F.when(F.isnull("before"), "new").when(F.col("before") == F.col("factors"), "unchanged").otherwise("moved").alias("status"),
-        distance("factors", "before").alias("drift"),
-    )
+    status = F.expr("CASE WHEN before IS NULL THEN 'new' WHEN before = factors THEN 'unchanged' ELSE 'moved' END")
+    changes = {"model_version": F.lit(version), "status": status, "drift": distance("factors", "before")}
+    return both.withColumns(changes).drop("before")

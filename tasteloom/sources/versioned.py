@@ -42,7 +42,11 @@ class VersionedFolder:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return self.version_of(label) is not None
+
+    def version_of(self, label: str) -> int | None:
+        """The version that the write with this label made, if it has finished."""
+        return next((commit.version for commit in self.commits() if commit.label == label), None)
 
     def is_occupied(self) -> bool:
         """Whether the folder holds a finished write, or anything that was put there by other means."""
@@ -74,7 +78,8 @@ class VersionedFolder:
 
     def _list(self, path: str) -> list[str]:
         folder = self._hadoop_path(path)
-        return [entry.getPath().getName() for entry in self._files.listStatus(folder)] if self._files.exists(folder) else []
+        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
 
 class VersionedTable(VersionedFolder):
@@ -123,7 +128,8 @@ class VersionedTable(VersionedFolder):
 
         def scan(*folders: str) -> DataFrame:
             schema = StructType.fromJson(layout["schema"]).add("version", "integer")
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*columns, "version")
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return reader.parquet(*folders).select(*columns, "version")
 
         if not keys or len(paths) == 1:
             return scan(*paths).drop("version")

@@ -28,7 +28,8 @@ def ingest_rating_files(lines: DataFrame, folder: str, every: str | None = None)
         quarantine.merge(bad_lines(parsed).hint("rebalance"), label)
         return good_lines(parsed)
 
-    return start_merging(RATINGS.parse(lines), VersionedTable(spark, f"{folder}/ratings"), set_bad_lines_aside, every=every)
+    table = VersionedTable(spark, f"{folder}/ratings")
+    return start_merging(RATINGS.parse(lines), table, set_bad_lines_aside, every=every)
 
 
 def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def maintain_daily_item_ratings(
 ) -> StreamingQuery:
     """Keep `n_ratings` and `mean_rating` per item and UTC `rating_day`. Rows with the same `seq` count once.
 
-    A row counts however late it comes, unless `max_delay` (such as "30 days") lets old state go.
+    A row counts however late it comes. A `max_delay` such as "30 days" bounds the state, and drops later rows.
     """
     days = (
         usable_ratings(ratings.withWatermark("rated_at", max_delay) if max_delay else ratings)
@@ -75,7 +76,9 @@ def maintain_daily_item_ratings(
     return start_merging(days, table, output_mode="update", every=every)
 
 
-def maintain_user_tastes(ratings: DataFrame, item_vectors: Vectors, folder: str, every: str | None = None) -> StreamingQuery:
+def maintain_user_tastes(
+    ratings: DataFrame, item_vectors: Vectors, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each user's `n_items`, `mean_rating` and `taste`, the mean of rating times item vector.
 
     The users in a batch are summed afresh from their current ratings, which are kept beside the table.

@@ -19,7 +19,9 @@ from tasteloom.streaming.runner import start_merging
 _SECONDS_PER_HOUR = 3_600
 
 
-def answer_requests(requests: DataFrame, predictor: NeighborPredictor, folder: str, every: str | None = None) -> StreamingQuery:
+def answer_requests(
+    requests: DataFrame, predictor: NeighborPredictor, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Append each request with the predictor's answers. Pass a `prepared` predictor, so that batches only look up."""
     table = VersionedTable(requests.sparkSession, folder)
     return start_merging(requests, table, lambda batch, _: predictor.predict_each(batch), every=every)
@@ -36,7 +38,7 @@ def match_feedback(
 ) -> StreamingQuery:
     """Append `request_id`, `seq`, `rating` and `prediction` for each rating given within `hours` after a request.
 
-    Either row may come first or arbitrarily late, unless `max_delay` (such as "30 days") lets old state go.
+    Either row may come first or however late; a `max_delay` like "30 days" bounds the state and drops later rows.
     Rows are matched by period as well as by pair, which splits a busy pair's state and spares each row a
     comparison with all its history. Copies of a rating match once.
     """
@@ -63,7 +65,9 @@ def match_feedback(
     return start_merging(matches, VersionedTable(requests.sparkSession, folder), scored, every=every)
 
 
-def monitor_model_error(ratings: DataFrame, model: FactorModel, folder: str, every: str | None = None) -> StreamingQuery:
+def monitor_model_error(
+    ratings: DataFrame, model: FactorModel, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `n_scored`, `n_unscored` (cold starts) and `mse` per UTC `rating_day`. Every row counts."""
     table = VersionedTable(ratings.sparkSession, folder, keys=["rating_day"])
     amounts = ["n_scored", "n_unscored", "squared_error"]
@@ -83,7 +87,9 @@ def monitor_model_error(ratings: DataFrame, model: FactorModel, folder: str, eve
     return start_merging(ratings, table, running_totals, every=every)
 
 
-def learn_online(ratings: DataFrame, model_folder: str, inertia: float = 10.0, every: str | None = None) -> StreamingQuery:
+def learn_online(
+    ratings: DataFrame, model_folder: str, inertia: float = 10.0, every: str | None = None
+) -> StreamingQuery:
     """Keep the model saved in `model_folder` learning, as `learn_from` describes.
 
     Each batch writes only the factors that moved, and becomes a version that `load_model` can serve.

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from tasteloom.operators.features import unit_vectors
+from tasteloom.operators.lookalikes import lookalike_groups
 from tasteloom.operators.similarity import pair_similarity, similarity_matrix, similarity_quantiles
-from tasteloom.operators.styles import cluster_styles, lookalike_groups
+from tasteloom.operators.styles import cluster_styles
 from tasteloom.primitives.search import SearchSettings
 from tasteloom.primitives.tiles import TileShape
 from tasteloom.queries import features

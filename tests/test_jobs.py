@@ -45,7 +45,8 @@ def test_text_files_to_three_predictions_and_scoring_after_a_restart(spark, inpu
 
     found = read_table(spark, inputs / "out/predictions")
     assert_same_rows(found.drop("als"), [(*pair, users[0], items[0]) for pair, (users, items) in ANSWERS.items()])
-    assert {row[:2] for row in found.where("als IS NULL").collect()} == {(6, 10), (4, 60), (99, 99), (None, 10), (1, None)}
+    unknown = {row[:2] for row in found.where("als IS NULL").collect()}
+    assert unknown == {(6, 10), (4, 60), (99, 99), (None, 10), (1, None)}
     assert read_table(spark, inputs / "out/quarantine/ratings").collect() == [("ratings", 1, "user,item,rating")]
     # Only the pair rated both 1 and 4 cannot be fitted, and it makes up four of the eleven joined rows.
     assert read_table(spark, inputs / "out/training_error").first()[0] == pytest.approx(4 * 1.5**2 / 11, abs=0.01)
@@ -92,7 +93,9 @@ def test_daily_scoring_keeps_finished_days_and_redoes_a_half_written_one(spark,
     assert (resumed[0], resumed[-1]) == (date(2025, 3, 5), None)
     assert score_by_day(data.timed_requests, predictor, tmp_path) == []
     assert finished == {path: path.stat().st_mtime_ns for path in tmp_path.glob("version=1/*/*")}
-    assert_same_rows(read_table(spark, tmp_path), database(odd_folder).sql(predictions.RESUME_DAILY_SCORING_SQL).fetchall())
+    assert_same_rows(
+        read_table(spark, tmp_path), database(odd_folder).sql(predictions.RESUME_DAILY_SCORING_SQL).fetchall()
+    )
 
 
 def test_nightly_run_resumes_from_its_stored_model_and_lists_the_best_items(spark, odd_folder, tmp_path, monkeypatch):
@@ -103,7 +106,8 @@ def test_nightly_run_resumes_from_its_stored_model_and_lists_the_best_items(spar
     monkeypatch.setattr(training, "train_als", lambda *_: pytest.fail("The model was trained again."))
     lists = training.retrain_and_recommend(*arguments)
 
-    model, rated = load_model(spark, f"{tmp_path}/model"), set(select(odd_folder, "SELECT user_id, item_id FROM latest"))
+    model = load_model(spark, f"{tmp_path}/model")
+    rated = set(select(odd_folder, "SELECT user_id, item_id FROM latest"))
     items, expected = dict(model.items.frame.collect()), []
     for user, factors in model.users.frame.collect():
         scores = {item: sum(x * y for x, y in zip(factors, items[item])) for item in items if (user, item) not in rated}
@@ -132,7 +136,8 @@ def test_a_delivery_submitted_twice_counts_once_in_the_means(spark, odd_folder,
 
 def test_rescoring_writes_only_the_changed_pairs(spark, odd_folder, tmp_path):
     data = Dataset(spark, odd_folder)
-    served = {row[:2]: row[2:] for row in updates.store_predictions(data.requests, data.ratings, data.user_vectors, tmp_path).collect()}
+    stored = updates.store_predictions(data.requests, data.ratings, data.user_vectors, tmp_path)
+    served = {row[:2]: row[2:] for row in stored.collect()}
     changed = updates.rescore_predictions(data.ratings, data.new_ratings, data.user_vectors, tmp_path).collect()
     assert 0 < spark.read.parquet(f"{tmp_path}/version=2").count() == len(changed) < len(served)
     served |= {row[:2]: row[4:] for row in changed}
@@ -141,11 +146,14 @@ def test_rescoring_writes_only_the_changed_pairs(spark, odd_folder, tmp_path):
 
 
 def test_feature_store_takes_only_usable_last_offers(spark, tmp_path):
-    stored = frame(spark, "seq bigint, item_id bigint, features array<double>", [(id_, id_, [1.0, 0.0]) for id_ in (1, 2, 3)])
+    stored = frame(
+        spark, "seq bigint, item_id bigint, features array<double>", [(id_, id_, [1.0, 0.0]) for id_ in (1, 2, 3)]
+    )
     (tmp_path / "delivery").write_text("1.jpg,-2,0\n1.jpg,oops\n2.jpg,5,5\n2.jpg,0,0\n4.jpg,0,3\n5.jpg,1\n")
     updates.store_item_features(stored, f"{tmp_path}/store", dims=2)
     first, second = (
-        updates.merge_item_features(spark, f"{tmp_path}/delivery", f"{tmp_path}/store", tmp_path, dims=2) for _ in range(2)
+        updates.merge_item_features(spark, f"{tmp_path}/delivery", f"{tmp_path}/store", tmp_path, dims=2)
+        for _ in range(2)
     )
     expected = [(1, [-2.0, 0.0], "updated", 0.0), (2, [1.0, 0.0], "refused", None)]
     assert_same_rows(first, [*expected, (3, [1.0, 0.0], "untouched", None), (4, [0.0, 3.0], "inserted", None)])

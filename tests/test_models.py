@@ -38,12 +38,15 @@ def squared_error(factor_rows, ratings):
 
 def test_training_halves_the_error_of_item_means(spark, sample_folder):
     rows = models.train_als(spark, sample_folder).collect()
-    assert squared_error(rows, select(sample_folder, TRAINING_ROWS)) <= 0.5 * select(sample_folder, ITEM_MEAN_ERROR)[0][0]
+    error = squared_error(rows, select(sample_folder, TRAINING_ROWS))
+    assert error <= 0.5 * select(sample_folder, ITEM_MEAN_ERROR)[0][0]
 
 
 def test_training_keeps_every_64_bit_id_apart(spark, odd_folder):
     rows = models.train_als(spark, odd_folder).collect()
-    counts = " UNION ALL ".join(f"SELECT '{side}', {side}_id, count(*) FROM usable GROUP BY 2" for side in ("user", "item"))
+    counts = " UNION ALL ".join(
+        f"SELECT '{side}', {side}_id, count(*) FROM usable GROUP BY 2" for side in ("user", "item")
+    )
     assert_same_rows([row[:3] for row in rows], select(odd_folder, counts))
     assert np.isfinite([row.factors for row in rows]).sum() == 10 * len(rows)
 
@@ -89,10 +92,8 @@ def test_warm_start_equals_five_plain_iterations(spark, folder):
 
 
 def test_folded_in_users_get_their_least_squares_factors(spark, folder):
-    rows = select(
-        folder,
-        "SELECT user_id, item_id, rating FROM (FROM usable UNION ALL FROM new_usable) ANTI JOIN user_factors USING (user_id)",
-    )
+    newcomers = "(FROM usable UNION ALL FROM new_usable) ANTI JOIN user_factors USING (user_id)"
+    rows = select(folder, f"SELECT user_id, item_id, rating FROM {newcomers}")
     factors, counts = solve_side(rows, select_vectors(folder, "item_factors"))
     assert_same_rows(models.fold_in_new_users(spark, folder), [(u, counts[u], factors[u].tolist()) for u in factors])
 
@@ -106,23 +107,30 @@ def test_cold_items_get_the_ridge_map_of_their_vectors(spark, folder):
 
 
 def test_blend_weights_are_the_ridge_solution(spark, folder):
-    examples = np.array(
-        select(folder, f"SELECT user_cf, item_cf, score, 1, rating FROM {all_estimates('holdout')} WHERE isfinite(user_cf + item_cf + score)")
-    )
+    complete = f"{all_estimates('holdout')} WHERE isfinite(user_cf + item_cf + score)"
+    examples = np.array(select(folder, f"SELECT user_cf, item_cf, score, 1, rating FROM {complete}"))
     weights = ridge(examples[:, :4], examples[:, 4], 1).tolist()
-    assert_same_rows(models.learn_blend_weights(spark, folder), zip(["user_cf", "item_cf", "stored_model", "intercept"], weights))
+    assert_same_rows(
+        models.learn_blend_weights(spark, folder), zip(["user_cf", "item_cf", "stored_model", "intercept"], weights)
+    )
 
 
 def test_photos_alone_predict_later_ratings_better_than_the_mean(spark, sample_folder):
     with_vectors = "SEMI JOIN user_vectors USING (user_id) SEMI JOIN item_vectors USING (item_id)"
     found = models.feature_rating_model(spark, sample_folder).collect()
-    assert_same_rows([row[:3] for row in found], select(sample_folder, f"SELECT user_id, item_id, rating FROM holdout {with_vectors}"))
+    assert_same_rows(
+        [row[:3] for row in found],
+        select(sample_folder, f"SELECT user_id, item_id, rating FROM holdout {with_vectors}"),
+    )
     [(mean,)] = select(sample_folder, f"SELECT avg(rating) FROM latest {with_vectors}")
-    assert sum((row.rating - row.prediction) ** 2 for row in found) < 0.7 * sum((row.rating - mean) ** 2 for row in found)
+    error = sum((row.rating - row.prediction) ** 2 for row in found)
+    assert error < 0.7 * sum((row.rating - mean) ** 2 for row in found)
 
 
 def test_a_learning_step_by_hand(spark):
-    model = FactorModel(vectors(spark, "user_id", [1, 2], np.array([[1.0], [3.0]])), vectors(spark, "item_id", [7, 8], np.ones((2, 1))))
+    model = FactorModel(
+        vectors(spark, "user_id", [1, 2], np.array([[1.0], [3.0]])), vectors(spark, "item_id", [7, 8], np.ones((2, 1)))
+    )
     moved = learn_from(frame(spark, LOG_SCHEMA, [(1, 9, 7, 4.5), (2, None, 8, 1.0)]), model, inertia=1.0)
     # The new user starts at 2. The item steps by 2 * 2.5 / 5, and then the user by 2 * 0.5 / 5.
     assert_same_rows(moved.to_rows(), [("item", 7, [2.0]), ("user", 9, [2.2])])

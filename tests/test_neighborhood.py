@@ -72,7 +72,9 @@ def test_a_pair_rated_twice_joins_its_predictions_four_times(ratings):
 
 def test_a_nearly_opposite_neighbor_still_gives_exactly_their_rating(spark):
     users = vectors(spark, "user_id", [1, 2], unit(np.array([[1, 3], [-1.00003, -3]])))
-    found = predict_from_neighbors(frame(spark, PAIR_SCHEMA, [(1, 7)]), frame(spark, LOG_SCHEMA, [(1, 2, 7, 3.3)]), users)
+    found = predict_from_neighbors(
+        frame(spark, PAIR_SCHEMA, [(1, 7)]), frame(spark, LOG_SCHEMA, [(1, 2, 7, 3.3)]), users
+    )
     assert found.collect() == [(1, 7, 3.3, "neighbors")]
 
 

@@ -29,7 +29,9 @@ LARGE_TABLES = {
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(N_ROWS, numPartitions=12).selectExpr("if(id % 3 = 0, 500, id % 997) AS key", "xxhash64(id) AS noise")
+    return spark.range(N_ROWS, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 500, id % 997) AS key", "xxhash64(id) AS noise"
+    )
 
 
 def test_lookup_splits_a_hot_key_even_against_fresh_aggregates(spark, skewed):
@@ -83,7 +85,10 @@ def test_tiles_are_bounded_and_cover_every_pair_of_a_group_once(spark):
         return frame(spark, "group bigint, id bigint, vector array<double>", rows)
 
     def describe(tile):
-        intact = all((block.vectors == np.c_[block.ids, [tile.group] * len(block.ids)]).all() for block in (tile.left, tile.right))
+        intact = all(
+            (block.vectors == np.c_[block.ids, [tile.group] * len(block.ids)]).all()
+            for block in (tile.left, tile.right)
+        )
         yield [tile.group], [max(tile.shape)], [tile.shape[0] * tile.shape[1]], [intact]
 
     tiled = tile_groups(side({1: 900, 2: 3, 3: 5}), side({1: 700, 2: 1, 4: 5}), TileShape(100, 100))

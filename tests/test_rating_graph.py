@@ -38,7 +38,9 @@ def test_the_busiest_raters_still_count_towards_a_pair(spark):
     busy = [(user, item, 3.3 if item == 3 else float(user * item % 5)) for user in range(1, 5) for item in range(1, 30)]
     log = [(seq, *row) for seq, row in enumerate([*busy, (5, 1, 2.0), (5, 2, 5.0), (5, 3, 3.3)])]
     correlation = float(np.corrcoef([1, 2, 3, 4, 2], [2, 4, 1, 3, 5])[0, 1])
-    assert_same_rows(co_rated_items(frame(spark, LOG_SCHEMA, log)), [(1, 2, 5, correlation), (1, 3, 5, None), (2, 3, 5, None)])
+    assert_same_rows(
+        co_rated_items(frame(spark, LOG_SCHEMA, log)), [(1, 2, 5, correlation), (1, 3, 5, None), (2, 3, 5, None)]
+    )
 
 
 def test_core_equals_peeling_one_layer_at_a_time(spark, folder):
@@ -95,7 +97,9 @@ def test_attackers_are_found_and_honest_users_spared(attacked_log):
 
 def test_accounts_that_only_ever_give_one_star_are_suspects(spark, sample_folder):
     both = "(FROM usable UNION ALL FROM new_usable)"
-    users = select(sample_folder, f"SELECT user_id, max(rating) <= 1 AND count(DISTINCT item_id) >= 8 FROM {both} GROUP BY 1")
+    users = select(
+        sample_folder, f"SELECT user_id, max(rating) <= 1 AND count(DISTINCT item_id) >= 8 FROM {both} GROUP BY 1"
+    )
     suspects = {row.user_id for row in audits.detect_rating_manipulation(spark, sample_folder).collect()}
     assert {user for user, always_harsh in users if always_harsh} <= suspects
     assert 0 < len(suspects) < 0.01 * len(users)

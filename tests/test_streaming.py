@@ -28,7 +28,9 @@ BATCHES = [
 
 @pytest.fixture
 def model(spark):
-    return FactorModel(vectors(spark, "user_id", [1], np.array([[1.0, 2.0]])), vectors(spark, "item_id", [10], np.ones((1, 2))))
+    return FactorModel(
+        vectors(spark, "user_id", [1], np.array([[1.0, 2.0]])), vectors(spark, "item_id", [10], np.ones((1, 2)))
+    )
 
 
 @pytest.fixture
@@ -96,11 +98,14 @@ def test_feedback_matches_both_ends_of_the_week_in_either_arrival_order(spark, t
         [(1, 1, 10, MONDAY), (2, 1, 10, MONDAY - instant), (3, 1, 10, None)],
         [(4, 1, 10, MONDAY + instant), (5, 2, 10, MONDAY), (6, None, 10, MONDAY)],
     ]
+    asked = f"{tmp_path}/asked"
     matches = feed(
-        lambda stream, folder: serving.match_feedback(request_stream(spark, f"{tmp_path}/asked"), stream, model, folder),
-        lambda number: frame(spark, REQUEST_SCHEMA, requests[number]).write.mode("append").parquet(f"{tmp_path}/asked"),
+        lambda stream, folder: serving.match_feedback(request_stream(spark, asked), stream, model, folder),
+        lambda number: frame(spark, REQUEST_SCHEMA, requests[number]).write.mode("append").parquet(asked),
+    )
+    assert_same_rows(
+        matches, [(1, 1, 2.0, 3.0), (1, 5, 4.0, 3.0), (2, 1, 2.0, 3.0), (4, 5, 4.0, 3.0), (5, 7, 2.0, None)]
     )
-    assert_same_rows(matches, [(1, 1, 2.0, 3.0), (1, 5, 4.0, 3.0), (2, 1, 2.0, 3.0), (4, 5, 4.0, 3.0), (5, 7, 2.0, None)])
 
 
 def test_a_limit_on_delay_lets_old_state_go(spark, tmp_path, model):
@@ -131,14 +136,19 @@ def test_online_learning_takes_each_batch_once(spark, tmp_path, feed, model):
     save_model(model, f"{tmp_path}/out")
     feed(serving.learn_online)
     changes = model_changes(spark, f"{tmp_path}/out", since=1).select("side", "id", "model_version", "status")
-    assert_same_rows(changes, [("user", 1, 3, "moved"), ("user", 2, 3, "new"), ("item", 10, 3, "moved"), ("item", 20, 3, "new")])
+    assert_same_rows(
+        changes, [("user", 1, 3, "moved"), ("user", 2, 3, "new"), ("item", 10, 3, "moved"), ("item", 20, 3, "new")]
+    )
 
 
 def test_every_online_version_predicts_unseen_ratings_better(spark, sample_folder, tmp_path):
     data, held_out = Dataset(spark, sample_folder), "pmod(hash(user_id, item_id), 4) = 0"
     data.new_ratings.where(f"NOT {held_out}").repartition(2).write.parquet(f"{tmp_path}/in")
     save_model(data.model, f"{tmp_path}/model")
-    serving.learn_online(rating_stream(spark, f"{tmp_path}/in", files_per_batch=1), f"{tmp_path}/model").awaitTermination()
+    stream = rating_stream(spark, f"{tmp_path}/in", files_per_batch=1)
+    serving.learn_online(stream, f"{tmp_path}/model").awaitTermination()
     versions = (load_model(spark, f"{tmp_path}/model", version) for version in (1, 2, 3))
-    errors = [mean_squared_error(pair_errors(data.new_ratings.where(held_out), model)).first().row_mse for model in versions]
+    errors = [
+        mean_squared_error(pair_errors(data.new_ratings.where(held_out), model)).first().row_mse for model in versions
+    ]
     assert errors[0] > errors[1] > errors[2]

@@ -44,7 +44,8 @@ LINES = {
         "000046.jpg": (46, []),
         "v1.2/写真_7.p_g,1": (7, [1.0]),
         "8.jpg" + ",1" * 20_000: (8, [1.0] * 20_000),
-        **dict.fromkeys(["", "123,1", "img_1_2.jpg,1", "img_1.jpg.bak,1", "12.j_g,1", "img_.jpg", "1.jpg,", "1.jpg,inf"]),
+        **dict.fromkeys(["", "123,1", "img_1_2.jpg,1", "img_1.jpg.bak,1", "12.j_g,1", "img_.jpg"]),
+        **dict.fromkeys(["1.jpg,", "1.jpg,inf"]),
     },
 }
 
@@ -104,7 +105,9 @@ def test_exported_ratings_are_plain_text_that_replaces_the_last_export(spark, tm
     log = frame(spark, LOG_SCHEMA, [(1, *row) for row in [*lines, (None, 1, 3.0), (1, 1, float("nan"))]])
     write_ratings(log, tmp_path)
     assert_same_rows(write_ratings(log, tmp_path), [(line,) for line in lines.values()])
-    assert_same_rows(RATINGS.read(spark, tmp_path).select("user_id", "item_id", "bad_line"), [(*row[:2], None) for row in lines])
+    assert_same_rows(
+        RATINGS.read(spark, tmp_path).select("user_id", "item_id", "bad_line"), [(*row[:2], None) for row in lines]
+    )
 
 
 def test_draws_are_uniform_and_do_not_depend_on_partitioning(spark):
@@ -115,6 +118,11 @@ def test_draws_are_uniform_and_do_not_depend_on_partitioning(spark):
     assert sorted(draw.draw_no for draw in draws) == list(range(1, n + 1))
 
     shares, counts = {"01": 0.25, "02": 0.25, "03": 0.5}, Counter(draw[1:] for draw in draws)
-    expected = {(user, item, stars): n * shares[user] * shares[item] / 5 for user in shares for item in shares for stars in range(1, 6)}
+    expected = {
+        (user, item, stars): n * shares[user] * shares[item] / 5
+        for user in shares
+        for item in shares
+        for stars in range(1, 6)
+    }
     assert counts == {outcome: pytest.approx(count, abs=4 * sqrt(count)) for outcome, count in expected.items()}
     assert sample_ratings(catalog, catalog.limit(0)).isEmpty() and sample_ratings(catalog, catalog, 0).isEmpty()
