@@ -130,10 +130,9 @@ def ranking_quality(
 ) -> DataFrame:
     """Mean precision, recall and NDCG at `k` of the model's lists, over the `n_users` who later liked a new item."""
     liked = checkpoint(unseen_ratings(later, history).where(F.col("rating") >= liked_from).select(PAIR))
-    users = model.users.only(liked)
-    rated = lookup(history, users.frame, "user_id", "left_semi")
+    users = model.users.only(liked).checkpoint()
     hits = (
-        recommend_by_factors(rated, FactorModel(users, model.items), k, settings)
+        recommend_by_factors(users.known(history), FactorModel(users, model.items), k, settings)
         .join(liked, PAIR, "left_semi")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("place") + 1)).alias("gain"))

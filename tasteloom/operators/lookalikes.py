@@ -17,6 +17,8 @@ from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups,
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint
 
+_MIN_SAMPLED_CROWD = 8
+
 
 def lookalike_groups(
     vectors: Vectors, min_similarity: float = 0.99, settings: SearchSettings = SearchSettings()
@@ -49,35 +51,40 @@ def lookalike_groups(
 def _links_in_cells(points: Points, floor: float, n_cells: int, shape: TileShape) -> DataFrame:
     """Links found by comparing each point only with the cells within its reach.
 
-    Each cell has a sampled point as its anchor. A point close to its cell's anchor is linked to it at once,
-    and is not compared with points whose anchor is connected to its own. A crowd of variants is thereby
-    settled in linear time.
+    Each cell has a sampled point as its anchor. Where the sample shows a crowd around an anchor, the points
+    close to it are linked to it at once, and are not compared with points whose anchor is connected to their
+    own. A crowd of variants is thereby settled in linear time.
     """
     sample_ids, sample = points.sample_for_cells(n_cells)
     cells = SIMILARITY.cells(sample, n_cells)
-    chosen = np.zeros(len(cells.axes), dtype=np.intp)
-    chosen[cells.locate(sample)] = np.arange(len(sample))
+    sample_cells, chosen = cells.locate(sample), np.zeros(len(cells.axes), dtype=np.intp)
+    chosen[sample_cells] = np.arange(len(sample))
     anchors, n_anchors = sample[chosen], len(chosen)
     close_anchors = np.nonzero(SIMILARITY.scores(anchors, anchors) >= floor)
     root_ids = sample_ids[chosen][_unite(np.arange(n_anchors), *close_anchors)]
 
+    def near_anchor(vectors: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        return (np.vecdot(vectors, anchors[cell]) + 1) / 2 >= floor
+
+    crowded = np.bincount(sample_cells[near_anchor(sample, sample_cells)], minlength=n_anchors) >= _MIN_SAMPLED_CROWD
+
     def group_of(vectors: np.ndarray) -> np.ndarray:
-        """The cell, counted on after the last one for the points that are close to its anchor."""
+        """The cell, counted on after the last one for the points in the crowd around its anchor."""
         cell = cells.locate(vectors)
-        return cell + n_anchors * ((np.vecdot(vectors, anchors[cell]) + 1) / 2 >= floor)
+        return cell + n_anchors * (crowded[cell] & near_anchor(vectors, cell))
 
     def groups_to_visit(vectors: np.ndarray, groups: np.ndarray) -> np.ndarray:
         reachable = cells.reachable(vectors, np.full(len(vectors), floor))
         connected = (groups >= n_anchors)[:, None] & (root_ids[groups % n_anchors, None] == root_ids)
         # Similarity is symmetric, so of two groups only the earlier one has to visit the later.
-        return np.hstack([reachable, reachable & ~connected]) & (np.arange(2 * n_anchors) >= groups[:, None])
+        return np.hstack([reachable, reachable & crowded & ~connected]) & (np.arange(2 * n_anchors) >= groups[:, None])
 
     routed = points.with_columns(
         group=points.label(group_of),
         root=points.label(lambda vectors: root_ids[cells.locate(vectors)]),
         visits=points.cells(groups_to_visit, F.col("group")),
     )
-    tiled = tile_groups(routed.withColumn("group", F.explode("visits")), routed, shape)
+    tiled = tile_groups(routed.withColumn("group", F.explode("visits")), routed, shape, max_groups=2 * n_anchors)
     return _links_in_tiles(tiled, floor).union(routed.where(F.col("group") >= n_anchors).select("id", "root"))
 
 

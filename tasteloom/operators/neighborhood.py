@@ -47,6 +47,7 @@ class Neighborhoods:
             key,
             vectors.dims,
             {"vector_sum": "1", "rated_vector_sum": "rating"},
+            long_job=not vectors.is_small,
             n_neighbors=F.count("*"),
             neighbor_rating_sum=F.sum("rating"),
             lowest_rating=F.min("rating"),

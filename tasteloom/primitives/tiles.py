@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.session import task_count
 
 _LEFT, _RIGHT, _MARK = range(3)
@@ -68,17 +68,21 @@ class Tile(NamedTuple):
 Visit = Callable[[Tile], Iterable[Sequence[np.ndarray]]]
 
 
-def tile_groups(left: DataFrame, right: DataFrame, shape: TileShape, marks: DataFrame | None = None) -> DataFrame:
+def tile_groups(
+    left: DataFrame, right: DataFrame, shape: TileShape, marks: DataFrame | None = None, max_groups: int | None = None
+) -> DataFrame:
     """Lay out tiles in which every left row meets every right row of its `group` exactly once.
 
     Both sides have `group`, `id`, `vector` and optionally `value`; they are read twice.
-    `marks` names pairs as `group`, `id` (left) and `partner` (right).
+    `marks` names pairs as `group`, `id` (left) and `partner` (right). A known `max_groups` saves a shuffle.
     """
     grid = _stack(left, right, None).groupBy("group").agg(
         F.ceil(F.count_if(F.col("role") == _LEFT) / shape.rows).alias("n_rows"),
         F.ceil(F.count_if(F.col("role") == _RIGHT) / shape.columns).alias("n_columns"),
     )
     both_sides = grid.where("n_rows > 0 AND n_columns > 0")
+    if max_groups:
+        both_sides = broadcast_if_small(both_sides, max_groups, row_bytes=48)
     return _copy_to_tiles(lookup(_stack(left, right, marks), both_sides, "group", "inner"))
 
 

@@ -13,7 +13,8 @@ from tasteloom.primitives.joins import fits_broadcast, gather, lookup
 from tasteloom.session import checkpoint
 
 _ROW_OVERHEAD_BYTES = 64
-_MAX_SUMS_PER_ROW = 48
+_QUICKLY_COMPILED_SUMS = 48
+_MAX_COMPILED_SUMS = 88
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,10 @@ class Vectors:
         table = self.frame.select(self.key, F.col("vector").alias(name))
         return lookup(rows, F.broadcast(table) if self.is_small else table, self.key, how)
 
+    def known(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id has a vector."""
+        return lookup(rows, F.broadcast(self.frame) if self.is_small else self.frame, self.key, "left_semi")
+
     def attach_for_sums(self, rows: DataFrame, by: str, gathered: bool = False) -> DataFrame:
         """The rows that have a `vector`, gathered by another id. Say so if they are `gathered` already.
 
@@ -67,13 +72,15 @@ class Vectors:
         return gather(self.attach(rows, how="inner"), by)
 
 
-def sum_vectors(rows: DataFrame, key: str, dims: int, weights: Mapping[str, str], **aggregates: Column) -> DataFrame:
+def sum_vectors(
+    rows: DataFrame, key: str, dims: int, weights: Mapping[str, str], long_job: bool = False, **aggregates: Column
+) -> DataFrame:
     """Group by `key`, with the `aggregates` and, under each name in `weights`, the sum of that weight times `vector`.
 
     Each element is a partial aggregate of its own. Long vectors are summed in slices and put together
-    afterwards, because the JVM is slow to compile an aggregate with very many columns.
+    afterwards, because the JVM takes seconds to compile a very wide aggregate, which only a `long_job` repays.
     """
-    n_slices = ceil(dims * len(weights) / _MAX_SUMS_PER_ROW)
+    n_slices = ceil(dims * len(weights) / (_MAX_COMPILED_SUMS if long_job else _QUICKLY_COMPILED_SUMS))
     width = ceil(dims / n_slices)
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     for name, weight in weights.items():

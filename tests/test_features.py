@@ -69,6 +69,17 @@ def test_lookalikes_follow_a_chain_and_absorb_a_crowd_of_copies(spark, settings)
     assert_same_rows(found, [(id_, min(group), len(group)) for group in groups for id_ in group])
 
 
+def test_a_crowd_of_variants_stays_linked_to_its_fringe(spark):
+    """A tight cloud whose outskirts hang on it by single links, against plain repeated relabelling."""
+    random = np.random.default_rng(9)
+    matrix = unit(np.eye(6)[0] + random.normal(size=(600, 6)) * random.choice([0.02, 0.15, 0.4], (600, 1)))
+    linked, labels, before = (matrix @ matrix.T + 1) / 2 >= 0.99, np.arange(600), None
+    while not np.array_equal(labels, before):
+        labels, before = np.where(linked, labels, 600).min(axis=1), labels
+    found = lookalike_groups(vectors(spark, "item_id", range(600), matrix), settings=PRUNED)
+    assert_same_rows(found, zip(range(600), labels.tolist(), np.bincount(labels)[labels].tolist()))
+
+
 def test_pruned_lookalike_search_misses_no_link(spark, sample_folder):
     found = lookalike_groups(Dataset(spark, sample_folder).item_vectors, settings=PRUNED)
     assert_same_rows(found, database(sample_folder).sql(features.ITEM_LOOKALIKE_GROUPS_SQL).fetchall())

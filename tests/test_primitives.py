@@ -11,6 +11,7 @@ from tasteloom.primitives.components import connected_components
 from tasteloom.primitives.joins import MAX_BROADCAST_BYTES, broadcast_if_small, gather, lookup
 from tasteloom.primitives.ordering import with_position, with_running_totals
 from tasteloom.primitives.tiles import TileShape, map_tiles, tile_groups
+from tasteloom.primitives.vectors import sum_vectors
 from tasteloom.session import session_settings
 from tests.support import assert_same_rows, frame
 
@@ -64,6 +65,15 @@ def test_only_small_tables_are_broadcast(spark):
     assert broadcast_if_small(table, 3, row_bytes=8) is not table
 
 
+@pytest.mark.parametrize(("dims", "long_job"), [(3, False), (41, False), (41, True), (2_048, True)])
+def test_vectors_of_any_length_are_summed(spark, dims, long_job):
+    matrix = np.random.default_rng(dims).normal(size=(3, dims))
+    rows = frame(spark, "key bigint, weight double, vector array<double>", zip([1, 1, 2], [2, 3, 0], matrix.tolist()))
+    found = sum_vectors(rows, "key", dims, {"plain": "1", "weighted": "weight"}, long_job, n=F.count("*"))
+    first = 1, 2, (matrix[0] + matrix[1]).tolist(), (2 * matrix[0] + 3 * matrix[1]).tolist()
+    assert_same_rows(found, [first, (2, 1, matrix[2].tolist(), [0.0] * dims)])
+
+
 def test_positions_are_dense_and_ordered(spark, skewed):
     with session_settings(spark, LARGE_TABLES):
         numbered, count = with_position(skewed, ["key", "noise"])
