@@ -13,6 +13,7 @@ similarity matrix is needed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +27,8 @@ from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint, run_together
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Neighborhoods:
@@ -42,6 +45,8 @@ class Neighborhoods:
     def of(cls, current: DataFrame, vectors: Vectors) -> Neighborhoods:
         """Sum a table with one rating per pair."""
         key, vectors = OTHER_KEY[vectors.key], vectors.checkpoint()
+        if not vectors.count:
+            logger.warning("No %s has a usable vector of %d numbers.", vectors.key, vectors.dims)
         sums = sum_vectors(
             vectors.attach_for_sums(current, key),
             key,

@@ -11,7 +11,7 @@ from tasteloom.session import checkpoint
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], k: int) -> DataFrame:
-    """Each group's first `k` rows with their `place`. Spark cuts each task's share to `k` before it shuffles."""
+    """Each group's first `k` rows with their `place`. Up to a `k` of 1,000, Spark cuts each task's share first."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 

@@ -14,6 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The code generated for vector sums takes the JVM seconds to optimise, so it should not be evicted.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

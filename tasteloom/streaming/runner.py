@@ -1,6 +1,7 @@
 """Stream sources, and the one way in which every streaming job writes its table exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def rating_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,8 +58,10 @@ def start_merging(
     spark = rows.sparkSession
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.path}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}):
-        return writer.foreachBatch(merge).start()
+    with _STARTING:
+        state_settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        with session_settings(spark, state_settings):
+            return writer.foreachBatch(merge).start()
 
 
 def _parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:

@@ -11,11 +11,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "4",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # On tiny data the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A time zone far from UTC exposes any date that is taken in local time.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

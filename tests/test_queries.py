@@ -1,10 +1,12 @@
 """Every query against the SQL statement beside it, on sample, odd and empty tables."""
 
+import re
 import sys
 
 import pytest
 
 from tasteloom.queries import all_queries, models
+from tasteloom.session import session_settings
 from tests.support import assert_matches_sql, start_all
 
 QUERIES = all_queries()
@@ -21,6 +23,12 @@ def results(spark, folder):
     return start_all(spark, {name: QUERIES[name] for name in STATEMENTS}, folder)
 
 
+@pytest.fixture(scope="module")
+def shuffled_results(spark, odd_folder):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"}):
+        return start_all(spark, {name: QUERIES[name] for name in STATEMENTS}, odd_folder)
+
+
 @pytest.fixture(scope="module")
 def empty_results(spark, empty_folder):
     return start_all(spark, QUERIES, empty_folder)
@@ -31,6 +39,19 @@ def test_query_matches_its_sql(results, folder, name):
     assert_matches_sql(results[name], folder, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_needs_neither_broadcasts_nor_ansi_mode(shuffled_results, odd_folder, name):
+    assert_matches_sql(shuffled_results[name], odd_folder, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["predict_user_cf", "predict_item_cf", "mean_squared_error", "lookup_observed"])
+def test_scoring_stays_in_the_jvm_and_reads_only_what_it_needs(spark, odd_folder, name, capsys):
+    QUERIES[name](spark, odd_folder).explain("formatted")
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|rated_at", plan)
+    assert re.search(r"PushedFilters: .*IsNotNull\(rating\)", plan)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(empty_results, empty_folder, name):
     if name in STATEMENTS:
