@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tasteloom.operators.features import ITEM_DIMS, USER_DIMS
@@ -104,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tasteloom").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (loading.BadLinesError, ModelNotFoundError, FileExistsError) as error:
+    except (loading.BadLinesError, ModelNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"tasteloom: {error}", *filter(None, [error.__cause__]), sep="\n", file=sys.stderr)
         return 1
     return 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.vectors import dot, is_finite_vector
-from tasteloom.operators.ratings import stack_sides
+from tasteloom.operators.ratings import few_pairs, stack_sides
 from tasteloom.primitives.vectors import Vectors
 
 DEFAULT_RANK = 10
@@ -42,6 +42,11 @@ class FactorModel:
         """Both sides as one table: `side`, `id` and `factors`."""
         return stack_sides(self.users.frame, self.items.frame).select("side", "id", F.col("vector").alias("factors"))
 
+    def narrowed_to(self, rows: DataFrame) -> FactorModel:
+        """The part that a small batch of pairs needs, so that large tables are filtered and not shuffled."""
+        pairs = few_pairs(rows)
+        return self if pairs is None else FactorModel(self.users.only(pairs), self.items.only(pairs))
+
     def score(self, pairs: DataFrame, name: str = "prediction", drop_unknown: bool = False) -> DataFrame:
         """Add the unclipped score of each row. Rows with an unknown id get null, unless they are dropped."""
         how = "inner" if drop_unknown else "left"

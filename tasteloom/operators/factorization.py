@@ -8,7 +8,7 @@ from functools import partial, reduce
 from math import ceil
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import clamp
@@ -21,7 +21,9 @@ from tasteloom.primitives.ordering import with_position
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint, run_together
 
+# Spark ML keeps ids and factors in 32 bits, and its solver fails on a rating that is wildly off the scale.
 _MAX_32_BIT_IDS = 2**31 - 1
+_MAX_32_BIT_RATING = 1e4
 _MIN_BLOCKS = 4
 _RATINGS_PER_BLOCK = 500_000
 _MAX_BLOCKS = 4_096
@@ -54,29 +56,32 @@ class TrainingSet:
     n_ids: int
     n_ratings: int
     most_ratings_per_id: int
+    largest_rating: float
 
     @classmethod
     def of(cls, ratings: DataFrame) -> TrainingSet:
         """Number the ids of all usable rows, repeats included."""
         rows = usable_ratings(ratings).select(*PAIR, "rating")
-        counts = stack_sides(*(rows.groupBy(key).agg(F.count("*").alias("n_ratings")) for key in PAIR))
-        ids, n_ids = with_position(counts, ["side", "id"])
-        ids = broadcast_if_small(ids, n_ids, row_bytes=32)
+        per_id = F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest")
+        ids, n_ids = with_position(stack_sides(*(rows.groupBy(key).agg(*per_id) for key in PAIR)), ["side", "id"])
         for side in ("user", "item"):
             positions = ids.where(F.col("side") == side).selectExpr(f"id AS {side}_id", f"position AS {side}")
-            rows = lookup(rows, positions, f"{side}_id", "inner")
-        numbered, (both_sides, most) = run_together(
-            ratings.sparkSession, partial(checkpoint, rows), ids.agg(F.sum("n_ratings"), F.max("n_ratings")).first
-        )
-        return cls(numbered, ids, n_ids, (both_sides or 0) // 2, most or 0)
+            rows = lookup(rows, broadcast_if_small(positions, n_ids, row_bytes=48), f"{side}_id", "inner")
+        extent = ids.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max("largest")).fillna(0)
+        numbered, (both_sides, most, largest) = run_together(rows.sparkSession, partial(checkpoint, rows), extent.first)
+        return cls(numbered, ids.drop("largest"), n_ids, both_sides // 2, most, largest)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Train a model. Its factors are checkpointed, so a lost executor never means training again."""
-        n_blocks = min(max(_MIN_BLOCKS, ceil(self.n_ratings / _RATINGS_PER_BLOCK)), _MAX_BLOCKS)
-        largest_block = self.most_ratings_per_id + self.n_ratings // n_blocks
         if not self.n_ratings:
             return self._seeded_model(settings)
-        if self.n_ids > _MAX_32_BIT_IDS or largest_block > settings.max_block_ratings:
+        n_blocks = min(max(_MIN_BLOCKS, ceil(self.n_ratings / _RATINGS_PER_BLOCK)), _MAX_BLOCKS)
+        suits_spark_ml = (
+            self.n_ids <= _MAX_32_BIT_IDS
+            and self.largest_rating <= _MAX_32_BIT_RATING
+            and self.most_ratings_per_id + self.n_ratings // n_blocks <= settings.max_block_ratings
+        )
+        if not suits_spark_ml:
             start = self._seeded_model(settings).items
             return alternate(self.ratings, start, settings.iterations, settings.regularization)
         fitted = ALS(
@@ -170,15 +175,23 @@ def learn_from(ratings: DataFrame, model: FactorModel, inertia: float = 10.0, ma
         moved = steps.selectExpr(moving.key, "zip_with(start, vector, (x, step) -> x + step) AS vector")
         return Vectors(moved, moving.key, model.rank)
 
-    starts = (partial(_starting_factors, rows, side) for side in (model.users, model.items))
-    users, items = run_together(rows.sparkSession, *starts)
+    known = model.narrowed_to(rows)
+    users, items = run_together(
+        rows.sparkSession,
+        partial(_starting_factors, rows, known.users, _mean_factors(model.users)),
+        partial(_starting_factors, rows, known.items, _mean_factors(model.items)),
+    )
     items = stepped(items, users).checkpoint()
     return FactorModel(stepped(users, items), items)
 
 
-def _starting_factors(ratings: DataFrame, known: Vectors) -> Vectors:
-    """Factors for every id in `ratings`: its own, or else the mean of the known ones."""
-    totals = known.frame.agg(vector_sum("vector", known.dims).alias("total"), F.count("*").alias("n"))
-    typical = totals.selectExpr(f"transform(total, x -> coalesce(try_divide(x, n), sqrt(1 / {known.dims})))").scalar()
+def _mean_factors(side: Vectors) -> Column:
+    """The mean of a side's factors. A side without any gets a vector of length 1."""
+    totals = side.frame.agg(vector_sum("vector", side.dims).alias("total"), F.count("*").alias("n"))
+    return totals.selectExpr(f"transform(total, x -> coalesce(try_divide(x, n), sqrt(1 / {side.dims})))").scalar()
+
+
+def _starting_factors(ratings: DataFrame, known: Vectors, newcomer: Column) -> Vectors:
+    """Factors for every id in `ratings`: its own, or else those of a `newcomer`."""
     rated = ratings.select(known.key).distinct().join(known.frame, known.key, "left")
-    return Vectors(rated.withColumn("vector", F.coalesce("vector", typical)), known.key, known.dims).checkpoint()
+    return Vectors(rated.withColumn("vector", F.coalesce("vector", newcomer)), known.key, known.dims).checkpoint()

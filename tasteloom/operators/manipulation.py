@@ -105,8 +105,10 @@ def _votes(ratings: DataFrame, settings: ManipulationSettings) -> DataFrame:
     items = votes.groupBy("item_id", "direction").agg(
         F.count("*").alias("item_votes"), F.sum("extreme").alias("item_extremes"), F.sum("rating").alias("item_sum")
     )
-    overall = items.groupBy("direction").agg(F.expr("(sum(item_extremes) + 1) / (sum(item_votes) + 2) AS overall"))
-    smoothed = items.join(F.broadcast(overall), "direction").withColumns(
+    per_direction = items.groupBy("direction").agg(
+        F.expr("(sum(item_extremes) + 1) / (sum(item_votes) + 2) AS overall")
+    )
+    smoothed = items.join(F.broadcast(per_direction), "direction").withColumns(
         {
             "prior_votes": F.col("item_votes") + settings.prior_ratings,
             "prior_extremes": F.col("item_extremes") + settings.prior_ratings * F.col("overall"),

@@ -23,9 +23,11 @@ from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint
 
+_SHAPE = TileShape(rows=4_096)
+
 
 def predict_from_nearest_users(
-    requests: DataFrame, ratings: DataFrame, user_vectors: Vectors, k: int = 20, shape: TileShape = TileShape()
+    requests: DataFrame, ratings: DataFrame, user_vectors: Vectors, k: int = 20, shape: TileShape = _SHAPE
 ) -> DataFrame:
     """Add `prediction`, `source` and `n_neighbors`, using only the item's `k` raters most like the user."""
     current, vectors, unrated = _prepare(requests, ratings, user_vectors)
@@ -54,7 +56,7 @@ def predict_from_nearest_users(
 
 
 def explain_item_predictions(
-    requests: DataFrame, ratings: DataFrame, item_vectors: Vectors, k: int = 3, shape: TileShape = TileShape()
+    requests: DataFrame, ratings: DataFrame, item_vectors: Vectors, k: int = 3, shape: TileShape = _SHAPE
 ) -> DataFrame:
     """For each request that similar items answer, the user's `k` ratings that add most to the prediction.
 

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import clamp
 from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, divided, dot
-from tasteloom.operators.ratings import OTHER_KEY, checkpoint_inputs, current_ratings, item_means, lookup_observed
+from tasteloom.operators.ratings import (
+    OTHER_KEY,
+    PAIR,
+    checkpoint_inputs,
+    current_ratings,
+    few_pairs,
+    item_means,
+    lookup_observed,
+)
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint, run_together
@@ -127,6 +135,17 @@ class NeighborPredictor:
         )
         return cls(current, means, tuple(neighborhoods))
 
+    def narrowed_to(self, requests: DataFrame) -> NeighborPredictor:
+        """The part that a small batch of requests needs, so that large tables are filtered and not shuffled."""
+        if (pairs := few_pairs(requests)) is None:
+            return self
+        neighborhoods = tuple(
+            Neighborhoods(side.vectors.only(pairs), side.sums.join(pairs, side.key, "left_semi"))
+            for side in self.neighborhoods
+        )
+        current, means = self.current.join(pairs, PAIR, "left_semi"), self.means.join(pairs, "item_id", "left_semi")
+        return NeighborPredictor(current, means, neighborhoods)
+
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add `prediction`, and the `source` that gave it, by a predictor with one kind of neighbours."""
         (neighborhoods,) = self.neighborhoods

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import best_first, is_finite
-from tasteloom.primitives.joins import gather, lookup
+from tasteloom.primitives.joins import fits_broadcast, gather, lookup
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint, run_together, scratch_table
 
@@ -67,6 +67,12 @@ def item_means(ratings: DataFrame) -> DataFrame:
     )
 
 
+def few_pairs(rows: DataFrame) -> DataFrame | None:
+    """The rows' pairs, marked for broadcast, or None if a count shows that there are too many."""
+    pairs = rows.select(PAIR)
+    return F.broadcast(pairs) if fits_broadcast(pairs, pairs.count(), row_bytes=48) else None
+
+
 def lookup_observed(requests: DataFrame, current: DataFrame) -> DataFrame:
     """Add to each request its pair's `observed_rating` from a table of current ratings, or null.
 

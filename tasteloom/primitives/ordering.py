@@ -41,7 +41,7 @@ def with_running_totals(
     """Add each of `amounts`, summed over the rows of the same non-null `key` up to and including this one.
 
     The sorted rows are cut into even slices, wherever the keys begin and end. Only a slice's last key
-    can continue in later slices, so one total per slice is all that has to be carried over.
+    can continue in later slices, so one total per slice is all that has to be carried over and broadcast.
     """
     sliced = checkpoint(rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
     totals = sliced.groupBy("_slice", key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))

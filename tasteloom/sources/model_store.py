@@ -43,7 +43,7 @@ def load_model(spark: SparkSession, folder: str, version: int | None = None) ->
     """Load what `save_model` stored, or else the two factor tables of a `Dataset` folder."""
     try:
         table = model_table(spark, folder)
-        if version is None and not table.commits():
+        if version is None and table.is_occupied() and not table.commits():
             return Dataset(spark, folder).model
         return FactorModel.from_rows(table.read(version), table.schema(version)["factors"].metadata["rank"])
     except (PySparkException, Py4JJavaError, OSError, KeyError, ValueError) as cause:

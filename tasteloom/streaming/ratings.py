@@ -12,7 +12,7 @@ from tasteloom.functions.vectors import divided
 from tasteloom.operators.neighborhood import Neighborhoods
 from tasteloom.operators.ratings import PAIR, item_means, latest_ratings, usable_ratings
 from tasteloom.plans.updates import latest_ratings_table
-from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.sources.text_formats import RATINGS, bad_lines, good_lines
 from tasteloom.sources.versioned import VersionedTable, read_table
@@ -89,7 +89,8 @@ def maintain_user_tastes(
 
     def changed_tastes(batch: DataFrame, label: str) -> DataFrame:
         current.merge(_latest(batch), label)
-        touched = lookup(current.read(), usable_ratings(batch).select("user_id").distinct(), "user_id", "left_semi")
+        users = usable_ratings(batch).select("user_id").distinct()
+        touched = lookup(current.read(), broadcast_if_small(users, users.count(), row_bytes=32), "user_id", "left_semi")
         return Neighborhoods.of(touched, item_vectors).sums.select(
             "user_id",
             F.col("n_neighbors").alias("n_items"),

@@ -12,6 +12,7 @@ from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.factorization import learn_from
 from tasteloom.operators.neighborhood import NeighborPredictor
 from tasteloom.operators.ratings import PAIR, usable_ratings
+from tasteloom.session import checkpoint
 from tasteloom.sources.model_store import load_model, model_rows, model_table
 from tasteloom.sources.versioned import VersionedTable
 from tasteloom.streaming.runner import start_merging
@@ -23,8 +24,11 @@ def answer_requests(
     requests: DataFrame, predictor: NeighborPredictor, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each request with the predictor's answers. Pass a `prepared` predictor, so that batches only look up."""
-    table = VersionedTable(requests.sparkSession, folder)
-    return start_merging(requests, table, lambda batch, _: predictor.predict_each(batch), every=every)
+
+    def answered(batch: DataFrame, _: str) -> DataFrame:
+        return predictor.narrowed_to(batch).predict_each(batch)
+
+    return start_merging(requests, VersionedTable(requests.sparkSession, folder), answered, every=every)
 
 
 def match_feedback(
@@ -60,7 +64,8 @@ def match_feedback(
     )
 
     def scored(batch: DataFrame, _: str) -> DataFrame:
-        return model.score(batch).select("request_id", "seq", "rating", "prediction")
+        stored = checkpoint(batch)
+        return model.narrowed_to(stored).score(stored).select("request_id", "seq", "rating", "prediction")
 
     return start_merging(matches, VersionedTable(requests.sparkSession, folder), scored, every=every)
 
@@ -73,7 +78,9 @@ def monitor_model_error(
     amounts = ["n_scored", "n_unscored", "squared_error"]
 
     def running_totals(batch: DataFrame, _: str) -> DataFrame:
-        rows = model.score(usable_ratings(batch).where(F.isnotnull("rated_at"))).select(
+        dated = usable_ratings(batch).where(F.isnotnull("rated_at"))
+        scored = model.narrowed_to(dated).score(dated)
+        rows = scored.select(
             utc_date("rated_at").alias("rating_day"),
             F.isnotnull("prediction").cast("bigint").alias("n_scored"),
             F.isnull("prediction").cast("bigint").alias("n_unscored"),

@@ -99,6 +99,6 @@ def test_styles_are_tight_and_settled(spark, sample_folder):
 
 @pytest.mark.parametrize(("n_distinct", "gap"), [(1, 1.0), (3, 1.0), (4, 1e-12), (6, 1e-12)])
 def test_every_style_is_used_while_distinct_vectors_last(spark, n_distinct, gap):
-    matrix = unit(np.array([[1, 1 + gap * min(row, n_distinct - 1)] for row in range(40)]))
+    matrix = unit(np.array([[1, 1 + gap * min(row, n_distinct - 1)] * 20 for row in range(40)]))
     found = cluster_styles(vectors(spark, "item_id", range(40), matrix), n_styles=4).collect()
     assert len(found) == 40 and len({row.style for row in found}) == min(n_distinct, 4)

@@ -57,6 +57,11 @@ def test_training_on_partial_sums_is_as_good_when_an_item_is_too_hot(spark, samp
     assert error <= 0.5 * select(sample_folder, ITEM_MEAN_ERROR)[0][0]
 
 
+def test_one_wildly_mistyped_rating_does_not_stop_training(spark):
+    log = frame(spark, LOG_SCHEMA, [(seq, seq % 5, seq % 7, 3.0 if seq else 1e30) for seq in range(20)])
+    assert train_als(log, AlsSettings(iterations=2)).to_rows().count() == 12
+
+
 def test_predictions_are_dot_products_of_a_repeatable_training(spark, odd_folder):
     model = train_als(Dataset(spark, odd_folder).ratings.repartition(5))
     factors = {(side, id_): np.array(vector) for side, id_, vector in model.to_rows().collect()}
