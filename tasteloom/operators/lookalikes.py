@@ -10,8 +10,9 @@ from tasteloom.functions.arrow import chunks
 from tasteloom.functions.scalars import RANKING_SCALE
 from tasteloom.primitives.components import connected_components
 from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.points import Points
 from tasteloom.primitives.scorers import SIMILARITY
-from tasteloom.primitives.search import Points, SearchSettings
+from tasteloom.primitives.search import SearchSettings
 from tasteloom.primitives.selection import COLUMNS_PER_PRODUCT, ROWS_PER_PRODUCT
 from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups, tile_triangle
 from tasteloom.primitives.vectors import Vectors

@@ -93,19 +93,20 @@ class Neighborhoods:
         total = (dot("vector", "rated_vector_sum", dims) + rating_sum) / 2
         if own_rating:
             count, weight, total = count - 1, weight - 1, total - F.col(own_rating)
-        summed = lookup(self.vectors.attach(pairs), self.sums, self.key).withColumns({"weight": weight, "total": total})
+        joined = lookup(self.vectors.attach(pairs), self.sums, self.key)
+        summed = joined.withColumns({"_weight": weight, "_total": total})
         # Tiny weights magnify rounding, which must not carry a mean outside the ratings it is made of.
-        mean = clamp(F.col("total") / F.col("weight"), "lowest_rating", "highest_rating")
-        has_weight = (count > 0) & (F.col("weight") > count * NEGLIGIBLE_WEIGHT)
+        mean = clamp(F.col("_total") / F.col("_weight"), "lowest_rating", "highest_rating")
+        has_weight = (count > 0) & (F.col("_weight") > count * NEGLIGIBLE_WEIGHT)
         return summed.select(*pairs.columns, F.when(has_weight, mean).alias(self.method))
 
     def tastes(self, min_neighbors: int = 1, centered: bool = False) -> Vectors:
         """The sums in the layout that searches take. If `centered`, ratings count from their own mean."""
-        rated = "rated_vector_sum, array(neighbor_rating_sum)"
-        if centered:
-            centering = "(a, b) -> a - b * neighbor_rating_sum / n_neighbors"
-            rated = f"zip_with(rated_vector_sum, vector_sum, {centering}), array(0d)"
-        taste = divided(f"concat({rated}, vector_sum, array(n_neighbors))", "n_neighbors")
+        # Equal ratings pull nowhere; saying so exactly keeps rounding from breaking their ties.
+        excess = "if(lowest_rating < highest_rating, rated - plain * neighbor_rating_sum / n_neighbors, 0)"
+        pull = f"zip_with(rated_vector_sum, vector_sum, (rated, plain) -> {excess})"
+        level = "0" if centered else "neighbor_rating_sum"
+        taste = divided(f"concat({pull}, array({level}), vector_sum, array(n_neighbors))", "n_neighbors")
         enough = self.sums.where(F.col("n_neighbors") >= min_neighbors)
         return Vectors(enough.select(self.key, taste.alias("vector")), self.key, 2 * self.vectors.dims + 2)
 

@@ -24,7 +24,8 @@ def cluster_styles(vectors: Vectors, n_styles: int = 12, seed: int = 42, max_ite
     inputs = points.frame.withColumn("features", array_to_vector(F.col("vector")))
     # Spark's default block solver fails when there are fewer distinct vectors than clusters.
     k_means = KMeans(k=n_styles, seed=seed, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="style", solver="row")
-    styled = _fill_empty_styles(checkpoint(k_means.fit(inputs).transform(inputs).drop("features")), n_styles, points.dims)
+    clustered = checkpoint(k_means.fit(inputs).transform(inputs).drop("features"))
+    styled = _fill_empty_styles(clustered, n_styles, points.dims)
     return _with_distance(styled, points.dims).select(points.key, "style", "distance")
 
 

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from posixpath import normpath
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +55,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and (in_use is None or normpath(urlparse(configured).path).lstrip(".") not in in_use):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tasteloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tasteloom-"))
     return context.getCheckpointDir()
 
 

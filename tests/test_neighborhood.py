@@ -9,6 +9,7 @@ from tasteloom.operators.evaluation import join_predictions
 from tasteloom.operators.features import unit_vectors
 from tasteloom.operators.neighborhood import NeighborPredictor, predict_from_neighbors, predict_item_mean
 from tasteloom.operators.ratings import PAIR, item_means, rating_pairs
+from tasteloom.operators.recommend import recommend_by_similar_items
 from tasteloom.primitives.tiles import TileShape
 from tasteloom.queries import predictions, recommendations
 from tasteloom.sources.dataset import Dataset
@@ -78,6 +79,13 @@ def test_a_nearly_opposite_neighbor_still_gives_exactly_their_rating(spark):
     assert found.collect() == [(1, 7, 3.3, "neighbors")]
 
 
+def test_a_single_rating_ties_all_items_even_nearly_opposite_ones(spark):
+    matrix = unit(np.array([[1, 3], [-1, -3], *([-1 - 1e-5 * step, -3] for step in range(2, 30))]))
+    log = frame(spark, LOG_SCHEMA, [(1, 7, 0, 3.3)])
+    found = recommend_by_similar_items(log, vectors(spark, "item_id", range(30), matrix))
+    assert sorted(found.collect()) == [(7, place, place + 1, 3.3) for place in range(1, 11)]
+
+
 def test_nearest_raters_are_merged_across_tiles(spark, folder):
     data = Dataset(spark, folder)
     found = nearest.predict_from_nearest_users(data.requests, data.ratings, data.user_vectors, shape=TileShape(4, 16))

@@ -7,7 +7,7 @@ import pytest
 
 from tasteloom.queries import all_queries, models
 from tasteloom.session import session_settings
-from tests.support import assert_matches_sql, start_all
+from tests.support import assert_matches_sql, assert_same_rows, start_all
 
 QUERIES = all_queries()
 STATEMENTS = {"save_model": models.STORED_FACTORS_SQL, "load_model": models.STORED_FACTORS_SQL} | {
@@ -52,6 +52,17 @@ def test_scoring_stays_in_the_jvm_and_reads_only_what_it_needs(spark, odd_folder
     assert re.search(r"PushedFilters: .*IsNotNull\(rating\)", plan)
 
 
+@pytest.mark.parametrize("name", ["predict_als", "rating_core", "item_lookalike_groups", "backtest_item_mean"])
+def test_result_outlives_everything_that_executors_hold(spark, odd_folder, name):
+    result = QUERIES[name](spark, odd_folder)
+    before = result.collect()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(empty_results, empty_folder, name):
     if name in STATEMENTS:

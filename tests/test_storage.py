@@ -74,20 +74,26 @@ def test_loading_where_no_model_is_fails_with_the_cause(spark, tmp_path, holds_o
     assert failure.value.__cause__ is not None
 
 
-def session_without_checkpoints(master, configured):
+def fake_session(master, configured, in_use=None):
     session = Mock(**{"conf.get.return_value": configured, "sparkContext.master": master})
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = in_use
     return session
 
 
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_checkpoints("yarn", None))
-    shared_folder(session := session_without_checkpoints("yarn", "hdfs:///scratch"))
+        shared_folder(fake_session("yarn", None))
+    shared_folder(session := fake_session("yarn", "hdfs:///scratch"))
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
 
 
+@pytest.mark.parametrize(("in_use", "switches"), [("hdfs://node/scratch/app", False), ("file:/elsewhere/app", True)])
+def test_the_named_folder_wins_over_any_other(in_use, switches):
+    shared_folder(session := fake_session("yarn", "hdfs:///scratch/", in_use))
+    assert session.sparkContext.setCheckpointDir.called == switches
+
+
 def test_a_single_machine_may_use_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    shared_folder(session := session_without_checkpoints("local[2]", None))
+    shared_folder(session := fake_session("local[2]", None))
     assert Path(*session.sparkContext.setCheckpointDir.call_args.args).parent == tmp_path
