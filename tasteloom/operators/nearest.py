@@ -64,7 +64,8 @@ def explain_item_predictions(
     request's neighbours, listed or not, add up to its prediction.
     """
     current, vectors, unrated = _prepare(requests, ratings, item_vectors)
-    summed = lookup(vectors.attach(unrated, how="inner"), Neighborhoods.of(current, vectors).sums, "user_id", "inner")
+    sums = Neighborhoods.of(current, vectors, requests).sums
+    summed = lookup(vectors.attach(unrated, how="inner"), sums, "user_id", "inner")
     total_weight = (dot("vector", "vector_sum", vectors.dims) + F.col("n_neighbors")) / 2
     weighed = checkpoint(summed.select(*PAIR, "vector", "n_neighbors", total_weight.alias("value")))
     answerable = weighed.where(F.col("value") > F.col("n_neighbors") * NEGLIGIBLE_WEIGHT)

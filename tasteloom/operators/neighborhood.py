@@ -50,11 +50,16 @@ class Neighborhoods:
     sums: DataFrame
 
     @classmethod
-    def of(cls, current: DataFrame, vectors: Vectors) -> Neighborhoods:
-        """Sum a table with one rating per pair."""
+    def of(cls, current: DataFrame, vectors: Vectors, requests: DataFrame | None = None) -> Neighborhoods:
+        """Sum a table with one rating per pair.
+
+        Where the vectors have to be shuffled, known `requests` limit the work to the sums that they need.
+        """
         key, vectors = OTHER_KEY[vectors.key], vectors.checkpoint()
         if not vectors.count:
             logger.warning("No %s has a usable vector of %d numbers.", vectors.key, vectors.dims)
+        if requests is not None and not vectors.is_small:
+            current = lookup(current, requests.select(key).distinct(), key, "inner")
         sums = sum_vectors(
             vectors.attach_for_sums(current, key),
             key,
@@ -120,14 +125,14 @@ class NeighborPredictor:
     neighborhoods: tuple[Neighborhoods, ...]
 
     @classmethod
-    def of(cls, ratings: DataFrame, *vectors: Vectors) -> NeighborPredictor:
-        """A predictor by similar users, by similar items or both, depending on the vectors given."""
+    def of(cls, requests: DataFrame, ratings: DataFrame, *vectors: Vectors) -> NeighborPredictor:
+        """A predictor for `requests` by similar users, by similar items or both, depending on the vectors given."""
         current = current_ratings(ratings)
-        return cls(current, item_means(ratings), tuple(Neighborhoods.of(current, side) for side in vectors))
+        return cls(current, item_means(ratings), tuple(Neighborhoods.of(current, side, requests) for side in vectors))
 
     @classmethod
     def prepared(cls, ratings: DataFrame, *vectors: Vectors) -> NeighborPredictor:
-        """Like `of`, but computed now and kept in the shared folder, for many batches of requests."""
+        """Like `of`, but for any requests, and computed now and kept in the shared folder for many batches."""
         current, *vectors = checkpoint_inputs(ratings, *vectors)
         means, *neighborhoods = run_together(
             ratings.sparkSession,
@@ -178,7 +183,7 @@ def first_answer(estimate: Column) -> tuple[Column, Column]:
 
 def predict_from_neighbors(requests: DataFrame, ratings: DataFrame, vectors: Vectors) -> DataFrame:
     """Add `prediction` and `source`: by similar users given user vectors, by similar items given item vectors."""
-    return NeighborPredictor.of(ratings, vectors).predict(requests)
+    return NeighborPredictor.of(requests, ratings, vectors).predict(requests)
 
 
 def predict_item_mean(requests: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -195,7 +200,7 @@ def predict_from_centered_users(requests: DataFrame, ratings: DataFrame, user_ve
     current, user_vectors = checkpoint_inputs(ratings, user_vectors)
     levels = current.groupBy("user_id").agg(F.avg("rating").alias("level"))
     centered = lookup(current, levels, "user_id").withColumn("rating", F.col("rating") - F.col("level"))
-    predictor = NeighborPredictor(current, item_means(ratings), (Neighborhoods.of(centered, user_vectors),))
+    predictor = NeighborPredictor(current, item_means(ratings), (Neighborhoods.of(centered, user_vectors, requests),))
     level = F.coalesce("level", current.agg(F.avg("rating")).scalar())
     answer = first_answer(level + F.col("user_cf"))
     return lookup(predictor.evidence(requests), levels, "user_id").select(*requests.columns, *answer)

@@ -44,7 +44,7 @@ def predict_all_methods(
     def predict_by_neighbors() -> DataFrame:
         users = unit_vectors(user_features, "user_id", user_dims)
         items = unit_vectors(item_features, "item_id", item_dims)
-        return checkpoint(NeighborPredictor.of(ratings, users, items).predict_each(requests))
+        return checkpoint(NeighborPredictor.of(requests, ratings, users, items).predict_each(requests))
 
     train = partial(train_and_store, ratings, model_folder, overwrite_model, settings)
     training, by_neighbors = run_together(spark, train, predict_by_neighbors)
