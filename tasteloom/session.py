@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A joined row often goes on to cost dot products, so a hot id is worth splitting earlier than usual.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The code generated for vector sums takes the JVM seconds to optimise, so it should not be evicted.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
