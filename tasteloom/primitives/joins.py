@@ -10,7 +10,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose ids may be heavily skewed, with a `table` that has one row per id.
+    """Join `rows`, whose integer ids may be heavily skewed, with a `table` that has one or a few rows per id.
 
     Adaptive execution splits a hot id over many tasks, but only in a join that shuffles both of its
     sides itself and whose layout no later step relies on. A table fresh from `groupBy(id)`, or a second

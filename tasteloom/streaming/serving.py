@@ -44,7 +44,7 @@ def match_feedback(
 
     Either row may come first or however late; a `max_delay` like "30 days" bounds the state and drops later rows.
     Rows are matched by period as well as by pair, which splits a busy pair's state and spares each row a
-    comparison with all its history. Copies of a rating match once.
+    comparison with all its history. Copies of a rating are dropped first, so they never multiply in the join.
     """
     if max_delay:
         requests = requests.withWatermark("requested_at", max_delay)
@@ -55,12 +55,11 @@ def match_feedback(
 
     periods = F.array(period("requested_at"), period("requested_at") + 1)
     asked = requests.dropna(subset=[*PAIR, "requested_at"]).withColumn("period", F.explode(periods))
-    rated = usable_ratings(ratings).where(F.isnotnull("rated_at")).withColumn("period", period("rated_at"))
+    events = usable_ratings(ratings).where(F.isnotnull("rated_at")).dropDuplicates(["seq", "rated_at"])
     matches = (
-        asked.join(rated, [*PAIR, "period"])
+        asked.join(events.withColumn("period", period("rated_at")), [*PAIR, "period"])
         .where(f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {hours} HOURS")
-        .select("request_id", "seq", *PAIR, "rating", "rated_at")
-        .dropDuplicates(["request_id", "seq", "rated_at"])
+        .select("request_id", "seq", *PAIR, "rating")
     )
 
     def scored(batch: DataFrame, _: str) -> DataFrame:
