@@ -1,5 +1,7 @@
 """Session settings, shared scratch space and side-by-side Spark actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,7 +59,7 @@ def task_count(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -64,7 +68,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif in_use is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tasteloom-"))
+        temporary = tempfile.mkdtemp(prefix="tasteloom-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -81,9 +87,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later plans know its true size and can prune its columns."""
-    path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Provide a `scratch_table` for large intermediate results that are removed when the `with` block ends.
+
+    Within the block, each action also frees its shuffle files as soon as it is done, so that a job of many steps
+    needs only as much disk as its largest step.
+    """
+    folder = scratch_folder(spark, "workspace")
+    try:
+        with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        own_folder = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own_folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(own_folder, True)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -91,3 +111,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
