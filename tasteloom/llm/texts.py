@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tasteloom.llm.arrays import GOLDEN, bounds_of, mix, owners, spread, weighted_slices
+from tasteloom.llm.arrays import GOLDEN, bounds_of, mix, spread, weighted_slices
 
 # Kernels need some tens of bytes of memory for each byte of text, so they get the texts in slices of this size.
 SLICE_BYTES = 1 << 20
@@ -86,13 +86,16 @@ class Texts:
         """Whether each byte is in a `byte_class`."""
         return np.frombuffer(self.data.tobytes().translate(wanted), bool)
 
-    def words(self, letters: bytes) -> Words:
-        """The maximal runs of the bytes in a `byte_class`."""
+    def words(self, letters: bytes, stem_bytes: int | None = None) -> Words:
+        """The maximal runs of the bytes in a `byte_class`. Those longer than `stem_bytes` are cut there into two."""
         inside = self.matches(letters)
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.bounds] = False
         starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+        if stem_bytes:
+            cuts = starts[ends - starts > stem_bytes] + stem_bytes
+            starts, ends = (np.sort(np.append(edges, cuts), kind="stable") for edges in (starts, ends))
         return Words(self.hash_spans(starts, ends), np.searchsorted(starts, self.bounds))
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -29,6 +29,9 @@ _NEUTRAL_ODDS = 3.0
 # The log-likelihood ratio against being neutral at which an expression's own rate gets half the weight.
 _EVIDENCE = 4.0
 
+# Longer words count as a stem and an ending, so that the forms of one insult share their evidence.
+_STEM_BYTES = 5
+
 _N_FOLDS = 3
 _WORD_BITS = 31
 _WORD_MASK = (1 << _WORD_BITS) - 1
@@ -84,8 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batch: pa.RecordBatch) -> list:
         bigrams, bounds = word_bigrams(batch["text"])
         distinct, places = np.unique(bigrams, return_inverse=True)
-        by_class = np.log(bigram_chances(levels.value, distinct)).T
-        ordinary, toxic = (piece_sums(logs[places], bounds, float) / np.maximum(np.diff(bounds), 1) for logs in by_class)
+        by_class, n_words = np.log(bigram_chances(levels.value, distinct)).T, np.maximum(np.diff(bounds), 1)
+        ordinary, toxic = (piece_sums(logs[places], bounds, float) / n_words for logs in by_class)
         return [ordinary, toxic, _logistic(np.arcsinh((toxic - ordinary - midpoint) / scale))]
 
     schema = "ordinary_log_likelihood double, toxic_log_likelihood double, score double"
@@ -94,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def word_bigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each word in lower case, its hash below that of the word before it (0 at first), and each text's bounds."""
-    words = Texts.of(pc.utf8_lower(column)).words(ALPHANUMERIC)
+    words = Texts.of(pc.utf8_lower(column)).words(ALPHANUMERIC, _STEM_BYTES)
     symbols = (words.hashes >> (64 - _WORD_BITS)).view(np.int64)
     return _previous(symbols, words.bounds) << _WORD_BITS | symbols, words.bounds
 
@@ -108,7 +111,8 @@ def bigram_chances(levels: list[Level], bigrams: np.ndarray) -> np.ndarray:
     """The interpolated probability of each bigram's word after the word before it, under either class."""
     chances = np.full((len(bigrams), 2), 2.0**-_WORD_BITS)
     for (grams, discounted, contexts, backoff), wanted in zip(levels, (bigrams & _WORD_MASK, bigrams)):
-        chances = values_at(grams, discounted, wanted, 0) + values_at(contexts, backoff, wanted >> _WORD_BITS, 1) * chances
+        chances *= values_at(contexts, backoff, wanted >> _WORD_BITS, 1)
+        chances += values_at(grams, discounted, wanted, 0)
     return chances
 
 
