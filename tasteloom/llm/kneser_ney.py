@@ -2,7 +2,7 @@
 
 In back-off form, the log-probability of a byte is a sum: one weight for each known context before it, and one for each
 known n-gram that ends with it. So any number of models are just sorted arrays of hashes with their weights, and a
-text's likelihood can be added up wherever those lie.
+text's likelihood can be added up wherever those lie. Texts are read with A to Z in lower case.
 """
 
 from collections.abc import Iterator
@@ -53,12 +53,12 @@ def train_models(docs: DataFrame, model: Column, order: int) -> NgramModels:
         levels = (rows.withColumn("length", F.lit(length)) for length, rows in counts.items())
         entries = _weights(store(_discount(store(reduce(DataFrame.union, levels)))), order)
         hashed = store(entries.mapInArrow(_hash_entries, "hash long, weight float"))
-        arrays = scratch_table(hashed.orderBy("hash").mapInArrow(_as_arrays, "hashes array<long>, weights array<float>"))
-        return NgramModels(arrays, hashed.count(), order)
+        arrays = hashed.orderBy("hash").mapInArrow(_as_arrays, "hashes array<long>, weights array<float>")
+        return NgramModels(scratch_table(arrays), hashed.count(), order)
 
 
-def with_cross_entropy(docs: DataFrame, model: Column, models: NgramModels) -> DataFrame:
-    """Add `cross_entropy`, the natural logarithm of each text's perplexity per byte under the model that it names.
+def with_log_likelihood(docs: DataFrame, model: Column, models: NgramModels) -> DataFrame:
+    """Add the natural `log_likelihood` of each whole text under the model that it names.
 
     It is null for a null or empty text, and that of random bytes under a model that was never trained. Arrays of a
     counted, small size are broadcast. Otherwise the texts' n-grams are joined with them, with the same result.
@@ -69,17 +69,17 @@ def with_cross_entropy(docs: DataFrame, model: Column, models: NgramModels) -> D
     arrays = docs.sparkSession.sparkContext.broadcast([pc.list_flatten(column).to_numpy() for column in pieces.columns])
 
     def score(batch: pa.RecordBatch) -> list:
-        cross_entropy = np.full(len(batch), np.nan)
+        log_likelihood = np.full(len(batch), np.nan)
         for name, rows, texts in _by_model(batch):
             grams, places = distinct_values(texts.byte_grams(order))
             logs = np.full(len(grams), _UNIFORM)
             for hashes in _entry_hashes(name, grams, order):
                 distinct, place = distinct_values(hashes)
                 logs += values_at(*arrays.value, distinct, 0)[place]
-            cross_entropy[rows] = -piece_sums(logs[places], texts.bounds, float) / texts.lengths
-        return [pa.array(cross_entropy, from_pandas=True)]
+            log_likelihood[rows] = piece_sums(logs[places], texts.bounds, float)
+        return [pa.array(log_likelihood, from_pandas=True)]
 
-    return with_text_columns(docs, {"text": F.col("text"), "model": model}, score, "cross_entropy double")
+    return with_text_columns(docs, {"text": F.col("text"), "model": model}, score, "log_likelihood double")
 
 
 def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, Texts]]:
@@ -87,7 +87,7 @@ def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, T
     names, filled = batch["model"].to_numpy(), Texts.of(batch["text"]).lengths > 0
     for name in np.unique(names[filled]).reshape(-1, 1):
         rows = np.flatnonzero(filled & (names == name))
-        yield name, rows, Texts.of(batch["text"].take(rows))
+        yield name, rows, Texts.of(batch["text"].take(rows)).ascii_lower()
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -184,13 +184,13 @@ def _score_by_join(docs: DataFrame, model: Column, models: NgramModels) -> DataF
                 grams, places = distinct_values(texts.byte_grams(order))
                 uses, counts = np.unique(owners(texts.lengths) * len(grams) + places, return_counts=True)
                 text, gram = np.divmod(uses, len(grams))
-                shares = batch.select(keys).take(rows[text]).append_column("share", counts / texts.lengths[text])
-                yield from (shares.append_column("hash", hashes[gram]) for hashes in _entry_hashes(name, grams, order))
+                counted = batch.select(keys).take(rows[text]).append_column("n", counts)
+                yield from (counted.append_column("hash", hashes[gram]) for hashes in _entry_hashes(name, grams, order))
 
     keyed = docs.withColumns(dict(zip(keys, [F.xxhash64(model, "text"), F.crc32("text")])))
     distinct = keyed.select(*keys, model.alias("model"), "text").distinct()
-    needed = distinct.mapInArrow(needed_entries, f"{keys[0]} long, {keys[1]} long, share double, hash long")
+    needed = distinct.mapInArrow(needed_entries, f"{keys[0]} long, {keys[1]} long, n long, hash long")
     entries = models.arrays.select(F.inline(F.arrays_zip("hashes", "weights"))).toDF("hash", "weight")
-    cross_entropy = -(F.zeroifnull(F.sum(F.col("share") * F.col("weight"))) + _UNIFORM)
-    scores = lookup(needed, entries, "hash").groupBy(*keys).agg(cross_entropy.alias("cross_entropy"))
-    return keyed.drop("cross_entropy").join(scratch_table(scores), keys, "left").drop(*keys)
+    log_likelihood = F.sum(F.col("n") * (F.zeroifnull("weight").cast("double") + _UNIFORM / (2 * order)))
+    scores = lookup(needed, entries, "hash").groupBy(*keys).agg(log_likelihood.alias("log_likelihood"))
+    return keyed.drop("log_likelihood").join(scratch_table(scores), keys, "left").drop(*keys)

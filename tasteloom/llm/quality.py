@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.llm.arrays import bounds_of, merge_spans, mix, owners, piece_sums, spread
-from tasteloom.llm.kneser_ney import train_models, with_cross_entropy
-from tasteloom.llm.texts import NOT_SPACE, Texts, Words, byte_class, with_text_columns
+from tasteloom.llm.kneser_ney import train_models, with_log_likelihood
+from tasteloom.llm.texts import ALPHANUMERIC, NOT_SPACE, Texts, Words, byte_class, with_text_columns
 from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.session import scratch_table
 
@@ -17,25 +17,26 @@ _REPEAT_WORDS = 5
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 _STARTS_WORD_CHARACTER = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 
-# Quantiles of the logarithm of perplexity are taken on a histogram with this many bins per unit.
-_BINS_PER_NAT = 1000
+# Quantiles are taken on a histogram whose bins are this share of their value wide.
+_BIN_WIDTH = 0.001
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """What a document must meet.
 
-    A language's band lies around the median of the logarithm of its documents' perplexities. It reaches `band_spreads`
-    interquartile ranges to either side, and at least `min_band`. Short texts vary more by chance, and get a further
-    `short_text_slack` over the square root of their bytes. A language needs `min_band_docs` documents to have a band.
+    A language's band lies around the median of its documents' log-perplexities per word, and is measured in
+    logarithms of the ratio to that median. It reaches `band_spreads` interquartile ranges to either side, and at least
+    `min_band`. Short texts vary more by chance, and get a further `short_text_slack` over the square root of their
+    words. A language needs `min_band_docs` documents to have a band.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    order: int = 5
-    band_spreads: float = 2.0
+    order: int = 4
+    band_spreads: float = 3.0
     min_band: float = 0.15
-    short_text_slack: float = 6.0
+    short_text_slack: float = 3.0
     min_band_docs: int = 50
 
 
@@ -43,7 +44,8 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     """Add counts over each whole text, all 0 for a null or empty one. Words are parted by ASCII white space.
 
     They are `n_words`, the `word_chars` in them, `n_symbols` (of `#*$%&|<>`), `n_dup_lines` (lines with a word that
-    equal an earlier line) and `n_repeat_words` (words inside a run of five that occurs twice in the text).
+    equal an earlier line), `n_repeat_words` (words inside a run of five that occurs twice in the text) and `n_terms`
+    (runs of letters and digits).
     """
 
     def count(batch: pa.RecordBatch) -> list:
@@ -56,18 +58,20 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
             piece_sums(texts.matches(_SYMBOLS), texts.bounds),
             [len(own) - len(set(own)) for own in lines],
             _repeated_words(words),
+            np.diff(np.searchsorted(texts.runs(ALPHANUMERIC)[0], texts.bounds)),
         ]
 
-    schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_terms long"
     return with_text_columns(docs, {"text": F.col("text")}, count, schema)
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge each row of `doc_id, text, lang`.
 
-    Returns its `doc_id`, the counts of `with_text_counts`, `base_failed` (too short or too repetitive), `kept`, its
-    `perplexity` per byte with the `min_perplexity` and `max_perplexity` allowed to it, and a `row_key`. Too high a
-    perplexity means gibberish or the wrong language; too low a one means templates and filler.
+    Returns its `doc_id`, the basic counts, `base_failed` (too short or too repetitive), `kept`, its `log_perplexity`
+    with the `band_low` and `band_high` allowed to it, and a `row_key`. The models are over bytes, but perplexity is
+    taken per run of letters and digits, so stray symbols count against a text instead of diluting it. Above the band
+    lie gibberish, clutter and the wrong language; below it lies filler.
 
     All texts are counted into two Kneser-Ney models per language, by a hash of the text, and each is scored by the
     one that has not seen it. So neither a text nor its copies can make it look predictable.
@@ -78,20 +82,25 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     texts = docs.select("doc_id", "text", F.xxhash64("lang").alias("language"), _row_key().alias("row_key"))
     half = F.pmod(F.hash("text"), F.lit(2))
     models = train_models(texts, F.xxhash64("language", half), rules.order)
-    scored = with_cross_entropy(texts, F.xxhash64("language", 1 - half), models)
+    counted = with_text_counts(with_log_likelihood(texts, F.xxhash64("language", 1 - half), models))
+    n_terms = F.greatest("n_terms", F.lit(1))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    base = {"base_failed": (F.col("n_words") < rules.min_words) | repetitive, "n_bytes": F.octet_length("text")}
-    measured = scratch_table(with_text_counts(scored).withColumns(base).drop("text"))
-
-    bands = scratch_table(_bands(measured.where(~F.col("base_failed")), rules))
-    reach = F.col("reach") + F.try_divide(F.lit(rules.short_text_slack), F.sqrt("n_bytes"))
-    outside = F.coalesce(F.abs(F.col("cross_entropy") - F.col("median")) > reach, F.lit(False))
+    measures = {
+        "base_failed": (F.col("n_words") < rules.min_words) | repetitive,
+        "log_perplexity": -F.col("log_likelihood") / n_terms,
+        "text_key": F.xxhash64("text"),
+    }
+    measured = scratch_table(counted.withColumns(measures).drop("text"))
+
+    bands = scratch_table(_bands(measured, rules))
+    reach = F.col("reach") + rules.short_text_slack / F.sqrt(n_terms)
+    low, high = F.exp(F.col("median") - reach), F.exp(F.col("median") + reach)
     return lookup(measured, broadcast_if_small(bands, bands.count(), 64), "language").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        (~F.col("base_failed") & ~outside).alias("kept"),
-        F.exp("cross_entropy").alias("perplexity"),
-        F.exp(F.col("median") - reach).alias("min_perplexity"),
-        F.exp(F.col("median") + reach).alias("max_perplexity"),
+        (~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(low, high), F.lit(True))).alias("kept"),
+        "log_perplexity",
+        low.alias("band_low"),
+        high.alias("band_high"),
         "row_key",
     )
 
@@ -118,9 +127,10 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `median` and `reach` of each language's band, from an exact histogram of all its documents."""
-    value = (F.round(F.col("cross_entropy") * _BINS_PER_NAT) / _BINS_PER_NAT).alias("value")
-    histogram = measured.where(F.col("cross_entropy").isNotNull()).groupBy("language", value).count()
+    """The `median` and `reach` of each language's band, from a histogram of all its texts. Copies count once."""
+    value = (F.round(F.log("log_perplexity") / _BIN_WIDTH) * _BIN_WIDTH).alias("value")
+    distinct = measured.where(F.col("log_perplexity") > 0).select("language", "text_key", value).distinct()
+    histogram = distinct.groupBy("language", "value").count()
     language = Window.partitionBy("language")
     share_below = F.sum("count").over(language.orderBy("value")) / F.sum("count").over(language)
     low, median, high = (F.min(F.when(F.col("share") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))

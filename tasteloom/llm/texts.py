@@ -86,13 +86,17 @@ class Texts:
         """Whether each byte is in a `byte_class`."""
         return np.frombuffer(self.data.tobytes().translate(wanted), bool)
 
-    def words(self, letters: bytes, stem_bytes: int | None = None) -> Words:
-        """The maximal runs of the bytes in a `byte_class`. Those longer than `stem_bytes` are cut there into two."""
+    def runs(self, letters: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the maximal runs, each within one text, of the bytes in a `byte_class`."""
         inside = self.matches(letters)
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.bounds] = False
-        starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+        return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+
+    def words(self, letters: bytes, stem_bytes: int | None = None) -> Words:
+        """The `runs` as words. Those longer than `stem_bytes` are cut there into two."""
+        starts, ends = self.runs(letters)
         if stem_bytes:
             cuts = starts[ends - starts > stem_bytes] + stem_bytes
             starts, ends = (np.sort(np.append(edges, cuts), kind="stable") for edges in (starts, ends))
