@@ -2,14 +2,14 @@
 
 import heapq
 from bisect import insort
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.llm.arrays import bounds_of, owners, spread
+from tasteloom.llm.arrays import bounds_of
 from tasteloom.llm.blocks import block_count, pack
 from tasteloom.llm.texts import Texts
 from tasteloom.llm.tokens import encode, read_tokenizer
@@ -19,15 +19,27 @@ PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_
 # A window's load, and the numbers of the pieces in it.
 Window = tuple[int, tuple[int, ...]]
 
+# The number of a piece's document in its block, and the piece's start and length there.
+Piece = tuple[int, int, int]
+
+# More pieces at a time hardly balance better, but cost more per piece.
+_PIECES_PER_PARTITION = 2000
+
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 1024,
+    end_id: int = 0,
+    block_bytes: int = 16 << 20,
+    trim_rounds: int = 2,
 ) -> DataFrame:
     """Tokenise the documents, end each with `end_id`, and pack them into sequences of at most `capacity` tokens.
 
     Returns a row per piece: its `doc_id`, its `start` and `length` among the document's `doc_tokens`, its
-    `sequence_id` and `offset` there, and its `ids` as little-endian 32-bit numbers. A document is cut only if it
-    exceeds a sequence: it then fills whole sequences, and its rest is packed like a short document.
+    `sequence_id` and `offset` there, and its `ids` as little-endian 32-bit numbers. A long document fills whole
+    sequences, and its rest is packed like a short one. `trim_rounds` buy less padding with a further cut in about a
+    fifth of the documents; with 0, no document that fits a sequence is cut.
 
     The rows are dealt by hash into blocks of about `block_bytes`, each packed on its own. That is the only shuffle,
     and the result depends on neither the input's partitions nor the cluster. Sequence ids are unique but have gaps.
@@ -41,11 +53,8 @@ def pack_documents(
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, bounds = encode(definition.value, Texts.of(rows["text"]))
         doc_tokens = np.diff(bounds) + 1
-        n_pieces = -(-doc_tokens // capacity)
-        doc = owners(n_pieces)
-        start = spread(np.zeros_like(n_pieces), n_pieces) * capacity
-        length = np.minimum(doc_tokens[doc] - start, capacity)
-        sequence, offset = _place(length, capacity)
+        pieces = sorted(_lay_out(_sequences(doc_tokens.tolist(), capacity, trim_rounds)))
+        doc, start, length, sequence, offset = np.array(pieces).T
         return pa.table(
             {
                 "doc_id": rows["doc_id"].take(doc),
@@ -58,9 +67,10 @@ def pack_documents(
             }
         )
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count(docs, block_bytes)))
+    n_blocks = block_count(docs, block_bytes)
+    block = F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks))
     dealt = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"), block.alias("block"))
-    return dealt.groupBy("block").applyInArrow(pack_block, PIECE_SCHEMA)
+    return dealt.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(pack_block, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -80,9 +90,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
     """Balance pieces over the fewest windows that could hold them, adding windows for as long as one overflows."""
-    n_windows, overflow, windows = 0, sum(lengths), []
+    n_windows, overflow, windows, n_attempts = 0, sum(lengths), [], 0
     while overflow:
-        n_windows += -(-overflow // capacity)
+        n_windows, n_attempts = n_windows + max(-(-overflow // capacity), n_attempts), n_attempts + 1
         windows = balance(lengths, n_windows)
         overflow = sum(load - capacity for load, _ in windows if load > capacity)
     return windows
@@ -110,14 +120,39 @@ def balance(lengths: Sequence[int], n_windows: int) -> list[Window]:
     return heap[0][2]
 
 
-def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each piece of a block. Full pieces come first and need no packing."""
-    full, partial = np.flatnonzero(lengths == capacity), np.flatnonzero(lengths < capacity)
-    sequence, offset = np.zeros_like(lengths), np.zeros_like(lengths)
-    sequence[full] = np.arange(len(full))
-    for number, (_, members) in enumerate(fill_windows(lengths[partial].tolist(), capacity), len(full)):
-        filled = 0
-        for piece in partial[list(members)]:
-            sequence[piece], offset[piece] = number, filled
-            filled += lengths[piece]
-    return sequence, offset
+def _sequences(doc_tokens: list[int], capacity: int, trim_rounds: int) -> Iterator[list[Piece]]:
+    """The pieces of each sequence of a block."""
+    for doc, n_tokens in enumerate(doc_tokens):
+        yield from ([(doc, start, capacity)] for start in range(0, n_tokens - capacity + 1, capacity))
+    rests = [(doc, n_tokens - rest, rest) for doc, n_tokens in enumerate(doc_tokens) if (rest := n_tokens % capacity)]
+    n_groups = -(-len(rests) // _PIECES_PER_PARTITION)
+    for group in range(n_groups):
+        pieces = rests[group::n_groups]
+        for _ in range(trim_rounds):
+            pieces = _trim(pieces, capacity)
+        for _, members in fill_windows([length for *_, length in pieces], capacity):
+            yield [pieces[member] for member in members]
+
+
+def _trim(pieces: list[Piece], capacity: int) -> list[Piece]:
+    """Cut what clearly overflows the tightest partition into pieces of its own.
+
+    Differencing evens windows out with small pieces, and with only two or three documents to a window it has few.
+    """
+    lengths, trimmed = [length for *_, length in pieces], list(pieces)
+    for load, members in balance(lengths, -(-sum(lengths) // capacity)):
+        longest, excess = max(members, key=lengths.__getitem__), load - capacity
+        doc, start, length = pieces[longest]
+        if capacity // 128 < excess < length:
+            trimmed[longest] = (doc, start, length - excess)
+            trimmed.append((doc, start + length - excess, excess))
+    return trimmed
+
+
+def _lay_out(sequences: Iterable[list[Piece]]) -> Iterator[tuple[int, ...]]:
+    """Each piece, followed by its sequence's number and its offset there."""
+    for number, pieces in enumerate(sequences):
+        offset = 0
+        for piece in sorted(pieces):
+            yield *piece, number, offset
+            offset += piece[2]
