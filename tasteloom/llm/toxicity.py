@@ -1,9 +1,9 @@
 """Toxicity from two class-conditional Kneser-Ney word bigram models with shared back-off counts.
 
 Toxic and ordinary texts differ in a word or two out of a hundred. Two models estimated apart would differ by chance in
-all the others, and that noise would drown the signal. So both are cut from one pool of counts. Discounts and back-off
-mass are shared, and an expression's remaining count is split between the classes by its own rate only as far as it has
-been seen often enough to show that this rate is unusual. Rare and neutral expressions thus cost both classes the same.
+all the others, and that noise would drown the signal. So both are cut from one pool of counts. An expression's count,
+and the discount that it gives to backing off, go to the classes by its own rate only as far as it has been seen often
+enough to show that this rate is unusual. Rare and neutral expressions are shared, and cost both classes the same.
 """
 
 from collections.abc import Iterator
@@ -152,13 +152,14 @@ def _level(grams: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> Level:
     grams, gram = np.unique(grams, return_inverse=True)
     pooled, toxic = np.bincount(gram, counts), np.bincount(gram, counts * labels)
     overall = (toxic.sum() + 1) / (pooled.sum() + 2)
-    share = _toxic_share(toxic, pooled, overall)
-    contexts, context, n_successors = np.unique(grams >> _WORD_BITS, return_inverse=True, return_counts=True)
+    share, repeated = np.full(len(grams), overall), pooled > 1
+    share[repeated] = _toxic_share(toxic[repeated], pooled[repeated], overall)
+    contexts, context = np.unique(grams >> _WORD_BITS, return_inverse=True)
     discounted, backoff = np.empty((len(grams), 2), np.float32), np.empty((len(contexts), 2), np.float32)
-    for label, (of_gram, of_backoff) in enumerate([(1 - share, 1 - overall), (share, overall)]):
-        kept, freed = (pooled - _DISCOUNT) * of_gram, _DISCOUNT * n_successors * of_backoff
-        totals = np.bincount(context, kept) + freed
-        discounted[:, label], backoff[:, label] = kept / totals[context], freed / totals
+    for label, own in enumerate([1 - share, share]):
+        totals = np.bincount(context, pooled * own)
+        discounted[:, label] = (pooled - _DISCOUNT) * own / totals[context]
+        backoff[:, label] = np.bincount(context, _DISCOUNT * own) / totals
     return grams, discounted, contexts, backoff
 
 
