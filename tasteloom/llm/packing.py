@@ -31,7 +31,7 @@ def pack_documents(
     tokenizer_path: str,
     capacity: int = 1024,
     end_id: int = 0,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
     trim_rounds: int = 2,
 ) -> DataFrame:
     """Tokenise the documents, end each with `end_id`, and pack them into sequences of at most `capacity` tokens.
