@@ -26,8 +26,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str
 
     It finds names, e-mail and IP addresses, phone, card, account and social security numbers, and credentials.
     Each entity gets one surrogate for the whole corpus, however it is written, so references to it stay connected.
-    No two entities of a kind share a surrogate, and none gets a value that the corpus really holds. Spans count code
-    points of the original text.
+    No two entities of a kind share a surrogate, and none gets a value that the corpus really holds. Spans count UTF-8
+    bytes of the original text.
 
     The secret `key` decides the surrogates. Without one, a digest of all entities found takes its place, which makes
     a run repeatable and is unknown to anyone who lacks the originals.
@@ -92,9 +92,10 @@ def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hinted = np.column_stack([pc.match_substring_regex(texts, detector.hint) for detector in DETECTORS])
         found = []
         for row in np.flatnonzero(hinted.any(axis=1)):
-            text = texts[row].as_py()
-            mentions = find_mentions(text, compress(DETECTORS, hinted[row]))
-            found += [(row, *mention, text[mention.start : mention.end]) for mention in mentions]
+            text, read_up_to, n_bytes = texts[row].as_py(), 0, 0
+            for start, end, kind, value in find_mentions(text, compress(DETECTORS, hinted[row])):
+                read_up_to, n_bytes = end, n_bytes + len(text[read_up_to:end].encode())
+                found.append((row, n_bytes - len(text[start:end].encode()), n_bytes, kind, value, text[start:end]))
         if found:
             rows, *columns = map(pa.array, zip(*found))
             names = [*_TEXT_KEYS, "start", "end", "kind", "value", "written"]
@@ -114,11 +115,14 @@ def _render_all(written: pa.Array, kinds: pa.Array, surrogates: pa.Array) -> pa.
 
 def _rewrite(text: Column, edits: Column) -> Column:
     """The text with its sorted edits applied, or null if there are none."""
-    text = F.make_valid_utf8(text)
 
-    def up_to_and_including(edit: Column, place: Column) -> Column:
-        resumes = F.zeroifnull(F.get(edits, place - 1)["end"])
-        return F.concat(F.substr(text, resumes + 1, edit["start"] - resumes), edit["surrogate"])
+    def edited(data: Column) -> Column:
+        def up_to_and_including(edit: Column, place: Column) -> Column:
+            resumes = F.zeroifnull(F.get(edits, place - 1)["end"])
+            return F.concat(F.substr(data, resumes + 1, edit["start"] - resumes).cast("string"), edit["surrogate"])
 
-    rest = F.substr(text, F.element_at(edits, -1)["end"] + 1)
-    return F.when(edits.isNotNull(), F.concat(F.array_join(F.transform(edits, up_to_and_including), ""), rest))
+        rest = F.substr(data, F.element_at(edits, -1)["end"] + 1).cast("string")
+        return F.concat(F.array_join(F.transform(edits, up_to_and_including), ""), rest)
+
+    # As the argument of a lambda, the text is turned into bytes once and not for every edit.
+    return F.when(edits.isNotNull(), F.transform(F.array(F.make_valid_utf8(text).cast("binary")), edited)[0])

@@ -72,7 +72,7 @@ def test_likelihoods_equal_the_recursion_whether_broadcast_or_joined(spark):
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
             scored = with_log_likelihood(with_clashes(documents(spark, probes * 2)), F.col("doc_id"), models).collect()
         assert len(scored) == 2 * len(probes)
-        assert {(row.doc_id, row.text): row.log_likelihood for row in scored} == pytest.approx(expected, rel=1e-5)
+        assert {(row.doc_id, row.text): row.log_likelihood for row in scored} == pytest.approx(expected)
 
 
 def test_each_language_has_an_upper_and_a_lower_band(spark):
