@@ -14,7 +14,7 @@ from tasteloom.primitives.points import Points
 from tasteloom.primitives.scorers import SIMILARITY
 from tasteloom.primitives.search import SearchSettings
 from tasteloom.primitives.selection import COLUMNS_PER_PRODUCT, ROWS_PER_PRODUCT
-from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups, tile_triangle
+from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint
 
@@ -36,13 +36,12 @@ def lookalike_groups(
     members = checkpoint(lookup(hashed, firsts, "digest").select(key, "vector", node.alias("node")))
     distinct = members.where(F.col(key) == F.col("node")).select(F.col(key).alias("id"), "vector")
     points = Points(distinct, distinct.count(), vectors.dims)
+    if not points.count:
+        return members.selectExpr(key, "node AS group_id", "1L AS group_size")
 
     floor = min_similarity - 0.5 / RANKING_SCALE
     shape = TileShape(settings.tile.rows, min(settings.tile.columns, COLUMNS_PER_PRODUCT))
-    if settings.worth_pruning(points.count // 2, points.count):
-        links = _links_in_cells(points, floor, settings.cell_count(points.count), shape)
-    else:
-        links = _links_in_tiles(tile_triangle(points.frame, points.count, shape.columns), floor)
+    links = _links_in_cells(points, floor, settings.cell_count(points.count), shape)
 
     rooted = lookup(members, connected_components(links), "node")
     grouped = rooted.select(key, F.coalesce("parent", "node").alias("group_id"))

@@ -18,6 +18,7 @@ from tasteloom.operators.similarity import without_noise
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.ordering import top_per_group
 from tasteloom.primitives.scorers import SIMILARITY
+from tasteloom.primitives.search import search_tile
 from tasteloom.primitives.selection import pick_best
 from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups
 from tasteloom.primitives.vectors import Vectors
@@ -29,16 +30,15 @@ _SHAPE = TileShape(rows=4_096)
 def predict_from_nearest_users(
     requests: DataFrame, ratings: DataFrame, user_vectors: Vectors, k: int = 20, shape: TileShape = _SHAPE
 ) -> DataFrame:
-    """Add `prediction`, `source` and `n_neighbors`, using only the item's `k` raters most like the user."""
+    """Add `prediction`, `source` and `n_neighbors`, using only the item's `k` raters most like the user.
+
+    The raters of a popular item are split into cells, and a request skips those that cannot hold one of its `k`.
+    """
     current, vectors, unrated = _prepare(requests, ratings, user_vectors)
 
     def visit(tile: Tile) -> Iterator[tuple]:
         users, raters = tile.left, tile.right
-
-        def weights(rows: slice, columns: slice) -> np.ndarray:
-            return SIMILARITY.scores(users.vectors[rows], raters.vectors[columns])
-
-        for rows, columns, best, _ in pick_best(weights, tile.shape, k):
+        for rows, columns, best, _ in search_tile(tile, SIMILARITY, k):
             yield users.ids[rows], np.full(len(rows), tile.group), raters.ids[columns], raters.values[columns], best
 
     tiled = _tile_neighbors(vectors.attach(unrated, how="inner"), current, vectors, shape)

@@ -32,28 +32,14 @@ def approximate_matches(
 ) -> DataFrame:
     """About the share `recall` of `top_matches`, with exact scores, for dot products and similarities.
 
-    Candidates that appeal to no kind of query are set aside, and each query visits only the cells that point
-    its way. How far both can go is measured, not assumed, by answering a sample of the queries exactly.
-    Candidates that fit one cell are simply all scored.
+    Each query visits only the cells that point its way. How many that must be is measured, not assumed, by answering
+    a sample of the queries exactly. Every candidate is in a cell, and the method is the same at every size.
     """
-    found = _approximate(Search.of(queries, candidates, scorer, k, excluded, settings), recall)
+    search = Search.of(queries, candidates, scorer, k, excluded, settings)
+    found = search.no_matches() if search.is_empty else _visit_nearest_cells(search, recall)
     return found.toDF(queries.key, "place", candidates.key, "score")
 
 
-def _approximate(search: Search, recall: float) -> DataFrame:
-    if search.queries.count <= 2 * _SAMPLED_QUERIES or search.candidates.count <= search.settings.cell_rows:
-        return search.unpruned()
-    sampled = search.queries.sample(2 * _SAMPLED_QUERIES).toArrow()
-    askers, matches = _answer_exactly(search, sampled[:_SAMPLED_QUERIES])
-    if not len(matches):
-        return search.exact()
-
-    shortlist, kept = _shortlist(search, sampled[_SAMPLED_QUERIES:], matches, (1 + recall) / 2)
-    if shortlist.candidates.count <= search.settings.cell_rows:
-        return shortlist.unpruned()
-    return _visit_nearest_cells(shortlist, askers[kept], matches[kept], min(recall / kept.mean(), 1))
-
-
 def _answer_exactly(search: Search, sampled: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The query's and the candidate's vector for each true match of the sampled queries."""
     queries = F.broadcast(search.queries.frame.sparkSession.createDataFrame(sampled))
@@ -64,39 +50,20 @@ def _answer_exactly(search: Search, sampled: pa.Table) -> tuple[np.ndarray, np.n
     return to_matrix(both["vector"], search.queries.dims), to_matrix(both["match"], search.candidates.dims)
 
 
-def _shortlist(search: Search, probes: pa.Table, matches: np.ndarray, share: float) -> tuple[Search, np.ndarray]:
-    """The search among the candidates with enough appeal to keep `share` of `matches`, and which it keeps.
-
-    A candidate's appeal is its highest standardised score for any of the `probes`. Nothing is cut unless at
-    least half of the candidates can go.
-    """
-    candidates = search.candidates
-    _, sample = candidates.sample_for_cells(1)
-    directions = to_matrix(probes["vector"], search.queries.dims).T
-    means, deviations = (sample @ directions).mean(axis=0), (sample @ directions).std(axis=0) + 1e-12
-
-    def appeal(vectors: np.ndarray) -> np.ndarray:
-        return ((vectors @ directions - means) / deviations).max(axis=1)
-
-    cut = np.quantile(appeal(matches), 1 - share, method="lower") - 1e-6
-    if np.mean(appeal(sample) >= cut) > 0.5:
-        return search, np.ones(len(matches), dtype=bool)
-    appealing = candidates.label(lambda vectors: (appeal(vectors) >= cut).astype(int)) == 1
-    listed = Vectors(candidates.frame.where(appealing), "id", candidates.dims).checkpoint()
-    excluded = None if search.excluded is None else listed.keyed_by("partner").known(search.excluded)
-    return replace(search, candidates=Points.of(listed), excluded=excluded), appeal(matches) >= cut
-
-
-def _visit_nearest_cells(search: Search, askers: np.ndarray, matches: np.ndarray, share: float) -> DataFrame:
-    """Send each query to as many cells as it takes for `askers` to find `share` of their `matches`."""
+def _visit_nearest_cells(search: Search, recall: float) -> DataFrame:
+    """Send each query to as many cells as it takes for the sampled ones to find the share `recall` of their matches."""
     n_cells = search.settings.cell_count(search.candidates.count)
-    _, sample = search.candidates.sample_for_cells(n_cells)
+    (askers, matches), (_, sample) = run_together(
+        search.queries.frame.sparkSession,
+        lambda: _answer_exactly(search, search.queries.sample(_SAMPLED_QUERIES).toArrow()),
+        partial(search.candidates.sample_for_cells, n_cells),
+    )
     # Moving all candidates alike changes no order by dot product, and spreads them over all directions.
     origin = sample.mean(axis=0) if search.scorer is DOT_PRODUCT else 0.0
     cells = Cones(fit_axes(sample - origin, n_cells), origin)
     along = askers @ cells.axes.T
     depths = (along >= np.take_along_axis(along, cells.locate(matches)[:, None], axis=1)).sum(axis=1)
-    depth = int(np.quantile(depths, share, method="higher"))
+    depth = int(np.quantile(np.append(depths, len(cells.axes)), recall, method="higher"))
 
     def nearest_cells(queries: np.ndarray, _: np.ndarray) -> np.ndarray:
         along = queries @ cells.axes.T

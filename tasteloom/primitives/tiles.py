@@ -36,11 +36,12 @@ class TileShape:
 
 
 class Block(NamedTuple):
-    """One side of a tile, in id order. `values` is a number that travels with each vector."""
+    """One side of a tile, in id order. `values` is a number that travels with each vector, and `tags` an integer."""
 
     ids: np.ndarray
     vectors: np.ndarray
     values: np.ndarray
+    tags: np.ndarray
 
 
 class Tile(NamedTuple):
@@ -63,6 +64,18 @@ class Tile(NamedTuple):
         inside = (self.marked_columns[span] >= columns.start) & (self.marked_columns[span] < columns.stop)
         return self.marked_rows[span][inside] - rows.start, self.marked_columns[span][inside] - columns.start
 
+    def part(self, rows: np.ndarray, columns: np.ndarray) -> "Tile":
+        """The smaller tile of the left and right rows that two masks select."""
+        inside = rows[self.marked_rows] & columns[self.marked_columns]
+        kept_rows, kept_columns = np.flatnonzero(rows), np.flatnonzero(columns)
+        return Tile(
+            self.group,
+            Block(*(field[kept_rows] for field in self.left)),
+            Block(*(field[kept_columns] for field in self.right)),
+            np.searchsorted(kept_rows, self.marked_rows[inside]),
+            np.searchsorted(kept_columns, self.marked_columns[inside]),
+        )
+
 
 # Turns a tile into chunks of output, each a sequence of equally long columns. NaN becomes null.
 Visit = Callable[[Tile], Iterable[Sequence[np.ndarray]]]
@@ -73,7 +86,7 @@ def tile_groups(
 ) -> DataFrame:
     """Lay out tiles in which every left row meets every right row of its `group` exactly once.
 
-    Both sides have `group`, `id`, `vector` and optionally `value`; they are read twice.
+    Both sides have `group`, `id`, `vector` and optionally `value` and a tag in `partner`; they are read twice.
     `marks` names pairs as `group`, `id` (left) and `partner` (right). A known `max_groups` saves a shuffle.
     """
     grid = _stack(left, right, None).groupBy("group").agg(
@@ -172,8 +185,8 @@ def _to_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
         if _LEFT not in by_role or _RIGHT not in by_role:
             continue
         left, right = (
-            Block(ids, numbers.reshape(len(ids), -1), values)
-            for ids, _, values, numbers in (by_role[_LEFT], by_role[_RIGHT])
+            Block(ids, numbers.reshape(len(ids), -1), values, tags)
+            for ids, tags, values, numbers in (by_role[_LEFT], by_role[_RIGHT])
         )
         rows = columns = np.empty(0, dtype=np.intp)
         if _MARK in by_role:
