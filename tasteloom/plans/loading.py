@@ -20,7 +20,6 @@ from tasteloom.sources.text_formats import (
     TextFormat,
     bad_lines,
     good_lines,
-    in_file_order,
     read_item_catalog,
     read_user_catalog,
     write_fields,
@@ -33,14 +32,19 @@ class BadLinesError(ValueError):
 
 
 def read_good_lines(
-    spark: SparkSession, text_format: TextFormat, path: str, output_folder: str, strict: bool = False
+    spark: SparkSession,
+    text_format: TextFormat,
+    path: str,
+    output_folder: str,
+    strict: bool = False,
+    with_seq: bool = False,
 ) -> DataFrame:
     """Parse the files at `path` and return the good lines.
 
     Bad lines go to the table `quarantine/KIND` with their file name and line number. If `strict`, any bad
     line then fails the job.
     """
-    parsed = text_format.read(spark, path)
+    parsed = text_format.read(spark, path, with_seq)
     quarantine_path = f"{output_folder}/quarantine/{text_format.kind}"
     quarantined = publish(bad_lines(parsed).hint("rebalance"), quarantine_path)
     if strict and (first := quarantined.orderBy("file_name", "line_no").first()):
@@ -60,19 +64,17 @@ def load_table(
 
 
 def read_inputs(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> list[DataFrame]:
-    """The good lines of the ratings, the user features and the item features."""
-    reads = (
-        partial(read_good_lines, spark, text_format, f"{input_folder}/{text_format.kind}", output_folder, strict)
-        for text_format in INPUT_FORMATS
-    )
+    """The good lines of the ratings, the user features and the item features, each with its `seq` in file order."""
+    read = partial(read_good_lines, spark, output_folder=output_folder, strict=strict, with_seq=True)
+    reads = (partial(read, text_format, f"{input_folder}/{text_format.kind}") for text_format in INPUT_FORMATS)
     return run_together(spark, *reads)
 
 
 def validate_inputs(spark: SparkSession, input_folder: str) -> DataFrame:
-    """Report every file of a delivery by `kind`. A file is `accepted` only if none of its lines is bad."""
+    """Report every file of a delivery by `kind`. A file is `accepted` only if it was read and has no bad line."""
     reports = (
         report_files(spark, f"{input_folder}/{text_format.kind}", text_format.parse).select(
-            F.lit(text_format.kind).alias("kind"), "*", (F.col("n_bad") == 0).alias("accepted")
+            F.lit(text_format.kind).alias("kind"), "*", F.col("n_bad").eqNullSafe(0).alias("accepted")
         )
         for text_format in INPUT_FORMATS
     )
@@ -86,7 +88,7 @@ def load_and_index(spark: SparkSession, input_folder: str, output_folder: str, s
     `ratings_by_user` and `ratings_by_item`, so that Parquet statistics lead a lookup to the few files it needs.
     """
     ratings, user_features, item_features = read_inputs(spark, input_folder, output_folder, strict)
-    current = checkpoint(current_ratings(in_file_order(ratings)))
+    current = checkpoint(current_ratings(ratings))
 
     def sorted_by(key: str) -> DataFrame:
         return current.orderBy(key, OTHER_KEY[key])

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrow import chunks
 from tasteloom.functions.scalars import utc_date
 from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.factorization import AlsSettings
@@ -16,9 +15,8 @@ from tasteloom.operators.neighborhood import NeighborPredictor
 from tasteloom.operators.recommend import recommend_by_factors
 from tasteloom.plans.loading import read_inputs
 from tasteloom.plans.training import train_and_store
-from tasteloom.session import checkpoint, run_together
+from tasteloom.session import checkpoint, run_together, scratch_folder
 from tasteloom.sources.model_store import load_model
-from tasteloom.sources.text_formats import in_file_order
 from tasteloom.sources.versioned import VersionedTable, publish
 
 
@@ -39,7 +37,7 @@ def predict_all_methods(
     The model goes to `model_folder`. `output_folder` gets the tables `predictions` (returned),
     `training_error` and `quarantine/KIND`.
     """
-    ratings, user_features, item_features = map(in_file_order, read_inputs(spark, input_folder, output_folder, strict))
+    ratings, user_features, item_features = read_inputs(spark, input_folder, output_folder, strict)
 
     def predict_by_neighbors() -> DataFrame:
         users = unit_vectors(user_features, "user_id", user_dims)
@@ -67,28 +65,26 @@ def publish_recommendations(ratings: DataFrame, model: FactorModel, output_folde
 
 
 def score_by_day(
-    requests: DataFrame,
-    predictor: NeighborPredictor,
-    output_folder: str,
-    max_days: int | None = None,
-    days_per_commit: int = 31,
+    requests: DataFrame, predictor: NeighborPredictor, output_folder: str, max_days: int | None = None
 ) -> list[date | None]:
     """Score a backlog into one `request_day` folder per UTC day, and one for requests without a time.
 
-    Days are taken oldest first, at most `max_days` in one run, and count as finished `days_per_commit` at a
-    time. Another run skips finished days and redoes all others. Returns the days that this run finished.
+    A run takes the oldest `max_days` open days, or all. It scores them together, so that the predictor's tables are
+    read once, and then publishes them one by one. Each day is finished by a commit of its own; another run skips those
+    and redoes the others. Returns the days that this run finished.
     """
-    table = VersionedTable(requests.sparkSession, output_folder, partition_by=["request_day"])
+    spark = requests.sparkSession
+    table = VersionedTable(spark, output_folder, partition_by=["request_day"], max_changes=None)
     dated = requests.select("request_id", utc_date("requested_at").alias("request_day"), "user_id", "item_id")
-    open_days = dated.select("request_day").distinct()
-    if started := bool(table.commits()):
-        open_days = open_days.subtract(table.read().select("request_day").distinct())
-    days = sorted((day for (day,) in open_days.collect()), key=lambda day: day or date.max)[:max_days]
-    if not days and not started:
+    days = sorted((day for (day,) in dated.select("request_day").distinct().collect()), key=lambda day: day or date.max)
+    days = [day for day in days if not table.has(f"day {day}")][:max_days]
+    if not days and not table.newest():
         table.merge(predictor.predict(dated).limit(0))
-
-    for step in chunks(len(days), days_per_commit):
-        in_step = F.coalesce(F.col("request_day").isin([day for day in days[step] if day]), F.lit(False))
-        due = dated.where(in_step | (F.isnull("request_day") & F.lit(None in days[step])))
-        table.merge(predictor.predict(due).hint("rebalance", "request_day"))
+    if days:
+        due = F.when(F.isnull("request_day"), None in days).otherwise(F.col("request_day").isin(*filter(None, days)))
+        answers, staging = predictor.predict(dated.where(due)), scratch_folder(spark, "days")
+        answers.hint("rebalance", "request_day").write.partitionBy("request_day").parquet(staging)
+        staged = spark.read.schema(answers.schema).parquet(staging).select(answers.columns)
+        for day in days:
+            table.merge(staged.where(F.col("request_day").eqNullSafe(day)), f"day {day}")
     return days

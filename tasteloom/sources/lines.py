@@ -1,60 +1,107 @@
 """Text files as numbered lines, read in parallel however large one file is.
 
-A path may be a file, a folder or a glob. A subfolder called `file_name=NAME`, as Spark's partitioned text
-writer leaves it, is read as the one file NAME with its parts in order.
+A path may be a file, a folder or a glob. A file is named by its path below that folder, or below the last folder
+before the glob. A subfolder called `file_name=NAME`, as Spark's partitioned text writer leaves it, is read as the one
+file NAME with its parts in order.
+
+Spark passes over files and folders whose names start with `_` or `.`. So that no data goes missing that way, such a
+file is refused or reported, unless it is empty or belongs to a writer's own bookkeeping.
 """
 
+import re
 from collections.abc import Callable
+from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tasteloom.primitives.joins import broadcast_if_small
-from tasteloom.session import checkpoint
-from tasteloom.sources.versioned import VersionedFolder
+from tasteloom.session import checkpoint, scratch_table
+from tasteloom.sources.files import Folder
+
+# Where an export is written until it is complete, and where it is kept once another has replaced it.
+PENDING, SUPERSEDED = "_pending", "_superseded"
 
+_BOOKKEEPING_FOLDERS = frozenset({PENDING, SUPERSEDED, "_temporary", "_spark_metadata"})
+_BOOKKEEPING_FILE = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
+_HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
 _SPLIT = ["_path", "_split_start"]
 
 
+class HiddenFilesError(ValueError):
+    """An input folder holds data under a name that Spark does not read."""
+
+
 def read_lines(
-    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+    spark: SparkSession,
+    path: str,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    with_seq: bool = False,
 ) -> DataFrame:
     """`file_name`, `line_no` from 1, and `line`, or whatever columns `parse` puts in the place of `line`.
 
-    The files are read and parsed once. A line's number is its position in its split plus the lengths of the
-    file's earlier splits, so only the split lengths are ever sorted.
+    `with_seq` adds the `seq` that the operators order by, which counts on through the files in the order of their
+    names. The files are read and parsed once. A line's numbers are its position in its split plus the lengths of
+    earlier splits, so only the split lengths are ever sorted.
     """
-    lines = checkpoint(parse(_scan(spark, path)))
-    splits = checkpoint(_splits(lines).select(*_SPLIT, "file_name", "_shift"))
+    depth, files = _list(spark, path)
+    if hidden := sorted(url for url, is_hidden in files.items() if is_hidden):
+        raise HiddenFilesError(f"{len(hidden)} files have a name that Spark skips, such as {hidden[0]}; rename them.")
+    lines = scratch_table(parse(_scan(spark, path)))
+    splits, numbers = _splits(lines, depth), [(F.col("_row") + F.col("_shift")).alias("line_no")]
+    if with_seq:
+        splits = splits.withColumn("_seq_shift", _shift(Window.orderBy("file_name", F.length("_path"), *_SPLIT)))
+        numbers.append((F.col("_row") + F.col("_seq_shift")).alias("seq"))
+    splits = checkpoint(splits)
     numbered = lines.join(broadcast_if_small(splits, splits.count(), row_bytes=512), _SPLIT)
-    parsed = [name for name in lines.columns if name not in (*_SPLIT, "_row")]
-    return numbered.select("file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), *parsed)
+    return numbered.select("file_name", *numbers, *(name for name in lines.columns if name not in (*_SPLIT, "_row")))
 
 
 def report_files(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per file, in one pass: `n_lines`, the `n_bad` that `parse` gives a `bad_line`, and `first_bad_line`."""
+    """Per file, in one pass: `n_lines`, the `n_bad` that `parse` gives a `bad_line`, and `first_bad_line`.
+
+    An empty file has 0 lines. A file that Spark does not read has null counts.
+    """
+    depth, files = _list(spark, path)
+    listing = pa.table({"url": pa.array(files, pa.string()), "hidden": pa.array(files.values(), pa.bool_())})
+    listed = spark.createDataFrame(listing).select(_file_name(F.col("url"), depth).alias("file_name"), "hidden")
     first_bad = F.min(F.when(F.isnotnull("bad_line"), F.col("_row"))).alias("_first_bad")
     return (
-        _splits(parse(_scan(spark, path)), F.count("bad_line").alias("n_bad"), first_bad)
+        _splits(parse(_scan(spark, path)), depth, F.count("bad_line").alias("n_bad"), first_bad)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("n_bad").alias("n_bad"),
+            *(F.when(~F.bool_or("hidden"), F.zeroifnull(F.sum(name))).alias(name) for name in ("n_lines", "n_bad")),
             F.min(F.col("_first_bad") + F.col("_shift")).alias("first_bad_line"),
         )
     )
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`file_name` and `line` of the text files that land in `folder`, as a stream."""
+    """`file_name` and `line` of the text files that land in `folder`, as a stream.
+
+    A file with a hidden name is taken to be still arriving, and is read once it has its real name.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), _line())
+    file_name = _file_name(F.col("_metadata.file_path"), Folder(spark, folder).depth())
+    return text.select(file_name.alias("file_name"), _line())
+
+
+def _list(spark: SparkSession, path: str) -> tuple[int, dict[str, bool]]:
+    """How many leading folders a file's name leaves out, and for the URL of each data file whether it is hidden."""
+    folder, files = Folder(spark, path), {}
+    depth = folder.depth()
+    for url, size in folder.list_files(_BOOKKEEPING_FOLDERS):
+        hidden = any(map(_HIDDEN_NAME.fullmatch, urlparse(url).path.split("/")[1 + depth :]))
+        if not hidden or (size and not _BOOKKEEPING_FILE.search(url)):
+            files[url] = hidden
+    return depth, files
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    paths = VersionedFolder(spark, path).current_paths() or [str(path)]
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_row"),
@@ -62,25 +109,29 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
+def _splits(lines: DataFrame, depth: int, *aggregates: Column) -> DataFrame:
     """One row per split, with the `_shift` that turns its lines' `_row` into their line number."""
-    in_file = Window.partitionBy("file_name").orderBy(F.length("_path"), *_SPLIT)
     return (
         lines.groupBy(_SPLIT)
         .agg(F.count("*").alias("n_lines"), F.max("_row").alias("_last_row"), *aggregates)
-        .withColumn("file_name", _file_name(F.col("_path")))
-        .withColumn("_shift", F.sum("n_lines").over(in_file) - F.col("_last_row"))
+        .withColumn("file_name", _file_name(F.col("_path"), depth))
+        .withColumn("_shift", _shift(Window.partitionBy("file_name").orderBy(F.length("_path"), *_SPLIT)))
     )
 
 
+def _shift(earlier_splits: WindowSpec) -> Column:
+    return F.sum("n_lines").over(earlier_splits) - F.col("_last_row")
+
+
 def _line() -> Column:
     """A line ends in LF or CR LF. A carriage return anywhere else is part of it."""
     return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
 
 
-def _file_name(url: Column) -> Column:
+def _file_name(url: Column, depth: int) -> Column:
     def unescaped(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    folder = F.regexp_extract(unescaped(url), "/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(folder != "", unescaped(folder)).otherwise(unescaped(F.substring_index(url, "/", -1)))
+    below = unescaped(F.regexp_replace(url, f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", ""))
+    before, name = (F.regexp_extract(below, "^((?:.*/)?)file_name=([^/]+)/[^/]+$", group) for group in (1, 2))
+    return F.when(name != "", F.concat(before, unescaped(name))).otherwise(below)

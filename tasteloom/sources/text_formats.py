@@ -8,6 +8,7 @@ Fields are never quoted and may be padded with spaces and tabs. Ids must fit 64
 finite. Any other line, a header or blank line included, is bad.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,8 +31,8 @@ from tasteloom.functions.fields import (
 from tasteloom.functions.scalars import is_finite
 from tasteloom.operators.features import with_item_id, with_user_id
 from tasteloom.operators.ratings import is_usable_rating, usable_ratings
-from tasteloom.sources.lines import read_lines
-from tasteloom.sources.versioned import VersionedFolder
+from tasteloom.sources.files import Folder
+from tasteloom.sources.lines import PENDING, SUPERSEDED, read_lines
 
 _ID_FIELD = f"{PADDING}{ID}{PADDING}"
 _NUMBER_FIELD = f"{PADDING}{NUMBER}{PADDING}"
@@ -44,9 +45,9 @@ class TextFormat:
     kind: str
     parse: Callable[[DataFrame], DataFrame]
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Every line at `path`, parsed, with its `file_name` and `line_no`."""
-        return read_lines(spark, path, self.parse)
+    def read(self, spark: SparkSession, path: str, with_seq: bool = False) -> DataFrame:
+        """Every line at `path`, parsed, with its `file_name` and `line_no`, and on request its `seq` in file order."""
+        return read_lines(spark, path, self.parse, with_seq)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -60,11 +61,6 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("bad_line")).select(*position, F.col("bad_line").alias("line"))
 
 
-def in_file_order(rows: DataFrame) -> DataFrame:
-    """Add the `seq` that the operators order by: file name first, then line number."""
-    return rows.withColumn("seq", F.struct("file_name", "line_no"))
-
-
 def user_photo_names(lines: DataFrame) -> DataFrame:
     """Replace a user feature `line` by its photo `name`, `id_text` and `user_id`, without parsing the vector."""
     return with_user_id(lines.withColumn("name", _last_field()).drop("line"))
@@ -92,10 +88,18 @@ def write_ratings(ratings: DataFrame, folder: str) -> DataFrame:
 
 
 def write_fields(rows: DataFrame, folder: str) -> DataFrame:
-    """Write each row as one comma-separated line, replacing the folder's content. Returns the written `line`s."""
-    target = VersionedFolder(rows.sparkSession, folder)
-    target.commit(rows.selectExpr("concat_ws(',', *)").write.text)
-    return rows.sparkSession.read.text(target.current_paths(), recursiveFileLookup=True).toDF("line")
+    """Write each row as one comma-separated line, replacing the folder's last export. Returns the written `line`s.
+
+    An export is written under a hidden name and then becomes the subfolder `export=ID`. The one before it is kept
+    under `_superseded`. So any Spark reader of the folder sees one whole export, and nothing is deleted.
+    """
+    target, name = Folder(rows.sparkSession, folder), f"export={uuid.uuid4()}"
+    rows.selectExpr("concat_ws(',', *)").write.text(f"{target.path}/{PENDING}/{name}")
+    for earlier in target.names():
+        if earlier.startswith("export="):
+            target.rename(earlier, f"{SUPERSEDED}/{earlier}")
+    target.rename(f"{PENDING}/{name}", name)
+    return rows.sparkSession.read.text(f"{target.path}/{name}").toDF("line")
 
 
 def _first_field() -> Column:

@@ -1,93 +1,44 @@
-"""Output folders that change all at once, or not at all.
+"""Parquet tables that change all at once, or not at all.
 
-Every write goes to a fresh `version=N` subfolder and counts only once its empty marker file exists in
-`_commits`. A job that stops halfway therefore leaves readers with the old content, and nothing is ever
-overwritten or deleted. A folder must have one writer at a time.
+Every write goes to a fresh `version=N` subfolder and counts only once it has a record in `_commits`. A job that stops
+halfway therefore leaves readers with the old content, and nothing is ever overwritten or deleted. Records are numbered
+without gaps and each describes the whole table, so the newest is found by bisection and the history is never listed.
+A table must have one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import uuid
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tasteloom.primitives.ordering import top_per_group
+from tasteloom.sources.files import Folder
 
 
 class Commit(NamedTuple):
-    """A finished write. A `complete` one stands alone; any other adds to those before it."""
+    """A finished write. `parts` lists each version that the table then consists of, and how many writes it holds."""
 
+    number: int
     version: int
-    complete: bool
     label: str
+    parts: list[list[int]]
+    layout: dict
 
 
-class VersionedFolder:
-    """A folder on any Hadoop file system, holding files of any format."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = self._list(f"{self.path}/_commits") if self._files.isDirectory(self._hadoop_path(self.path)) else []
-        markers = (name.split("-", 2) for name in names)
-        return sorted(Commit(int(version), kind == "complete", unquote(label)) for version, kind, label in markers)
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return self.version_of(label) is not None
-
-    def version_of(self, label: str) -> int | None:
-        """The version that the write with this label made, if it has finished."""
-        return next((commit.version for commit in self.commits() if commit.label == label), None)
-
-    def is_occupied(self) -> bool:
-        """Whether the folder holds a finished write, or anything that was put there by other means."""
-        return any(not name.startswith("version=") for name in self._list(self.path))
-
-    def current_paths(self, as_of: int | None = None) -> list[str]:
-        """The subfolders that make up the newest content, or that of the version `as_of`."""
-        commits = [commit for commit in self.commits() if as_of is None or commit.version <= as_of]
-        start = max((commit.version for commit in commits if commit.complete), default=0)
-        return [self._version_path(commit.version) for commit in commits if commit.version >= start]
-
-    def superseded_paths(self) -> list[str]:
-        """The subfolders that the newest content does not need, for a retention policy to clear."""
-        current = set(self.current_paths())
-        return [path for path in map(self._version_path, sorted(self._started_versions())) if path not in current]
-
-    def commit(self, write: Callable[[str], None], complete: bool = True, label: str = "") -> None:
-        """Let `write` fill a new subfolder, then make it count."""
-        version = 1 + max([0, *self._started_versions()])
-        write(self._version_path(version))
-        marker = f"{self.path}/_commits/{version}-{'complete' if complete else 'change'}-{quote(label, safe='')}"
-        self._files.create(self._hadoop_path(marker), False).close()
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _started_versions(self) -> list[int]:
-        return [int(name.removeprefix("version=")) for name in self._list(self.path) if name.startswith("version=")]
-
-    def _list(self, path: str) -> list[str]:
-        folder = self._hadoop_path(path)
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        return [entry.getPath().getName() for entry in entries]
-
-
-class VersionedTable(VersionedFolder):
-    """A Parquet table that can be replaced, or merged into at a cost that depends only on the new rows.
+class VersionedTable:
+    """A table that can be replaced, or merged into at a cost that depends only on the new rows.
 
     The layout matters only for writing; it is stored, so readers need just the path. Among rows with equal
     `keys` the last merged wins, or with `newest_by`, the first that has the greatest value in that column.
-    After `max_changes` merges a keyed table is written out whole again, to keep reading cheap.
+    To keep reading cheap, a keyed table is written out whole after `max_changes` merges, and so many appended parts
+    of one generation become one part of the next. With None, what is written stays as it is.
     """
 
     def __init__(
@@ -97,33 +48,72 @@ class VersionedTable(VersionedFolder):
         keys: Sequence[str] = (),
         newest_by: str | None = None,
         partition_by: Sequence[str] = (),
-        max_changes: int = 32,
+        max_changes: int | None = 32,
     ):
-        super().__init__(spark, path)
+        self.spark, self._folder = spark, Folder(spark, path)
+        self.path = self._folder.path
         self._layout = {"keys": list(keys), "newest_by": newest_by}
         self._partition_by = list(partition_by)
         self._max_changes = max_changes
 
+    def newest(self, as_of: int | None = None) -> Commit | None:
+        """The last finished write, or the last up to the version `as_of`."""
+        beyond = next(2**power for power in count() if not self._folder.exists(f"_commits/{2**power}"))
+        number = bisect_left(range(1, beyond), True, key=lambda number: not self._folder.exists(f"_commits/{number}"))
+        if as_of is not None:
+            number = bisect_right(range(1, number + 1), as_of, key=lambda number: self._commit(number).version)
+        return self._commit(number)
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return self.version_of(label) is not None
+
+    def version_of(self, label: str) -> int | None:
+        """The version that the write with this label made, if it has finished."""
+        attempts = (self._commit(int(number)) for number in self._folder.names(_label_folder(label)))
+        return next((commit.version for commit in attempts if commit and commit.label == label), None)
+
+    def is_occupied(self) -> bool:
+        """Whether the folder holds a finished write, or anything that was put there by other means."""
+        own = ("version=", "_commits", "_labels")
+        return bool(self.newest()) or any(not name.startswith(own) for name in self._folder.names())
+
+    def current_paths(self) -> list[str]:
+        """The subfolders that make up the newest content."""
+        return self._paths(newest.parts) if (newest := self.newest()) else []
+
+    def superseded_paths(self) -> list[str]:
+        """The subfolders that the newest content does not need, for a retention policy to clear."""
+        written = {f"{self.path}/{name}" for name in self._folder.names() if name.startswith("version=")}
+        return sorted(written - set(self.current_paths()))
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return it as stored."""
-        self._write(rows, True, label)
-        return self.read()
+        return self._read(self._write(rows, [], label))
 
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Upsert rows with unique keys, or append to a table without keys. A repeated `label` is ignored."""
         if label and self.has(label):
             return
-        self._write(rows, False, label)
-        if self._layout["keys"] and len(self.current_paths()) > self._max_changes:
-            self._write(self.read(), True, "")
+        commit = self._write(rows, newest.parts if (newest := self.newest()) else [], label)
+        while (limit := self._max_changes) and len(commit.parts) > limit:
+            start = 0 if self._layout["keys"] else len(commit.parts) - limit
+            kept, compacted = commit.parts[:start], commit.parts[start:]
+            if kept and compacted[0][1] > compacted[-1][1]:
+                break
+            rows = self._read(commit._replace(parts=compacted))
+            commit = self._write(rows, kept, n_writes=sum(n_writes for _, n_writes in compacted))
 
     def schema(self, as_of: int | None = None) -> StructType:
         """The columns as they were written."""
-        return StructType.fromJson(self._describe(as_of)[1]["schema"])
+        return StructType.fromJson(self._require(as_of).layout["schema"])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The newest rows, or those of the version `as_of`. Later writes do not affect the result."""
-        paths, layout = self._describe(as_of)
+        return self._read(self._require(as_of))
+
+    def _read(self, commit: Commit) -> DataFrame:
+        paths, layout = self._paths(commit.parts), commit.layout
         columns, keys = StructType.fromJson(layout["schema"]).names, layout["keys"]
 
         def scan(*folders: str) -> DataFrame:
@@ -141,26 +131,35 @@ class VersionedTable(VersionedFolder):
         winners = top_per_group(contenders, keys, order, 1)
         return base.join(changes, keys, "left_anti").select(columns).union(winners.select(columns))
 
-    def _write(self, rows: DataFrame, complete: bool, label: str) -> None:
-        def write(path: str) -> None:
-            rows.write.parquet(path, partitionBy=self._partition_by or None)
-            description = self._files.create(self._hadoop_path(f"{path}/_table.json"), False)
-            try:
-                description.write(json.dumps({**self._layout, "schema": rows.schema.jsonValue()}).encode())
-            finally:
-                description.close()
-
-        self.commit(write, complete, label)
-
-    def _describe(self, as_of: int | None) -> tuple[list[str], dict]:
-        paths = self.current_paths(as_of)
-        if not paths:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        description = self._files.open(self._hadoop_path(f"{paths[-1]}/_table.json"))
-        try:
-            return paths, json.loads(description.readAllBytes())
-        finally:
-            description.close()
+    def _write(self, rows: DataFrame, kept: list[list[int]], label: str = "", n_writes: int = 1) -> Commit:
+        last = self.newest() or Commit(0, 0, "", [], {})
+        version = next(version for version in count(last.version + 1) if not self._folder.exists(f"version={version}"))
+        rows.write.parquet(f"{self.path}/version={version}", partitionBy=self._partition_by or None)
+        layout = {**self._layout, "schema": rows.schema.jsonValue()}
+        commit = Commit(last.number + 1, version, label, [*kept, [version, n_writes]], layout)
+        if label:
+            self._folder.create(f"{_label_folder(label)}/{commit.number}")
+        draft = f"_commits/draft-{uuid.uuid4().hex}"
+        self._folder.create(draft, json.dumps(commit._asdict()))
+        self._folder.rename(draft, f"_commits/{commit.number}")
+        return commit
+
+    def _commit(self, number: int) -> Commit | None:
+        record = f"_commits/{number}"
+        return Commit(**json.loads(self._folder.read(record))) if self._folder.exists(record) else None
+
+    def _require(self, as_of: int | None) -> Commit:
+        if commit := self.newest(as_of):
+            return commit
+        raise FileNotFoundError(f"No table has been written to {self.path}.")
+
+    def _paths(self, parts: list[list[int]]) -> list[str]:
+        return [f"{self.path}/version={version}" for version, _ in parts]
+
+
+def _label_folder(label: str) -> str:
+    """Where the numbers of the commits that were attempted under a label are noted."""
+    return f"_labels/{quote(label, safe='')}"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

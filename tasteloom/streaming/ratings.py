@@ -35,7 +35,7 @@ def ingest_rating_files(lines: DataFrame, folder: str, every: str | None = None)
 def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
     """What `ingest_rating_files` has stored of each file: `n_good`, `n_bad` and `rating_sum`."""
     good = VersionedTable(spark, f"{folder}/ratings")
-    if not good.commits():
+    if not good.newest():
         return spark.createDataFrame([], "file_name string, n_good bigint, n_bad bigint, rating_sum double")
     stored = good.read().unionByName(read_table(spark, f"{folder}/quarantine/ratings"), allowMissingColumns=True)
     return stored.groupBy("file_name").agg(
@@ -77,20 +77,24 @@ def maintain_daily_item_ratings(
 
 
 def maintain_user_tastes(
-    ratings: DataFrame, item_vectors: Vectors, folder: str, every: str | None = None
+    ratings: DataFrame, item_vectors: Vectors, folder: str, every: str | None = None, buckets: int = 16
 ) -> StreamingQuery:
     """Keep each user's `n_items`, `mean_rating` and `taste`, the mean of rating times item vector.
 
-    The users in a batch are summed afresh from their current ratings, which are kept beside the table.
-    Subtracting a replaced rating instead would leave rounding errors behind for good.
+    The users in a batch are summed afresh from their current ratings; subtracting a replaced rating instead would
+    leave rounding errors behind for good. Those ratings are kept beside the table in `buckets` by user, and a batch
+    reads only the buckets that it touches. Choose more buckets than a batch has users, and keep the number.
     """
     spark, item_vectors = ratings.sparkSession, item_vectors.checkpoint()
-    current = latest_ratings_table(spark, f"{folder}/current_ratings")
+    current = VersionedTable(spark, f"{folder}/current_ratings", ["bucket", *PAIR], "seq", partition_by=["bucket"])
+    bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
 
     def changed_tastes(batch: DataFrame, label: str) -> DataFrame:
-        current.merge(_latest(batch), label)
+        current.merge(_latest(batch).withColumn("bucket", bucket).hint("rebalance", "bucket"), label)
         users = usable_ratings(batch).select("user_id").distinct()
-        touched = lookup(current.read(), broadcast_if_small(users, users.count(), row_bytes=32), "user_id", "left_semi")
+        sizes = dict(users.groupBy(bucket).count().collect())
+        nearby = current.read().where(F.col("bucket").isin(*sizes))
+        touched = lookup(nearby, broadcast_if_small(users, sum(sizes.values()), row_bytes=32), "user_id", "left_semi")
         return Neighborhoods.of(touched, item_vectors).sums.select(
             "user_id",
             F.col("n_neighbors").alias("n_items"),

@@ -39,12 +39,14 @@ def match_feedback(
     hours: int = 168,
     max_delay: str | None = None,
     every: str | None = None,
+    lanes: int = 4,
 ) -> StreamingQuery:
     """Append `request_id`, `seq`, `rating` and `prediction` for each rating given within `hours` after a request.
 
     Either row may come first or however late; a `max_delay` like "30 days" bounds the state and drops later rows.
-    Rows are matched by period as well as by pair, which splits a busy pair's state and spares each row a
-    comparison with all its history. Copies of a rating are dropped first, so they never multiply in the join.
+    Rows are matched by period as well as by pair, which spares each row a comparison with all its history. Requests
+    are also dealt into `lanes`, each of which gets every rating, so a busy pair spreads over that many state stores;
+    the number must stay the same for a folder. Copies of a rating are dropped first, so they never multiply.
     """
     if max_delay:
         requests = requests.withWatermark("requested_at", max_delay)
@@ -56,8 +58,10 @@ def match_feedback(
     periods = F.array(period("requested_at"), period("requested_at") + 1)
     asked = requests.dropna(subset=[*PAIR, "requested_at"]).withColumn("period", F.explode(periods))
     events = usable_ratings(ratings).where(F.isnotnull("rated_at")).dropDuplicates(["seq", "rated_at"])
+    in_all_lanes = events.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     matches = (
-        asked.join(events.withColumn("period", period("rated_at")), [*PAIR, "period"])
+        asked.withColumn("lane", F.pmod(F.hash("request_id"), F.lit(lanes)))
+        .join(in_all_lanes.withColumn("period", period("rated_at")), [*PAIR, "period", "lane"])
         .where(f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {hours} HOURS")
         .select("request_id", "seq", *PAIR, "rating")
     )
@@ -85,7 +89,7 @@ def monitor_model_error(
             F.isnull("prediction").cast("bigint").alias("n_unscored"),
             F.expr("pow(rating - prediction, 2) AS squared_error"),
         )
-        if table.commits():
+        if table.newest():
             rows = rows.unionByName(table.read().drop("mse"))
         totals = rows.groupBy("rating_day").agg(*(F.sum(name).alias(name) for name in amounts))
         return totals.withColumn("mse", F.try_divide("squared_error", "n_scored"))

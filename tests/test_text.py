@@ -5,17 +5,20 @@ from collections import Counter
 from math import sqrt
 
 import pytest
+from pyspark.errors import PySparkException
 
+from tasteloom.operators.ratings import current_ratings
 from tasteloom.operators.sampling import sample_ratings
 from tasteloom.plans.loading import BadLinesError, load_table
 from tasteloom.session import session_settings
-from tasteloom.sources.lines import read_lines, report_files
+from tasteloom.sources.lines import HiddenFilesError, read_lines, report_files, stream_lines
 from tasteloom.sources.text_formats import (
     ITEM_FEATURES,
     RATINGS,
     USER_FEATURES,
     read_item_catalog,
     read_user_catalog,
+    write_fields,
     write_ratings,
 )
 from tasteloom.sources.versioned import read_table
@@ -110,6 +113,42 @@ def test_exported_ratings_are_plain_text_that_replaces_the_last_export(spark, tm
     )
 
 
+def test_any_reader_sees_only_the_last_export_and_the_files_beside_it(spark, tmp_path):
+    folder = tmp_path / "ratings"
+    write_ratings(frame(spark, LOG_SCHEMA, [(1, 1, 1, 1.0)]), folder)
+    (folder / "loose.csv").write_text("3,3,3\n")
+    write_ratings(frame(spark, LOG_SCHEMA, [(1, 2, 2, 2.0)]), folder)
+    with pytest.raises(PySparkException):
+        write_fields(spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id)"), folder)
+
+    stream = stream_lines(spark, str(folder)).select("line").writeStream.trigger(availableNow=True)
+    stream.start(f"{tmp_path}/streamed", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    plain, streamed = spark.read.text(str(folder), recursiveFileLookup=True), spark.read.parquet(f"{tmp_path}/streamed")
+    for lines in (plain, streamed, read_lines(spark, folder).select("line")):
+        assert_same_rows(lines, [("000002,00000002,2",), ("3,3,3",)])
+    assert [row.value for row in spark.read.text(str(folder)).collect() if row.value != "3,3,3"] == ["000002,00000002,2"]
+
+
+def test_every_file_is_read_reported_or_refused(spark, tmp_path):
+    # The bad lines are made up for the test.
+    files = {"day1/r.csv": "1,2,3\n1,2,4\n", "day2/r.csv": "oops\n1,2,5\n", "em pty.csv": "", "_SUCCESS": "{}"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    numbered = RATINGS.read(spark, tmp_path, with_seq=True)
+    expected = [("day1/r.csv", 1, 1), ("day1/r.csv", 2, 2), ("day2/r.csv", 1, 3), ("day2/r.csv", 2, 4)]
+    assert_same_rows(numbered.select("file_name", "line_no", "seq"), expected)
+    assert "SortAggregate" not in current_ratings(numbered)._jdf.queryExecution().executedPlan().toString()
+
+    (tmp_path / "_late.csv").write_text("oops\n")
+    assert_same_rows(
+        report_files(spark, tmp_path, RATINGS.parse),
+        [("day1/r.csv", 2, 0, None), ("day2/r.csv", 2, 1, 1), ("em pty.csv", 0, 0, None), ("_late.csv", *[None] * 3)],
+    )
+    with pytest.raises(HiddenFilesError, match="_late.csv"):
+        read_lines(spark, tmp_path)
+
+
 def test_draws_are_uniform_and_do_not_depend_on_partitioning(spark):
     entries = [("b", 1, "03"), ("a", 2, "01"), ("a", 3, None), ("a", 10, "02"), ("b", 2, "03")]
     catalog, n = frame(spark, "file_name string, line_no bigint, id_text string", entries), 20_000
