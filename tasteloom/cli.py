@@ -8,11 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from tasteloom.operators.factorization import SOLVERS, AlsSettings
 from tasteloom.operators.features import ITEM_DIMS, USER_DIMS
 from tasteloom.plans import loading, scoring, training
 from tasteloom.queries import all_queries
-from tasteloom.session import build_session
-from tasteloom.sources.model_store import ModelNotFoundError
+from tasteloom.session import build_session, session_settings
+from tasteloom.sources.dataset import SETTING_PREFIX
+from tasteloom.sources.lines import HiddenFilesError
+from tasteloom.sources.model_store import ModelNotFoundError, import_legacy_model
 from tasteloom.sources.versioned import publish
 
 _OPTIONS = {
@@ -26,6 +29,11 @@ _OPTIONS = {
     "overwrite": {"action": "store_true", "help": "supersede the model that is in the model folder"},
     "user-dims": {"type": int, "default": USER_DIMS, "help": "length of a user vector (default: %(default)s)"},
     "item-dims": {"type": int, "default": ITEM_DIMS, "help": "length of an item vector (default: %(default)s)"},
+    "rank": {"type": int, "default": AlsSettings.rank, "help": "number of factors (default: %(default)s)"},
+    "solver": {"choices": SOLVERS, "default": AlsSettings.solver, "help": "ALS solver (default: %(default)s)"},
+    "blocks": {"type": int, "default": AlsSettings.blocks, "help": "ALS blocks per side (default: %(default)s)"},
+    "legacy": {"required": True, "help": "folder saved by Spark's RDD-based MatrixFactorizationModel"},
+    "aliases": {"help": "Parquet table of side, alias and id, for ids that had to be renumbered to 32 bits"},
     "draws": {"type": int, "default": 88, "help": "number of ratings to draw (default: %(default)s)"},
     "seed": {"type": int, "default": 42, "help": "seed of the draws (default: %(default)s)"},
 }
@@ -43,6 +51,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
         strict=args.strict,
         user_dims=args.user_dims,
         item_dims=args.item_dims,
+        settings=_als_settings(args),
     ).show()
 
 
@@ -61,7 +70,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit a factor model to the rating text files and store it."""
-    training.train_from_files(spark, f"{args.input}/ratings", args.model, args.output, args.overwrite, args.strict)
+    ratings, settings = f"{args.input}/ratings", _als_settings(args)
+    training.train_from_files(spark, ratings, args.model, args.output, args.overwrite, args.strict, settings)
+
+
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Import a factor model that was saved in Spark's older format."""
+    aliases = spark.read.parquet(args.aliases) if args.aliases else None
+    import_legacy_model(spark, args.legacy, args.model, aliases, args.overwrite)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -76,17 +92,27 @@ def sample(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of Parquet tables and publish its result."""
-    publish(all_queries()[args.name](spark, args.data), args.output).show()
+    names = (option.replace("-", "_") for option in (*_LENGTHS, *_TRAINING))
+    with session_settings(spark, {SETTING_PREFIX + name: str(getattr(args, name)) for name in names}):
+        publish(all_queries()[args.name](spark, args.data), args.output).show()
+
+
+def _als_settings(args: Namespace) -> AlsSettings:
+    return AlsSettings(rank=args.rank, solver=args.solver, blocks=args.blocks)
+
 
+_LENGTHS = ["user-dims", "item-dims"]
+_TRAINING = ["rank", "solver", "blocks"]
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
-    predict: ["input", "requests", "model", "output", "overwrite", "strict", "user-dims", "item-dims"],
+    predict: ["input", "requests", "model", "output", "overwrite", "strict", *_LENGTHS, *_TRAINING],
     validate: ["input", "output"],
     load: ["input", "output", "strict"],
-    train: ["input", "model", "output", "overwrite", "strict"],
+    train: ["input", "model", "output", "overwrite", "strict", *_TRAINING],
+    convert: ["legacy", "aliases", "model", "overwrite"],
     score: ["requests", "model", "output"],
     sample: ["input", "output", "draws", "seed"],
-    query: ["name", "data", "output"],
+    query: ["name", "data", "output", *_LENGTHS, *_TRAINING],
 }
 
 
@@ -105,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tasteloom").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (loading.BadLinesError, ModelNotFoundError, FileExistsError, AnalysisException) as error:
+    except (loading.BadLinesError, HiddenFilesError, ModelNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"tasteloom: {error}", *filter(None, [error.__cause__]), sep="\n", file=sys.stderr)
         return 1
     return 0

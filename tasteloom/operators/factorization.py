@@ -5,43 +5,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import clamp
-from tasteloom.functions.vectors import dot, vector_sum
+from tasteloom.functions.vectors import dot, is_finite_vector, vector_sum
 from tasteloom.operators.factor_model import DEFAULT_RANK, FactorModel
-from tasteloom.operators.ratings import OTHER_KEY, PAIR, gathered_both_ways, stack_sides, unseen_ratings, usable_ratings
+from tasteloom.operators.ratings import OTHER_KEY, PAIR, gathered_both_ways, unseen_ratings, usable_ratings
 from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.primitives.least_squares import fit_ridge_per_key
 from tasteloom.primitives.ordering import with_position
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint, run_together
 
-# Spark ML keeps ids and factors in 32 bits, and its solver fails on a rating that is wildly off the scale.
+SOLVERS = ("blocks", "sums")
+
 _MAX_32_BIT_IDS = 2**31 - 1
-_MAX_32_BIT_RATING = 1e4
-_MIN_BLOCKS = 4
-_RATINGS_PER_BLOCK = 500_000
-_MAX_BLOCKS = 4_096
 
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """`regularization` weighs each factor vector's squared length times its number of ratings.
+    """Everything that decides a model besides the ratings. None of it is ever derived from the data.
+
+    `regularization` weighs each factor vector's squared length times its number of ratings.
 
-    Spark ML holds a block of ratings, and so all ratings of one id, in the memory of one task. Where that
-    would exceed `max_block_ratings`, training runs on partial sums instead, which is slower but has no limit.
+    The `blocks` solver is Spark ML's. It cuts users and items into `blocks` each, which should keep a block under a few
+    million ratings. It computes in 32 bits and holds all ratings of one id in one task. The `sums` solver is several
+    times slower, but works in 64 bits on partial sums, so it takes an id with any number of ratings and any values.
     """
 
     rank: int = DEFAULT_RANK
     iterations: int = 10
     regularization: float = 0.01
     seed: int = 42
-    max_block_ratings: int = 20_000_000
+    solver: str = "blocks"
+    blocks: int = 4
+
+    def __post_init__(self) -> None:
+        if self.solver not in SOLVERS:
+            raise ValueError(f"The solver must be one of {', '.join(SOLVERS)}.")
 
 
 @dataclass(frozen=True)
@@ -54,52 +58,54 @@ class TrainingSet:
     ratings: DataFrame
     ids: DataFrame
     n_ids: int
-    n_ratings: int
-    most_ratings_per_id: int
-    largest_rating: float
 
     @classmethod
     def of(cls, ratings: DataFrame) -> TrainingSet:
         """Number the ids of all usable rows, repeats included."""
         rows = usable_ratings(ratings).select(*PAIR, "rating")
-        per_id = F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest")
-        ids, n_ids = with_position(stack_sides(*(rows.groupBy(key).agg(*per_id) for key in PAIR)), ["side", "id"])
+        ends = rows.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
+        ids, n_ids = with_position(ends.groupBy("side", "id").agg(F.count("*").alias("n_ratings")), ["side", "id"])
         for side in ("user", "item"):
             positions = ids.where(F.col("side") == side).selectExpr(f"id AS {side}_id", f"position AS {side}")
             rows = lookup(rows, broadcast_if_small(positions, n_ids, row_bytes=48), f"{side}_id", "inner")
-        extent = ids.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max("largest")).fillna(0)
-        numbered, (both_sides, most, largest) = run_together(rows.sparkSession, partial(checkpoint, rows), extent.first)
-        return cls(numbered, ids.drop("largest"), n_ids, both_sides // 2, most, largest)
+        return cls(checkpoint(rows), ids, n_ids)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Train a model. Its factors are checkpointed, so a lost executor never means training again."""
-        if not self.n_ratings:
-            return self._seeded_model(settings)
-        n_blocks = min(max(_MIN_BLOCKS, ceil(self.n_ratings / _RATINGS_PER_BLOCK)), _MAX_BLOCKS)
-        suits_spark_ml = (
-            self.n_ids <= _MAX_32_BIT_IDS
-            and self.largest_rating <= _MAX_32_BIT_RATING
-            and self.most_ratings_per_id + self.n_ratings // n_blocks <= settings.max_block_ratings
-        )
-        if not suits_spark_ml:
-            start = self._seeded_model(settings).items
-            return alternate(self.ratings, start, settings.iterations, settings.regularization)
+        """Train a model."""
+        return FactorModel.from_rows(self.factors(settings), settings.rank)
+
+    def factors(self, settings: AlsSettings = AlsSettings()) -> DataFrame:
+        """Train, and return `side, id, n_ratings, factors` from a checkpoint, so a lost executor costs no training."""
+        if not self.n_ids:
+            fitted = self._seeded(settings)
+        elif settings.solver == "sums":
+            start = FactorModel.from_rows(self._seeded(settings), settings.rank).items
+            model = alternate(self.ratings, start, settings.iterations, settings.regularization)
+            fitted = model.to_rows().join(self.ids, ["side", "id"])
+        else:
+            fitted = self._fit_in_blocks(settings).join(self.ids, "position")
+        return checkpoint(fitted.select("side", "id", "n_ratings", F.col("factors").cast("array<double>")))
+
+    def _fit_in_blocks(self, settings: AlsSettings) -> DataFrame:
+        if self.n_ids > _MAX_32_BIT_IDS:
+            raise ValueError(f"Spark ML cannot number {self.n_ids} users and items; choose the sums solver.")
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
             regParam=settings.regularization,
             seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=settings.blocks,
+            numItemBlocks=settings.blocks,
         ).fit(self.ratings)
-        factors = fitted.userFactors.union(fitted.itemFactors).toDF("position", "factors")
-        return FactorModel.from_rows(checkpoint(factors.join(self.ids, "position")), settings.rank)
+        overflow = F.raise_error("The ratings are too large for 32-bit factors; choose the sums solver.")
+        factors = F.when(is_finite_vector("features", settings.rank), F.col("features")).otherwise(overflow)
+        return fitted.userFactors.union(fitted.itemFactors).select("id", factors).toDF("position", "factors")
 
-    def _seeded_model(self, settings: AlsSettings) -> FactorModel:
+    def _seeded(self, settings: AlsSettings) -> DataFrame:
         """Starting factors: a shared 1, which takes up the level of the ratings, then noise hashed from the id."""
         noise = f"xxhash64(id, i, {settings.seed}) / {2.0**64}"
         factors = F.expr(f"transform(sequence(1, {settings.rank}), i -> if(i = 1, 1d, {noise}))")
-        return FactorModel.from_rows(self.ids.withColumn("factors", factors), settings.rank)
+        return self.ids.withColumn("factors", factors)
 
 
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:

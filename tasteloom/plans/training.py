@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from tasteloom.operators.evaluation import mean_squared_error, pair_errors
 from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.factorization import AlsSettings, alternate, train_als
+from tasteloom.operators.ratings import PAIR, current_ratings, unseen_ratings
 from tasteloom.operators.recommend import recommend_by_factors
 from tasteloom.plans.loading import read_good_lines
 from tasteloom.primitives.vectors import Vectors
-from tasteloom.session import checkpoint
+from tasteloom.session import checkpoint, run_together
 from tasteloom.sources.model_store import load_model, model_table, require_vacant, save_model
 from tasteloom.sources.text_formats import RATINGS
 from tasteloom.sources.versioned import publish
@@ -32,7 +34,7 @@ class Training:
 def train_and_store(
     ratings: DataFrame, model_folder: str, overwrite: bool = False, settings: AlsSettings = AlsSettings()
 ) -> Training:
-    """Train, store, load back, and check that the loaded model predicts every training pair as the trained one did."""
+    """Train, store, load back, and check that the loaded factors, and so all predictions, are the trained ones."""
     spark = ratings.sparkSession
     if not overwrite:
         require_vacant(spark, model_folder)
@@ -40,12 +42,13 @@ def train_and_store(
     save_model(trained, model_folder, overwrite)
     loaded = load_model(spark, model_folder)
 
-    errors = checkpoint(trained.score(pair_errors(ratings, loaded), "before_storing"))
-    if not errors.where(~F.equal_null("prediction", "before_storing")).isEmpty():
-        raise RuntimeError(f"The model in {model_folder} does not predict what the trained model did.")
+    unmatched = trained.to_rows().union(loaded.to_rows()).groupBy("side", "id", "factors").count().where("count != 2")
+    errors, intact = run_together(spark, partial(checkpoint, pair_errors(ratings, loaded)), unmatched.isEmpty)
+    if not intact:
+        raise RuntimeError(f"The model in {model_folder} differs from the one that was trained.")
     mse = mean_squared_error(errors).first().joined_mse
     logger.info("Stored a model in %s with a training mean squared error of %s.", model_folder, mse)
-    return Training(loaded, errors.drop("before_storing"), mse)
+    return Training(loaded, errors, mse)
 
 
 def train_from_files(
@@ -98,3 +101,29 @@ def retrain_and_recommend(
     model = load_model(spark, model_folder, models.version_of(label))
     lists = recommend_by_factors(ratings, model, k)
     return publish(model.items.attach(model.users.attach(lists, "user_factors"), "item_factors"), output_folder)
+
+
+def promote_if_better(
+    history: DataFrame, later: DataFrame, served_folder: str, output_folder: str, settings: AlsSettings = AlsSettings()
+) -> DataFrame:
+    """The release gate: train on `history`, and serve the result only if it beats the served model on unseen ratings.
+
+    Both models are measured on the pairs first rated `later` that both can score. `output_folder` gets the new model
+    as `candidate`, and the two errors and the outcome as `decision`. A promoted model becomes the newest version in
+    `served_folder`, where the old one stays loadable. Returns every rated pair with `held_out`, its current `rating`,
+    its `old_score` and `new_score`, and whether the new model was `promoted`.
+    """
+    spark, candidate_folder = history.sparkSession, f"{output_folder}/candidate"
+    served, candidate = load_model(spark, served_folder), train_als(history, settings)
+    save_model(candidate, candidate_folder, overwrite=True)
+
+    trained_on = current_ratings(history).select(*PAIR, F.lit(False).alias("held_out"), "rating")
+    pairs = trained_on.union(unseen_ratings(later, history).select(*PAIR, F.lit(True), "rating"))
+    scored = checkpoint(candidate.score(served.score(pairs, "old_score"), "new_score"))
+    errors = scored.where("held_out").dropna().selectExpr(
+        "count(*) AS n_pairs", *(f"avg(pow(rating - {age}_score, 2)) AS {age}_mse" for age in ("old", "new"))
+    )
+    decision = errors.withColumn("promoted", F.expr("(new_mse < old_mse) IS TRUE"))
+    if promoted := publish(decision, f"{output_folder}/decision").first().promoted:
+        save_model(candidate, served_folder, overwrite=True)
+    return scored.withColumn("promoted", F.lit(promoted))

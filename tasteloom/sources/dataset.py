@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.operators.factor_model import DEFAULT_RANK, FactorModel, factor_vectors
+from tasteloom.operators.factorization import AlsSettings
 from tasteloom.operators.features import ITEM_DIMS, USER_DIMS, unit_vectors
 from tasteloom.primitives.vectors import Vectors
 
@@ -26,6 +27,10 @@ SCHEMAS = {
     "stored_item_factors": "item_id bigint, factors array<double>",
 }
 
+# Session settings by this prefix tell the queries about the vectors and the model: user_dims, item_dims, rank, and the
+# solver and blocks of ALS.
+SETTING_PREFIX = "spark.tasteloom."
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -33,9 +38,27 @@ class Dataset:
 
     spark: SparkSession
     folder: str
-    user_dims: int = USER_DIMS
-    item_dims: int = ITEM_DIMS
-    rank: int = DEFAULT_RANK
+
+    @property
+    def user_dims(self) -> int:
+        """The length of a usable user vector."""
+        return int(self._setting("user_dims", USER_DIMS))
+
+    @property
+    def item_dims(self) -> int:
+        """The length of a usable item vector."""
+        return int(self._setting("item_dims", ITEM_DIMS))
+
+    @property
+    def rank(self) -> int:
+        """The number of factors of the model in service, and of those trained to follow it."""
+        return int(self._setting("rank", DEFAULT_RANK))
+
+    @property
+    def als(self) -> AlsSettings:
+        """How to train a model on these tables."""
+        solver, blocks = self._setting("solver", AlsSettings.solver), self._setting("blocks", AlsSettings.blocks)
+        return AlsSettings(rank=self.rank, solver=solver, blocks=int(blocks))
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in `SCHEMAS`, as it is stored."""
@@ -85,3 +108,6 @@ class Dataset:
     def model(self) -> FactorModel:
         """The factor model in service."""
         return FactorModel(factor_vectors(self.table("stored_user_factors"), "user_id", self.rank), self.item_factors)
+
+    def _setting(self, name: str, default: object) -> str:
+        return self.spark.conf.get(SETTING_PREFIX + name, str(default))

@@ -1,15 +1,22 @@
 """Factor models in folders. Both sides share one table, so they always change together."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.functions.vectors import distance
+from tasteloom.functions.vectors import distance, is_finite_vector
 from tasteloom.operators.factor_model import FactorModel
+from tasteloom.operators.ratings import stack_sides
 from tasteloom.sources.dataset import Dataset
 from tasteloom.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 class ModelNotFoundError(RuntimeError):
     """No model could be loaded from a folder. The reason is in `__cause__`."""
@@ -40,14 +47,39 @@ def save_model(model: FactorModel, folder: str, overwrite: bool = False, label:
 
 
 def load_model(spark: SparkSession, folder: str, version: int | None = None) -> FactorModel:
-    """Load what `save_model` stored, or else the two factor tables of a `Dataset` folder."""
-    try:
-        table = model_table(spark, folder)
-        if version is None and table.is_occupied() and not table.commits():
-            return Dataset(spark, folder).model
-        return FactorModel.from_rows(table.read(version), table.schema(version)["factors"].metadata["rank"])
-    except (PySparkException, Py4JJavaError, OSError, KeyError, ValueError) as cause:
-        raise ModelNotFoundError(f"No factor model could be loaded from {folder}; store one first.") from cause
+    """Load what `save_model` stored, or else the two factor tables of a `Dataset` folder.
+
+    The factors are read through once, so that a damaged model fails here and not in the middle of a job.
+    """
+    with _loading(folder):
+        table, data = model_table(spark, folder), Dataset(spark, folder)
+        if version is None and table.is_occupied() and not table.newest():
+            sides = data.table("stored_user_factors"), data.table("stored_item_factors")
+            return _verified(stack_sides(*sides), data.rank)
+        rows = table.read(version)
+        return _verified(rows, table.schema(version)["factors"].metadata["rank"])
+
+
+def import_legacy_model(
+    spark: SparkSession, legacy_folder: str, folder: str, aliases: DataFrame | None = None, overwrite: bool = False
+) -> FactorModel:
+    """Store the model that Spark's RDD-based `MatrixFactorizationModel.save` left in `legacy_folder`, and load it.
+
+    That format is a line of JSON and two Parquet tables, which Spark reads as they are. It has only 32-bit ids; where
+    others stood in for larger ones, `aliases` gives the true `id` for each `side` and `alias`.
+    """
+    with _loading(legacy_folder):
+        [(rank,)] = spark.read.schema("rank int").json(f"{legacy_folder}/metadata").dropna().take(2)
+        reader = spark.read.schema("id int, features array<double>")
+        users, items = (reader.parquet(f"{legacy_folder}/data/{name}") for name in ("user", "product"))
+        rows = stack_sides(users.toDF("user_id", "factors"), items.toDF("item_id", "factors"))
+        rows = rows.withColumn("id", F.col("id").cast("bigint"))
+        if aliases is not None:
+            true_ids = aliases.selectExpr("side", "alias AS id", "id AS true_id")
+            rows = rows.join(true_ids, ["side", "id"], "left").withColumn("id", F.coalesce("true_id", "id"))
+        model = _verified(rows, rank)
+    save_model(model, folder, overwrite)
+    return load_model(spark, folder)
 
 
 def model_changes(spark: SparkSession, folder: str, since: int) -> DataFrame:
@@ -56,8 +88,26 @@ def model_changes(spark: SparkSession, folder: str, since: int) -> DataFrame:
     Each id's `status` is `new`, `moved` or `unchanged`, and `drift` is how far its factors have moved.
     """
     table = model_table(spark, folder)
-    version = table.commits()[-1].version
+    version = table.newest().version
     both = table.read(version).join(table.read(since).withColumnRenamed("factors", "before"), ["side", "id"], "left")
     status = F.expr("CASE WHEN before IS NULL THEN 'new' WHEN before = factors THEN 'unchanged' ELSE 'moved' END")
     changes = {"model_version": F.lit(version), "status": status, "drift": distance("factors", "before")}
     return both.withColumns(changes).drop("before")
+
+
+@contextmanager
+def _loading(folder: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError, OSError, KeyError, ValueError) as cause:
+        raise ModelNotFoundError(f"No factor model could be loaded from {folder}; store one first.") from cause
+
+
+def _verified(rows: DataFrame, rank: int) -> FactorModel:
+    usable = dict(rows.groupBy("side").agg(F.count_if(F.isnotnull("id") & is_finite_vector("factors", rank))).collect())
+    if len(usable) == 1:
+        raise ValueError(f"The model has only {next(iter(usable))} factors.")
+    for side in ("user", "item"):
+        if not usable.get(side):
+            logger.warning("No %s has %d finite factors, so the model can score no pair.", side, rank)
+    return FactorModel.from_rows(rows, rank)

@@ -4,6 +4,7 @@ from datetime import date
 from shutil import copytree
 
 import pytest
+from pyspark.mllib.recommendation import ALS
 
 from tasteloom.cli import main
 from tasteloom.operators.factorization import AlsSettings
@@ -15,7 +16,8 @@ from tasteloom.queries import updates as update_queries
 from tasteloom.sources.dataset import Dataset
 from tasteloom.sources.model_store import load_model
 from tasteloom.sources.text_formats import RATINGS, good_lines
-from tasteloom.sources.versioned import read_table
+from tasteloom.sources.versioned import VersionedTable, read_table
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, database, frame, select
 from tests.test_neighborhood import ANSWERS, ITEM_FEATURES, LOG, PAIR_SCHEMA, USER_FEATURES
 
@@ -82,17 +84,42 @@ def test_a_named_query_is_published(spark, odd_folder, tmp_path):
     assert_same_rows(read_table(spark, tmp_path), select(odd_folder, "FROM means"))
 
 
+def test_a_named_query_takes_the_vector_length(spark, tmp_path):
+    tables = {"item_features": [(1, 1, [1, 0]), (2, 2, [3, 4])], "item_pairs": [(7, 1, 2)]}
+    output = tmp_path / "out"
+    assert run("query", name="pair_similarity", data=write_tables(tmp_path, tables), output=output, item_dims=2) == 0
+    assert read_table(spark, output).first().similarity == pytest.approx(0.8)
+
+
+def test_a_model_saved_by_the_older_library_is_imported_and_served(spark, inputs):
+    legacy = ALS.train(spark.sparkContext.parallelize(LOG, 1), rank=3, iterations=1, blocks=1, seed=1)
+    legacy.save(spark.sparkContext, f"{inputs}/legacy")
+    assert run("convert", legacy=inputs / "requests", model=inputs / "model") == 1
+    assert run("convert", legacy=inputs / "legacy", model=inputs / "model") == 0
+    assert run("score", requests=inputs / "requests", model=inputs / "model", output=inputs / "out") == 0
+    scores = {row[:2]: row.prediction for row in read_table(spark, inputs / "out").collect()}
+    assert scores[2, 40] == pytest.approx(legacy.predict(2, 40))
+
+
 def test_daily_scoring_keeps_finished_days_and_redoes_a_half_written_one(spark, odd_folder, tmp_path):
     data = Dataset(spark, odd_folder)
     predictor = NeighborPredictor.prepared(data.ratings, data.item_vectors)
     assert score_by_day(data.timed_requests, predictor, tmp_path, max_days=2) == [date(2025, 3, 3), date(2025, 3, 4)]
-    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("version=1/*/*")}
-    copytree(tmp_path / "version=1/request_day=2025-03-04", tmp_path / "version=2/request_day=2025-03-05")
-
-    resumed = score_by_day(data.timed_requests, predictor, tmp_path, days_per_commit=5)
-    assert (resumed[0], resumed[-1]) == (date(2025, 3, 5), None)
+    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("version=[12]/*/*")}
+    copytree(tmp_path / "version=2/request_day=2025-03-04", tmp_path / "version=3/request_day=2025-03-05")
+
+    def crash_on_the_seventh(table, rows, label, merge=VersionedTable.merge):
+        if label == "day 2025-03-07":
+            raise InterruptedError
+        merge(table, rows, label)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "merge", crash_on_the_seventh)
+        score_by_day(data.timed_requests, predictor, tmp_path)
+    resumed = score_by_day(data.timed_requests, predictor, tmp_path)
+    assert (resumed[0], resumed[-1]) == (date(2025, 3, 7), None)
     assert score_by_day(data.timed_requests, predictor, tmp_path) == []
-    assert finished == {path: path.stat().st_mtime_ns for path in tmp_path.glob("version=1/*/*")}
+    assert finished == {path: path.stat().st_mtime_ns for path in tmp_path.glob("version=[12]/*/*")}
     assert_same_rows(
         read_table(spark, tmp_path), database(odd_folder).sql(predictions.RESUME_DAILY_SCORING_SQL).fetchall()
     )

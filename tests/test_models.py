@@ -5,11 +5,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tasteloom.operators import factorization
 from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.factorization import AlsSettings, learn_from, train_als
+from tasteloom.plans.training import promote_if_better
 from tasteloom.queries import models
 from tasteloom.queries.sql_terms import all_estimates
 from tasteloom.sources.dataset import Dataset
+from tasteloom.sources.model_store import load_model, model_table, save_model
+from tasteloom.sources.versioned import read_table
 from tests.support import LOG_SCHEMA, assert_same_rows, frame, select, select_vectors, unit, vectors
 
 TRAINING_ROWS = "SELECT user_id, item_id, rating FROM usable"
@@ -51,15 +55,59 @@ def test_training_keeps_every_64_bit_id_apart(spark, odd_folder):
     assert np.isfinite([row.factors for row in rows]).sum() == 10 * len(rows)
 
 
-def test_training_on_partial_sums_is_as_good_when_an_item_is_too_hot(spark, sample_folder):
-    model = train_als(Dataset(spark, sample_folder).ratings, AlsSettings(max_block_ratings=1_000))
+def test_training_on_partial_sums_is_as_good(spark, sample_folder):
+    model = train_als(Dataset(spark, sample_folder).ratings, AlsSettings(solver="sums"))
     error = squared_error(model.to_rows().collect(), select(sample_folder, TRAINING_ROWS))
     assert error <= 0.5 * select(sample_folder, ITEM_MEAN_ERROR)[0][0]
 
 
-def test_one_wildly_mistyped_rating_does_not_stop_training(spark):
+def test_one_wildly_mistyped_rating_does_not_stop_training_on_partial_sums(spark):
     log = frame(spark, LOG_SCHEMA, [(seq, seq % 5, seq % 7, 3.0 if seq else 1e30) for seq in range(20)])
-    assert train_als(log, AlsSettings(iterations=2)).to_rows().count() == 12
+    assert train_als(log, AlsSettings(iterations=2, solver="sums")).to_rows().count() == 12
+
+
+def test_neither_a_hot_item_nor_a_large_rating_changes_the_solver(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "alternate", lambda *_: pytest.fail("The data picked the solver."))
+    log = frame(spark, LOG_SCHEMA, [(seq, seq, 1, 3.0 if seq else 10_001.0) for seq in range(2_000)])
+    assert train_als(log, AlsSettings(iterations=2)).to_rows().count() == 2_001
+
+
+def error_against_item_means(folder, predictions, rows="usable"):
+    """Over the rating rows for which `predictions` gives a number."""
+    ratings = select(folder, f"SELECT user_id, item_id, rating, avg(rating) OVER (PARTITION BY item_id) FROM {rows}")
+    errors = np.square([(rating - predictions(user, item), rating - mean) for user, item, rating, mean in ratings])
+    return np.divide(*errors[~np.isnan(errors[:, 0])].sum(axis=0))
+
+
+def test_bulk_predictions_beat_item_means(spark, sample_folder):
+    found = {row[1:3]: row.prediction for row in models.predict_als(spark, sample_folder).collect()}
+    assert error_against_item_means(sample_folder, lambda *pair: found.get(pair, np.nan)) <= 0.75
+
+
+def test_the_nightly_model_beats_item_means(spark, sample_folder):
+    rows, unknown = models.retrain_and_recommend(spark, sample_folder).collect(), [np.nan] * 10
+    users, items = ({row[f"{side}_id"]: row[f"{side}_factors"] for row in rows} for side in ("user", "item"))
+
+    def score(user, item):
+        return np.dot(users.get(user, unknown), items.get(item, unknown))
+
+    assert error_against_item_means(sample_folder, score, "(FROM usable UNION ALL FROM new_usable)") <= 0.75
+
+
+def test_the_release_gate_serves_only_a_strictly_better_model(spark, tmp_path):
+    history = frame(spark, LOG_SCHEMA, [(seq, seq // 3, seq % 3, 4.0) for seq in range(8)])
+    later = frame(spark, LOG_SCHEMA, [(10, 2, 2, 1.0), (11, 2, 2, 4.0), (12, 0, 0, 1.0), (13, 7, 0, 2.0)])
+    old = FactorModel(*(vectors(spark, key, range(3), np.ones((3, 1))) for key in ("user_id", "item_id")))
+    served, settings = f"{tmp_path}/served", AlsSettings(rank=1, iterations=3)
+    save_model(old, served)
+    for promoted in (True, False):
+        rows = promote_if_better(history, later, served, str(tmp_path), settings).collect()
+        assert len(rows) == 10 and {row.promoted for row in rows} == {promoted}
+        assert {row[:2]: row.rating for row in rows if row.held_out} == {(2, 2): 4.0, (7, 0): 2.0}
+        decision = read_table(spark, tmp_path / "decision").first()
+        assert (decision.n_pairs, decision.old_mse) == (1, 9.0 if promoted else decision.new_mse)
+        assert model_table(spark, served).newest().version == 2
+    assert_same_rows(load_model(spark, served, version=1).to_rows(), old.to_rows())
 
 
 def test_predictions_are_dot_products_of_a_repeatable_training(spark, odd_folder):

@@ -1,5 +1,6 @@
 """Versioned tables, model folders and the shared scratch folder."""
 
+import json
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,10 +8,13 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from tasteloom.cli import main
 from tasteloom.operators.factor_model import FactorModel
-from tasteloom.session import shared_folder
+from tasteloom.session import shared_folder, workspace
+from tasteloom.sources.files import Folder
 from tasteloom.sources.model_store import ModelNotFoundError, load_model, save_model
 from tasteloom.sources.versioned import VersionedTable, read_table
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, frame, vectors
 
 SCHEMA = "id bigint, seq bigint, value string"
@@ -42,6 +46,28 @@ def test_a_labelled_append_counts_once(spark, tmp_path):
     assert read_table(spark, tmp_path).count() == 2
 
 
+def test_appends_are_compacted_by_generation(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, max_changes=2)
+    for batch in range(9):
+        table.merge(spark.range(batch, batch + 1, numPartitions=1), f"batch {batch}")
+    assert_same_rows(table.read(), [(batch,) for batch in range(9)])
+    assert len(table.current_paths()) <= 4 and table.has("batch 0")
+
+
+def test_a_lookup_does_not_go_through_a_long_history(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, tmp_path)
+    table.merge(spark.range(1), "first")
+    first = table.newest()
+    for number in range(2, 10_001):
+        record = first._replace(number=number, version=number, label="")
+        (tmp_path / f"_commits/{number}").write_text(json.dumps(record._asdict()))
+    exists, probes = Folder.exists, []
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    assert table.has("first") and not table.has("other") and len(probes) == 3
+    assert table.newest().version == 10_000 and len(probes) < 40
+    assert table.newest(as_of=77).version == 77
+
+
 def test_a_write_that_fails_or_stops_leaves_the_old_table(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, keys=["id"])
     table.replace(spark.range(2))
@@ -74,6 +100,35 @@ def test_loading_where_no_model_is_fails_with_the_cause(spark, tmp_path, holds_o
     assert failure.value.__cause__ is not None
 
 
+@pytest.mark.parametrize("damage", ["corrupt", "truncated", "one-sided"])
+def test_a_damaged_model_fails_before_anything_is_written(spark, odd_folder, tmp_path, damage):
+    sides = (vectors(spark, key, [1], np.ones((1, 3))) for key in ("user_id", "item_id"))
+    save_model(FactorModel(*sides), tmp_path / "model")
+    # The files are damaged on purpose.
+    for file in tmp_path.glob("model/version=1/side=item/*.parquet"):
+        file.write_bytes(b"not Parquet" if damage == "corrupt" else file.read_bytes()[:-20])
+        if damage == "one-sided":
+            file.unlink()
+    with pytest.raises(ModelNotFoundError) as failure:
+        load_model(spark, tmp_path / "model")
+    assert failure.value.__cause__ is not None
+    options = [f"--requests={odd_folder}/rating_requests.parquet", f"--model={tmp_path}/model"]
+    assert main(["score", *options, f"--output={tmp_path}/out"]) == 1 and not (tmp_path / "out").exists()
+
+
+def test_factors_of_another_rank_draw_a_warning(spark, tmp_path, caplog):
+    tables = dict.fromkeys(["stored_user_factors", "stored_item_factors"], [(1, [1.0] * 5)])
+    load_model(spark, write_tables(tmp_path, tables))
+    assert "No user has 10 finite factors" in caplog.text
+
+
+def test_a_workspace_removes_its_own_tables(spark):
+    with workspace(spark) as store:
+        files = [Path(url.removeprefix("file:")) for url in store(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def fake_session(master, configured, in_use=None):
     session = Mock(**{"conf.get.return_value": configured, "sparkContext.master": master})
     session.sparkContext.getCheckpointDir.return_value = in_use
