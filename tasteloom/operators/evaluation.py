@@ -22,7 +22,7 @@ from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.ordering import with_running_totals
 from tasteloom.primitives.search import SearchSettings
 from tasteloom.primitives.vectors import Vectors
-from tasteloom.session import checkpoint
+from tasteloom.session import checkpoint, task_count
 
 _COPIES_PER_RUN = 65_536
 
@@ -30,12 +30,14 @@ _COPIES_PER_RUN = 65_536
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every rating row beside every `prediction` of its pair, so k ratings and k predictions give k * k rows.
 
-    Equal predictions are counted and joined once; their copies are only made on the way out.
+    Equal predictions are counted and joined once; their copies are only made on the way out, after the rows have
+    been dealt evenly, so that a pair with many ratings is written by all tasks together.
     """
     counted = predictions.groupBy(*PAIR, "prediction").agg(F.count("*").alias("n_copies"))
     return (
         lookup(usable_ratings(ratings), counted, PAIR, "inner")
         .withColumn("n_left", F.explode(F.expr(f"sequence(n_copies, 1, -{_COPIES_PER_RUN})")))
+        .repartition(task_count(ratings.sparkSession))
         .withColumn("copy", F.explode(F.expr(f"sequence(1, least(n_left, {_COPIES_PER_RUN}))")))
         .select(*ratings.columns, "prediction")
     )

@@ -87,17 +87,20 @@ class Neighborhoods:
         """Compute the sums once, for repeated use."""
         return Neighborhoods(self.vectors, checkpoint(self.sums))
 
-    def estimate(self, pairs: DataFrame, own_rating: str | None = None) -> DataFrame:
+    def estimate(self, pairs: DataFrame, own_rating: str | None = None, unless: Column | None = None) -> DataFrame:
         """Add the neighbours' weighted mean rating in a column named like the method.
 
         It is null without a vector, without neighbours, or if the weights vanish. If the pairs are
         themselves among the summed ratings, `own_rating` names the column whose term is taken out again.
+        Rows for which `unless` holds get null, and cost no dot product.
         """
         count, rating_sum, dims = F.col("n_neighbors"), F.col("neighbor_rating_sum"), self.vectors.dims
         weight = (dot("vector", "vector_sum", dims) + count) / 2
         total = (dot("vector", "rated_vector_sum", dims) + rating_sum) / 2
         if own_rating:
             count, weight, total = count - 1, weight - 1, total - F.col(own_rating)
+        if unless is not None:
+            weight, total = F.when(~unless, weight), F.when(~unless, total)
         joined = lookup(self.vectors.attach(pairs), self.sums, self.key)
         summed = joined.withColumns({"_weight": weight, "_total": total})
         # Tiny weights magnify rounding, which must not carry a mean outside the ratings it is made of.
@@ -164,10 +167,10 @@ class NeighborPredictor:
         return self.evidence(requests).select(*requests.columns, *answers)
 
     def evidence(self, requests: DataFrame) -> DataFrame:
-        """Add all that an answer may come from: `observed_rating`, `mean_rating` and each method's estimate."""
+        """Add all that an answer may come from: `mean_rating`, and `observed_rating` or else each method's estimate."""
         rows = with_item_mean(lookup_observed(requests, self.current), self.means)
         for neighborhoods in self.neighborhoods:
-            rows = neighborhoods.estimate(rows)
+            rows = neighborhoods.estimate(rows, unless=F.isnotnull("observed_rating"))
         return rows
 
 

@@ -12,6 +12,7 @@ from tasteloom.operators.ratings import PAIR, item_means, rating_pairs
 from tasteloom.operators.recommend import recommend_by_similar_items
 from tasteloom.primitives.tiles import TileShape
 from tasteloom.queries import predictions, recommendations
+from tasteloom.session import task_count
 from tasteloom.sources.dataset import Dataset
 from tests.support import LOG_SCHEMA, assert_same_rows, database, frame, unit, vectors
 
@@ -102,3 +103,16 @@ def test_users_too_busy_to_pool_get_the_same_diverse_picks(spark, folder):
     data = Dataset(spark, folder)
     found = diversify_requests(data.requests, data.item_vectors, data.model, max_pooled=3)
     assert_same_rows(found, database(folder).sql(recommendations.DIVERSIFY_REQUESTED_ITEMS_SQL).fetchall())
+
+
+def test_a_hot_pair_is_joined_by_all_tasks_together(spark):
+    log = frame(spark, LOG_SCHEMA, [(1, 1, 1, 3.0)] * 1_000)
+    joined = join_predictions(log, log.selectExpr(*PAIR, "2.5d AS prediction"))
+    shares = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(shares) == 1_000**2 and max(shares) <= 1.1 * sum(shares) / task_count(spark)
+
+
+def test_an_observed_request_costs_no_dot_product(spark, ratings, sides):
+    requests = frame(spark, PAIR_SCHEMA, [(2, 20)])
+    evidence = NeighborPredictor.of(requests, ratings, *sides).evidence(requests).first()
+    assert (evidence.observed_rating, evidence.user_cf, evidence.item_cf) == (4.0, None, None)
