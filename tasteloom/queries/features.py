@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tasteloom.operators import rating_graph, similarity, styles
 from tasteloom.operators.co_ratings import co_rated_items
+from tasteloom.operators.compression import compress_vectors
 from tasteloom.operators.lookalikes import lookalike_groups
+from tasteloom.operators.ratings import stack_sides
 from tasteloom.queries import sql_terms as sql
 from tasteloom.queries.sql_terms import COMMON_TERMS
-from tasteloom.session import run_together
+from tasteloom.session import run_together, scratch_folder
 from tasteloom.sources.dataset import Dataset
 from tasteloom.sources.text_formats import item_photo_names, user_photo_names
+from tasteloom.sources.versioned import publish
 
 
 def _photo_ids_sql(side: str, field: int, after_prefix: str) -> str:
@@ -210,3 +213,15 @@ def propagate_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in vectors for users without a photo, so that similar users can serve them too."""
     data = Dataset(spark, folder)
     return rating_graph.propagate_user_vectors(data.ratings, data.user_vectors)
+
+
+def compress_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the user and item vectors in as few dimensions as keep 95% of their squared length, and list both."""
+    data, output = Dataset(spark, folder), scratch_folder(spark, "short-features")
+    return stack_sides(
+        *run_together(
+            spark,
+            lambda: publish(compress_vectors(data.user_vectors), f"{output}/users"),
+            lambda: publish(compress_vectors(data.item_vectors), f"{output}/items"),
+        )
+    )

@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasteloom.operators import nearest, neighborhood
+from tasteloom.operators import mixed_lengths, nearest, neighborhood
 from tasteloom.operators.ratings import PAIR
 from tasteloom.plans.scoring import score_by_day
-from tasteloom.queries.sql_terms import COMMON_TERMS, answers, neighbor_means, place, similarity, utc_date
+from tasteloom.queries.sql_terms import (
+    COMMON_TERMS,
+    answers,
+    neighbor_means,
+    place,
+    similarity,
+    usable_vector,
+    utc_date,
+)
 from tasteloom.session import scratch_folder
 from tasteloom.sources.dataset import Dataset
 from tasteloom.sources.versioned import read_table
@@ -32,6 +40,32 @@ def predict_item_cf(spark: SparkSession, folder: str) -> DataFrame:
     return neighborhood.predict_from_neighbors(data.requests, data.ratings, data.item_vectors)
 
 
+def _answers_with_any_lengths_sql(side: str) -> str:
+    return answers("rating_requests", neighbor_means("rating_requests", side, vectors=f"any_{side}_vectors"))
+
+
+_ANY_VECTORS = ", ".join(
+    f"""any_{side}_vectors AS MATERIALIZED (
+        SELECT {side}_id, features, CAST(len(features) AS INT) AS {side}_length
+        FROM last_{side}_features WHERE {usable_vector("features", "len(features)")})"""
+    for side in ("user", "item")
+)
+
+PREDICT_ANY_VECTOR_LENGTH_SQL = f"""WITH {COMMON_TERMS}, {_ANY_VECTORS}
+SELECT request_id, user_length, item_length, u.prediction AS user_cf, i.prediction AS item_cf
+FROM {_answers_with_any_lengths_sql("user")} u
+LEFT JOIN any_user_vectors USING (user_id) LEFT JOIN any_item_vectors USING (item_id)
+JOIN {_answers_with_any_lengths_sql("item")} i USING (request_id)
+"""
+
+
+def predict_any_vector_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each request by similar users and by similar items, comparing whatever vectors are equally long."""
+    data = Dataset(spark, folder)
+    features = data.table("user_features"), data.table("item_features")
+    return mixed_lengths.predict_with_any_lengths(data.requests, data.ratings, *features).drop(*PAIR)
+
+
 PREDICT_ITEM_MEAN_SQL = f"""WITH {COMMON_TERMS}
 SELECT request_id, user_id, item_id, coalesce(mean_rating, 0) AS prediction,
        if(mean_rating IS NULL, 'default', 'item_mean') AS source
@@ -111,9 +145,9 @@ FROM {answers("rating_requests", neighbor_means("rating_requests", "item"))}
 
 
 def resume_daily_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the backlog by similar items into daily folders, in two runs: a month of it, then what is left."""
+    """Score the backlog by similar items into daily folders, in two runs: ten days of it, then what is left."""
     data, output = Dataset(spark, folder), scratch_folder(spark, "daily-predictions")
     predictor = neighborhood.NeighborPredictor.prepared(data.ratings, data.item_vectors)
-    score_by_day(data.timed_requests, predictor, output, max_days=31)
+    score_by_day(data.timed_requests, predictor, output, max_days=10)
     score_by_day(data.timed_requests, predictor, output)
     return read_table(spark, output)

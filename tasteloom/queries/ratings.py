@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.operators import rating_graph, ratings
+from tasteloom.operators import bundles, rating_graph, ratings
 from tasteloom.queries.sql_terms import COMMON_TERMS, place
 from tasteloom.session import scratch_folder
 from tasteloom.sources import text_formats
@@ -105,3 +105,8 @@ def write_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Export the log in the text format that the loader reads, and count the copies of each line written."""
     lines = text_formats.write_ratings(Dataset(spark, folder).ratings, scratch_folder(spark, "exported-ratings"))
     return lines.groupBy("line").agg(F.count("*").alias("n_copies"))
+
+
+def liked_together_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The sets of items that twenty or more users all like, and how strongly the rest of a set points to each member."""
+    return bundles.liked_together_rules(Dataset(spark, folder).ratings)

@@ -4,12 +4,12 @@ from tasteloom.operators.factor_model import DEFAULT_RANK
 from tasteloom.operators.features import ITEM_DIMS, USER_DIMS
 
 
-def finite_vector(column: str, dims: int) -> str:
+def finite_vector(column: str, dims: int | str) -> str:
     """The condition that a list holds `dims` finite numbers."""
     return f"(len({column}) = {dims} AND len(list_filter({column}, lambda x: isfinite(x))) = {dims})"
 
 
-def usable_vector(column: str, dims: int) -> str:
+def usable_vector(column: str, dims: int | str) -> str:
     """The condition that a list holds `dims` finite numbers, not all zero."""
     return f"({finite_vector(column, dims)} AND len(list_filter({column}, lambda x: x <> 0)) > 0)"
 
@@ -30,9 +30,9 @@ def place(group: str, score: str, id_column: str) -> str:
     return f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS INT)"
 
 
-def neighbor_means(pairs: str, side: str, ratings: str = "latest") -> str:
+def neighbor_means(pairs: str, side: str, ratings: str = "latest", vectors: str | None = None) -> str:
     """A subquery with the `estimate` for each distinct pair, weighing the neighbours on `side` one by one."""
-    other = "item" if side == "user" else "user"
+    other, vectors = "item" if side == "user" else "user", vectors or f"{side}_vectors"
     return f"""(
         SELECT user_id, item_id, sum(weight * rating) / sum(weight) AS estimate,
                count(*) AS n_neighbors, avg(rating) AS plain_mean
@@ -40,8 +40,8 @@ def neighbor_means(pairs: str, side: str, ratings: str = "latest") -> str:
             SELECT p.user_id, p.item_id, r.rating, {similarity("own", "theirs")} AS weight
             FROM (SELECT DISTINCT user_id, item_id FROM {pairs}) p
             JOIN {ratings} r ON r.{other}_id = p.{other}_id AND r.{side}_id <> p.{side}_id
-            JOIN {side}_vectors own ON own.{side}_id = p.{side}_id
-            JOIN {side}_vectors theirs ON theirs.{side}_id = r.{side}_id)
+            JOIN {vectors} own ON own.{side}_id = p.{side}_id
+            JOIN {vectors} theirs ON theirs.{side}_id = r.{side}_id AND len(theirs.features) = len(own.features))
         GROUP BY ALL HAVING avg(weight) > 1e-12)"""
 
 

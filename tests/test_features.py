@@ -13,7 +13,7 @@ from tasteloom.queries import features
 from tasteloom.sources.dataset import Dataset
 from tests.support import assert_same_rows, database, frame, select_vectors, unit, vectors
 
-PRUNED = SearchSettings(tile=TileShape(40, 40), max_unpruned_pairs=0, cell_rows=20)
+PRUNED = SearchSettings(tile=TileShape(40, 40), cell_density=1)
 
 
 def test_similarity_ignores_scale_even_at_the_limits_of_doubles(spark):
@@ -57,7 +57,7 @@ def test_quantiles_of_both_sides(spark, folder):
         assert_within_half_a_point([row[1:] for row in rows if row.side == side], matrix)
 
 
-@pytest.mark.parametrize("settings", [PRUNED, SearchSettings(tile=TileShape(40, 40))], ids=["pruned", "unpruned"])
+@pytest.mark.parametrize("settings", [PRUNED, SearchSettings(tile=TileShape(40, 40))], ids=["fine", "coarse"])
 def test_lookalikes_follow_a_chain_and_absorb_a_crowd_of_copies(spark, settings):
     random = np.random.default_rng(2)
     angles = np.arange(30) * 0.19
@@ -102,3 +102,16 @@ def test_every_style_is_used_while_distinct_vectors_last(spark, n_distinct, gap)
     matrix = unit(np.array([[1, 1 + gap * min(row, n_distinct - 1)] * 20 for row in range(40)]))
     found = cluster_styles(vectors(spark, "item_id", range(40), matrix), n_styles=4).collect()
     assert len(found) == 40 and len({row.style for row in found}) == min(n_distinct, 4)
+
+
+def test_compressed_vectors_keep_the_products_of_their_best_projections(spark, folder):
+    rows = features.compress_features(spark, folder).collect()
+    for side in ("user", "item"):
+        originals, found = select_vectors(folder, f"{side}_vectors"), {row.id: row for row in rows if row.side == side}
+        assert found.keys() == originals.keys()
+        directions, lengths, _ = np.linalg.svd(unit(np.array([*originals.values()])), full_matrices=False)
+        n_dims = 1 + np.argmax(np.cumsum(lengths**2) >= 0.95 * len(originals))
+        best, short = (directions * lengths)[:, :n_dims], np.array([found[id_].features for id_ in originals])
+        assert {row.n_dims for row in found.values()} == {n_dims} == {short.shape[1]}
+        assert np.allclose(short @ short.T, best @ best.T)
+        assert np.allclose([found[id_].retained for id_ in originals], np.vecdot(best, best))
