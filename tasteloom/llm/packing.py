@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tasteloom.llm.arrays import bounds_of
 from tasteloom.llm.blocks import block_count, pack
 from tasteloom.llm.texts import Texts
-from tasteloom.llm.tokens import encode, read_tokenizer
+from tasteloom.llm.tokens import Vocabulary, encode, read_vocabulary
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -47,11 +47,11 @@ def pack_documents(
     Every row is a document, also if it is repeated or has no id. A null or empty text is `end_id` alone. Other
     columns are ignored, and an empty table gives no pieces.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(tokenizer_path)))
 
     def pack_block(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, bounds = encode(definition.value, Texts.of(rows["text"]))
+        ids, bounds = encode(Vocabulary(*vocabulary.value), Texts.of(rows["text"]))
         doc_tokens = np.diff(bounds) + 1
         pieces = sorted(_lay_out(_sequences(doc_tokens.tolist(), capacity, trim_rounds)))
         doc, start, length, sequence, offset = np.array(pieces).T

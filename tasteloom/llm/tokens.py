@@ -1,56 +1,106 @@
 """Byte-level BPE token ids for many texts at once, with each distinct word encoded only once."""
 
 import json
+from base64 import b64decode
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tasteloom.llm.arrays import bounds_of
+from tasteloom.llm.arrays import bounds_of, opens_run, piece_sums
 from tasteloom.llm.blocks import pack
-from tasteloom.llm.texts import Texts, byte_class
+from tasteloom.llm.texts import NOT_SPACE, Texts, byte_class
 
 # The first bytes of characters that cannot be white space: U+0085 to U+3000 start with 0xC2 or 0xE1 to 0xE3.
 _STARTS_WORD = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
 
+# A plain word is short, has no two white-space characters in a row, and lacks these bytes. They mark control
+# characters and everything beyond Latin, Greek and Cyrillic, where the libraries' Unicode tables may differ.
+_UNUSUAL = byte_class(rb"[\x00-\x08\x0E-\x1F\xC2\xD4-\xFF]")
+_MAX_PLAIN_BYTES = 100
+
+# The byte-level split pattern without its look-ahead for runs of white space, which plain words do not have.
+_PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+
 _WORDS_PER_CALL = 128
 
 
-def read_tokenizer(path: str) -> str:
-    """The content of a `tokenizers` file, once it is known that no token of it reaches across the start of a word."""
-    definition = Path(path).read_text(encoding="utf-8")
+class Vocabulary(NamedTuple):
+    """A `tokenizers` definition, the bytes that each id stands for, and the first bytes of its added tokens.
+
+    `ranks` may hold the same vocabulary for `tiktoken`, which encodes plain words several times faster.
+    """
+
+    definition: str
+    token_lengths: np.ndarray
+    added_starts: list[int]
+    ranks: dict[bytes, int]
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """Read a `tokenizers` file, and the `.tiktoken` file of the same name if there is one.
+
+    A tokenizer is refused if one of its tokens could reach across the start of a word.
+    """
+    definition, ranks_file = Path(path).read_text(encoding="utf-8"), Path(path).with_suffix(".tiktoken")
     parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
+    splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
     splits_words = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    takes_spaces = any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in parts["added_tokens"])
+    takes_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     if parts["normalizer"] or takes_spaces or not splits_words:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-    return definition
+
+    # The vocabulary spells each byte as one character, but added tokens as they are.
+    lengths = {number: len(token) for token, number in parts["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    ranked = map(bytes.split, ranks_file.read_bytes().splitlines()) if ranks_file.exists() else ()
+    return Vocabulary(
+        definition,
+        np.bincount(list(lengths), list(lengths.values())).astype(np.int64),
+        [token["content"].encode()[0] for token in added],
+        {b64decode(token): int(rank) for token, rank in ranked},
+    )
 
 
-def encode(definition: str, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def encode(vocabulary: Vocabulary, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The ids that the tokenizer gives the whole texts, without special tokens around them, and each text's bounds.
 
     The tokenizer itself cuts before every space that a word follows. So the texts are cut there first, the distinct
     words are encoded in long strings, and the ids are dealt back to the words by the tokens' lengths in bytes.
     """
-    tokenizer = Tokenizer.from_str(definition)
     cuts = np.append(_opens_word(texts), True)
     cuts[texts.bounds] = True
     cuts = np.flatnonzero(cuts)
     encoded = pack(texts.data, cuts).dictionary_encode()
     words = Texts.of(encoded.dictionary)
+    ids = _encode_words(vocabulary, words)
 
+    word_bounds = np.searchsorted(bounds_of(vocabulary.token_lengths[ids]), words.bounds)
+    dealt = pa.ListArray.from_arrays(word_bounds, ids).take(encoded.indices)
+    return dealt.flatten().to_numpy(), dealt.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)].astype(np.int64)
+
+
+def _encode_words(vocabulary: Vocabulary, words: Texts) -> np.ndarray:
+    quick = _is_plain(vocabulary, words) & bool(vocabulary.ranks)
+    encoders = {kind: _encoder(vocabulary, kind) for kind in np.unique(quick)}
     # A text's first word has no space before it, and so must not follow another word in a string.
-    opens_call = ~_opens_word(words)[words.bounds[:-1]]
+    opens_call = ~_opens_word(words)[words.bounds[:-1]] | opens_run(quick)
     opens_call[::_WORDS_PER_CALL] = True
-    calls = Texts(words.data, words.bounds[np.append(opens_call, True)])
-    ids = np.concatenate([np.empty(0, "<u4"), *(_ids(tokenizer, call) for call in calls)])
+    calls = zip(quick[opens_call], Texts(words.data, words.bounds[np.append(opens_call, True)]))
+    return np.concatenate([np.empty(0, "<u4"), *(encoders[kind](call.decode()) for kind, call in calls)])
 
-    word_bounds = np.searchsorted(bounds_of(_token_lengths(tokenizer)[ids]), words.bounds)
-    dealt = pa.ListArray.from_arrays(word_bounds, ids).take(encoded.indices)
-    return dealt.flatten().to_numpy(), dealt.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)].astype(np.int64)
+
+def _encoder(vocabulary: Vocabulary, quick: bool) -> Callable[[str], np.ndarray]:
+    if quick:
+        encoding = Encoding("plain words", pat_str=_PLAIN_SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+        return partial(encoding.encode_to_numpy, disallowed_special=())
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 def _opens_word(texts: Texts) -> np.ndarray:
@@ -59,12 +109,7 @@ def _opens_word(texts: Texts) -> np.ndarray:
     return (texts.data == ord(" ")) & word_follows[1:]
 
 
-def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
-
-
-def _token_lengths(tokenizer: Tokenizer) -> np.ndarray:
-    """The bytes of text that each id stands for. The vocabulary spells a byte as one character."""
-    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    lengths |= {number: len(added.content.encode()) for number, added in tokenizer.get_added_tokens_decoder().items()}
-    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+def _is_plain(vocabulary: Vocabulary, words: Texts) -> np.ndarray:
+    blank = ~words.matches(NOT_SPACE)
+    unusual = words.matches(_UNUSUAL) | np.isin(words.data, vocabulary.added_starts) | (blank & np.roll(blank, -1))
+    return (piece_sums(unusual, words.bounds) == 0) & (words.lengths <= _MAX_PLAIN_BYTES)

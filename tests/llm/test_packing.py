@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tasteloom.llm import queries
 from tasteloom.llm.packing import assemble_sequences, balance, fill_windows, pack_documents
 from tasteloom.llm.texts import Texts
-from tasteloom.llm.tokens import encode, read_tokenizer
+from tasteloom.llm.tokens import encode, read_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -31,17 +31,19 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
-def test_encoding_by_distinct_words_equals_encoding_whole_texts(ids_of):
+@pytest.mark.parametrize("without", [{}, {"ranks": {}}], ids=["with_ranks", "without_ranks"])
+def test_encoding_by_distinct_words_equals_encoding_whole_texts(ids_of, without):
     parts = [" ", " ", "  ", "\n", "\t", " ", "　", "\x85", "\x1c", "a", "é", "'s", "'", "1", "…", "<|endoftext|>"]
+    parts += ["\r", "\x0b", "\x7f", "я", "Ω", "\u0301", "×", "the", "."]
     draw = np.random.default_rng(0)
     texts = [*ODD_TEXTS, *("".join(draw.choice(parts, draw.integers(12))) for _ in range(5000))]
-    ids, bounds = encode(read_tokenizer(queries.tokenizer_path()), Texts.of(pa.array(texts)))
+    ids, bounds = encode(read_vocabulary(queries.tokenizer_path())._replace(**without), Texts.of(pa.array(texts)))
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
 
 
 def test_a_tokenizer_that_joins_across_words_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def test_differencing_gives_the_textbook_partitions():
