@@ -18,7 +18,7 @@ def compress_vectors(vectors: Vectors, kept_share: float = 0.95) -> DataFrame:
     centred, so dot products of the coordinates approximate the original ones.
     """
     vectors, dims = vectors.checkpoint(), vectors.dims
-    gram = sum_products(vectors.frame, lambda rows: (to_matrix(rows["vector"], dims), np.empty((len(rows), 0))), dims, 0)
+    gram = sum_products(vectors.frame, lambda rows: np.hsplit(to_matrix(rows["vector"], dims), [dims]), dims, 0)
     _, energies, axes = np.linalg.svd(gram, hermitian=True)
     n_dims = int(np.searchsorted(np.cumsum(energies), (kept_share - 1e-12) * energies.sum())) + 1
 

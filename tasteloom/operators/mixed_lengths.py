@@ -23,7 +23,7 @@ _WIDTH = 12
 def predict_with_any_lengths(
     requests: DataFrame, ratings: DataFrame, user_features: DataFrame, item_features: DataFrame
 ) -> DataFrame:
-    """Add `user_length` and `item_length`, each null without a usable vector, and the answers `user_cf` and `item_cf`."""
+    """Add `user_length` and `item_length`, null without a usable vector, and the answers `user_cf` and `item_cf`."""
     tables = current_ratings(ratings), _slices(user_features, "user_id"), _slices(item_features, "item_id")
     current, users, items = run_together(requests.sparkSession, *(partial(scratch_table, table) for table in tables))
     unrated = requests.select(PAIR).dropna().distinct().join(current, PAIR, "left_anti")

@@ -108,5 +108,5 @@ def write_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def liked_together_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The sets of items that twenty or more users all like, and how strongly the rest of a set points to each member."""
+    """Sets of items that twenty or more users all like, and how strongly the rest of a set points to each member."""
     return bundles.liked_together_rules(Dataset(spark, folder).ratings)

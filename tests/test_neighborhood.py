@@ -108,7 +108,7 @@ def test_users_too_busy_to_pool_get_the_same_diverse_picks(spark, folder):
 def test_a_hot_pair_is_joined_by_all_tasks_together(spark):
     log = frame(spark, LOG_SCHEMA, [(1, 1, 1, 3.0)] * 1_000)
     joined = join_predictions(log, log.selectExpr(*PAIR, "2.5d AS prediction"))
-    shares = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    shares = [n_rows for _, n_rows in joined.selectExpr("spark_partition_id()").groupBy(1).count().collect()]
     assert sum(shares) == 1_000**2 and max(shares) <= 1.1 * sum(shares) / task_count(spark)
 
 

@@ -126,7 +126,7 @@ def test_any_reader_sees_only_the_last_export_and_the_files_beside_it(spark, tmp
     plain, streamed = spark.read.text(str(folder), recursiveFileLookup=True), spark.read.parquet(f"{tmp_path}/streamed")
     for lines in (plain, streamed, read_lines(spark, folder).select("line")):
         assert_same_rows(lines, [("000002,00000002,2",), ("3,3,3",)])
-    assert [row.value for row in spark.read.text(str(folder)).collect() if row.value != "3,3,3"] == ["000002,00000002,2"]
+    assert_same_rows(spark.read.text(str(folder)).select("value").where("value != '3,3,3'"), [("000002,00000002,2",)])
 
 
 def test_every_file_is_read_reported_or_refused(spark, tmp_path):
