@@ -91,7 +91,7 @@ DETECTORS = (
         _card,
     ),
     Detector("[0-9]-[0-9]{2}-[0-9]{4}", r"(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])", _compact),
-    Detector(r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", rf"\b(?<![0-9]\.)(?P<ipv4>(?:{_OCTET}\.){{3}}{_OCTET})\b(?!\.[0-9])", str),
+    Detector(r"[0-9](\.[0-9]+){3}", rf"\b(?<![0-9]\.)(?P<ipv4>(?:{_OCTET}\.){{3}}{_OCTET})\b(?!\.[0-9])", str),
     Detector(
         "(?i)[0-9a-f]{4}:[0-9a-f]*:",
         r"(?i)(?<![\w:])(?P<ipv6>[23f][0-9a-f]{3}(?:(?::[0-9a-f]{1,4}){7}"

@@ -90,13 +90,14 @@ def context_tree(longest: np.ndarray, counts: np.ndarray, max_context: int) -> l
     A context's escape counts as often as it has distinct successors. After an escape those successors are excluded
     from the next shorter context. That scales all its other probabilities alike, so the escape takes the saving.
     """
-    levels, shorter, shorter_chances = [], None, None
+    # Below the empty context, all bytes are equally likely.
+    levels, shorter, shorter_chances = [], np.array([0]), np.array([1 / 256])
     for depth in range(max_context + 1):
         grams, gram = np.unique(last_bytes(longest, depth + 1), return_inverse=True)
         seen = np.bincount(gram, counts)
         contexts, context, n_successors = np.unique(grams >> 8, return_inverse=True, return_counts=True)
         totals = np.bincount(context, seen) + n_successors
-        below = values_at(shorter, shorter_chances, last_bytes(grams, depth), 0) if depth else np.full(len(grams), 2**-8)
+        below = values_at(shorter, shorter_chances, last_bytes(grams, depth), 0)
         not_excluded = np.maximum(1 - np.bincount(context, below), np.finfo(float).tiny)
         shorter, shorter_chances = grams, seen / totals[context]
         levels.append((grams, -np.log2(shorter_chances), contexts, -np.log2(n_successors / totals / not_excluded)))

@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from tasteloom.llm.arrays import GOLDEN, bounds_of, mix, opens_run, owners, spread
+from tasteloom.llm.arrays import GOLDEN, bounds_of, mix, owners, spread
 
 _MIN_SEGMENT_BITS = 6
 _FOLDED_BITS_PER_SHINGLE = 4

@@ -29,7 +29,8 @@ from tasteloom.llm.texts import Texts
 from tasteloom.session import scratch_table, task_count, workspace
 
 _SPAN_SCHEMA = "doc_id long, start int, end int"
-_RUN_SCHEMA = f"n_suffixes long, tails binary, entries binary, samples array<binary>, spans array<struct<{_SPAN_SCHEMA}>>"
+_CODED_SCHEMA = "tails binary, entries binary"
+_RUN_SCHEMA = f"n_suffixes long, {_CODED_SCHEMA}, samples array<binary>, spans array<struct<{_SPAN_SCHEMA}>>"
 _RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start int, end int>>, kept binary"
 
 _SUFFIXES_PER_RANGE = 200_000
@@ -91,7 +92,7 @@ def remove_repeated_passages(
             for batch in batches:
                 yield from (_cut_run(shape, splitters.value, batch[row : row + 1]) for row in range(len(batch)))
 
-        pieces = runs.select("tails", "entries").mapInArrow(cut_runs, "range long, tails binary, entries binary")
+        pieces = runs.select("tails", "entries").mapInArrow(cut_runs, f"range long, {_CODED_SCHEMA}")
         merged = pieces.groupBy("range").applyInArrow(lambda rows: _merge_range(shape, rows), _SPAN_SCHEMA)
         spans = scratch_table(merged.union(runs.select(F.inline("spans"))))
     return blocks.map_with_rows(spans, _cut_out, _RESULT_SCHEMA)

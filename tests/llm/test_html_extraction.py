@@ -14,6 +14,7 @@ LONG = " ".join(["The river rose in the night and the people of the town went up
 MEDIUM = "It was the third time in a year that the water had come up to the old bridge."
 KEYWORDS = " ".join(["shoes boots sandals trainers slippers"] * 7)
 LINKS = '<div><a href="/a">Home</a> | <a href="/b">About the site</a></div>'
+SCRAPS = [" ", *'< > </ <! <![ <!-- <? & &# &#x110000; " = / p a li br article script x'.split()]
 
 PAGES = {
     "a short block between content": (f"<div>{LONG}</div><div>So.</div><div>{LONG}</div>", [LONG, "So.", LONG]),
@@ -53,7 +54,7 @@ def test_block_rules(case):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? & &# &#x110000; \" = / p a li br article script x".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert all(line == " ".join(line.split()) for line in main_text("<article>" + "".join(parts)).split("\n"))
 

@@ -37,7 +37,7 @@ def coded_byte_by_byte(training, text, max_context):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(None, text, lang) for lang, texts in TRAINING.items() for text in texts]
-    return train_language_model(with_clashes(documents(spark, [*rows, *rows, (1, None, "xx"), (2, "unlabelled", None)])))
+    return train_language_model(with_clashes(documents(spark, [*rows, *rows, (1, None, "xx"), (2, "no label", None)])))
 
 
 def test_code_lengths_are_exact(spark, model):
