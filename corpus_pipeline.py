@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tasteloom.llm.pii import replace_personal_data
 from tasteloom.llm.quality import drop_low_quality
 from tasteloom.llm.queries import corpus_table, surrogate_key, tokenizer_path
 from tasteloom.llm.texts import unused_name
-from tasteloom.session import scratch_table, workspace
+from tasteloom.session import build_session, scratch_table, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
         return scratch_table(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder with the Parquet tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
