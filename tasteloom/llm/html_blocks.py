@@ -49,13 +49,18 @@ PAGE, MAIN, ARTICLE = range(3)
 
 @dataclass(frozen=True, slots=True)
 class TextBlock:
-    """The text between two block-level tags. Blocks with the same `container` lie in the same grouping element."""
+    """The text between two block-level tags.
+
+    `container` numbers the grouping element around it, and `article` the article element, if there is one. That number
+    is negative for an article that itself lies in furniture, as a teaser or a reader's comment does.
+    """
 
     text: str
     link_chars: int
     tag: str
     container: int
     region: int
+    article: int
     furniture: str | None
 
 
@@ -66,6 +71,7 @@ class _Element(NamedTuple):
     block_tag: str = ""
     container: int = 0
     region: int = PAGE
+    article: int = 0
     furniture: str | None = None
     unseen: bool = False
     link: bool = False
@@ -124,31 +130,30 @@ class _BlockCutter(HTMLParser):
 
     def end_block(self) -> None:
         if (place := self._first) and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(
-                TextBlock(text, self._link_chars, place.block_tag, place.container, place.region, place.furniture)
-            )
+            setting = place.block_tag, place.container, place.region, place.article, place.furniture
+            self.blocks.append(TextBlock(text, self._link_chars, *setting))
         self._parts, self._link_chars, self._first, self._after_break = [], 0, None, False
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        _, block_tag, container, region, furniture, unseen, link = self._open[-1]
+        _, block_tag, container, region, article, furniture, unseen, link = self._open[-1]
         marked = tag in _FURNITURE_TAGS or (tag == "header" and region == PAGE)
         if attrs:
             marked = marked or (tag not in ("html", "body") and _named_as_furniture(attrs, region))
             unseen = unseen or "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
+        if tag in _CONTAINERS:
+            container = self._n_containers = self._n_containers + 1
         if tag == "main" or attrs.get("role") == "main":
             region, furniture = max(region, MAIN), None
         elif marked and tag in _BLOCK_LEVEL:
             furniture = tag if furniture in (None, "form") else furniture
         elif marked:
             unseen = True
-        elif tag == "article" or attrs.get("itemprop") == "articleBody":
-            # Some sites wrap the whole page in one form.
-            region, furniture = ARTICLE, None if furniture == "form" else furniture
-        if tag in _CONTAINERS:
-            container = self._n_containers = self._n_containers + 1
+        elif tag == "article":
+            # A form around it means nothing, as some sites wrap the whole page in one.
+            region, article, furniture = ARTICLE, container if furniture in (None, "form") else -container, None
         link = link or (tag == "a" and "href" in attrs)
         block_tag = tag if tag in _BLOCK_LEVEL else block_tag
-        return _Element(tag, block_tag, container, region, furniture, unseen or tag in _UNSEEN, link)
+        return _Element(tag, block_tag, container, region, article, furniture, unseen or tag in _UNSEEN, link)
 
 
 def _named_as_furniture(attrs: dict[str, str | None], region: int) -> bool:

@@ -1,7 +1,10 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011)."""
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +27,10 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# How a section of readers' comments is headed in those languages.
+_COMMENTS = re.compile(r"(?i)(\d+ |readers?'? )?(comments|kommentare|commentaires|comentarios)( \(\d+\))?:?")
+_SUBHEADINGS = HEADINGS - {"h1"}
+
 # A block is either decided, or left to its neighbours: because it is too short to judge, or only probably prose.
 CONTENT, BOILERPLATE, SHORT, PROBABLE = "content", "boilerplate", "short", "probable"
 
@@ -62,7 +69,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of one page."""
-    blocks = [block for block in text_blocks(html) if not block.furniture]
+    blocks = _without_comments(_own_article([block for block in text_blocks(html) if not block.furniture]))
     region = max((block.region for block in blocks), default=PAGE)
     labels = [_judge_alone(block, rules) for block in blocks]
     # An article element that holds no prose while other blocks do is a teaser, not the page's article.
@@ -73,6 +80,21 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(_judge_by_neighbours(inside, BOILERPLATE if region == PAGE else CONTENT))
 
 
+def _own_article(blocks: list[TextBlock]) -> list[TextBlock]:
+    """Of several article elements, keep only the page's own: the one with the headline, or else the longest."""
+    headed, lengths = {block.article for block in blocks if block.tag == "h1"}, Counter()
+    for block in blocks:
+        if block.article > 0 or (block.article and block.article in headed):
+            lengths[block.article] += len(block.text)
+    own = max(lengths, key=lambda article: (article in headed, article > 0, lengths[article]), default=0)
+    return [block for block in blocks if block.article in (0, own)]
+
+
+def _without_comments(blocks: list[TextBlock]) -> list[TextBlock]:
+    """The blocks before the subheading, if any, that opens the readers' comments."""
+    return list(takewhile(lambda block: block.tag not in _SUBHEADINGS or not _COMMENTS.fullmatch(block.text), blocks))
+
+
 def _judge_alone(block: TextBlock, rules: BlockRules) -> str:
     length, in_article = len(block.text), block.region != PAGE
     if block.link_chars > length * (rules.max_article_link_density if in_article else rules.max_link_density):

@@ -34,6 +34,13 @@ PAGES = {
         f"<p>{KEYWORDS}<ul><li>One<li>Two</ul></article>",
         ["Sale", KEYWORDS, "One", "Two"],
     ),
+    "several article elements": (
+        f'<div class="content-sidebar"><article><h1>Own</h1><p>Yes.<article>{LONG}</article></article></div>'
+        f"<article>{LONG}</article>",
+        ["Own", "Yes."],
+    ),
+    "a teaser beside unmarked prose": (f"<div>{LONG}</div>{LINKS}<article>Read on</article>", [LONG]),
+    "comments under a heading": (f"<p>{LONG}<div><h3>2 Comments</h3><p>{LONG}</div>", [LONG]),
     "a page inside a form": (f"<form><nav>Menu</nav><article>{MEDIUM}</article></form>", [MEDIUM]),
     "unseen text": (
         '<title>T</title><article>a<script>x="</p>"</script><style>p{}</style><!-- <p>c --><i hidden>d</i>b</article>',
