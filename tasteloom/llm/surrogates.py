@@ -69,6 +69,8 @@ def render(written: str, kind: str, surrogate: str) -> str:
     """Write a surrogate the way that one mention wrote the entity: with its separators and its capitals."""
     if kind.endswith("_name"):
         return surrogate.capitalize()
+    if kind == "ipv4":
+        return surrogate
     supply = filter(str.isalnum, surrogate)
     poured = [_in_case_of(old, next(supply, "")) if old.isalnum() else old for old in written]
     return surrogate if next(supply, None) else "".join(poured)
