@@ -187,3 +187,10 @@ def test_a_learning_step_by_hand(spark):
     moved = learn_from(frame(spark, LOG_SCHEMA, [(1, 9, 7, 4.5), (2, None, 8, 1.0)]), model, inertia=1.0)
     # The new user starts at 2. The item steps by 2 * 2.5 / 5, and then the user by 2 * 0.5 / 5.
     assert_same_rows(moved.to_rows(), [("item", 7, [2.0]), ("user", 9, [2.2])])
+
+
+def test_a_mistyped_rating_pulls_no_harder_than_the_largest_allowed_error(spark):
+    model = FactorModel(*(vectors(spark, key, [1], np.ones((1, 1))) for key in ("user_id", "item_id")))
+    moved = learn_from(frame(spark, LOG_SCHEMA, [(1, 1, 1, 1e9)]), model, inertia=1.0, max_error=4.0)
+    # The item steps by 4 / 2, and then the user by 3 * 4 / 10.
+    assert_same_rows(moved.to_rows(), [("item", 1, [3.0]), ("user", 1, [2.2])])

@@ -87,6 +87,20 @@ def test_a_replaced_rating_leaves_no_trace_in_a_taste(spark, feed):
     assert_same_rows(tastes, [(1, 2, 3.5, [2.9, 1.2]), (2, 1, 2.0, [2.0, 0.0])])
 
 
+def test_a_batch_of_tastes_reads_only_the_buckets_of_its_users(spark, tmp_path, feed):
+    items = vectors(spark, "item_id", [10, 20], np.eye(2))
+    [(bucket_of_user_2,)] = spark.sql("SELECT pmod(hash(2L), 16)").collect()
+
+    def ruin_that_bucket(_):
+        # The files are damaged on purpose. The second batch has usable ratings of user 1 alone.
+        for file in tmp_path.glob(f"out/current_ratings/*/bucket={bucket_of_user_2}/*.parquet"):
+            ruined.append(file.write_text("not Parquet"))
+
+    ruined = []
+    tastes = feed(lambda stream, folder: ratings.maintain_user_tastes(stream, items, folder), ruin_that_bucket)
+    assert ruined and tastes.count() == 2
+
+
 def test_model_error_adds_up_over_batches(feed, model):
     errors = feed(lambda stream, folder: serving.monitor_model_error(stream, model, folder))
     assert_same_rows(errors.drop("squared_error"), [(date(2025, 3, 3), 1, 1, 1.0), (date(2025, 3, 10), 2, 1, 1.0)])
