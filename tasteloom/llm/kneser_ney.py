@@ -17,15 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.llm.arrays import mix, owners, piece_sums, values_at
-from tasteloom.llm.texts import Texts, distinct_values, last_bytes, text_slices, unused_name, with_text_columns
+from tasteloom.llm.texts import Texts, distinct_values, last_bytes, text_slices, text_struct, unused_name
 from tasteloom.primitives.joins import fits_broadcast, lookup
-from tasteloom.session import Store, scratch_table, workspace
+from tasteloom.session import scratch_table, workspace
 
 _UNIFORM = -log(256)
 _ENTRY_BYTES = 12
 
+# A slice is shared by several models, and each prices its distinct n-grams once per slice.
+_SLICE_BYTES = 4 << 20
+
 # A task hands on its partial counts when it holds this many.
-_MAX_PENDING = 2_000_000
+_MAX_PENDING = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,8 @@ def with_log_likelihood(docs: DataFrame, model: Column, models: NgramModels) ->
             log_likelihood[rows] = piece_sums(logs[places], texts.bounds, float)
         return [pa.array(log_likelihood, from_pandas=True)]
 
-    return with_text_columns(docs, {"text": F.col("text"), "model": model}, score, "log_likelihood double")
+    scored = text_struct({"text": F.col("text"), "model": model}, score, "log_likelihood double", _SLICE_BYTES)
+    return docs.withColumn("log_likelihood", scored["log_likelihood"])
 
 
 def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, Texts]]:
@@ -96,7 +100,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         return sums.rename_columns({"n_sum": "n"}).to_batches(1 << 16)
 
     pending = []
-    for batch in text_slices(batches, 4 << 20):
+    for batch in text_slices(batches, _SLICE_BYTES):
         for name, _, texts in _by_model(batch):
             grams, counts = np.unique(texts.byte_grams(order), return_counts=True)
             pending.append(pa.table({"model": name.repeat(len(grams)), "gram": grams, "n": counts}))

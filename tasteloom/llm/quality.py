@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.llm.arrays import bounds_of, merge_spans, mix, owners, piece_sums, spread
 from tasteloom.llm.kneser_ney import train_models, with_log_likelihood
-from tasteloom.llm.texts import ALPHANUMERIC, NOT_SPACE, Texts, Words, byte_class, with_text_columns
+from tasteloom.llm.texts import ALPHANUMERIC, NOT_SPACE, Texts, Words, byte_class, text_struct
 from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.session import scratch_table
 
@@ -40,8 +40,8 @@ class QualityRules:
     min_band_docs: int = 50
 
 
-def with_text_counts(docs: DataFrame) -> DataFrame:
-    """Add counts over each whole text, all 0 for a null or empty one. Words are parted by ASCII white space.
+def text_counts() -> Column:
+    """A struct of counts over each whole `text`, all 0 for a null or empty one. Words are parted by ASCII white space.
 
     They are `n_words`, the `word_chars` in them, `n_symbols` (of `#*$%&|<>`), `n_dup_lines` (lines with a word that
     equal an earlier line), `n_repeat_words` (words inside a run of five that occurs twice in the text) and `n_terms`
@@ -62,7 +62,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         ]
 
     schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_terms long"
-    return with_text_columns(docs, {"text": F.col("text")}, count, schema)
+    return text_struct({"text": F.col("text")}, count, schema)
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -82,15 +82,15 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     texts = docs.select("doc_id", "text", F.xxhash64("lang").alias("language"), _row_key().alias("row_key"))
     half = F.pmod(F.hash("text"), F.lit(2))
     models = train_models(texts, F.xxhash64("language", half), rules.order)
-    counted = with_text_counts(with_log_likelihood(texts, F.xxhash64("language", 1 - half), models))
+    scored = with_log_likelihood(texts, F.xxhash64("language", 1 - half), models)
+    counted = scratch_table(scored.withColumns({"counts": text_counts(), "text_key": F.xxhash64("text")}).drop("text"))
     n_terms = F.greatest("n_terms", F.lit(1))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measures = {
         "base_failed": (F.col("n_words") < rules.min_words) | repetitive,
         "log_perplexity": -F.col("log_likelihood") / n_terms,
-        "text_key": F.xxhash64("text"),
     }
-    measured = scratch_table(counted.withColumns(measures).drop("text"))
+    measured = counted.select("*", "counts.*").withColumns(measures)
 
     bands = scratch_table(_bands(measured, rules))
     reach = F.col("reach") + rules.short_text_slack / F.sqrt(n_terms)

@@ -17,6 +17,9 @@ from tasteloom.llm.arrays import GOLDEN, bounds_of, mix, spread, weighted_slices
 # Kernels need some tens of bytes of memory for each byte of text, so they get the texts in slices of this size.
 SLICE_BYTES = 1 << 20
 
+# Turns a slice of input columns into an array for each output field.
+Kernel = Callable[[pa.RecordBatch], Sequence]
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -145,28 +148,29 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[rows]
 
 
-def with_text_columns(
-    rows: DataFrame,
-    inputs: Mapping[str, Column],
-    kernel: Callable[[pa.RecordBatch], Sequence],
-    schema: str,
-) -> DataFrame:
-    """Add the columns in `schema`, replacing any of the same names, without moving other columns through Python.
+def text_struct(inputs: Mapping[str, Column], kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES) -> Column:
+    """A struct with the fields in `schema`, computed by `kernel` from `inputs`, one of which is called `text`.
 
-    `kernel` gets slices of `inputs`, one of which is called `text`, and returns an array for each new column.
+    Only the inputs move through Python. Several such columns in one projection share one Python worker.
     """
     struct, names = StructType.fromDDL(schema), list(inputs)
     arrow_schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
     def apply(*columns: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch(list(columns), names)])
+        slices = text_slices([pa.record_batch(list(columns), names)], slice_bytes)
         parts = [pa.record_batch(list(kernel(part)), arrow_schema).to_struct_array() for part in slices]
         return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
 
+    return apply(*inputs.values())
+
+
+def with_text_columns(rows: DataFrame, inputs: Mapping[str, Column], kernel: Kernel, schema: str) -> DataFrame:
+    """Add the fields of a `text_struct` as columns, replacing any of the same names."""
+    names = StructType.fromDDL(schema).names
+    kept = [rows[quoted(name)] for name in rows.columns if name.lower() not in names]
     # Behind a generator the kernel runs once, even if a later filter uses one of its columns.
-    kept = [rows[quoted(name)] for name in rows.columns if name.lower() not in struct.names]
-    return rows.select(*kept, F.inline(F.array(apply(*inputs.values()))))
+    return rows.select(*kept, F.inline(F.array(text_struct(inputs, kernel, schema))))
 
 
 def quoted(name: str) -> str:

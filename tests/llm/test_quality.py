@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.llm import queries
 from tasteloom.llm.kneser_ney import train_models, with_log_likelihood
-from tasteloom.llm.quality import assess_quality, drop_low_quality, with_text_counts
+from tasteloom.llm.quality import assess_quality, drop_low_quality, text_counts
 from tasteloom.session import session_settings
 from tests.llm.support import FINNISH, ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -56,8 +56,8 @@ def by_the_recursion(training, text, order):
 
 def test_counts_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", "a b\n\n \n \na b\na b\r\n<#>", "1 2 3 4 5 x 1 2 3 4 5", "a b c d"]
-    rows = with_text_counts(with_clashes(documents(spark, [*texts, *texts, prose(0, 250_000)]))).collect()
-    assert [[row[name] for name in COUNTS] for row in rows] == [plain_counts(row.text) for row in rows]
+    rows = documents(spark, [*texts, *texts, prose(0, 250_000)]).withColumn("counts", text_counts()).collect()
+    assert [[row.counts[name] for name in COUNTS] for row in rows] == [plain_counts(row.text) for row in rows]
 
 
 def test_likelihoods_equal_the_recursion_whether_broadcast_or_joined(spark):
@@ -66,6 +66,9 @@ def test_likelihoods_equal_the_recursion_whether_broadcast_or_joined(spark):
     models = train_models(documents(spark, rows), F.col("doc_id"), 4)
     assert all(row.hashes == sorted(row.hashes) for row in models.arrays.collect())
 
+    both = with_log_likelihood(documents(spark, rows), F.col("doc_id"), models).withColumn("counts", text_counts())
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
     probes = [(model, text) for model in training for text in (prose(3, 4).title(), "kä zq", "", None)]
     expected = {probe: by_the_recursion(training[probe[0]], probe[1], 4) if probe[1] else None for probe in probes}
     for threshold in ("1m", "-1"):
