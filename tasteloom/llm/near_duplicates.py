@@ -16,7 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.llm.arrays import bounds_of, opens_run, owners, piece_sums
@@ -33,7 +33,7 @@ _SKETCHED_SCHEMA = "doc_id long, size long, largest_partner long, shingles binar
 _DOCUMENT_WEIGHT = 1000
 
 # One in so many documents of a crowd also visits another of its tiles.
-_VISITOR_STEP = 16
+_VISITOR_STEP = 32
 
 
 def near_duplicate_components(
@@ -59,14 +59,15 @@ def near_duplicate_components(
         sketched = store(blocks.map_with_frequencies(study, sketch, _SKETCHED_SCHEMA))
         postings = store(_viable_postings(sketched))
         followers = store(postings.groupBy("doc_id", "size").agg(F.min("leader").alias("leader")))
-        stars = connected_components(_link_tiles(_crowd_tiles(followers, tile_weight), sketched, threshold))
+        crowd_links = _link_tiles(_crowd_tiles(followers, tile_weight, store), sketched, threshold)
+        merges = [_counted(connected_components(crowd_links))]
 
-        open_postings = store(_open_postings(postings, stars))
-        if not open_postings.isEmpty():
-            tiles = _open_tiles(open_postings, followers, tile_weight, store)
-            stars = connected_components(stars.union(_link_tiles(tiles, sketched, threshold)))
-        sizes = sketched.select("doc_id", F.col("size").alias("n_shingles"))
-        return scratch_table(_with_component(sizes, stars))
+        members = _families(_with_component(followers, merges), tile_weight, store)
+        open_keys = store(_open_keys(postings, members))
+        if not open_keys.isEmpty():
+            last_links = _link_tiles(_open_tiles(postings, _counted(open_keys), members), sketched, threshold)
+            merges.append(_counted(connected_components(last_links)))
+        return scratch_table(_with_component(sketched.select("doc_id", F.col("size").alias("n_shingles")), merges))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -76,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_word
     """
     components = near_duplicate_components(docs, similarity, shingle_words)
     copies = components.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(broadcast_if_small(copies, copies.count(), 32), "doc_id", "left_anti")
+    kept = docs.join(_counted(copies), "doc_id", "left_anti")
     columns = [quoted(name) for name in docs.columns]
     repeated = scratch_table(docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").drop("count"))
     if repeated.isEmpty():
@@ -131,47 +132,57 @@ def _viable_postings(sketched: DataFrame) -> DataFrame:
     return viable.select("key", "doc_id", "size", "leader")
 
 
-def _crowd_tiles(followers: DataFrame, tile_weight: int) -> DataFrame:
-    """Rows of `tile, doc_id, component_id`. A crowd's tiles form a tree, tied by visitors, with the leader at its root."""
-    crowds = followers.groupBy("leader").agg(_part_count(tile_weight).alias("n_parts"))
+def _crowd_tiles(followers: DataFrame, tile_weight: int, store: Store) -> DataFrame:
+    """Rows of `tile, doc_id, component_id`. Visitors tie a crowd's tiles into a tree, with the leader at its root."""
+    crowds = store(followers.groupBy("leader").agg(_part_count(tile_weight).alias("n_parts")))
     part = F.pmod(F.xxhash64("doc_id"), F.col("n_parts"))
-    visited = F.when(F.pmod(F.hash("doc_id"), F.lit(_VISITOR_STEP)) == 0, F.shiftright(part, 2)).otherwise(part)
+    visited = F.when(F.pmod(F.hash("doc_id"), F.lit(_VISITOR_STEP)) == 0, F.shiftright(part, 4)).otherwise(part)
     seats = F.array_distinct(F.array(F.xxhash64("leader", part), F.xxhash64("leader", visited)))
-    seated = lookup(followers, crowds, "leader").select(F.explode(seats).alias("tile"), "doc_id")
+    seated = lookup(followers, _counted(crowds), "leader").select(F.explode(seats).alias("tile"), "doc_id")
     leaders = crowds.select(F.xxhash64("leader", F.lit(0).cast("long")), "leader")
-    return seated.union(leaders).distinct().withColumn("component_id", F.col("doc_id"))
+    return seated.union(leaders).withColumn("component_id", F.col("doc_id"))
 
 
-def _open_postings(postings: DataFrame, stars: DataFrame) -> DataFrame:
-    """Rows of `key, doc_id, component_id` for the keys that more than one component shares."""
-    labelled = _with_component(postings.select("key", "doc_id"), stars)
-    spans = labelled.groupBy("key").agg((F.min("component_id") != F.max("component_id")).alias("is_open"))
-    return lookup(labelled, spans.where("is_open").select("key"), "key", "left_semi")
+def _families(followers: DataFrame, tile_weight: int, store: Store) -> DataFrame:
+    """Add each document's `family`, and the `n_parts` into which that is cut to fit tiles.
+
+    A heavy component is a family of its own, marked `is_component`. The others go by their crowds.
+    """
+    weighed = followers.groupBy("component_id").agg((_part_count(tile_weight // 8 + 1) > 1).alias("is_component"))
+    marked = lookup(followers, _counted(store(weighed)), "component_id")
+    name = F.when(F.col("is_component"), F.col("component_id")).otherwise(F.col("leader"))
+    members = marked.withColumn("family", F.xxhash64("is_component", name))
+    families = store(members.groupBy("family").agg(_part_count(tile_weight).alias("n_parts")))
+    return _counted(store(lookup(members, _counted(families), "family").drop("size", "leader")))
+
+
+def _open_keys(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """A row of `key, other, n_other_parts` for each family under each key that more than one component shares."""
+    labelled = lookup(postings.select("key", "doc_id"), members, "doc_id")
+    spans = F.min("component_id").alias("low"), F.max("component_id").alias("high")
+    under_key = Window.partitionBy("key")
+    return (
+        labelled.groupBy("key", F.col("family").alias("other"), F.col("n_parts").alias("n_other_parts"))
+        .agg(*spans)
+        .withColumn("is_open", F.min("low").over(under_key) != F.max("high").over(under_key))
+        .where("is_open")
+        .select("key", "other", "n_other_parts")
+    )
 
 
-def _open_tiles(open_postings: DataFrame, followers: DataFrame, tile_weight: int, store: Store) -> DataFrame:
+def _open_tiles(postings: DataFrame, open_keys: DataFrame, members: DataFrame) -> DataFrame:
     """Rows of `tile, doc_id, component_id` in which all documents of different components with a common key meet.
 
-    The documents are sorted into *families*: a heavy component is one, and the others go by their crowds. Families are
-    cut into parts, and a tile is a part of each of two families with a common key. A component never meets itself.
+    A tile is a part of each of two families. A document goes only to the families with which it shares an open key
+    itself, and a component never meets itself.
     """
-    members = open_postings.select("doc_id", "component_id").distinct().join(followers, "doc_id")
-    heavy = members.groupBy("component_id").agg((_part_count(tile_weight // 8 + 1) > 1).alias("is_component"))
-    family = F.xxhash64("is_component", F.when(F.col("is_component"), F.col("component_id")).otherwise(F.col("leader")))
-    members = store(lookup(members, heavy, "component_id").withColumn("family", family))
-    families = members.groupBy("family", "is_component").agg(_part_count(tile_weight).alias("n_parts"))
-    members = store(lookup(members.drop("is_component"), families, "family"))
-
-    own_family = members.select("doc_id", "family", "is_component", "n_parts")
-    by_key = store(lookup(open_postings.select("key", "doc_id"), own_family, "doc_id").drop("doc_id").distinct())
-    others = by_key.select("key", F.col("family").alias("other"), F.col("n_parts").alias("n_other_parts"))
-    meetings = lookup(by_key, others, "key", "inner").where("family != other OR NOT is_component")
-    meetings = meetings.select("family", "other", "n_other_parts").distinct()
-
+    met = F.when(F.col("other").isNotNull(), F.struct("other", "n_other_parts"))
+    meetings = lookup(postings, open_keys, "key").groupBy("doc_id").agg(F.collect_set(met).alias("met"))
     own_side = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("n_parts")))
     other_side = F.xxhash64("other", "other_part")
     return (
-        lookup(members, meetings, "family", "inner")
+        lookup(meetings.select("doc_id", F.inline("met")), members, "doc_id")
+        .where("family != other OR NOT is_component")
         .withColumn("other_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_other_parts") - 1)))
         .withColumn("tile", F.xxhash64(F.least(own_side, other_side), F.greatest(own_side, other_side)))
         .select("tile", "doc_id", "component_id")
@@ -199,6 +210,14 @@ def _part_count(tile_weight: int) -> Column:
     return F.ceil(F.sum(F.col("size") + _DOCUMENT_WEIGHT) / tile_weight)
 
 
-def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    parents = broadcast_if_small(stars.withColumnRenamed("node", "doc_id"), stars.count(), 64)
-    return lookup(rows, parents, "doc_id").withColumn("component_id", F.coalesce("parent", "doc_id")).drop("parent")
+def _with_component(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Add the `component_id` that each document ends in after all `merges` of a `node` into a `parent`."""
+    rows = rows.withColumn("node", F.col("doc_id"))
+    for stars in merges:
+        rows = lookup(rows, stars, "node").withColumn("node", F.coalesce("parent", "node")).drop("parent")
+    return rows.withColumnRenamed("node", "component_id")
+
+
+def _counted(table: DataFrame) -> DataFrame:
+    """A stored table of a few integer columns, marked for broadcast if it proves small."""
+    return broadcast_if_small(table, table.count(), 96)
