@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.llm.arrays import bounds_of, opens_run
-from tasteloom.llm.texts import Texts
+from tasteloom.llm.texts import Texts, release_memory
 from tasteloom.session import task_count
 
 BLOCK_BYTES = 4 << 20
@@ -39,6 +39,7 @@ class Block:
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
         """Of rows that repeat an id, the one with the greatest text stands for the document."""
+        release_memory()
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "descending")])
         rows = rows.filter(opens_run(rows["doc_id"].to_numpy()))
         return cls(rows["doc_id"].to_numpy(), Texts.of(rows["text"]))
@@ -128,6 +129,7 @@ def _pack_counts(block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
 
 
 def _add_counts(rows: pa.Table) -> pa.Table:
+    release_memory()
     counts = Texts.of(rows["counts"])
     _, places = np.unique(unpack(rows["residues"], np.uint32), return_inverse=True)
     totals = np.minimum(np.bincount(places, counts.data.view(np.uint16)), MAX_FREQUENCY).astype(np.uint16)

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasteloom.functions.arrow import chunks
 from tasteloom.llm.arrays import bounds_of, opens_run, owners, piece_sums
 from tasteloom.llm.blocks import BLOCK_BYTES, Block, Blocks, pack
 from tasteloom.llm.parity_sketch import Threshold, connect, pigeonhole_keys
-from tasteloom.llm.texts import NOT_SPACE, Words, quoted
+from tasteloom.llm.texts import NOT_SPACE, Words, quoted, release_memory
 from tasteloom.primitives.components import connected_components
 from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.session import Store, scratch_table, task_count, workspace
@@ -193,7 +194,9 @@ def _link_tiles(tiles: DataFrame, sketched: DataFrame, threshold: Threshold) ->
     """Rows of `node, parent`: the components that turn out to be connected within a tile."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        release_memory()
+        parts = (batch[rows].to_pydict() for batch in batches for rows in chunks(len(batch), 256))
+        rows = (row for part in parts for row in zip(*part.values()))
         links = set()
         for _, members in groupby(rows, itemgetter(0)):
             _, labels, sizes, packed = zip(*members)

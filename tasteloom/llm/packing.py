@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.llm.arrays import bounds_of
 from tasteloom.llm.blocks import block_count, pack
-from tasteloom.llm.texts import Texts
+from tasteloom.llm.texts import Texts, release_memory
 from tasteloom.llm.tokens import Vocabulary, encode, read_vocabulary
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -50,6 +50,7 @@ def pack_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(tokenizer_path)))
 
     def pack_block(rows: pa.Table) -> pa.Table:
+        release_memory()
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, bounds = encode(Vocabulary(*vocabulary.value), Texts.of(rows["text"]))
         doc_tokens = np.diff(bounds) + 1

@@ -141,9 +141,16 @@ def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def release_memory() -> None:
+    """Hand back what earlier work has freed. Workers are reused, and Arrow and NumPy would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that their `text` column holds at most `limit` bytes, or a single text."""
     for batch in batches:
+        release_memory()
         for rows in weighted_slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
 
