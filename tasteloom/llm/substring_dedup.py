@@ -26,7 +26,7 @@ from tasteloom.llm.arrays import GOLDEN, bounds_of, merge_spans, opens_run, piec
 from tasteloom.llm.blocks import BLOCK_BYTES, MAX_FREQUENCY, Block, Blocks, pack, unpack
 from tasteloom.llm.string_runs import as_strings, common_prefixes, front_code, front_decode, merge_runs
 from tasteloom.llm.texts import Texts
-from tasteloom.session import scratch_table, task_count, workspace
+from tasteloom.session import scratch_table, session_settings, task_count, workspace
 
 _SPAN_SCHEMA = "doc_id long, start int, end int"
 _CODED_SCHEMA = "tails binary, entries binary"
@@ -83,7 +83,8 @@ def remove_repeated_passages(
     if not 16 <= min_length <= 254:
         raise ValueError("min_length must be from 16 to 254.")
     spark, shape, blocks = docs.sparkSession, _Shape(min_length), Blocks.deal(docs, block_bytes)
-    with workspace(spark) as store:
+    # The runs are as large as the repeated text several times over, and worth a stronger codec.
+    with workspace(spark) as store, session_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
         sort_block = partial(_sort_block, shape, min(hot_anchor, MAX_FREQUENCY))
         runs = store(blocks.map_with_frequencies(partial(_find_anchors, shape), sort_block, _RUN_SCHEMA))
         splitters = spark.sparkContext.broadcast(_choose_splitters(runs, shape))
@@ -92,8 +93,9 @@ def remove_repeated_passages(
             for batch in batches:
                 yield from (_cut_run(shape, splitters.value, batch[row : row + 1]) for row in range(len(batch)))
 
-        pieces = runs.select("tails", "entries").mapInArrow(cut_runs, f"range long, {_CODED_SCHEMA}")
-        merged = pieces.groupBy("range").applyInArrow(lambda rows: _merge_range(shape, rows), _SPAN_SCHEMA)
+        pieces = runs.select("tails", "entries").mapInArrow(cut_runs, f"range int, {_CODED_SCHEMA}")
+        by_range = pieces.repartitionById(len(splitters.value) + 1, "range").groupBy("range")
+        merged = by_range.applyInArrow(lambda rows: _merge_range(shape, rows), _SPAN_SCHEMA)
         spans = scratch_table(merged.union(runs.select(F.inline("spans"))))
     return blocks.map_with_rows(spans, _cut_out, _RESULT_SCHEMA)
 
@@ -189,7 +191,7 @@ def _cut_run(shape: _Shape, splitters: np.ndarray, run: pa.RecordBatch) -> pa.Re
     entries = unpack(run["entries"], shape.entry).copy()
     keys = front_decode(unpack(run["tails"], np.uint8), entries["shared"], shape.width)
     sizes = np.diff(np.searchsorted(as_strings(keys), splitters), prepend=0, append=len(keys))
-    ranges = np.flatnonzero(sizes)
+    ranges = np.flatnonzero(sizes).astype(np.int32)
     bounds = bounds_of(sizes[ranges])
     entries["shared"][bounds[:-1]] = 0
     tails = pack(front_code(keys, entries["shared"]), bounds_of(shape.width - entries["shared"])[bounds])
