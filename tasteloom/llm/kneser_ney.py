@@ -16,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.llm.arrays import mix, owners, piece_sums, values_at
+from tasteloom.llm.arrays import bounds_of, mix, piece_sums, values_at
+from tasteloom.llm.blocks import block_count, pack, unpack
 from tasteloom.llm.texts import Texts, distinct_values, last_bytes, text_slices, text_struct, unused_name
 from tasteloom.primitives.joins import fits_broadcast, lookup
-from tasteloom.session import scratch_table, workspace
+from tasteloom.session import scratch_table, task_count, workspace
 
 _UNIFORM = -log(256)
 _ENTRY_BYTES = 12
+_ANSWER_SCHEMA = "block long, range long, weights binary"
 
 # A slice is shared by several models, and each prices its distinct n-grams once per slice.
 _SLICE_BYTES = 4 << 20
@@ -30,6 +32,9 @@ _SLICE_BYTES = 4 << 20
 # A task hands on its partial counts when it holds this many.
 _MAX_PENDING = 1_000_000
 
+# One copy of a range of the arrays answers as many hashes as so many blocks of texts ask for.
+_BLOCKS_PER_COPY = 4
+
 
 @dataclass(frozen=True)
 class NgramModels:
@@ -60,33 +65,46 @@ def train_models(docs: DataFrame, model: Column, order: int) -> NgramModels:
         return NgramModels(scratch_table(arrays), hashed.count(), order)
 
 
-def with_log_likelihood(docs: DataFrame, model: Column, models: NgramModels) -> DataFrame:
+def with_log_likelihood(
+    docs: DataFrame, model: Column, models: NgramModels, block_bytes: int = _SLICE_BYTES
+) -> DataFrame:
     """Add the natural `log_likelihood` of each whole text under the model that it names.
 
     It is null for a null or empty text, and that of random bytes under a model that was never trained. Arrays of a
-    counted, small size are broadcast. Otherwise the texts' n-grams are joined with them, with the same result.
+    counted, small size are broadcast. Otherwise each `block_bytes` of texts fetch the entries that they need, with
+    the same result.
     """
     if not fits_broadcast(models.arrays, models.n_entries, _ENTRY_BYTES):
-        return _score_by_join(docs, model, models)
-    pieces, order = models.arrays.orderBy(F.col("hashes")[0]).toArrow(), models.order
-    arrays = docs.sparkSession.sparkContext.broadcast([pc.list_flatten(column).to_numpy() for column in pieces.columns])
+        return _score_by_exchange(docs, model, models, block_bytes)
+    arrays, order = docs.sparkSession.sparkContext.broadcast(_joined(models.arrays.toArrow())), models.order
 
     def score(batch: pa.RecordBatch) -> list:
-        log_likelihood = np.full(len(batch), np.nan)
-        for name, rows, texts in _by_model(batch):
-            grams, places = distinct_values(texts.byte_grams(order))
-            logs = np.full(len(grams), _UNIFORM)
-            for hashes in _entry_hashes(name, grams, order):
-                distinct, place = distinct_values(hashes)
-                logs += values_at(*arrays.value, distinct, 0)[place]
-            log_likelihood[rows] = piece_sums(logs[places], texts.bounds, float)
-        return [pa.array(log_likelihood, from_pandas=True)]
-
-    scored = text_struct({"text": F.col("text"), "model": model}, score, "log_likelihood double", _SLICE_BYTES)
+        return [_log_likelihoods(batch, order, *arrays.value)]
+
+    scored = text_struct({"text": F.col("text"), "model": model}, score, "log_likelihood double", block_bytes)
     return docs.withColumn("log_likelihood", scored["log_likelihood"])
 
 
-def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, Texts]]:
+def _log_likelihoods(batch: pa.RecordBatch | pa.Table, order: int, known: np.ndarray, weights: np.ndarray) -> pa.Array:
+    """Score rows of `model, text` by the sorted `known` hashes and their weights."""
+    log_likelihood = np.full(len(batch), np.nan)
+    for name, rows, texts in _by_model(batch):
+        grams, places = distinct_values(texts.byte_grams(order))
+        logs = np.full(len(grams), _UNIFORM)
+        for hashes in _entry_hashes(name, grams, order):
+            distinct, place = distinct_values(hashes)
+            logs += values_at(known, weights, distinct, 0)[place]
+        log_likelihood[rows] = piece_sums(logs[places], texts.bounds, float)
+    return pa.array(log_likelihood, from_pandas=True)
+
+
+def _joined(pieces: pa.Table) -> list[np.ndarray]:
+    """The hashes and the weights of some pieces of the arrays, in order."""
+    in_order = pieces.take(pc.sort_indices(pc.list_element(pieces["hashes"], 0)))
+    return [pc.list_flatten(in_order[name]).to_numpy() for name in ("hashes", "weights")]
+
+
+def _by_model(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, Texts]]:
     """Each model, as an array of one, with the numbers and texts of its rows that are not empty."""
     names, filled = batch["model"].to_numpy(), Texts.of(batch["text"]).lengths > 0
     for name in np.unique(names[filled]).reshape(-1, 1):
@@ -178,23 +196,52 @@ def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(lists, ["hashes", "weights"])
 
 
-def _score_by_join(docs: DataFrame, model: Column, models: NgramModels) -> DataFrame:
-    """Send the entries that each distinct text needs to the arrays, and their weighted sum back to its rows."""
+def _score_by_exchange(docs: DataFrame, model: Column, models: NgramModels, block_bytes: int) -> DataFrame:
+    """Deal the distinct texts into blocks, and score each block by its own excerpt of the arrays.
+
+    The arrays are cut into ranges of hashes. A block asks each range, in one packed row, for the entries that it needs,
+    so an n-gram travels once per block however common it is. Ranges are copied as often as keeps their askers few.
+    """
     order, keys = models.order, [unused_name(docs, "text_key"), unused_name(docs, "text_check")]
+    n_tasks = task_count(docs.sparkSession)
+    n_blocks = max(n_tasks, block_count(docs, block_bytes))
+    n_ranges = models.n_entries * _ENTRY_BYTES // block_bytes + 1
+    n_copies = -(-n_blocks // (_BLOCKS_PER_COPY * n_ranges))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        needed = _needed_hashes(texts, order)
+        ranges, sizes = np.unique(((needed >> 32) + 2**31) * n_ranges >> 32, return_counts=True)
+        block = pa.repeat(texts["block"][0], len(ranges))
+        return pa.table({"block": block, "range": ranges, "needed": pack(needed, bounds_of(sizes))})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        excerpt = _needed_hashes(texts, order), unpack(answers.sort_by("range")["weights"], np.float32)
+        return texts.select(keys).append_column("log_likelihood", _log_likelihoods(texts, order, *excerpt))
 
-    def needed_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            for name, rows, texts in _by_model(batch):
-                grams, places = distinct_values(texts.byte_grams(order))
-                uses, counts = np.unique(owners(texts.lengths) * len(grams) + places, return_counts=True)
-                text, gram = np.divmod(uses, len(grams))
-                counted = batch.select(keys).take(rows[text]).append_column("n", counts)
-                yield from (counted.append_column("hash", hashes[gram]) for hashes in _entry_hashes(name, grams, order))
+    ends = (F.shiftright((F.shiftright(F.element_at("hashes", end), 32) + 2**31) * n_ranges, 32) for end in (1, -1))
+    ranges = models.arrays.withColumn("range", F.explode(F.sequence(*ends)))
+    copies = ranges.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1))))
 
     keyed = docs.withColumns(dict(zip(keys, [F.xxhash64(model, "text"), F.crc32("text")])))
-    distinct = keyed.select(*keys, model.alias("model"), "text").distinct()
-    needed = distinct.mapInArrow(needed_entries, f"{keys[0]} long, {keys[1]} long, n long, hash long")
-    entries = models.arrays.select(F.inline(F.arrays_zip("hashes", "weights"))).toDF("hash", "weight")
-    log_likelihood = F.sum(F.col("n") * (F.zeroifnull("weight").cast("double") + _UNIFORM / (2 * order)))
-    scores = lookup(needed, entries, "hash").groupBy(*keys).agg(log_likelihood.alias("log_likelihood"))
-    return keyed.drop("log_likelihood").join(scratch_table(scores), keys, "left").drop(*keys)
+    distinct = keyed.where(F.col("text") != "").select(*keys, model.alias("model"), "text").distinct()
+    dealt = distinct.withColumn("block", F.pmod(keys[0], F.lit(n_blocks)))
+    blocks = dealt.repartition(n_tasks, "block").groupBy("block")
+    questions = blocks.applyInArrow(ask, "block long, range long, needed binary")
+    by_copy = questions.withColumn("copy", F.col("block") % n_copies).groupBy("range", "copy")
+    answers = by_copy.cogroup(copies.groupBy("range", "copy")).applyInArrow(_answer, _ANSWER_SCHEMA)
+    schema = f"{keys[0]} long, {keys[1]} long, log_likelihood double"
+    scores = scratch_table(blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema))
+    return keyed.drop("log_likelihood").join(scores, keys, "left").drop(*keys)
+
+
+def _needed_hashes(rows: pa.Table, order: int) -> np.ndarray:
+    """The sorted, distinct hashes of all entries that may count towards rows of `model, text`."""
+    by_model = ((name, distinct_values(texts.byte_grams(order))[0]) for name, _, texts in _by_model(rows))
+    hashes = (distinct_values(own)[0] for name, grams in by_model for own in _entry_hashes(name, grams, order))
+    return np.unique(np.concatenate([np.empty(0, np.int64), *hashes]))
+
+
+def _answer(questions: pa.Table, pieces: pa.Table) -> pa.Table:
+    needed = Texts.of(questions["needed"])
+    weights = values_at(*_joined(pieces), needed.data.view(np.int64), 0).astype(np.float32)
+    return questions.select(["block", "range"]).append_column("weights", pack(weights, needed.bounds // 8))

@@ -1,6 +1,7 @@
 """Each corpus operator applied, with its production settings, to the whole tables in a folder."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,36 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def _word_runs_sql(table: str, key: str, word: str, width: int) -> str:
+    """DuckDB SQL for the `place` of each word of each text, and the `run` of up to `width` words that it starts."""
+    words = f"regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{word}')"
+    return f"""
+        SELECT {key}, place, list(word) OVER ahead AS run
+        FROM (
+            SELECT {key}, unnest(words) AS word, unnest(range(len(words))) AS place
+            FROM (SELECT DISTINCT {key}, {words} AS words FROM {table})
+        )
+        WINDOW ahead AS (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING)
+    """
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE runs AS ({_word_runs_sql("documents", "doc_id", r"[^\x20\x09-\x0D]+", 5)}),
+    sets AS (SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle FROM runs WHERE len(run) = 5 OR place = 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM sets),
+    links AS (
+        SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+    ),
+    reached AS (
+        SELECT doc_id, doc_id AS one FROM documents WHERE doc_id IS NOT NULL
+        UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+    )
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, min(one) AS component_id
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY ALL
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more."""
     return near_duplicate_components(corpus_table(spark, folder))
@@ -80,6 +111,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH runs AS ({_word_runs_sql("documents", "doc_id", _TERM, 13)}),
+    windows AS (
+        SELECT item_id, run AS phrase FROM ({_word_runs_sql("benchmark", "item_id", _TERM, 13)})
+        WHERE len(run) = 13 OR place = 0
+    ),
+    phrases AS (
+        SELECT doc_id, place, run[1:width] AS phrase FROM runs, (SELECT DISTINCT len(phrase) AS width FROM windows)
+    ),
+    hit_words AS (
+        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + len(phrase))) AS hit
+        FROM phrases JOIN windows USING (phrase)
+    ),
+    hits AS (
+        SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+            string_agg(DISTINCT item, ',' ORDER BY item) AS items
+        FROM hit_words GROUP BY doc_id
+    ),
+    lengths AS (SELECT doc_id, count(*) AS n_words FROM runs GROUP BY doc_id)
+    SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+        sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * n_hit >= n_words, false) AS contaminated
+    FROM documents LEFT JOIN lengths USING (doc_id) LEFT JOIN hits USING (doc_id)
+"""
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Report for every document how much of it, and which items, 13-word windows of the benchmark cover."""
     report = measure_contamination(corpus_table(spark, folder), corpus_table(spark, folder, "benchmark"))
