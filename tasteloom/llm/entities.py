@@ -18,21 +18,40 @@ MALE_NAMES = """
     Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей Γιώργος Δημήτρης Νίκος
 """.split()
 
-# Forms of address, after which a capitalised word is a family name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sra".split()
+# Forms of address, after which capitalised words are a name.
+FEMALE_TITLES = "Frau Madame Miss Mme Mrs Ms Señora Sra г-жа госпожа κυρία".split()
+MALE_TITLES = "Herr Herrn Monsieur Mr Señor г-н господин κύριος".split()
+NEUTRAL_TITLES = "Dr Prof".split()
+
+# Phrases with which people give their own name, and the small words that may lead a family name.
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут"]
+PARTICLES = "al bin da de del den der di dos du el la le van von zu".split()
+
+# Words that label a phone number.
+PHONE_LABELS = "fax mobile phone tel tél telefon teléfono".split()
 
 # Words that label a credential, and the prefixes that well-known kinds of access key start with.
 SECRET_LABELS = "password passwd pwd secret token api[_-]?key access[_-]?key".split()
 KEY_PREFIXES = "gh[pousr]_ sk_live_ sk_test_ sk- xox[bap]- AIza".split()
 
-_CAPITALISED = "[A-ZÀ-ÖØ-ÞΆ-ΩА-ЯЁ][a-zß-öø-ÿά-ώа-яё]+"
-_FAMILY_NAME = f"(?:Mc|Mac|O')?{_CAPITALISED}(?:-{_CAPITALISED})?"
+# The Unicode blocks of the Latin, Greek and Cyrillic alphabets.
+_ALPHABETS = "".join(map(chr, [*range(0x250), *range(0x370, 0x500), *range(0x1E00, 0x1F00)]))
+_UPPER, _LOWER = (f"[{''.join(filter(in_case, _ALPHABETS))}]" for in_case in (str.isupper, str.islower))
+
+_TITLE = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
+_DEGREES = rf"(?:(?:{'|'.join(NEUTRAL_TITLES)})\.? ){{1,3}}"
 _GIVEN_NAME = "|".join(FEMALE_NAMES + MALE_NAMES)
+_NAME = rf"(?!(?:{_TITLE})\b)(?:Mc|Mac|O')?{_UPPER}{_LOWER}+(?:-{_UPPER}{_LOWER}+)?\b"
+_NAME_IN_CAPITALS = rf"{_UPPER}+(?:['-]{_UPPER}{{2,}})?\b"
+_INITIALS_AND_PARTICLES = rf"(?:{_UPPER}\. ){{0,2}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
 class Mention(NamedTuple):
-    """A span of code points that names an entity. All ways of writing one entity have the same `kind` and `value`."""
+    """A span of code points that names an entity. All ways of writing one entity have the same `value`.
+
+    They also have the same `kind`, except that a `given_name` is a `female_name` or `male_name` where its gender shows.
+    """
 
     start: int
     end: int
@@ -66,6 +85,10 @@ def _compact(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
 
+def _password(text: str) -> str | None:
+    return text if _compact(text) else None
+
+
 def _card(text: str) -> str | None:
     return None if luhn_remainder(_compact(text)) else _compact(text)
 
@@ -74,8 +97,14 @@ def _iban(text: str) -> str | None:
     return _compact(text) if iban_remainder(_compact(text)) == 1 else None
 
 
-# Where mentions overlap, the earlier detector wins. Country codes and key prefixes lie outside the mention.
+# Where mentions overlap, the earlier detector wins. Dialling and key prefixes lie outside the mention.
 DETECTORS = (
+    Detector(
+        "PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s|\\n)+(?P<secret>[A-Za-z0-9][A-Za-z0-9+/=\s\\]+)-----END",
+        str,
+    ),
+    Detector(r"://[^/@]+@", r"://[^\s:/@]*:(?P<secret>[^\s/@]+)@", _password),
     Detector("@", r"(?<![\w.%+-])(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})", str.lower),
     Detector(
         rf"""(?i)({"|".join(SECRET_LABELS)})["']? ?[=:]""",
@@ -84,6 +113,8 @@ DETECTORS = (
     ),
     Detector("A[KS]IA[A-Z0-9]{16}", r"A[KS]IA(?P<secret>[A-Z0-9]{16})\b", str),
     Detector("|".join(KEY_PREFIXES), rf"\b(?:{'|'.join(KEY_PREFIXES)})(?P<secret>[A-Za-z0-9][\w-]{{19,}})", str),
+    Detector("eyJ", r"(?<![\w-])eyJ(?P<secret>[A-Za-z0-9][\w-]{7,}\.[\w-]{8,}\.[\w-]{8,})", str),
+    Detector("Bearer ", r"\bBearer (?P<secret>[\w.~+/-]{19,}[A-Za-z0-9])", str),
     Detector("[A-Z]{2}[0-9]{2}", r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
     Detector(
         "([0-9][ -]?){13}",
@@ -108,26 +139,44 @@ DETECTORS = (
         r"(?<![\w+])\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})[ .-]?(?P<phone>(?:[0-9][ .-]?){6,11}[0-9])(?!\w)",
         _compact,
     ),
+    Detector(
+        f"(?i)({'|'.join(PHONE_LABELS)})[.: ]+[0-9]",
+        rf"\b(?i:{'|'.join(PHONE_LABELS)})[.: ]{{1,4}}0?(?P<phone>[1-9](?:[ ./-]?[0-9]){{8,11}})(?!\w)",
+        _compact,
+    ),
     Detector(
         _GIVEN_NAME,
         rf"\b(?:(?P<female_name>{'|'.join(FEMALE_NAMES)})|(?P<male_name>{'|'.join(MALE_NAMES)}))\b"
-        rf"(?: (?:[A-Z]\. )?(?!(?:{_GIVEN_NAME})\b)(?P<family_name>{_FAMILY_NAME})\b)?",
+        rf"(?: {_INITIALS_AND_PARTICLES}(?!(?:{_GIVEN_NAME})\b)(?P<family_name>{_NAME}))?",
         str.lower,
     ),
     Detector(
-        rf"({'|'.join(TITLES)})\.? ",
-        rf"\b(?:{'|'.join(TITLES)})\.? (?!(?:{'|'.join(TITLES)})\b)(?P<family_name>{_FAMILY_NAME})\b",
+        rf"({_TITLE})\.? ",
+        rf"\b(?:(?:{'|'.join(FEMALE_TITLES)})\.? (?:{_DEGREES})?(?:(?P<female_name>{_NAME}) )?"
+        rf"|(?:{'|'.join(MALE_TITLES)})\.? (?:{_DEGREES})?(?:(?P<male_name>{_NAME}) )?"
+        rf"|{_DEGREES}(?:(?P<given_name>{_NAME}) )?){_INITIALS_AND_PARTICLES}(?P<family_name>{_NAME})",
+        str.lower,
+    ),
+    Detector(
+        f"(?i){'|'.join(INTRODUCTIONS)}",
+        rf"\b(?i:{'|'.join(INTRODUCTIONS)}) (?P<given_name>{_NAME})"
+        rf"(?: {_INITIALS_AND_PARTICLES}(?P<family_name>{_NAME}))?",
         str.lower,
     ),
 )
 
 
 def find_mentions(text: str, detectors: Iterable[Detector] = DETECTORS) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps. A family name, once known, also counts on its own."""
-    found = [mention for detector in detectors for mention in _matches(text, detector)]
-    if surnames := {text[start:end] for start, end, kind, _ in found if kind == "family_name"}:
-        again = (match for match in re.finditer(rf"\b{_FAMILY_NAME}\b", text) if match[0] in surnames)
-        found += [Mention(*match.span(), "family_name", match[0].lower()) for match in again]
+    """The mentions in a text, in order and without overlaps. A name, once known, also counts alone and in capitals."""
+    found = _without_overlaps(text, (mention for detector in detectors for mention in _matches(text, detector)))
+    if names := {text[start:end]: (kind, value) for start, end, kind, value in found if kind.endswith("_name")}:
+        names |= {written.upper(): entity for written, entity in names.items()}
+        again = (match for match in re.finditer(rf"\b(?:{_NAME}|{_NAME_IN_CAPITALS})", text) if match[0] in names)
+        return _without_overlaps(text, [*found, *(Mention(*match.span(), *names[match[0]]) for match in again)])
+    return found
+
+
+def _without_overlaps(text: str, found: Iterable[Mention]) -> list[Mention]:
     mentions, taken = [], bytearray(len(text))
     for mention in found:
         if taken.find(1, mention.start, mention.end) < 0:

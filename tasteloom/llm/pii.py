@@ -19,6 +19,7 @@ from tasteloom.session import Store, scratch_table, workspace
 _MENTION_SCHEMA = "text_key long, text_check long, start long, end long, kind string, value string, written string"
 _TEXT_KEYS = ["text_key", "text_check"]
 _EDIT_BYTES = 128
+_GENDERED_KINDS = ["female_name", "male_name"]
 
 
 def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str = "replacements") -> DataFrame:
@@ -26,8 +27,9 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str
 
     It finds names, e-mail and IP addresses, phone, card, account and social security numbers, and credentials.
     Each entity gets one surrogate for the whole corpus, however it is written, so references to it stay connected.
-    No two entities of a kind share a surrogate, and none gets a value that the corpus really holds. Spans count UTF-8
-    bytes of the original text.
+    No two entities of a kind share a surrogate, and none gets a value that the corpus really holds. A given name
+    takes the gender that the whole corpus shows for it, and a neutral surrogate if that is none or both. Spans count
+    UTF-8 bytes of the original text.
 
     The secret `key` decides the surrogates. Without one, a digest of all entities found takes its place, which makes
     a run repeatable and is unknown to anyone who lacks the originals.
@@ -37,12 +39,13 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str
     """
     with workspace(docs.sparkSession) as store:
         texts = docs.select(*_text_keys(docs), F.make_valid_utf8("text").alias("text"))
-        mentions = store(texts.mapInArrow(_detect, _MENTION_SCHEMA).distinct())
-        entities = store(mentions.select("kind", "value").distinct())
+        mentions = _with_category(store(texts.mapInArrow(_detect, _MENTION_SCHEMA).distinct()))
+        entities = store(_entities(mentions))
         surrogates = assign_surrogates(entities, key or _digest(entities), store)
         surrogate = F.arrow_udf(_render_all, "string")("written", "kind", "surrogate")
         edits = scratch_table(
-            mentions.join(surrogates, ["kind", "value"])
+            mentions.drop("kind")
+            .join(_with_category(surrogates), ["category", "value"])
             .withColumn("surrogate", surrogate)
             .groupBy(*_TEXT_KEYS)
             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("replacements"))
@@ -86,6 +89,18 @@ def _text_keys(docs: DataFrame) -> list[Column]:
     return [F.xxhash64(docs["text"]).alias("text_key"), F.crc32(docs["text"]).alias("text_check")]
 
 
+def _with_category(rows: DataFrame) -> DataFrame:
+    """Add the `category`: the `kind` without regard to gender."""
+    return rows.withColumn("category", F.when(rows["kind"].isin(_GENDERED_KINDS), "given_name").otherwise(rows["kind"]))
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """One row of `kind, value` for all mentions of a category and value."""
+    female, male = (F.bool_or(F.col("kind") == kind) for kind in _GENDERED_KINDS)
+    kind = F.when(female == male, F.col("category")).when(female, "female_name").otherwise("male_name")
+    return mentions.groupBy("category", "value").agg(kind.alias("kind")).select("kind", "value")
+
+
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].fill_null("")

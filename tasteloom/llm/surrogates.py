@@ -20,10 +20,21 @@ NAME_ENDINGS = {
     "LATIN": {
         "female_name": ("a", "ia", "ina", "elle", "ette"),
         "male_name": ("o", "an", "us", "ert", "old"),
+        "given_name": ("i", "y", "en", "is", "el"),
         "family_name": ("er", "ez", "ley", "mann", "son", "ard"),
     },
-    "CYRILLIC": {"female_name": ("а", "ия", "ина"), "male_name": ("ий", "ан", "ир"), "family_name": ("ов", "ев", "ин")},
-    "GREEK": {"female_name": ("α", "η", "ία"), "male_name": ("ος", "ης", "ας"), "family_name": ("άκης", "ίδης")},
+    "CYRILLIC": {
+        "female_name": ("а", "ия", "ина"),
+        "male_name": ("ий", "ан", "ир"),
+        "given_name": ("аша", "еня"),
+        "family_name": ("ов", "ев", "ин"),
+    },
+    "GREEK": {
+        "female_name": ("α", "η", "ία"),
+        "male_name": ("ος", "ης", "ας"),
+        "given_name": ("ι", "ις"),
+        "family_name": ("άκης", "ίδης"),
+    },
 }
 
 # After so many collisions a format is taken to be crowded, and each such number of attempts adds a character.
@@ -45,8 +56,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The canonical form of an entity's surrogate at some attempt. Check digits are valid."""
     dice, extra = _Dice(key, f"{kind}\n{attempt}\n{value}"), attempt // _ATTEMPTS_PER_LENGTH
     match kind:
-        case "female_name" | "male_name" | "family_name":
-            return _name(dice, kind, value, extra)
+        case "female_name" | "male_name" | "given_name" | "family_name":
+            return "-".join(_name(dice, kind, part, extra) for part in value.split("-"))
         case "email":
             address, _, top_level = value.rpartition(".")
             return f"{_redraw(dice, 'x' * extra + address)}.{top_level}"
@@ -62,13 +73,15 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             return value[0] + _redraw(dice, value[1:] + "0" * extra, hexadecimal=True)
         case "phone" | "ssn":
             return dice.pick("2345678") + _redraw(dice, value[1:] + "0" * extra)
-    return _redraw(dice, value + "0" * extra, hexadecimal=set(value) <= set(string.hexdigits))
+    # A key inside a JSON string keeps its escaped line ends.
+    lines, hexadecimal = (value + "0" * extra).split(r"\n"), set(value) <= set(string.hexdigits)
+    return r"\n".join(_redraw(dice, line, hexadecimal) for line in lines)
 
 
 def render(written: str, kind: str, surrogate: str) -> str:
     """Write a surrogate the way that one mention wrote the entity: with its separators and its capitals."""
     if kind.endswith("_name"):
-        return surrogate.capitalize()
+        return surrogate.upper() if written.isupper() else surrogate.title()
     if kind == "ipv4":
         return surrogate
     supply = filter(str.isalnum, surrogate)
