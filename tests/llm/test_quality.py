@@ -78,6 +78,19 @@ def test_likelihoods_equal_the_recursion_whether_broadcast_or_joined(spark):
         assert {(row.doc_id, row.text): row.log_likelihood for row in scored} == pytest.approx(expected)
 
 
+def test_arrays_cut_into_many_ranges_or_copies_give_the_same_likelihoods(spark):
+    models = train_models(documents(spark, [prose(0, 20)]), F.lit(0).cast("long"), 2)
+    docs = documents(spark, [*ODD_TEXTS, *(prose(seed % 40, 100) for seed in range(60))])
+
+    def likelihoods(block_bytes):
+        scored = with_log_likelihood(docs, F.lit(0).cast("long"), models, block_bytes)
+        return {row.doc_id: row.log_likelihood for row in scored.collect()}
+
+    broadcast = likelihoods(1 << 20)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert likelihoods(256) == pytest.approx(broadcast)
+
+
 def test_each_language_has_an_upper_and_a_lower_band(spark):
     draw = random.Random(0)
     clean = [(seed, prose(seed, 400), "en") for seed in range(60)] + [(70, prose(70, 400), "en")] * 90
