@@ -57,6 +57,12 @@ def test_each_rule_answers_in_its_turn(spark, ratings, sides, side):
     assert_same_rows(found, [(*pair, *answers[side]) for pair, answers in ANSWERS.items()])
 
 
+def test_neighbours_are_not_consulted_for_an_observed_pair(spark, ratings, sides):
+    requests = frame(spark, PAIR_SCHEMA, [(2, 20), (2, 40)])
+    evidence = NeighborPredictor.of(requests, ratings, sides[0]).evidence(requests)
+    assert_same_rows(evidence.select("item_id", "observed_rating", "user_cf"), [(20, 4.0, None), (40, None, 5.0)])
+
+
 def test_prepared_predictor_gives_both_answers_to_every_copy_of_a_request(spark, ratings, sides):
     found = NeighborPredictor.prepared(ratings, *sides).predict_each(frame(spark, PAIR_SCHEMA, [*ANSWERS] * 2))
     assert_same_rows(found, [(*pair, users[0], items[0]) for pair, (users, items) in ANSWERS.items()] * 2)
