@@ -1,12 +1,14 @@
 """Sets of items that many users like together, for outfits and bundles."""
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.operators.ratings import PAIR, current_ratings
 from tasteloom.primitives.joins import lookup
-from tasteloom.session import scratch_table, task_count
+from tasteloom.session import scratch_table
 
 
 def liked_together_rules(ratings: DataFrame, min_users: int = 20, liked_from: float = 4.0) -> DataFrame:
@@ -16,14 +18,13 @@ def liked_together_rules(ratings: DataFrame, min_users: int = 20, liked_from: fl
     like the given items, and `lift` compares that with the item's share of all users who like anything.
     """
     likes = scratch_table(current_ratings(ratings).where(F.col("rating") >= liked_from).select(PAIR))
-    fans = likes.groupBy("item_id").agg(F.count("*").alias("n_fans")).where(F.col("n_fans") >= min_users)
+    counts = likes.groupBy("item_id").agg(F.count("*").alias("n_fans"))
+    fans = scratch_table(counts.where(F.col("n_fans") >= min_users))
     # An item with fewer fans is in no frequent set, so a user's basket holds only the others.
-    frequent = lookup(likes, fans, "item_id", "left_semi")
-    baskets = scratch_table(frequent.groupBy("user_id").agg(F.collect_list("item_id").alias("items")))
-    # Spark takes a share and rounds the count up, which half a user less makes exact.
-    support = min(1.0, (min_users - 0.5) / max(baskets.count(), 1))
-    mined = FPGrowth(minSupport=support, numPartitions=task_count(ratings.sparkSession)).fit(baskets).freqItemsets
-    sets = scratch_table(mined.selectExpr("sort_array(items) AS items", "freq AS n_users"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_fans", "item_id")))["item_id"]
+    baskets = lookup(likes, fans, "item_id", "inner").groupBy("user_id").agg(rarest_first.alias("rest"))
+    singles = fans.selectExpr("array(item_id) AS items", "n_fans AS n_users")
+    sets = reduce(DataFrame.union, _frequent_sets(baskets, min_users), singles)
 
     members = sets.where("size(items) > 1").withColumn("item_id", F.explode("items"))
     rules = members.withColumn("given_items", F.expr("array_remove(items, item_id)"))
@@ -31,3 +32,22 @@ def liked_together_rules(ratings: DataFrame, min_users: int = 20, liked_from: fl
     confidence = F.col("n_users") / F.col("n_given")
     lift = confidence * likes.agg(F.count_distinct("user_id")).scalar() / F.col("n_fans")
     return counted.select("given_items", "item_id", "n_users", confidence.alias("confidence"), lift.alias("lift"))
+
+
+def _frequent_sets(baskets: DataFrame, min_users: int) -> Iterator[DataFrame]:
+    """The frequent sets of two items, then of three, and so on while there are any: sorted `items` and `n_users`.
+
+    Each row holds a frequent set and the `rest` of one basket that could still extend it. Sets grow from their rarest
+    item, so a popular item has little left to pair with. Only flat rows are counted, however long a basket is.
+    """
+    rows = scratch_table(baskets.selectExpr("slice(rest, 1, 0) AS items", "rest").where("size(rest) > 1"))
+    while not rows.isEmpty():
+        grown = rows.selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (position, item)").selectExpr(
+            "array_append(items, item) AS items", "slice(rest, position + 2, size(rest)) AS rest"
+        )
+        counts = grown.select("items", F.explode("rest").alias("item")).groupBy("item", "items").count()
+        frequent = scratch_table(counts.where(F.col("count") >= min_users))
+        yield frequent.selectExpr("sort_array(array_append(items, item)) AS items", "count AS n_users")
+        extensions = scratch_table(frequent.groupBy("items").agg(F.collect_list("item").alias("extensions")))
+        narrowed = grown.join(extensions, "items").selectExpr("items", "array_intersect(rest, extensions) AS rest")
+        rows = scratch_table(narrowed.where("size(rest) > 1"))

@@ -27,3 +27,11 @@ def test_rules_equal_counting_every_subset(spark):
 
     rules = liked_together_rules(frame(spark, LOG_SCHEMA, [(seq, *row) for seq, row in enumerate(log)]), min_users=5)
     assert_same_rows([(tuple(given), *rest) for given, *rest in rules.collect()], expected)
+
+
+def test_a_basket_of_thousands_of_frequent_items_is_mined_whole(spark):
+    n_items = 2_000
+    likes = [(user, item) for item in range(n_items) for user in (-1, item)] + [(0, 1)]
+    ratings = frame(spark, LOG_SCHEMA, [(seq, *pair, 5.0) for seq, pair in enumerate(likes)])
+    lift = (n_items + 1) / 3
+    assert_same_rows(liked_together_rules(ratings, min_users=2), [([0], 1, 2, 1.0, lift), ([1], 0, 2, 2 / 3, lift)])
