@@ -40,7 +40,8 @@ def lookalike_groups(
         return members.selectExpr(key, "node AS group_id", "1L AS group_size")
 
     floor = min_similarity - 0.5 / RANKING_SCALE
-    shape = TileShape(settings.tile.rows, min(settings.tile.columns, COLUMNS_PER_PRODUCT))
+    tile = settings.tile or TileShape()
+    shape = TileShape(tile.rows, min(tile.columns, COLUMNS_PER_PRODUCT))
     links = _links_in_cells(points, floor, settings.cell_count(points.count), shape)
 
     rooted = lookup(members, connected_components(links), "node")
