@@ -61,6 +61,19 @@ def start_all(spark: SparkSession, queries: Mapping[str, Callable], folder: str)
         return {name: pool.submit(run, query) for name, query in queries.items()}
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
 def assert_matches_sql(result: Future, folder: str, statement: str) -> None:
     columns, rows = result.result()
     expected = database(folder).sql(statement)
