@@ -18,9 +18,10 @@ from tasteloom.operators.ratings import (
     stack_sides,
     usable_ratings,
 )
+from tasteloom.primitives.blocks import Blocks
 from tasteloom.primitives.joins import broadcast_if_small, lookup
 from tasteloom.primitives.vectors import Vectors, sum_vectors
-from tasteloom.session import checkpoint, run_together
+from tasteloom.session import checkpoint, run_together, scratch_table
 
 
 def rating_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
@@ -80,26 +81,27 @@ def propagate_user_vectors(
     their own take the mean of the items they like. Own vectors never change, so they are summed only once.
     """
     spark, dims = ratings.sparkSession, user_vectors.dims
-    liked = current_ratings(ratings).where(F.col("rating") >= liked_from).select(*PAIR, F.lit(1).alias("n"))
-    likes, own = run_together(spark, partial(checkpoint, liked), user_vectors.checkpoint)
+    liked = current_ratings(ratings).where(F.col("rating") >= liked_from).select(PAIR)
+    likes, own = run_together(spark, partial(scratch_table, liked), user_vectors.checkpoint)
+    open_likes = scratch_table(lookup(likes, own.frame, "user_id", "left_anti"))
 
-    def sums(rows: DataFrame, key: str) -> DataFrame:
-        return sum_vectors(rows, key, dims, {"vector": "1"}, n=F.sum("n"))
+    def sums(blocks: Blocks, vectors: Vectors) -> DataFrame:
+        added = partial(sum_vectors, dims=dims, weights={"vector": "1"}, n=F.count("*"))
+        return blocks.summarize(vectors.checkpoint(), added).frame
 
-    def means(rows: DataFrame, key: str) -> Vectors:
-        return Vectors(sums(rows, key).select(key, divided("vector", "n").alias("vector")), key, dims)
+    def means(summed: DataFrame, key: str) -> Vectors:
+        return Vectors(summed.select(key, divided("vector", "n").alias("vector")), key, dims)
 
-    from_own, open_likes = run_together(
+    from_own, by_user, by_item = run_together(
         spark,
-        partial(checkpoint, sums(own.attach_for_sums(likes, "item_id"), "item_id")),
-        partial(gathered_both_ways, lookup(likes, own.frame, "user_id", "left_anti")),
+        lambda: checkpoint(sums(Blocks.of(own.known(likes), "item_id", own), own)),
+        partial(Blocks.of, open_likes, "user_id", own.keyed_by("item_id")),
+        partial(Blocks.of, open_likes, "item_id", own),
     )
-
-    def passed_on(vectors: Vectors) -> DataFrame:
-        key = OTHER_KEY[vectors.key]
-        return vectors.checkpoint().attach_for_sums(open_likes[key], key, gathered=True).drop(vectors.key)
-
-    users = means(passed_on(means(from_own, "item_id")), "user_id")
-    for _ in range(iterations - 1):
-        users = means(passed_on(means(from_own.unionByName(passed_on(users)), "item_id")), "user_id")
+    with by_user.held() as by_user, by_item.held() as by_item:
+        users = means(sums(by_user, means(from_own, "item_id")), "user_id")
+        for _ in range(iterations - 1):
+            both = from_own.unionByName(sums(by_item, users))
+            items = means(sum_vectors(both, "item_id", dims, {"vector": "1"}, n=F.sum("n")), "item_id")
+            users = means(sums(by_user, items), "user_id")
     return users.frame.withColumnRenamed("vector", "features")
