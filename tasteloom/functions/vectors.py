@@ -10,9 +10,9 @@ NEGLIGIBLE_WEIGHT = 1e-12
 _MAX_UNROLLED_TERMS = 12
 
 
-def dot(left: str, right: str, dims: int) -> Column:
-    """Dot product of two vectors of `dims` numbers; null if either is null."""
-    if dims <= _MAX_UNROLLED_TERMS:
+def dot(left: str, right: str, dims: int | None = None) -> Column:
+    """Dot product of two equally long vectors, of `dims` numbers if that is known; null if either is null."""
+    if dims is not None and dims <= _MAX_UNROLLED_TERMS:
         return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(dims)))
     return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0d, (total, x) -> total + x)")
 

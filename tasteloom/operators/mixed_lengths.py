@@ -5,16 +5,18 @@ request is known, but here per length, and in slices of a fixed width so that on
 """
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import clamp
-from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, dot, unit_length, vector_sum
+from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, dot, unit_length
 from tasteloom.operators.features import latest_features
 from tasteloom.operators.neighborhood import first_answer, with_item_mean
 from tasteloom.operators.ratings import OTHER_KEY, PAIR, current_ratings, item_means, lookup_observed
-from tasteloom.primitives.joins import lookup
+from tasteloom.primitives.blocks import Blocks
+from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import run_together, scratch_table
 
 _WIDTH = 12
@@ -24,40 +26,61 @@ def predict_with_any_lengths(
     requests: DataFrame, ratings: DataFrame, user_features: DataFrame, item_features: DataFrame
 ) -> DataFrame:
     """Add `user_length` and `item_length`, null without a usable vector, and the answers `user_cf` and `item_cf`."""
-    tables = current_ratings(ratings), _slices(user_features, "user_id"), _slices(item_features, "item_id")
+    tables = current_ratings(ratings), _units(user_features, "user_id"), _units(item_features, "item_id")
     current, users, items = run_together(requests.sparkSession, *(partial(scratch_table, table) for table in tables))
-    unrated = requests.select(PAIR).dropna().distinct().join(current, PAIR, "left_anti")
     rows = with_item_mean(lookup_observed(requests, current), item_means(ratings))
-    for side, slices in (("user", users), ("item", items)):
-        key = f"{side}_id"
-        rows = lookup(rows, slices.where("start = 0").selectExpr(key, f"length AS {side}_length"), key)
-        rows = lookup(rows, _estimates(unrated, current, slices, key).toDF(*PAIR, f"{side}_cf"), PAIR)
+    for side, units in (("user", users), ("item", items)):
+        mean_length, count = units.agg(F.avg(F.size("vector")), F.count("*")).first()
+        vectors = Vectors(units, f"{side}_id", ceil(mean_length or 1), count)
+        blocks = Blocks.of(vectors.known(current), OTHER_KEY[vectors.key], vectors, requests)
+        rows = _with_estimate(scratch_table(rows), blocks, vectors, side)
     answers = (first_answer(F.col(method))[0].alias(method) for method in ("user_cf", "item_cf"))
     return rows.select(*requests.columns, "user_length", "item_length", *answers)
 
 
-def _slices(features: DataFrame, key: str) -> DataFrame:
-    """Each usable vector at unit length, as rows of its `length`, a `start` and the zero-padded `vector` from there."""
+def _units(features: DataFrame, key: str) -> DataFrame:
+    """Each usable `vector` at unit length."""
     usable = "forall(features, x -> abs(x) < double('inf')) AND exists(features, x -> x != 0)"
-    units = latest_features(features, key).where(usable).select(key, unit_length("features").alias("unit"))
-    elements = ", ".join(f"coalesce(get(unit, start + {offset}), 0d)" for offset in range(_WIDTH))
-    slices = f"transform(sequence(0, size(unit) - 1, {_WIDTH}), start -> struct(start, array({elements})))"
-    return units.selectExpr(key, "size(unit) AS length", f"inline({slices}) AS (start, vector)")
-
-
-def _estimates(pairs: DataFrame, current: DataFrame, slices: DataFrame, key: str) -> DataFrame:
-    """The pairs whose neighbours of the same length have any weight, with the weighted mean of their ratings."""
-    address = [OTHER_KEY[key], "length", "start"]
-    totals = {"n": F.count("*"), "total": F.sum("rating"), "lowest": F.min("rating"), "highest": F.max("rating")}
-    sums = lookup(current, slices, key, "inner").groupBy(address).agg(
-        vector_sum("vector", _WIDTH).alias("plain"),
-        vector_sum("vector", _WIDTH, "rating").alias("rated"),
-        *(aggregate.alias(name) for name, aggregate in totals.items()),
+    return latest_features(features, key).where(usable).select(key, unit_length("features").alias("vector"))
+
+
+def _with_length(rows: DataFrame) -> DataFrame:
+    """Add `_length`, 0 without a vector. A nullable one would add filters that keep joins from sharing a shuffle."""
+    return rows.withColumn("_length", F.coalesce(F.array_size("vector"), F.lit(0)))
+
+
+def _sums_per_length(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and `_length`, the `_plain` and the `_rated` sum of its vectors, and the totals of their ratings."""
+    totals = {"_n": F.count("*"), "_total": F.sum("rating"), "_lowest": F.min("rating"), "_highest": F.max("rating")}
+    weights = {"_plain": "1", "_rated": "rating"}
+    columns = [aggregate.alias(name) for name, aggregate in totals.items()]
+    for name, weight in weights.items():
+        elements = ", ".join(f"sum({weight} * get(vector, start + {offset}))" for offset in range(_WIDTH))
+        columns.append(F.expr(f"array({elements}) AS {name}"))
+    return (
+        _with_length(rows)
+        .withColumn("start", F.explode(F.expr(f"sequence(0, _length - 1, {_WIDTH})")))
+        .groupBy(*keys, "_length", "start")
+        .agg(*columns)
+        .groupBy(*keys, "_length")
+        .agg(F.sort_array(F.collect_list(F.struct("start", *totals, *weights))).alias("slices"))
+        .selectExpr(
+            *keys,
+            "_length",
+            *(f"slices[0].{name} AS {name}" for name in totals),
+            *(f"slice(flatten(slices.{name}), 1, _length) AS {name}" for name in weights),
+        )
     )
-    products = lookup(lookup(pairs, slices, key, "inner"), sums, address, "inner").groupBy(PAIR).agg(
-        *(F.sum(dot("vector", name, _WIDTH)).alias(name) for name in ("plain", "rated")),
-        *(F.max(name).alias(name) for name in totals),
+
+
+def _with_estimate(requests: DataFrame, blocks: Blocks, vectors: Vectors, side: str) -> DataFrame:
+    """Add one side's length and, for an unrated pair, the weighted mean rating of its neighbours of that length."""
+    dealt = _with_length(blocks.attach(requests, vectors))
+    joined = blocks.look_up(dealt, blocks.summarize(vectors, _sums_per_length), "_length", bounded=False)
+    weight = F.when(F.isnull("observed_rating"), (dot("vector", "_plain") + F.col("_n")) / 2)
+    mean = clamp((dot("vector", "_rated") + F.col("_total")) / 2 / F.col("_weight"), "_lowest", "_highest")
+    return joined.withColumn("_weight", weight).select(
+        *requests.columns,
+        F.nullifzero("_length").alias(f"{side}_length"),
+        F.when(F.col("_weight") > F.col("_n") * NEGLIGIBLE_WEIGHT, mean).alias(f"{side}_cf"),
     )
-    weight = (F.col("plain") + F.col("n")) / 2
-    mean = (F.col("rated") + F.col("total")) / 2 / weight
-    return products.where(weight > F.col("n") * NEGLIGIBLE_WEIGHT).select(*PAIR, clamp(mean, "lowest", "highest"))
