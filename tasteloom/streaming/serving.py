@@ -11,8 +11,9 @@ from tasteloom.functions.scalars import utc_date
 from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.factorization import learn_from
 from tasteloom.operators.neighborhood import NeighborPredictor
-from tasteloom.operators.ratings import PAIR, usable_ratings
-from tasteloom.session import checkpoint
+from tasteloom.operators.ratings import PAIR, few_pairs, usable_ratings
+from tasteloom.primitives.joins import lookup
+from tasteloom.session import checkpoint, scratch_table
 from tasteloom.sources.model_store import load_model, model_rows, model_table
 from tasteloom.sources.versioned import VersionedTable
 from tasteloom.streaming.runner import start_merging
@@ -43,34 +44,64 @@ def match_feedback(
 ) -> StreamingQuery:
     """Append `request_id`, `seq`, `rating` and `prediction` for each rating given within `hours` after a request.
 
-    Either row may come first or however late; a `max_delay` like "30 days" bounds the state and drops later rows.
-    Rows are matched by period as well as by pair, which spares each row a comparison with all its history. Requests
-    are also dealt into `lanes`, each of which gets every rating, so a busy pair spreads over that many state stores;
-    the number must stay the same for a folder. Copies of a rating are dropped first, so they never multiply.
+    Either row may come first or however late. Rows are matched by period as well as by pair, which spares each row a
+    comparison with all its history. Copies of a rating are dropped first, so they never multiply.
+
+    Without `max_delay` no row can ever be forgotten, so the rows are kept in the table `seen` beside the matches, and
+    each batch is joined with it. A `max_delay` like "30 days" drops later rows and keeps only recent ones, as stream
+    state. There, requests are dealt into `lanes`, each of which gets every rating, so a busy pair spreads over that
+    many state stores. A folder must keep its number of lanes, and either always have a `max_delay` or never.
     """
+    spark = requests.sparkSession
     if max_delay:
         requests = requests.withWatermark("requested_at", max_delay)
         ratings = ratings.withWatermark("rated_at", max_delay)
+    asked = requests.dropna(subset=[*PAIR, "requested_at"]).select("request_id", *PAIR, "requested_at")
+    rated = usable_ratings(ratings).where(F.isnotnull("rated_at")).select("seq", *PAIR, "rating", "rated_at")
+    table, seen = VersionedTable(spark, folder), VersionedTable(spark, f"{folder}/seen")
+    identity = ["seq", "rated_at"]
+    in_time = f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {hours} HOURS"
 
     def period(instant: str) -> Column:
         return F.floor(F.unix_seconds(instant) / (hours * _SECONDS_PER_HOUR))
 
-    periods = F.array(period("requested_at"), period("requested_at") + 1)
-    asked = requests.dropna(subset=[*PAIR, "requested_at"]).withColumn("period", F.explode(periods))
-    events = usable_ratings(ratings).where(F.isnotnull("rated_at")).dropDuplicates(["seq", "rated_at"])
-    in_all_lanes = events.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    matches = (
-        asked.withColumn("lane", F.pmod(F.hash("request_id"), F.lit(lanes)))
-        .join(in_all_lanes.withColumn("period", period("rated_at")), [*PAIR, "period", "lane"])
-        .where(f"rated_at >= requested_at AND rated_at <= requested_at + INTERVAL {hours} HOURS")
-        .select("request_id", "seq", *PAIR, "rating")
-    )
-
-    def scored(batch: DataFrame, _: str) -> DataFrame:
-        stored = checkpoint(batch)
+    def in_periods(asked: DataFrame, rated: DataFrame) -> tuple[DataFrame, DataFrame]:
+        periods = F.array(period("requested_at"), period("requested_at") + 1)
+        return asked.withColumn("period", F.explode(periods)), rated.withColumn("period", period("rated_at"))
+
+    def scored(matches: DataFrame, _: str) -> DataFrame:
+        stored = checkpoint(matches.select("request_id", "seq", *PAIR, "rating"))
         return model.narrowed_to(stored).score(stored).select("request_id", "seq", "rating", "prediction")
 
-    return start_merging(matches, VersionedTable(requests.sparkSession, folder), scored, every=every)
+    if max_delay:
+        left, right = in_periods(asked, rated.dropDuplicates(identity))
+        in_one_lane = left.withColumn("lane", F.pmod(F.hash("request_id"), F.lit(lanes)))
+        in_all_lanes = right.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        matches = in_one_lane.join(in_all_lanes, [*PAIR, "period", "lane"]).where(in_time)
+        return start_merging(matches, table, scored, every=every)
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_request = F.isnull("rated_at")
+        return rows.where(is_request).select(asked.columns), rows.where(~is_request).select(rated.columns)
+
+    def matched(asked: DataFrame, rated: DataFrame) -> DataFrame:
+        return lookup(*in_periods(asked, rated), [*PAIR, "period"], "inner").where(in_time)
+
+    def new_matches(batch: DataFrame, label: str) -> DataFrame:
+        batch = scratch_table(batch)
+        if not seen.newest():
+            seen.merge(batch.limit(0))
+        # A batch that is replayed after a stop must not meet its own rows.
+        earlier = seen.read(version - 1 if (version := seen.version_of(label)) else None)
+        if (pairs := few_pairs(batch)) is not None:
+            earlier = earlier.join(pairs, PAIR, "left_semi")
+        (old_asked, old_rated), (new_asked, arrived) = sides(earlier), sides(batch)
+        new_rated = scratch_table(arrived.dropDuplicates(identity).join(old_rated, identity, "left_anti"))
+        seen.merge(new_asked.unionByName(new_rated, allowMissingColumns=True), label)
+        of_new_requests = matched(new_asked, old_rated.unionByName(new_rated))
+        return scored(of_new_requests.unionByName(matched(old_asked, new_rated)), label)
+
+    return start_merging(asked.unionByName(rated, allowMissingColumns=True), table, new_matches, every=every)
 
 
 def monitor_model_error(

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tasteloom.operators.evaluation import mean_squared_error, pair_errors
 from tasteloom.operators.factor_model import FactorModel
@@ -122,6 +123,21 @@ def test_feedback_matches_both_ends_of_the_week_in_either_arrival_order(spark, t
     )
 
 
+def test_unlimited_feedback_keeps_no_stream_state_and_survives_a_stop_within_a_batch(
+    spark, tmp_path, model, monkeypatch
+):
+    frame(spark, REQUEST_SCHEMA, [(1, 1, 10, MONDAY)]).write.parquet(f"{tmp_path}/asked")
+    frame(spark, RATING_SCHEMA, [(1, 1, 10, 4.0, MONDAY)] * 2).write.parquet(f"{tmp_path}/in")
+    asked, rated = request_stream(spark, f"{tmp_path}/asked"), rating_stream(spark, f"{tmp_path}/in")
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(type(model), "score")
+        serving.match_feedback(asked, rated, model, f"{tmp_path}/matches").awaitTermination()
+    query = serving.match_feedback(asked, rated, model, f"{tmp_path}/matches")
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert_same_rows(read_table(spark, tmp_path / "matches"), [(1, 1, 4.0, 3.0)])
+
+
 def test_a_limit_on_delay_lets_old_state_go(spark, tmp_path, model):
     times = [MONDAY + week * WEEK for week in range(20)]
     frame(spark, REQUEST_SCHEMA, [(i, 1, 10, time) for i, time in enumerate(times)]).write.parquet(f"{tmp_path}/asked")
