@@ -41,8 +41,12 @@ def predict_from_nearest_users(
         for rows, columns, best, _ in search_tile(tile, SIMILARITY, k):
             yield users.ids[rows], np.full(len(rows), tile.group), raters.ids[columns], raters.values[columns], best
 
-    tiled = _tile_neighbors(vectors.attach(unrated, how="inner"), current, vectors, shape)
-    found = map_tiles(tiled, visit, "user_id bigint, item_id bigint, rater_id bigint, rating double, weight double")
+    found = map_tiles(
+        _tile_neighbors(vectors.known(unrated), vectors.known(current), vectors.key, shape),
+        visit,
+        "user_id bigint, item_id bigint, rater_id bigint, rating double, weight double",
+        vectors,
+    )
     mean = clamp(F.expr("try_divide(sum(weight * rating), sum(weight))"), F.min("rating"), F.max("rating"))
     estimates = (
         top_per_group(found, PAIR, best_first("weight", "rater_id"), k)
@@ -64,10 +68,10 @@ def explain_item_predictions(
     request's neighbours, listed or not, add up to its prediction.
     """
     current, vectors, unrated = _prepare(requests, ratings, item_vectors)
-    sums = Neighborhoods.of(current, vectors, requests).sums
-    summed = lookup(vectors.attach(unrated, how="inner"), sums, "user_id", "inner")
+    neighborhoods = Neighborhoods.of(current, vectors, requests)
+    summed = neighborhoods.attach(unrated)
     total_weight = (dot("vector", "vector_sum", vectors.dims) + F.col("n_neighbors")) / 2
-    weighed = checkpoint(summed.select(*PAIR, "vector", "n_neighbors", total_weight.alias("value")))
+    weighed = checkpoint(summed.select(*PAIR, "n_neighbors", total_weight.alias("value")))
     answerable = weighed.where(F.col("value") > F.col("n_neighbors") * NEGLIGIBLE_WEIGHT)
 
     def visit(tile: Tile) -> Iterator[tuple]:
@@ -83,9 +87,10 @@ def explain_item_predictions(
             yield *pairs, rated.ids[columns], rated.values[columns], weights, best
 
     found = map_tiles(
-        _tile_neighbors(answerable, current, vectors, shape),
+        _tile_neighbors(answerable, neighborhoods.blocks.rows, vectors.key, shape),
         visit,
         "user_id bigint, item_id bigint, neighbor_id bigint, rating double, similarity double, contribution double",
+        vectors,
     )
     reasons = without_noise(top_per_group(found, PAIR, best_first("contribution", "neighbor_id"), k))
     explained = lookup(requests, reasons, PAIR, "inner")
@@ -98,8 +103,7 @@ def _prepare(requests: DataFrame, ratings: DataFrame, vectors: Vectors) -> tuple
     return current, vectors, requests.select(PAIR).dropna().distinct().join(current, PAIR, "left_anti")
 
 
-def _tile_neighbors(asked: DataFrame, current: DataFrame, vectors: Vectors, shape: TileShape) -> DataFrame:
-    """Tiles with requests on the left and their neighbours on the right, whose `value` is the rating."""
-    names = {OTHER_KEY[vectors.key]: "group", vectors.key: "id"}
-    neighbors = vectors.attach(current, how="inner").withColumnsRenamed({**names, "rating": "value"})
-    return tile_groups(asked.withColumnsRenamed(names), neighbors, shape)
+def _tile_neighbors(asked: DataFrame, current: DataFrame, key: str, shape: TileShape) -> DataFrame:
+    """Tiles without vectors: requests on the left, and on the right their neighbours, whose `value` is the rating."""
+    names = {OTHER_KEY[key]: "group", key: "id"}
+    return tile_groups(asked.withColumnsRenamed(names), current.withColumnsRenamed({**names, "rating": "value"}), shape)

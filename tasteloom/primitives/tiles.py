@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tasteloom.primitives.joins import broadcast_if_small, lookup
-from tasteloom.session import task_count
+from tasteloom.primitives.joins import BLOCK, block_routes, broadcast_if_small, join_in_blocks, lookup
+from tasteloom.primitives.vectors import Vectors
+from tasteloom.session import scratch_table, task_count
 
 _LEFT, _RIGHT, _MARK = range(3)
 _ADDRESS = ("group", "tile_row", "tile_column", "role")
@@ -118,18 +119,29 @@ def tile_triangle(vectors: DataFrame, n_vectors: int, block_rows: int) -> DataFr
     return _single_grid(_stack(vectors, vectors, None), n_blocks, n_blocks).where("tile_row <= tile_column")
 
 
-def map_tiles(tiled: DataFrame, visit: Visit, schema: str) -> DataFrame:
-    """Deal laid-out tiles to tasks in turn, and run `visit` on one tile at a time."""
+def map_tiles(tiled: DataFrame, visit: Visit, schema: str, vectors: Vectors | None = None) -> DataFrame:
+    """Deal laid-out tiles to tasks in turn, and run `visit` on one tile at a time.
+
+    Where ids recur in many groups, lay the tiles out without `vectors` and pass those here, so that a task gets each
+    only once. Rows whose id has none are left out.
+    """
     tasks = task_count(tiled.sparkSession)
+    if vectors is not None:
+        tiled = scratch_table(tiled.drop("vector"))
+        # The rows are sorted after they get their vectors, which takes as much room again.
+        tasks = vectors.block_count(2 * tiled.count())
     names = StructType.fromDDL(schema).names
     turn = F.hash("group").cast("bigint") + F.col("tile_row") * F.col("n_columns") + F.col("tile_column")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _to_batches((chunk for tile in _to_tiles(batches) for chunk in visit(tile)), names)
 
+    placed = tiled.withColumn(BLOCK, F.pmod(turn, F.lit(tasks)).cast("int"))
+    dealt = placed.repartitionById(tasks, BLOCK)
+    if vectors is not None:
+        dealt = join_in_blocks(dealt, vectors.keyed_by("id").in_blocks(block_routes(placed, "id"), tasks), ["id"])
     return (
-        tiled.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
-        .select(*_ADDRESS, "id", "partner", "value", "vector")
+        dealt.select(*_ADDRESS, "id", "partner", "value", "vector")
         .sortWithinPartitions(*_ADDRESS, "id")
         .mapInArrow(run, schema)
     )
