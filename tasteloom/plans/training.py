@@ -100,7 +100,9 @@ def retrain_and_recommend(
         save_model(train_als(ratings, settings), model_folder, overwrite=True, label=label)
     model = load_model(spark, model_folder, models.version_of(label))
     lists = recommend_by_factors(ratings, model, k)
-    return publish(model.items.attach(model.users.attach(lists, "user_factors"), "item_factors"), output_folder)
+    # Few items fill most lists, so their factors compress well in a shuffle. The users' factors are added last.
+    with_factors = model.users.attach(model.items.attach(lists, "item_factors"), "user_factors")
+    return publish(with_factors.select(*lists.columns, "user_factors", "item_factors"), output_folder)
 
 
 def promote_if_better(
