@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.vectors import dot, is_finite_vector
 from tasteloom.operators.ratings import few_pairs, stack_sides
+from tasteloom.primitives.blocks import Blocks
+from tasteloom.primitives.joins import join_in_blocks
 from tasteloom.primitives.vectors import Vectors
 
 DEFAULT_RANK = 10
@@ -48,7 +50,18 @@ class FactorModel:
         return self if pairs is None else FactorModel(self.users.only(pairs), self.items.only(pairs))
 
     def score(self, pairs: DataFrame, name: str = "prediction", drop_unknown: bool = False) -> DataFrame:
-        """Add the unclipped score of each row. Rows with an unknown id get null, unless they are dropped."""
+        """Add the unclipped score of each row. Rows with an unknown id get null, unless they are dropped.
+
+        No row is shuffled once it has factors: those of the items are broadcast, or else sent to blocks of users.
+        """
         how = "inner" if drop_unknown else "left"
-        with_factors = self.items.attach(self.users.attach(pairs, "user_vector", how), "item_vector", how)
+        items = replace(self.items, count=self.items.count or self.items.frame.count())
+        if items.is_small or pairs.isStreaming:
+            with_factors = items.attach(self.users.attach(pairs, "user_vector", how), "item_vector", how)
+        else:
+            blocks = Blocks.of(pairs, "user_id", items)
+            with_factors = blocks.deal(blocks.rows)
+            for side, column in ((items, "item_vector"), (self.users, "user_vector")):
+                sent = blocks.send(side).withColumnRenamed("vector", column)
+                with_factors = join_in_blocks(with_factors, sent, [side.key], how, hashed=side is self.users)
         return with_factors.select(*pairs.columns, dot("user_vector", "item_vector", self.rank).alias(name))
