@@ -12,9 +12,9 @@ import pyarrow as pa
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tasteloom.llm.arrays import bounds_of, opens_run, piece_sums
+from tasteloom.llm.arrays import bounds_of, opens_run, piece_sums, spread, weighted_slices
 from tasteloom.llm.blocks import pack
-from tasteloom.llm.texts import NOT_SPACE, Texts, byte_class
+from tasteloom.llm.texts import NOT_SPACE, SLICE_BYTES, Texts, byte_class, release_memory
 
 # The first bytes of characters that cannot be white space: U+0085 to U+3000 start with 0xC2 or 0xE1 to 0xE3.
 _STARTS_WORD = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
@@ -29,6 +29,9 @@ _PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 _WORDS_PER_CALL = 128
 
+# The tokenizer takes hundreds of bytes of memory per token, and in a script without spaces a word is a whole text.
+_BYTES_PER_CALL = 8 << 10
+
 
 class Vocabulary(NamedTuple):
     """A `tokenizers` definition, the bytes that each id stands for, and the first bytes of its added tokens.
@@ -72,24 +75,44 @@ def encode(vocabulary: Vocabulary, texts: Texts) -> tuple[np.ndarray, np.ndarray
 
     The tokenizer itself cuts before every space that a word follows. So the texts are cut there first, the distinct
     words are encoded in long strings, and the ids are dealt back to the words by the tokens' lengths in bytes.
+    Cutting and dealing go slice by slice, as they take many bytes of memory per word.
     """
-    cuts = np.append(_opens_word(texts), True)
-    cuts[texts.bounds] = True
+    if not len(texts.data):
+        return np.empty(0, "<u4"), np.zeros(len(texts.bounds), np.int64)
+    pieces, n_words = zip(*(_cut_words(texts, rows) for rows in weighted_slices(texts.lengths, SLICE_BYTES)))
+    pieces = pa.chunked_array(pieces).dictionary_encode().chunks
+    words, numbers = Texts.of(pieces[-1].dictionary), [piece.indices.to_numpy() for piece in pieces]
+    release_memory()
+    word_ids = _encode_words(vocabulary, words)
+    release_memory()
+
+    word_bounds = np.searchsorted(bounds_of(vocabulary.token_lengths[word_ids]), words.bounds)
+    sizes, first_words = np.diff(word_bounds), bounds_of(np.concatenate(n_words))
+    ids, bounds = np.empty(sum(sizes[part].sum() for part in numbers), "<u4"), np.zeros(len(first_words), np.int64)
+    filled = 0
+    for part, first in zip(numbers, bounds_of([len(part) for part in numbers])):
+        offsets = bounds_of(sizes[part])
+        ids[filled : filled + offsets[-1]] = word_ids[spread(word_bounds[part], sizes[part])]
+        bounds += offsets[np.clip(first_words - first, 0, len(part))]
+        filled += offsets[-1]
+    return ids, bounds
+
+
+def _cut_words(texts: Texts, rows: slice) -> tuple[pa.Array, np.ndarray]:
+    """The words of some of the texts, and how many each has."""
+    bounds = texts.bounds[rows.start : rows.stop + 1]
+    part = Texts(texts.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+    cuts = np.append(_opens_word(part), True)
+    cuts[part.bounds] = True
     cuts = np.flatnonzero(cuts)
-    encoded = pack(texts.data, cuts).dictionary_encode()
-    words = Texts.of(encoded.dictionary)
-    ids = _encode_words(vocabulary, words)
-
-    word_bounds = np.searchsorted(bounds_of(vocabulary.token_lengths[ids]), words.bounds)
-    dealt = pa.ListArray.from_arrays(word_bounds, ids).take(encoded.indices)
-    return dealt.flatten().to_numpy(), dealt.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)].astype(np.int64)
+    return pack(part.data, cuts), np.diff(np.searchsorted(cuts, part.bounds))
 
 
 def _encode_words(vocabulary: Vocabulary, words: Texts) -> np.ndarray:
     quick = _is_plain(vocabulary, words) & bool(vocabulary.ranks)
     encoders = {kind: _encoder(vocabulary, kind) for kind in np.unique(quick)}
     # A text's first word has no space before it, and so must not follow another word in a string.
-    opens_call = ~_opens_word(words)[words.bounds[:-1]] | opens_run(quick)
+    opens_call = ~_opens_word(words)[words.bounds[:-1]] | opens_run(quick, words.bounds[:-1] // _BYTES_PER_CALL)
     opens_call[::_WORDS_PER_CALL] = True
     calls = zip(quick[opens_call], Texts(words.data, words.bounds[np.append(opens_call, True)]))
     return np.concatenate([np.empty(0, "<u4"), *(encoders[kind](call.decode()) for kind, call in calls)])

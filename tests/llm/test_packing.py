@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import defaultdict
 from zlib import crc32
 
@@ -41,6 +42,19 @@ def test_encoding_by_distinct_words_equals_encoding_whole_texts(ids_of, without)
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
 
 
+def test_encoding_takes_little_more_memory_than_its_result(ids_of):
+    rows = ["", *(f"{number} a b c d e f g" * 100 for number in range(5_000)), None]
+    vocabulary, texts = read_vocabulary(queries.tokenizer_path()), Texts.of(pa.array(rows))
+    tracemalloc.start()
+    try:
+        ids, bounds = encode(vocabulary, texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * ids.nbytes
+    assert all(ids[bounds[row] : bounds[row + 1]].tolist() == ids_of(rows[row]) for row in (0, 1, 2_500, 5_000, 5_001))
+
+
 def test_a_tokenizer_that_joins_across_words_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
