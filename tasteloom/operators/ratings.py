@@ -33,11 +33,14 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
     return usable_ratings(ratings).select(PAIR)
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per pair: its latest `rating` and `seq`, and `n_rows` and `rating_sum` over all its rows."""
+def latest_ratings(ratings: DataFrame, *kept: str) -> DataFrame:
+    """One row per pair: its latest `rating` and `seq`, and `n_rows` and `rating_sum` over all its rows.
+
+    `kept` names further columns that are the same in all rows of a pair.
+    """
     return (
         usable_ratings(ratings)
-        .groupBy(PAIR)
+        .groupBy(*PAIR, *kept)
         .agg(
             F.max_by("rating", "seq").alias("rating"),
             F.max("seq").alias("seq"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tasteloom.primitives.bitmaps import POSITION, bitmap_fits, split_by_bitmap
 from tasteloom.primitives.ordering import top_per_group
 from tasteloom.sources.files import Folder
 
@@ -39,6 +40,7 @@ class VersionedTable:
     `keys` the last merged wins, or with `newest_by`, the first that has the greatest value in that column.
     To keep reading cheap, a keyed table is written out whole after `max_changes` merges, and so many appended parts
     of one generation become one part of the next. With None, what is written stays as it is.
+    Call a keyed table `wide` if its rows far outweigh their keys; reading it then shuffles only the keys.
     """
 
     def __init__(
@@ -49,10 +51,11 @@ class VersionedTable:
         newest_by: str | None = None,
         partition_by: Sequence[str] = (),
         max_changes: int | None = 32,
+        wide: bool = False,
     ):
         self.spark, self._folder = spark, Folder(spark, path)
         self.path = self._folder.path
-        self._layout = {"keys": list(keys), "newest_by": newest_by}
+        self._layout = {"keys": list(keys), "newest_by": newest_by, "wide": wide}
         self._partition_by = list(partition_by)
         self._max_changes = max_changes
 
@@ -112,22 +115,30 @@ class VersionedTable:
         """The newest rows, or those of the version `as_of`. Later writes do not affect the result."""
         return self._read(self._require(as_of))
 
+    def read_unmerged(self) -> DataFrame:
+        """Like `read`, but without a shuffle: rows that later merges superseded may still be there."""
+        commit = self._require(None)
+        return self._read(commit._replace(layout={**commit.layout, "keys": []}))
+
     def _read(self, commit: Commit) -> DataFrame:
         paths, layout = self._paths(commit.parts), commit.layout
         columns, keys = StructType.fromJson(layout["schema"]).names, layout["keys"]
 
-        def scan(*folders: str) -> DataFrame:
+        def scan(*folders: str, extra: Sequence[str] = ()) -> DataFrame:
             schema = StructType.fromJson(layout["schema"]).add("version", "integer")
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(*folders).select(*columns, "version")
+            return reader.parquet(*folders).select(*columns, "version", *map(F.expr, extra))
 
         if not keys or len(paths) == 1:
             return scan(*paths).drop("version")
+        order = [F.desc(layout["newest_by"]), F.asc("version")] if layout["newest_by"] else [F.desc("version")]
+        if layout.get("wide"):
+            rows = scan(*paths, extra=["xxhash64(_metadata.file_path) AS _file", f"_metadata.row_index AS {POSITION}"])
+            if bitmap_fits(rows, rows.count()):
+                current, _ = split_by_bitmap(rows, top_per_group(rows, keys, order, 1), ["_file"])
+                return current.select(columns)
         base, changes = scan(paths[0]), scan(*paths[1:])
-        contenders, order = changes, [F.desc("version")]
-        if layout["newest_by"]:
-            contenders = changes.unionByName(base.join(changes, keys, "left_semi"))
-            order = [F.desc(layout["newest_by"]), F.asc("version")]
+        contenders = changes.unionByName(base.join(changes, keys, "left_semi")) if layout["newest_by"] else changes
         winners = top_per_group(contenders, keys, order, 1)
         return base.join(changes, keys, "left_anti").select(columns).union(winners.select(columns))
 

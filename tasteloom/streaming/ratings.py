@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tasteloom.functions.scalars import utc_date
 from tasteloom.functions.vectors import divided
 from tasteloom.operators.neighborhood import Neighborhoods
-from tasteloom.operators.ratings import PAIR, item_means, latest_ratings, usable_ratings
+from tasteloom.operators.ratings import PAIR, current_ratings, item_means, latest_ratings, usable_ratings
 from tasteloom.plans.updates import latest_ratings_table
-from tasteloom.primitives.joins import broadcast_if_small, lookup
+from tasteloom.primitives.bitmaps import matching
 from tasteloom.primitives.vectors import Vectors
+from tasteloom.session import checkpoint
 from tasteloom.sources.text_formats import RATINGS, bad_lines, good_lines
 from tasteloom.sources.versioned import VersionedTable, read_table
 from tasteloom.streaming.runner import start_merging
@@ -90,11 +91,13 @@ def maintain_user_tastes(
     bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
 
     def changed_tastes(batch: DataFrame, label: str) -> DataFrame:
-        current.merge(_latest(batch).withColumn("bucket", bucket).hint("rebalance", "bucket"), label)
-        users = usable_ratings(batch).select("user_id").distinct()
+        # One shuffle both brings each pair's rows together and leaves each bucket with few files.
+        by_bucket = usable_ratings(batch).withColumn("bucket", bucket).repartitionByRange("bucket", *PAIR)
+        current.merge(_latest(by_bucket, "bucket"), label)
+        users = checkpoint(usable_ratings(batch).select("user_id").distinct())
         sizes = dict(users.groupBy(bucket).count().collect())
-        nearby = current.read().where(F.col("bucket").isin(*sizes))
-        touched = lookup(nearby, broadcast_if_small(users, sum(sizes.values()), row_bytes=32), "user_id", "left_semi")
+        nearby = current.read_unmerged().where(F.col("bucket").isin(*sizes))
+        touched = current_ratings(matching(nearby, users, "user_id", sum(sizes.values())))
         return Neighborhoods.of(touched, item_vectors).sums.select(
             "user_id",
             F.col("n_neighbors").alias("n_items"),
@@ -102,8 +105,9 @@ def maintain_user_tastes(
             divided("rated_vector_sum", "n_neighbors").alias("taste"),
         )
 
-    return start_merging(ratings, VersionedTable(spark, folder, keys=["user_id"]), changed_tastes, every=every)
+    tastes = VersionedTable(spark, folder, keys=["user_id"], wide=True)
+    return start_merging(ratings, tastes, changed_tastes, every=every)
 
 
-def _latest(batch: DataFrame) -> DataFrame:
-    return latest_ratings(batch).select(*PAIR, "rating", "seq")
+def _latest(batch: DataFrame, *kept: str) -> DataFrame:
+    return latest_ratings(batch, *kept).select(*PAIR, "rating", "seq", *kept)
