@@ -18,6 +18,7 @@ from tasteloom.operators.ratings import (
     usable_ratings,
 )
 from tasteloom.operators.recommend import recommend_by_factors, with_all_estimates
+from tasteloom.primitives.bitmaps import screen
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.ordering import with_running_totals
 from tasteloom.primitives.search import SearchSettings
@@ -108,17 +109,29 @@ def leave_one_out_errors(ratings: DataFrame, user_vectors: Vectors, item_vectors
     Nothing is refitted: each pair's own share is subtracted from the sums that it is part of.
     """
     pairs = checkpoint(latest_ratings(ratings).drop("seq"))
-    totals = item_means(ratings).selectExpr("item_id", "n_ratings AS item_rows", "rating_sum AS item_sum")
-    hidden = lookup(pairs, totals, "item_id").selectExpr(
-        *PAIR, "rating", "try_divide(item_sum - rating_sum, item_rows - n_rows) AS mean_rating"
+
+    def estimated(vectors: Vectors) -> DataFrame:
+        side = Neighborhoods.of(pairs, vectors)
+        answerable, without_vector = screen(pairs, side.vectors.frame, [vectors.key])
+        estimates = side.estimate(answerable, own_rating="rating").withColumnRenamed(side.method, "estimate")
+        return estimates.unionByName(without_vector, allowMissingColumns=True).withColumn("method", F.lit(side.method))
+
+    # Only pairs without an estimate need their item's mean, and those that are alike look it up together.
+    case = (F.when(F.isnull("estimate"), F.col(name)).alias(name) for name in pairs.drop("user_id").columns)
+    cases = (
+        estimated(user_vectors)
+        .unionByName(estimated(item_vectors))
+        .groupBy("method", *case)
+        .agg(F.count("*").alias("n_pairs"), F.expr("sum(pow(rating - estimate, 2)) AS neighbor_error"))
     )
-    for vectors in (user_vectors, item_vectors):
-        hidden = Neighborhoods.of(pairs, vectors).estimate(hidden, own_rating="rating")
-    source = F.when(F.isnotnull("estimate"), "neighbors").when(F.isnotnull("mean_rating"), "item_mean")
+    totals = item_means(ratings).selectExpr("item_id", "n_ratings AS item_rows", "rating_sum AS item_sum")
+    mean = F.expr("try_divide(item_sum - rating_sum, item_rows - n_rows)")
+    source = F.when(F.isnotnull("neighbor_error"), "neighbors").when(mean.isNotNull(), "item_mean")
+    error = F.coalesce("neighbor_error", F.col("n_pairs") * F.pow(F.col("rating") - F.zeroifnull(mean), 2))
     return (
-        hidden.unpivot(["rating", "mean_rating"], ["user_cf", "item_cf"], "method", "estimate")
+        lookup(cases, totals, "item_id")
         .groupBy("method", source.otherwise("default").alias("source"))
-        .agg(F.count("*").alias("n_pairs"), F.expr("avg(pow(rating - coalesce(estimate, mean_rating, 0), 2)) AS mse"))
+        .agg(F.sum("n_pairs").alias("n_pairs"), (F.sum(error) / F.sum("n_pairs")).alias("mse"))
     )
 
 

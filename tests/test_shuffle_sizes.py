@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from tasteloom.operators import evaluation
+from tasteloom.operators.ratings import current_ratings
 from tasteloom.primitives.bitmaps import matching, screen
 from tasteloom.session import session_settings
 from tasteloom.sources.versioned import read_table
@@ -10,6 +12,8 @@ from tasteloom.streaming.ratings import maintain_user_tastes
 from tasteloom.streaming.runner import rating_stream
 from tests.support import assert_same_rows, shuffled_bytes, unit, vectors
 
+N_RATINGS, N_USERS, N_ITEMS = 200_000, 2_000, 1_000
+
 
 @pytest.fixture(autouse=True)
 def only_counted_broadcasts(spark):
@@ -17,6 +21,23 @@ def only_counted_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def log(spark):
+    ids = f"pmod(xxhash64(id, 1), {N_USERS}) AS user_id", f"pmod(xxhash64(id, 2), {N_ITEMS}) AS item_id"
+    return spark.range(N_RATINGS).selectExpr("id AS seq", *ids, "1d + pmod(hash(id), 5) AS rating")
+
+
+@pytest.fixture
+def log_bytes(spark, log):
+    """What the one shuffle takes that every job needs, to find the current ratings."""
+    return shuffled_bytes(spark, current_ratings(log).write.format("noop").mode("append").save)
+
+
+@pytest.fixture
+def few_vectors(spark):
+    return [vectors(spark, key, range(20), directions(20, 2)) for key in ("user_id", "item_id")]
+
+
 def directions(count, dims):
     return unit(np.random.default_rng(count).normal(size=(count, dims)))
 
@@ -55,3 +76,9 @@ def test_matching_is_exact_with_too_many_ids_to_broadcast(spark):
     rows = spark.range(10_000).selectExpr("id AS seq", "nullif(id DIV 2, 1) AS id")
     found = matching(rows, spark.range(0, 5_000, 10), "id", n_ids=10**9)
     assert_same_rows(found, [(seq, seq // 2) for seq in range(10_000) if seq // 2 % 10 == 0])
+
+
+def test_hidden_pairs_without_a_vector_stay_where_they_are(spark, log, log_bytes, few_vectors):
+    rows, moved = collected(spark, lambda: evaluation.leave_one_out_errors(log, *few_vectors))
+    assert sum(row.n_pairs for row in rows) == 2 * current_ratings(log).count()
+    assert moved < 2 * log_bytes
