@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrow import to_matrix
-from tasteloom.primitives.cells import Cones, fit_axes
+from tasteloom.primitives.cells import Cones, fit_axes, in_nearby_order
 from tasteloom.primitives.points import Points
 from tasteloom.primitives.scorers import DOT_PRODUCT, Scorer
 from tasteloom.primitives.search import Search, SearchSettings
@@ -60,7 +60,8 @@ def _visit_nearest_cells(search: Search, recall: float) -> DataFrame:
     )
     # Moving all candidates alike changes no order by dot product, and spreads them over all directions.
     origin = sample.mean(axis=0) if search.scorer is DOT_PRODUCT else 0.0
-    cells = Cones(fit_axes(sample - origin, n_cells), origin)
+    # A query and its matches are shuffled once per pack of consecutive cells, so its cells should lie side by side.
+    cells = Cones(in_nearby_order(fit_axes(sample - origin, n_cells)), origin)
     along = askers @ cells.axes.T
     depths = (along >= np.take_along_axis(along, cells.locate(matches)[:, None], axis=1)).sum(axis=1)
     depth = int(np.quantile(np.append(depths, len(cells.axes)), recall, method="higher"))

@@ -5,7 +5,11 @@ import pytest
 
 from tasteloom.operators import evaluation
 from tasteloom.operators.ratings import current_ratings
+from tasteloom.primitives import search
+from tasteloom.primitives.approximate import approximate_matches
 from tasteloom.primitives.bitmaps import matching, screen
+from tasteloom.primitives.scorers import DOT_PRODUCT
+from tasteloom.primitives.tiles import TileShape, tile_groups
 from tasteloom.session import session_settings
 from tasteloom.sources.versioned import read_table
 from tasteloom.streaming.ratings import maintain_user_tastes
@@ -38,6 +42,19 @@ def few_vectors(spark):
     return [vectors(spark, key, range(20), directions(20, 2)) for key in ("user_id", "item_id")]
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The queries, candidates and excluded pairs that each pass of a search sends to its tiles."""
+    sent = []
+
+    def recorded(left, right, shape, marks, max_groups):
+        sent.append((left, right, marks))
+        return tile_groups(left, right, shape, marks, max_groups)
+
+    monkeypatch.setattr(search, "tile_groups", recorded)
+    return sent
+
+
 def directions(count, dims):
     return unit(np.random.default_rng(count).normal(size=(count, dims)))
 
@@ -82,3 +99,15 @@ def test_hidden_pairs_without_a_vector_stay_where_they_are(spark, log, log_bytes
     rows, moved = collected(spark, lambda: evaluation.leave_one_out_errors(log, *few_vectors))
     assert sum(row.n_pairs for row in rows) == 2 * current_ratings(log).count()
     assert moved < 2 * log_bytes
+
+
+def test_an_approximate_query_finds_its_cells_in_few_packs(spark, passes):
+    users, items = (directions(count, 3) * [0.01, 1, 1] for count in (500, 4_000))
+    items *= np.random.default_rng(1).uniform(0.5, 1, (len(items), 1))
+    sides = vectors(spark, "user_id", range(500), users), vectors(spark, "item_id", range(4_000), items)
+    settings = search.SearchSettings(TileShape(500, 600), cell_density=2)
+    found = approximate_matches(*sides, DOT_PRODUCT, 10, settings=settings).collect()
+    floors = np.sort(users @ items.T)[:, -10] - 1e-9
+    assert sum(row.score >= floors[row.user_id] for row in found) >= 0.9 * 10 * len(users)
+    [(visits, _, _)] = passes
+    assert visits.count() < 2.2 * len(users)
