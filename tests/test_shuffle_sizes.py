@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tasteloom.operators import evaluation
+from tasteloom.operators import evaluation, recommend
 from tasteloom.operators.ratings import current_ratings
 from tasteloom.primitives import search
 from tasteloom.primitives.approximate import approximate_matches
@@ -111,3 +111,10 @@ def test_an_approximate_query_finds_its_cells_in_few_packs(spark, passes):
     assert sum(row.score >= floors[row.user_id] for row in found) >= 0.9 * 10 * len(users)
     [(visits, _, _)] = passes
     assert visits.count() < 2.2 * len(users)
+
+
+def test_lists_by_similar_users_exclude_only_the_ratings_of_users_who_get_one(log, few_vectors, passes):
+    found = recommend.recommend_by_similar_users(log, few_vectors[0], min_raters=1).collect()
+    rated = {(row.user_id, row.item_id) for row in log.where("user_id < 20").collect()}
+    assert len(found) == 20 * 10 and not rated & {(row.user_id, row.item_id) for row in found}
+    assert max(marks.count() for _, _, marks in passes) == len(rated)
