@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.scalars import best_first, is_finite
+from tasteloom.primitives.bitmaps import screen
 from tasteloom.primitives.joins import fits_broadcast, gather, lookup
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint, run_together, scratch_table
@@ -79,9 +80,9 @@ def few_pairs(rows: DataFrame) -> DataFrame | None:
 def lookup_observed(requests: DataFrame, current: DataFrame) -> DataFrame:
     """Add to each request its pair's `observed_rating` from a table of current ratings, or null.
 
-    Only the few requested pairs that are rated are joined back, so the ratings stay where they are.
+    The ratings are screened for the requested pairs before the join, so most of them stay where they are.
     """
-    requested = current.join(requests.select(PAIR).distinct(), PAIR)
+    requested, _ = screen(current, requests, PAIR)
     return lookup(requests, requested.select(*PAIR, F.col("rating").alias("observed_rating")), PAIR)
 
 

@@ -15,6 +15,7 @@ from tasteloom.operators.neighborhood import predict_from_neighbors
 from tasteloom.operators.ratings import PAIR, item_means, latest_ratings
 from tasteloom.operators.similarity import without_noise
 from tasteloom.plans.loading import read_good_lines
+from tasteloom.primitives.bitmaps import screen
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.ordering import top_per_group
 from tasteloom.primitives.vectors import Vectors
@@ -127,13 +128,15 @@ def rescore_predictions(
     scored again. On equal `seq` the history wins. Returns the changed pairs with their old and new answers.
     """
     table = _pair_table(history.sparkSession, folder)
-    touched = item_means(delivery).select("item_id")
-    served = lookup(table.read(), touched, "item_id", "left_semi").toDF(*PAIR, "old_prediction", "old_source")
+    touched = checkpoint(item_means(delivery).select("item_id"))
+    stored = table.read().toDF(*PAIR, "old_prediction", "old_source")
+    served = checkpoint(lookup(stored, touched, "item_id", "left_semi"))
+    relevant, _ = screen(history, touched, ["item_id"])
 
     def ordered(ratings: DataFrame, precedence: int) -> DataFrame:
         return ratings.select(*PAIR, "rating", F.struct("seq", F.lit(precedence).alias("precedence")).alias("seq"))
 
-    ratings = ordered(lookup(history, touched, "item_id", "left_semi"), 1).union(ordered(delivery, 0))
+    ratings = ordered(relevant, 1).union(ordered(delivery, 0))
     rescored = checkpoint(predict_from_neighbors(served, ratings, user_vectors))
     moved = F.round(F.abs(F.col("prediction") - F.col("old_prediction")), 9) > tolerance
     changed = rescored.where(moved | (F.col("source") != F.col("old_source")))

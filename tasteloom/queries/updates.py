@@ -55,5 +55,6 @@ WHERE served.source <> fresh.source OR round(abs(served.prediction - fresh.predi
 def rescore_changed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The served predictions by similar users that the delivery changes, which alone are republished."""
     data, table = Dataset(spark, folder), scratch_folder(spark, "predictions")
-    updates.store_predictions(data.requests, data.ratings, data.user_vectors, table)
-    return updates.rescore_predictions(data.ratings, data.new_ratings, data.user_vectors, table)
+    user_vectors = data.user_vectors.checkpoint()
+    updates.store_predictions(data.requests, data.ratings, user_vectors, table)
+    return updates.rescore_predictions(data.ratings, data.new_ratings, user_vectors, table)

@@ -5,6 +5,7 @@ import pytest
 
 from tasteloom.operators import evaluation, recommend
 from tasteloom.operators.ratings import current_ratings
+from tasteloom.plans import updates
 from tasteloom.primitives import search
 from tasteloom.primitives.approximate import approximate_matches
 from tasteloom.primitives.bitmaps import matching, screen
@@ -37,6 +38,11 @@ def log_bytes(spark, log):
     return shuffled_bytes(spark, current_ratings(log).write.format("noop").mode("append").save)
 
 
+@pytest.fixture
+def delivery(spark):
+    return spark.range(20).selectExpr(f"id + {N_RATINGS} AS seq", "id AS user_id", "id AS item_id", "9d AS rating")
+
+
 @pytest.fixture
 def few_vectors(spark):
     return [vectors(spark, key, range(20), directions(20, 2)) for key in ("user_id", "item_id")]
@@ -118,3 +124,15 @@ def test_lists_by_similar_users_exclude_only_the_ratings_of_users_who_get_one(lo
     rated = {(row.user_id, row.item_id) for row in log.where("user_id < 20").collect()}
     assert len(found) == 20 * 10 and not rated & {(row.user_id, row.item_id) for row in found}
     assert max(marks.count() for _, _, marks in passes) == len(rated)
+
+
+def test_storing_and_rescoring_predictions_shuffles_the_history_once(
+    spark, tmp_path, log, log_bytes, delivery, few_vectors
+):
+    def rescored():
+        updates.store_predictions(delivery, log, few_vectors[0], str(tmp_path))
+        return updates.rescore_predictions(log, delivery, few_vectors[0], str(tmp_path))
+
+    rows, moved = collected(spark, rescored)
+    assert [(row.new_prediction, row.new_source) for row in rows] == [(9.0, "observed")] * 20
+    assert moved < 1.3 * log_bytes
