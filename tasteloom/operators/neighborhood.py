@@ -31,6 +31,7 @@ from tasteloom.operators.ratings import (
     item_means,
     lookup_observed,
 )
+from tasteloom.primitives.bitmaps import screen
 from tasteloom.primitives.blocks import Blocks, Summaries, hold, holding
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.vectors import Vectors, sum_vectors
@@ -56,14 +57,14 @@ class Neighborhoods:
     def of(cls, current: DataFrame, vectors: Vectors, requests: DataFrame | None = None) -> Neighborhoods:
         """Sum a table with one rating per pair.
 
-        Known `requests` limit the work to the sums and vectors that they need; only their pairs can be estimated.
+        Known `requests` limit the work to about the sums that they need; only their pairs can be estimated.
         """
         key, vectors = OTHER_KEY[vectors.key], vectors.checkpoint()
         if not vectors.count:
             logger.warning("No %s has a usable vector of %d numbers.", vectors.key, vectors.dims)
-        current = vectors.known(current.select(*PAIR, "rating"))
         if requests is not None:
-            current = lookup(current, requests.select(key).distinct(), key, "inner")
+            current, _ = screen(current, requests, [key])
+        current = vectors.known(current.select(*PAIR, "rating"))
         added = partial(
             sum_vectors,
             dims=vectors.dims,

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tasteloom.operators import evaluation, recommend
+from tasteloom.operators.neighborhood import NeighborPredictor
 from tasteloom.operators.ratings import current_ratings
 from tasteloom.plans import updates
 from tasteloom.primitives import search
@@ -48,6 +49,12 @@ def few_vectors(spark):
     return [vectors(spark, key, range(20), directions(20, 2)) for key in ("user_id", "item_id")]
 
 
+@pytest.fixture
+def all_vectors(spark):
+    sizes = {"user_id": N_USERS, "item_id": N_ITEMS}
+    return [vectors(spark, key, range(count), directions(count, 2)) for key, count in sizes.items()]
+
+
 @pytest.fixture
 def passes(monkeypatch):
     """The queries, candidates and excluded pairs that each pass of a search sends to its tiles."""
@@ -136,3 +143,10 @@ def test_storing_and_rescoring_predictions_shuffles_the_history_once(
     rows, moved = collected(spark, rescored)
     assert [(row.new_prediction, row.new_source) for row in rows] == [(9.0, "observed")] * 20
     assert moved < 1.3 * log_bytes
+
+
+def test_both_predictors_pick_their_neighbors_without_a_shuffle(spark, log, log_bytes, delivery, all_vectors):
+    requests = delivery.select("user_id", "item_id")
+    rows, moved = collected(spark, lambda: NeighborPredictor.of(requests, log, *all_vectors).predict_each(requests))
+    assert len(rows) == 20 and all(1 <= row.user_cf <= 5 and 1 <= row.item_cf <= 5 for row in rows)
+    assert moved < 1.4 * log_bytes
