@@ -1,7 +1,7 @@
 """How well the predictors do: on the ratings they know, on hidden ones and on later ones."""
 
 from itertools import accumulate
-from math import log2
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +26,24 @@ from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint, task_count
 
 _COPIES_PER_RUN = 65_536
+_RATINGS_PER_TASK = 500_000
 
 
-def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+def join_predictions(ratings: DataFrame, predictions: DataFrame, rows_per_task: int = _RATINGS_PER_TASK) -> DataFrame:
     """Every rating row beside every `prediction` of its pair, so k ratings and k predictions give k * k rows.
 
     Equal predictions are counted and joined once; their copies are only made on the way out, after the rows have
-    been dealt evenly, so that a pair with many ratings is written by all tasks together.
+    been dealt evenly, so that a pair with many ratings is written by all tasks together. The join gets a task for
+    every `rows_per_task` ratings, so that what one task counts and sorts does not grow with the log.
     """
-    counted = predictions.groupBy(*PAIR, "prediction").agg(F.count("*").alias("n_copies"))
+    rows = usable_ratings(ratings)
+    tasks = max(task_count(ratings.sparkSession), ceil(rows.count() / rows_per_task))
+    counted = predictions.repartition(tasks, *PAIR).groupBy(*PAIR, "prediction").agg(F.count("*").alias("n_copies"))
     return (
-        lookup(usable_ratings(ratings), counted, PAIR, "inner")
+        rows.repartition(tasks, *PAIR)
+        .join(counted.hint("merge"), PAIR)
         .withColumn("n_left", F.explode(F.expr(f"sequence(n_copies, 1, -{_COPIES_PER_RUN})")))
-        .repartition(task_count(ratings.sparkSession))
+        .repartition(tasks)
         .withColumn("copy", F.explode(F.expr(f"sequence(1, least(n_left, {_COPIES_PER_RUN}))")))
         .select(*ratings.columns, "prediction")
     )

@@ -1,5 +1,7 @@
 """What jobs move when their tables are too large for Spark to broadcast of its own accord."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -150,3 +152,11 @@ def test_both_predictors_pick_their_neighbors_without_a_shuffle(spark, log, log_
     rows, moved = collected(spark, lambda: NeighborPredictor.of(requests, log, *all_vectors).predict_each(requests))
     assert len(rows) == 20 and all(1 <= row.user_cf <= 5 and 1 <= row.item_cf <= 5 for row in rows)
     assert moved < 1.4 * log_bytes
+
+
+def test_joining_predictions_takes_more_tasks_for_more_ratings(log):
+    predictions = log.selectExpr("user_id", "item_id", "2.5d AS prediction")
+    joined = evaluation.join_predictions(log, predictions, rows_per_task=N_RATINGS // 10)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan) == ["10", "10"]
+    assert joined.count() == log.groupBy("user_id", "item_id").count().selectExpr("sum(count * count)").first()[0]
