@@ -12,6 +12,7 @@ from tasteloom.plans import updates
 from tasteloom.primitives import search
 from tasteloom.primitives.approximate import approximate_matches
 from tasteloom.primitives.bitmaps import matching, screen
+from tasteloom.primitives.points import Points
 from tasteloom.primitives.scorers import DOT_PRODUCT
 from tasteloom.primitives.tiles import TileShape, tile_groups
 from tasteloom.session import session_settings
@@ -160,3 +161,14 @@ def test_joining_predictions_takes_more_tasks_for_more_ratings(log):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan) == ["10", "10"]
     assert joined.count() == log.groupBy("user_id", "item_id").count().selectExpr("sum(count * count)").first()[0]
+
+
+def test_the_first_pass_for_an_audience_moves_only_the_users_that_it_scores(log, all_vectors, passes):
+    assert recommend.launch_audiences(log.where("item_id >= 3"), all_vectors[1]).count() == 3 * 10
+    (_, first, _), (_, second, _) = passes
+    assert first.count() < N_USERS / 3 and second.count() == N_USERS
+
+
+def test_many_candidates_are_not_copied_for_queries_that_fit_one_tile(spark):
+    queries, candidates = Points(spark.range(0), 100_000, 40), Points(spark.range(0), 10_000_000, 82)
+    assert search.Search(queries, candidates, None, DOT_PRODUCT, 10, search.SearchSettings()).shape.rows == 100_000
