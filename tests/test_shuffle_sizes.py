@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tasteloom.operators import evaluation, recommend
+from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.neighborhood import NeighborPredictor
-from tasteloom.operators.ratings import current_ratings
+from tasteloom.operators.ratings import current_ratings, unseen_ratings
 from tasteloom.plans import updates
 from tasteloom.primitives import search
 from tasteloom.primitives.approximate import approximate_matches
@@ -172,3 +173,10 @@ def test_the_first_pass_for_an_audience_moves_only_the_users_that_it_scores(log,
 def test_many_candidates_are_not_copied_for_queries_that_fit_one_tile(spark):
     queries, candidates = Points(spark.range(0), 100_000, 40), Points(spark.range(0), 10_000_000, 82)
     assert search.Search(queries, candidates, None, DOT_PRODUCT, 10, search.SearchSettings()).shape.rows == 100_000
+
+
+def test_ranking_requests_finds_the_unrated_pairs_once(spark, log, log_bytes, delivery, all_vectors):
+    model = FactorModel(*all_vectors)
+    rows, moved = collected(spark, lambda: recommend.rank_requests(delivery, log, *all_vectors, model))
+    assert [row.n_methods for row in rows] == [3] * unseen_ratings(delivery, log).count()
+    assert moved < 1.4 * log_bytes
