@@ -14,6 +14,7 @@ from tasteloom.operators.ratings import (
     current_ratings,
     item_means,
     latest_ratings,
+    unrated_pairs,
     unseen_ratings,
     usable_ratings,
 )
@@ -81,7 +82,7 @@ def holdout_estimates(
 ) -> DataFrame:
     """The pairs first rated `later`, with their `rating` and what each method estimates from `history` alone."""
     current, user_vectors, item_vectors = checkpoint_inputs(history, user_vectors, item_vectors)
-    holdout = current_ratings(later).join(current, PAIR, "left_anti")
+    holdout = unrated_pairs(current_ratings(later), current)
     return with_all_estimates(holdout, current, user_vectors, item_vectors, model)
 
 

@@ -180,3 +180,10 @@ def test_ranking_requests_finds_the_unrated_pairs_once(spark, log, log_bytes, de
     rows, moved = collected(spark, lambda: recommend.rank_requests(delivery, log, *all_vectors, model))
     assert [row.n_methods for row in rows] == [3] * unseen_ratings(delivery, log).count()
     assert moved < 1.4 * log_bytes
+
+
+def test_holdout_errors_find_the_later_pairs_once(spark, log, log_bytes, delivery, all_vectors):
+    model = FactorModel(*all_vectors)
+    rows, moved = collected(spark, lambda: evaluation.holdout_errors(log, delivery, *all_vectors, model))
+    assert [row.n_pairs for row in rows] == [unseen_ratings(delivery, log).count()] * 4
+    assert moved < 1.4 * log_bytes
