explain_item_cf: move a user's ratings and vectors only once

Symptom: Explaining predictions shuffled about eight times as much as the input weighs.
Evidence: On 0.07 GB, 225 MB went into finding unrated pairs and summing each user's vectors for one total weight, 44 MB into laying out tiles, and 40 MB into ranking picks that a single tile had already ranked.
Fix: Only the ratings of users who ask are shuffled. A user who fits one tile gets weights and places there; only larger users are still summed first and merged across tiles. Vectors are not broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 748 s, shuffle 6.72 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 596 -> 373 MB; at 6 GB of input CPU 4416 -> 2384 s, shuffle 62.66 -> 32.66 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 5.46 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 749 -> 587 MB; with hot keys, at 1 GB of input CPU 941 -> 510 s, shuffle 5.75 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 528 -> 440 MB.

@@ -5,6 +5,7 @@ neighbours in tiles, and every tile passes on only its best few per request.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,16 +16,21 @@ from tasteloom.functions.vectors import NEGLIGIBLE_WEIGHT, dot
 from tasteloom.operators.neighborhood import Neighborhoods, first_answer, with_item_mean
 from tasteloom.operators.ratings import OTHER_KEY, PAIR, checkpoint_inputs, item_means, lookup_observed
 from tasteloom.operators.similarity import without_noise
+from tasteloom.primitives.bitmaps import screen
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.ordering import top_per_group
 from tasteloom.primitives.scorers import SIMILARITY
 from tasteloom.primitives.search import search_tile
 from tasteloom.primitives.selection import pick_best
-from tasteloom.primitives.tiles import Tile, TileShape, map_tiles, tile_groups
+from tasteloom.primitives.tiles import Block, Tile, TileShape, large_groups, map_tiles, tile_groups, tile_small_groups
 from tasteloom.primitives.vectors import Vectors
-from tasteloom.session import checkpoint
+from tasteloom.session import checkpoint, scratch_table
 
 _SHAPE = TileShape(rows=4_096)
+_REASON_SCHEMA = (
+    "user_id bigint, item_id bigint, place int, "
+    "neighbor_id bigint, rating double, similarity double, contribution double"
+)
 
 
 def predict_from_nearest_users(
@@ -67,34 +73,57 @@ def explain_item_predictions(
     Adds `place`, `neighbor_id`, `rating`, `similarity` and `contribution`. The contributions of all of a
     request's neighbours, listed or not, add up to its prediction.
     """
-    current, vectors, unrated = _prepare(requests, ratings, item_vectors)
-    neighborhoods = Neighborhoods.of(current, vectors, requests)
-    summed = neighborhoods.attach(unrated)
+    of_requesters, _ = screen(ratings, requests, ["user_id"])
+    current, vectors, unrated = _prepare(requests, of_requesters, item_vectors)
+    asked = scratch_table(vectors.known(unrated))
+    needed, _ = screen(current, asked, ["user_id"])
+    rated = scratch_table(vectors.known(needed))
+    busy_users = large_groups(asked, rated, "user_id", shape)
+    ordinary = (lookup(rows, busy_users, "user_id", "left_anti") for rows in (asked, rated))
+    busy = (lookup(rows, busy_users, "user_id", "left_semi") for rows in (asked, rated))
+    reasons = _explain_in_one_tile(*ordinary, vectors, k).unionByName(_explain_across_tiles(*busy, vectors, k, shape))
+    explained = lookup(requests, without_noise(reasons), PAIR, "inner")
+    return explained.select(*requests.columns, "place", "neighbor_id", "rating", "similarity", "contribution")
+
+
+def _explain_in_one_tile(asked: DataFrame, rated: DataFrame, vectors: Vectors, k: int) -> DataFrame:
+    """The reasons of users who fit one tile. It sees all their neighbours, so its weights and places are final."""
+
+    def visit(tile: Tile) -> Iterator[tuple]:
+        n_neighbors = len(tile.right.ids)
+        total_weights = (tile.left.vectors @ tile.right.vectors.sum(axis=0) + n_neighbors) / 2
+        answerable = total_weights > n_neighbors * NEGLIGIBLE_WEIGHT
+        weighed = Block(*(field[answerable] for field in tile.left._replace(values=total_weights)))
+        return _best_reasons(tile._replace(left=weighed), k)
+
+    names = {"user_id": "group", "item_id": "id", "rating": "value"}
+    tiled = tile_small_groups(asked.withColumnsRenamed(names), rated.withColumnsRenamed(names))
+    return map_tiles(tiled, visit, _REASON_SCHEMA, vectors)
+
+
+def _explain_across_tiles(asked: DataFrame, rated: DataFrame, vectors: Vectors, k: int, shape: TileShape) -> DataFrame:
+    """The reasons of users who span several tiles. Their weights are summed first, and the tiles' picks merged."""
+    neighborhoods = Neighborhoods.of(rated, vectors, asked)
     total_weight = (dot("vector", "vector_sum", vectors.dims) + F.col("n_neighbors")) / 2
-    weighed = checkpoint(summed.select(*PAIR, "n_neighbors", total_weight.alias("value")))
+    weighed = checkpoint(neighborhoods.attach(asked).select(*PAIR, "n_neighbors", total_weight.alias("value")))
     answerable = weighed.where(F.col("value") > F.col("n_neighbors") * NEGLIGIBLE_WEIGHT)
+    tiled = _tile_neighbors(answerable, neighborhoods.blocks.rows, vectors.key, shape)
+    found = map_tiles(tiled, partial(_best_reasons, k=k), _REASON_SCHEMA, vectors)
+    return top_per_group(found.drop("place"), PAIR, best_first("contribution", "neighbor_id"), k)
 
-    def visit(tile: Tile) -> Iterator[tuple]:
-        asked, rated = tile.left, tile.right
 
-        def contributions(rows: slice, columns: slice) -> np.ndarray:
-            weights = SIMILARITY.scores(asked.vectors[rows], rated.vectors[columns])
-            return weights * rated.values[columns] / asked.values[rows, None]
+def _best_reasons(tile: Tile, k: int) -> Iterator[tuple]:
+    """Each request's `k` best reasons within a tile. Its `value` is the total weight of all its neighbours."""
+    asked, rated = tile.left, tile.right
 
-        for rows, columns, best, _ in pick_best(contributions, tile.shape, k):
-            weights = (np.vecdot(asked.vectors[rows], rated.vectors[columns]) + 1) / 2
-            pairs = np.full(len(rows), tile.group), asked.ids[rows]
-            yield *pairs, rated.ids[columns], rated.values[columns], weights, best
+    def contributions(rows: slice, columns: slice) -> np.ndarray:
+        weights = SIMILARITY.scores(asked.vectors[rows], rated.vectors[columns])
+        return weights * rated.values[columns] / asked.values[rows, None]
 
-    found = map_tiles(
-        _tile_neighbors(answerable, neighborhoods.blocks.rows, vectors.key, shape),
-        visit,
-        "user_id bigint, item_id bigint, neighbor_id bigint, rating double, similarity double, contribution double",
-        vectors,
-    )
-    reasons = without_noise(top_per_group(found, PAIR, best_first("contribution", "neighbor_id"), k))
-    explained = lookup(requests, reasons, PAIR, "inner")
-    return explained.select(*requests.columns, "place", "neighbor_id", "rating", "similarity", "contribution")
+    for rows, columns, best, places in pick_best(contributions, tile.shape, k):
+        weights = (np.vecdot(asked.vectors[rows], rated.vectors[columns]) + 1) / 2
+        pairs = np.full(len(rows), tile.group), asked.ids[rows]
+        yield *pairs, places, rated.ids[columns], rated.values[columns], weights, best
 
 
 def _prepare(requests: DataFrame, ratings: DataFrame, vectors: Vectors) -> tuple[DataFrame, Vectors, DataFrame]:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tasteloom.primitives.joins import BLOCK, block_routes, broadcast_if_small, join_in_blocks, lookup
 from tasteloom.primitives.vectors import Vectors
-from tasteloom.session import scratch_table, task_count
+from tasteloom.session import checkpoint, scratch_table, task_count
 
 _LEFT, _RIGHT, _MARK = range(3)
 _ADDRESS = ("group", "tile_row", "tile_column", "role")
@@ -100,6 +100,21 @@ def tile_groups(
     return _copy_to_tiles(lookup(_stack(left, right, marks), both_sides, "group", "inner"))
 
 
+def large_groups(left: DataFrame, right: DataFrame, key: str, shape: TileShape) -> DataFrame:
+    """The `key` of each group that has too many rows on either side for one tile, stored for repeated joins."""
+    on_left, on_right = (
+        rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+        for rows, limit in ((left, shape.rows), (right, shape.columns))
+    )
+    large = checkpoint(on_left.union(on_right).distinct())
+    return broadcast_if_small(large, large.count(), row_bytes=32)
+
+
+def tile_small_groups(left: DataFrame, right: DataFrame) -> DataFrame:
+    """`tile_groups` where none is among the `large_groups`. Each is one tile, which takes no shuffle to lay out."""
+    return _single_grid(_stack(left, right, None), 1, 1)
+
+
 def tile_tables(
     left: DataFrame, n_left: int, right: DataFrame, n_right: int, shape: TileShape, marks: DataFrame | None = None
 ) -> DataFrame:

@@ -105,6 +105,22 @@ def test_explanations_are_merged_across_tiles(spark, folder):
     assert_same_rows(found.drop(*PAIR), database(folder).sql(predictions.EXPLAIN_ITEM_CF_SQL).fetchall())
 
 
+@pytest.mark.parametrize("shape", [TileShape(), TileShape(1, 1)], ids=["one tile", "many tiles"])
+def test_explanations_skip_odd_requests_and_repeat_for_copies(spark, ratings, sides, shape):
+    odd_ratings = frame(spark, LOG_SCHEMA, [(20, None, 10, 5), (21, 2, None, 5), (22, 2, 40, None), (1, 2, 10, 3)])
+    requests = frame(spark, PAIR_SCHEMA, [*ANSWERS] * 2)
+    found = nearest.explain_item_predictions(requests, ratings.union(odd_ratings), sides[1], shape=shape)
+    expected = [
+        (1, 20, 1, 10, 5.0, 0.5, 5.0),
+        (2, 40, 1, 20, 4.0, 0.9, 0.9 * 4 / 1.7),
+        (2, 40, 2, 10, 3.0, 0.8, 0.8 * 3 / 1.7),
+        (5, 20, 1, 30, 1.0, 0.5, 1.0),
+        (4, 60, 1, 40, 5.0, 0.5, 2.5),
+        (4, 60, 2, 20, 2.0, 0.5, 1.0),
+    ]
+    assert_same_rows(found, expected * 2)
+
+
 def test_users_too_busy_to_pool_get_the_same_diverse_picks(spark, folder):
     data = Dataset(spark, folder)
     found = diversify_requests(data.requests, data.item_vectors, data.model, max_pooled=3)

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from tasteloom.operators import evaluation, recommend
+from tasteloom.operators import evaluation, nearest, recommend
 from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.neighborhood import NeighborPredictor
 from tasteloom.operators.ratings import current_ratings, unseen_ratings
@@ -187,3 +187,10 @@ def test_holdout_errors_find_the_later_pairs_once(spark, log, log_bytes, deliver
     rows, moved = collected(spark, lambda: evaluation.holdout_errors(log, delivery, *all_vectors, model))
     assert [row.n_pairs for row in rows] == [unseen_ratings(delivery, log).count()] * 4
     assert moved < 1.4 * log_bytes
+
+
+def test_explanations_move_only_the_ratings_of_users_who_ask(spark, log, log_bytes, delivery, all_vectors):
+    requests = delivery.select("user_id", "item_id")
+    rows, moved = collected(spark, lambda: nearest.explain_item_predictions(requests, log, all_vectors[1]))
+    assert len(rows) == 3 * unseen_ratings(delivery, log).count()
+    assert moved < 0.5 * log_bytes
