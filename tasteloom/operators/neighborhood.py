@@ -14,6 +14,8 @@ similarity matrix is needed.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -32,7 +34,7 @@ from tasteloom.operators.ratings import (
     lookup_observed,
 )
 from tasteloom.primitives.bitmaps import screen
-from tasteloom.primitives.blocks import Blocks, Summaries, hold, holding
+from tasteloom.primitives.blocks import Aggregate, Blocks, Summaries, hold
 from tasteloom.primitives.joins import lookup
 from tasteloom.primitives.vectors import Vectors, sum_vectors
 from tasteloom.session import checkpoint, run_together
@@ -65,18 +67,8 @@ class Neighborhoods:
         if requests is not None:
             current, _ = screen(current, requests, [key])
         current = vectors.known(current.select(*PAIR, "rating"))
-        added = partial(
-            sum_vectors,
-            dims=vectors.dims,
-            weights={"vector_sum": "1", "rated_vector_sum": "rating"},
-            long_job=not vectors.is_small,
-            n_neighbors=F.count("*"),
-            neighbor_rating_sum=F.sum("rating"),
-            lowest_rating=F.min("rating"),
-            highest_rating=F.max("rating"),
-        )
         blocks = Blocks.of(current, key, vectors, requests)
-        return cls(vectors, blocks, blocks.summarize(vectors, added), requests is not None)
+        return cls(vectors, blocks, blocks.summarize(vectors, _neighbor_sums(vectors)), requests is not None)
 
     @property
     def sums(self) -> DataFrame:
@@ -93,17 +85,29 @@ class Neighborhoods:
         """The predictor's name: `user_cf` or `item_cf`."""
         return self.vectors.key.replace("_id", "_cf")
 
+    @contextmanager
+    def dealt_once(self) -> Iterator[Neighborhoods]:
+        """Provide the same sums from ratings that stay in their blocks while the `with` block lasts."""
+        with self.blocks.dealt_once() as blocks:
+            yield replace(self, summaries=blocks.summarize(self.vectors, _neighbor_sums(self.vectors)))
+
     def persist(self) -> Neighborhoods:
-        """Compute the sums once and keep them in their blocks, for repeated use."""
-        with holding(self.blocks.send(self.vectors)):
-            hold(*self.summaries)
-        return self
+        """Return neighbourhoods whose sums are computed now and kept in their blocks, for repeated use."""
+        with replace(self, blocks=self.blocks.with_crowded_stored()).dealt_once() as dealt:
+            # Every plan that uses a held table repeats that table's own plan, which a checkpoint keeps short.
+            kept = replace(dealt, summaries=Summaries(dealt.summaries.ordinary, checkpoint(dealt.summaries.crowded)))
+            hold(*kept._sums_in_blocks())
+        return kept
 
     def unpersist(self) -> None:
-        """Free the kept sums. Any further use computes them again."""
-        for table in self.summaries:
+        """Free the sums that are kept in blocks. Any further use puts them there again."""
+        for table in self._sums_in_blocks():
             table.unpersist()
 
+    def expecting(self, requests: DataFrame) -> Neighborhoods:
+        """The same sums for `requests` alone, whose ids then decide where vectors are sent."""
+        return replace(self, blocks=replace(self.blocks, pairs=requests.select(PAIR)), knows_requests=True)
+
     def attach(self, pairs: DataFrame, summed: bool = False) -> DataFrame:
         """Add each pair's `vector` and `sums`, or nulls. Say so if the pairs are among the `summed` ratings."""
         dealt = self.blocks.attach(pairs, self.vectors, known=summed or self.knows_requests)
@@ -140,6 +144,10 @@ class Neighborhoods:
         enough = self.sums.where(F.col("n_neighbors") >= min_neighbors)
         return Vectors(enough.select(self.key, taste.alias("vector")), self.key, 2 * self.vectors.dims + 2)
 
+    def _sums_in_blocks(self) -> tuple[DataFrame, DataFrame]:
+        """The tables that `attach` looks sums up in."""
+        return self.summaries.ordinary, self.blocks.in_every_block(self.summaries.crowded)
+
 
 @dataclass(frozen=True)
 class NeighborPredictor:
@@ -172,10 +180,14 @@ class NeighborPredictor:
             side.unpersist()
 
     def narrowed_to(self, requests: DataFrame) -> NeighborPredictor:
-        """The part that a small batch of requests needs, so that large tables are filtered and not shuffled."""
+        """The part that a batch of requests needs. For a small one, large tables are filtered and not shuffled.
+
+        The batch should be cheap to read several times.
+        """
+        neighborhoods = tuple(side.expecting(requests) for side in self.neighborhoods)
         if (pairs := few_pairs(requests)) is None:
-            return self
-        neighborhoods = tuple(replace(side, vectors=side.vectors.only(pairs)) for side in self.neighborhoods)
+            return replace(self, neighborhoods=neighborhoods)
+        neighborhoods = tuple(replace(side, vectors=side.vectors.only(pairs)) for side in neighborhoods)
         current, means = self.current.join(pairs, PAIR, "left_semi"), self.means.join(pairs, "item_id", "left_semi")
         return NeighborPredictor(current, means, neighborhoods)
 
@@ -233,6 +245,19 @@ def predict_from_centered_users(requests: DataFrame, ratings: DataFrame, user_ve
     return lookup(predictor.evidence(requests), levels, "user_id").select(*requests.columns, *answer)
 
 
+def _neighbor_sums(vectors: Vectors) -> Aggregate:
+    return partial(
+        sum_vectors,
+        dims=vectors.dims,
+        weights={"vector_sum": "1", "rated_vector_sum": "rating"},
+        long_job=not vectors.is_small,
+        n_neighbors=F.count("*"),
+        neighbor_rating_sum=F.sum("rating"),
+        lowest_rating=F.min("rating"),
+        highest_rating=F.max("rating"),
+    )
+
+
 def _first_known(**sources: Column) -> tuple[Column, Column]:
     source = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()), F.lit("default"))
     return F.coalesce(*sources.values(), F.lit(0.0)).alias("prediction"), source.alias("source")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.primitives.joins import BLOCK, block_routes, broadcast_if_small, join_in_blocks, lookup
 from tasteloom.primitives.vectors import Vectors
-from tasteloom.session import run_together, scratch_table
+from tasteloom.session import checkpoint, run_together, scratch_table
 
 # From so many rows per block on, an id's partial sums weigh less than the vectors that they stand for.
 _CROWDED_ROWS_PER_BLOCK = 8
@@ -94,6 +94,11 @@ class Blocks:
         )
         return Summaries(aggregate(ordinary, [self.key, BLOCK]), aggregate(crowded, [self.key]))
 
+    def in_every_block(self, table: DataFrame) -> DataFrame:
+        """A copy of each row in every block, which is where requests may need the aggregates of a crowded id."""
+        copies = table.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
+        return copies.repartitionById(self.count, BLOCK)
+
     def look_up(self, dealt: DataFrame, summaries: Summaries, *also_on: str, bounded: bool = True) -> DataFrame:
         """Add their id's aggregates, or nulls, to dealt rows.
 
@@ -102,15 +107,26 @@ class Blocks:
         on = [self.key, *also_on]
         values = F.struct(*summaries.crowded.drop(*on).columns)
         if bounded:
-            copies = summaries.crowded.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
+            copies = self.in_every_block(summaries.crowded)
         else:
-            copies = summaries.crowded.join(dealt.select(*on, BLOCK).distinct(), on)
-        tables = {"_whole": summaries.ordinary, "_merged": copies.repartitionById(self.count, BLOCK)}
+            copies = summaries.crowded.join(dealt.select(*on, BLOCK).distinct(), on).repartitionById(self.count, BLOCK)
+        tables = {"_whole": summaries.ordinary, "_merged": copies}
         rows = dealt
         for name, table in tables.items():
             rows = join_in_blocks(rows, table.select(*on, BLOCK, values.alias(name)), on, "left", hashed=bounded)
         return rows.withColumn("_found", F.coalesce(*tables)).select(*dealt.columns, "_found.*")
 
+    def with_crowded_stored(self) -> Blocks:
+        """The same blocks, for dealing many times: the crowded ids are no longer picked from all ids each time."""
+        crowded = checkpoint(self.crowded)
+        return replace(self, crowded=broadcast_if_small(crowded, crowded.count(), row_bytes=32))
+
+    @contextmanager
+    def dealt_once(self) -> Iterator[Blocks]:
+        """Like `held`, for a single summary: one reading of the rows serves both kinds of ids and their routes."""
+        with holding(self._moved(self.rows)):
+            yield replace(self, is_held=True)
+
     @contextmanager
     def held(self) -> Iterator[Blocks]:
         """Provide blocks whose rows stay in place while the `with` block lasts, so that only vectors move."""

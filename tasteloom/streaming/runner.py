@@ -1,6 +1,7 @@
 """Stream sources, and the one way in which every streaming job writes its table exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ def request_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 def start_merging(
     rows: DataFrame,
     table: VersionedTable,
-    finish: Callable[[DataFrame, str], DataFrame] = lambda batch, label: batch,
+    finish: Callable[[DataFrame, str], DataFrame | AbstractContextManager[DataFrame]] = lambda batch, label: batch,
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -43,6 +44,7 @@ def start_merging(
     The query works off what has arrived and ends, unless `every` names an interval such as "1 minute".
     Its checkpoint lies in the table's folder and each merge is labelled with its batch, so a batch that is
     replayed after a stop is not merged twice. `finish` gets that label to treat any other table likewise.
+    If its rows need tables that it holds, it provides them as a context manager, which is left after the merge.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +55,9 @@ def start_merging(
             return
         # Spark turns adaptive execution off for stateful queries, but `finish` needs it to split hot keys.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            table.merge(finish(batch, label), label)
+            finished = finish(batch, label)
+            with nullcontext(finished) if isinstance(finished, DataFrame) else finished as changes:
+                table.merge(changes, label)
 
     spark = rows.sparkSession
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.path}/_checkpoint")

@@ -3,6 +3,9 @@
 Every job takes its streams, an output folder and optionally `every`, as `start_merging` describes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +15,7 @@ from tasteloom.operators.factor_model import FactorModel
 from tasteloom.operators.factorization import learn_from
 from tasteloom.operators.neighborhood import NeighborPredictor
 from tasteloom.operators.ratings import PAIR, few_pairs, usable_ratings
+from tasteloom.primitives.blocks import holding
 from tasteloom.primitives.joins import lookup
 from tasteloom.session import checkpoint, scratch_table
 from tasteloom.sources.model_store import load_model, model_rows, model_table
@@ -26,8 +30,11 @@ def answer_requests(
 ) -> StreamingQuery:
     """Append each request with the predictor's answers. Pass a `prepared` predictor, so that batches only look up."""
 
-    def answered(batch: DataFrame, _: str) -> DataFrame:
-        return predictor.narrowed_to(batch).predict_each(batch)
+    @contextmanager
+    def answered(batch: DataFrame, _: str) -> Iterator[DataFrame]:
+        # Each use of a batch that is not held reads all its columns from the source again.
+        with holding(batch):
+            yield predictor.narrowed_to(batch).predict_each(batch)
 
     return start_merging(requests, VersionedTable(requests.sparkSession, folder), answered, every=every)
 

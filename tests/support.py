@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from math import isclose
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -74,6 +75,20 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return total() - before
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files. Of a held table, Spark counts only the batches."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_matches_sql(result: Future, folder: str, statement: str) -> None:
     columns, rows = result.result()
     expected = database(folder).sql(statement)
