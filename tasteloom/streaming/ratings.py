@@ -3,6 +3,9 @@
 Every job takes a stream, an output folder and optionally `every`, as `start_merging` describes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,7 @@ from tasteloom.operators.neighborhood import Neighborhoods
 from tasteloom.operators.ratings import PAIR, current_ratings, item_means, latest_ratings, usable_ratings
 from tasteloom.plans.updates import latest_ratings_table
 from tasteloom.primitives.bitmaps import matching
+from tasteloom.primitives.blocks import holding
 from tasteloom.primitives.vectors import Vectors
 from tasteloom.session import checkpoint
 from tasteloom.sources.text_formats import RATINGS, bad_lines, good_lines
@@ -90,20 +94,25 @@ def maintain_user_tastes(
     current = VersionedTable(spark, f"{folder}/current_ratings", ["bucket", *PAIR], "seq", partition_by=["bucket"])
     bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
 
-    def changed_tastes(batch: DataFrame, label: str) -> DataFrame:
-        # One shuffle both brings each pair's rows together and leaves each bucket with few files.
-        by_bucket = usable_ratings(batch).withColumn("bucket", bucket).repartitionByRange("bucket", *PAIR)
-        current.merge(_latest(by_bucket, "bucket"), label)
-        users = checkpoint(usable_ratings(batch).select("user_id").distinct())
+    @contextmanager
+    def changed_tastes(batch: DataFrame, label: str) -> Iterator[DataFrame]:
+        usable = usable_ratings(batch).select(*PAIR, "rating", "seq")
+        # The batch is needed three times: for the bounds of the ranges, for the shuffle and for its users.
+        with holding(usable):
+            # One shuffle both brings each pair's rows together and leaves each bucket with few files.
+            by_bucket = usable.withColumn("bucket", bucket).repartitionByRange("bucket", *PAIR)
+            current.merge(_latest(by_bucket, "bucket"), label)
+            users = checkpoint(usable.select("user_id").distinct())
         sizes = dict(users.groupBy(bucket).count().collect())
         nearby = current.read_unmerged().where(F.col("bucket").isin(*sizes))
         touched = current_ratings(matching(nearby, users, "user_id", sum(sizes.values())))
-        return Neighborhoods.of(touched, item_vectors).sums.select(
-            "user_id",
-            F.col("n_neighbors").alias("n_items"),
-            (F.col("neighbor_rating_sum") / F.col("n_neighbors")).alias("mean_rating"),
-            divided("rated_vector_sum", "n_neighbors").alias("taste"),
-        )
+        with Neighborhoods.of(touched, item_vectors).dealt_once() as neighborhoods:
+            yield neighborhoods.sums.select(
+                "user_id",
+                F.col("n_neighbors").alias("n_items"),
+                (F.col("neighbor_rating_sum") / F.col("n_neighbors")).alias("mean_rating"),
+                divided("rated_vector_sum", "n_neighbors").alias("taste"),
+            )
 
     tastes = VersionedTable(spark, folder, keys=["user_id"], wide=True)
     return start_merging(ratings, tastes, changed_tastes, every=every)

@@ -7,9 +7,10 @@ from tasteloom.operators.neighborhood import NeighborPredictor
 from tasteloom.session import session_settings
 from tasteloom.sources.dataset import REQUEST_SCHEMA
 from tasteloom.sources.versioned import read_table
-from tasteloom.streaming.runner import request_stream
+from tasteloom.streaming.ratings import maintain_user_tastes
+from tasteloom.streaming.runner import rating_stream, request_stream
 from tasteloom.streaming.serving import answer_requests
-from tests.support import assert_same_rows, frame, rows_read, unit, vectors
+from tests.support import LOG_SCHEMA, assert_same_rows, frame, rows_read, unit, vectors
 
 N_USERS, N_ITEMS = 2_000, 100
 N_RATINGS = 5 * N_USERS
@@ -51,3 +52,21 @@ def test_a_batch_of_requests_is_read_once_and_let_go(spark, tmp_path, log, items
     predictor.unpersist()
     expected = NeighborPredictor.of(requests, log, items).predict_each(requests)
     assert_same_rows(read_table(spark, tmp_path / "out"), expected)
+
+
+def test_a_batch_of_ratings_is_read_once_for_the_tastes_and_let_go(spark, tmp_path, log, items):
+    unusable = frame(spark, LOG_SCHEMA, [(-1, None, 1, 3.0), (-2, 1, None, 3.0), (-3, 1, 1, None), (-4, -1, -1, 3.0)])
+    log.union(log.where("seq < 10")).union(unusable).write.parquet(f"{tmp_path}/in")
+    stream, held = rating_stream(spark, f"{tmp_path}/in"), held_tables(spark)
+    read = rows_read(spark, lambda: maintain_user_tastes(stream, items, f"{tmp_path}/out").awaitTermination())
+    # The batch and the stored ratings are read once each, and the current ones twice: to count and to deal them.
+    assert N_RATINGS < read < 5 * N_RATINGS
+    assert held_tables(spark) <= held
+    matrix, by_user = np.array([row.vector for row in items.frame.orderBy("item_id").collect()]), {}
+    for row in log.orderBy("seq").collect():
+        by_user.setdefault(row.user_id, {})[row.item_id] = row.rating
+    expected = [
+        (user, len(own), sum(own.values()) / len(own), ([*own.values()] @ matrix[[*own]] / len(own)).tolist())
+        for user, own in by_user.items()
+    ]
+    assert_same_rows(read_table(spark, tmp_path / "out"), expected)
